@@ -1,0 +1,77 @@
+"""Checks on the feeds' connections."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.operators import feed_health
+from tickloom.plans.sql_parts import FRAMES, HEARTBEAT
+from tickloom.sources.landed import read_table
+
+
+def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each connection opened and closed, its errors, its frames and its longest stall."""
+    events = read_table(spark, data_dir, "socket_events")
+    return feed_health.summarise_connections(events, read_table(spark, data_dir, "raw_frames"))
+
+
+CONNECTION_SESSIONS_SQL = """
+WITH logs AS (
+    SELECT connection_id, min(logged_at) FILTER (kind = 'open') AS opened_at,
+           min(logged_at) FILTER (kind = 'close') AS closed_at,
+           first(close_code ORDER BY logged_at, close_code NULLS LAST) FILTER (kind = 'close') AS code,
+           count(*) FILTER (kind = 'error') AS n
+    FROM (SELECT DISTINCT * FROM socket_events) GROUP BY ALL),
+traffic AS (
+    SELECT connection_id, count(*) AS n, nullif(max(pause), 0) AS longest_silence_micros
+    FROM (
+        SELECT connection_id, epoch_us(received_at) - epoch_us(lag(received_at) OVER socket) AS pause
+        FROM (SELECT DISTINCT * FROM raw_frames)
+        WINDOW socket AS (PARTITION BY connection_id ORDER BY received_at))
+    GROUP BY ALL)
+SELECT connection_id, opened_at, closed_at, code AS close_code, coalesce(logs.n, 0) AS errors,
+       coalesce(traffic.n, 0) AS frames, longest_silence_micros
+FROM logs FULL JOIN traffic USING (connection_id)
+"""
+
+
+def market_closed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a stock connection saw a closed market."""
+    return feed_health.find_closed_periods(read_table(spark, data_dir, "raw_frames"))
+
+
+MARKET_CLOSED_PERIODS_SQL = f"""
+WITH instants AS (
+    SELECT connection_id, received_at, bool_and({HEARTBEAT}) AS is_closed
+    FROM raw_frames WHERE feed = 'stock' GROUP BY ALL),
+numbered AS (
+    SELECT *, count(*) FILTER (NOT is_closed) OVER socket AS stretch,
+           lead(received_at) OVER socket AS next_at
+    FROM instants WINDOW socket AS (PARTITION BY connection_id ORDER BY received_at))
+SELECT connection_id, min(received_at) AS started_at, max(received_at) AS ended_at,
+       count(*) AS heartbeats, arg_max_null(next_at, received_at) AS resumed_at
+FROM numbered WHERE is_closed GROUP BY connection_id, stretch
+"""
+
+
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument, the subscriptions that deliver or stay silent, and unsolicited prices."""
+    subscriptions = read_table(spark, data_dir, "subscriptions")
+    return feed_health.coverage_by_name(subscriptions, read_table(spark, data_dir, "raw_frames"))
+
+
+SUBSCRIPTION_COVERAGE_SQL = f"""
+WITH {FRAMES},
+asks AS (SELECT DISTINCT connection_id, name, true AS asked FROM subscriptions WHERE name IS NOT NULL),
+deliveries AS (
+    SELECT connection_id, name, max(received_at) AS last_at
+    FROM frame_ticks WHERE price IS NOT NULL GROUP BY ALL)
+SELECT name, count(last_at) FILTER (asked) AS live, count(*) - count(last_at) AS silent,
+       count(*) - count(asked) AS unsolicited, max(last_at) AS last_tick_at
+FROM asks FULL JOIN deliveries USING (connection_id, name) GROUP BY name
+"""
+
+
+def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated hourly percentiles of the delay between a trade and its receipt."""
+    return feed_health.hourly_latency(read_table(spark, data_dir, "raw_frames"))

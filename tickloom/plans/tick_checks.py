@@ -1,0 +1,79 @@
+"""Checks on the contents of the tick table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.jobs.upkeep import write_price_sketches
+from tickloom.operators import sketches, tick_quality
+from tickloom.plans.run import Run
+from tickloom.plans.sql_parts import FINITE
+from tickloom.sources.landed import read_table
+
+
+def conflicting_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instants at which the table holds several prices for one asset."""
+    return tick_quality.find_conflicts(read_table(spark, data_dir, "stored_ticks"))
+
+
+CONFLICTING_TICKS_SQL = f"""
+WITH {FINITE}
+SELECT name, ts, count(DISTINCT price) AS prices, min(price) AS low_price, max(price) AS high_price
+FROM ticks GROUP BY ALL HAVING prices > 1
+"""
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks more than a tenth away from the median of the ten around them."""
+    return tick_quality.find_spikes(read_table(spark, data_dir, "stored_ticks"))
+
+
+PRICE_SPIKES_SQL = f"""
+WITH {FINITE}
+SELECT name, price, ts, list_median(list(price) OVER around) AS local_median
+FROM ticks
+WINDOW around AS (
+    PARTITION BY name ORDER BY ts, price ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW)
+QUALIFY count(*) OVER around >= 4 AND abs(price - local_median) > 0.1 * abs(local_median)
+"""
+
+
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of half an hour or more in which an asset kept ticking at a frozen price."""
+    return tick_quality.find_stale_runs(read_table(spark, data_dir, "stored_ticks"))
+
+
+STALE_PRICE_RUNS_SQL = f"""
+WITH {FINITE},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY ts, price)
+            - row_number() OVER (PARTITION BY name, price ORDER BY ts) AS run
+    FROM ticks)
+SELECT name, min(ts) AS started_at, max(ts) AS ended_at, price, count(*) AS ticks
+FROM numbered GROUP BY name, price, run
+HAVING count(*) >= 5 AND ended_at >= started_at + INTERVAL 30 MINUTE
+"""
+
+
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pauses of over ten minutes in all assets, which point to a stopped feed or consumer."""
+    return tick_quality.find_outages(read_table(spark, data_dir, "stored_ticks"))
+
+
+INGEST_OUTAGES_SQL = """
+SELECT lag(ts) OVER (ORDER BY ts) AS silent_from, ts AS silent_until,
+       epoch_us(ts) - epoch_us(silent_from) AS silent_micros
+FROM (SELECT DISTINCT ts FROM stored_ticks) QUALIFY silent_micros > 600e6
+"""
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated distribution of each asset's prices per day."""
+    return sketches.daily_quantiles(read_table(spark, data_dir, "stored_ticks"))
+
+
+def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a sketch per asset and day; returns the tick and price counts derived from them."""
+    ticks = read_table(spark, data_dir, "stored_ticks")
+    written = write_price_sketches(ticks, Run.begin(spark, "sketches").output)
+    return sketches.cardinality_to_date(written)

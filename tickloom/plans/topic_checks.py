@@ -1,0 +1,192 @@
+"""Checks on the path from the producers through the topic into the table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.operators import audits, topic_health
+from tickloom.plans.run import market_topic
+from tickloom.plans.sql_parts import BATCHES, NUMBER_TYPES, TOPIC
+from tickloom.sources.landed import read_table
+
+
+def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sent message's position and time, and whether broker and producer agree on it."""
+    reports = read_table(spark, data_dir, "delivery_reports")
+    return topic_health.match_deliveries(read_table(spark, data_dir, "envelopes"), reports)
+
+
+DELIVERY_RECEIPTS_SQL = """
+WITH records AS (SELECT DISTINCT topic, partition_id, msg_offset, msg_ts AS sent FROM envelopes),
+confirmed AS (
+    SELECT * FROM delivery_reports
+    WHERE error_text IS NULL AND topic IS NOT NULL AND partition_id + msg_offset IS NOT NULL)
+SELECT topic, partition_id, msg_offset, epoch_ms(date_trunc('millisecond', sent)) AS sent_millis,
+       CASE WHEN sent IS NULL THEN 'lost'
+            WHEN count(reported_at) = 0 THEN 'unconfirmed'
+            WHEN bool_or(msg_ts <> sent) THEN 'time_differs'
+            ELSE 'delivered' END AS status,
+       count(reported_at) AS confirmations
+FROM records FULL JOIN confirmed USING (topic, partition_id, msg_offset)
+GROUP BY topic, partition_id, msg_offset, sent
+"""
+
+
+def send_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the share of sends that failed and the commonest error."""
+    return topic_health.hourly_failures(read_table(spark, data_dir, "delivery_reports"))
+
+
+SEND_FAILURE_RATES_SQL = """
+WITH reports AS (
+    SELECT date_trunc('hour', reported_at) AS hour_start, error_text,
+           count(error_text) OVER (PARTITION BY date_trunc('hour', reported_at), error_text) AS n
+    FROM (SELECT DISTINCT * FROM delivery_reports))
+SELECT hour_start, count(*) AS sends, count(error_text) AS failures,
+       failures / sends AS failure_share, first(error_text ORDER BY n DESC, error_text) AS top_error
+FROM reports GROUP BY hour_start
+"""
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of offsets that are missing, which the consumer passes over silently."""
+    return topic_health.find_offset_gaps(read_table(spark, data_dir, "envelopes"))
+
+
+OFFSET_GAPS_SQL = """
+SELECT topic, partition_id, lag(msg_offset) OVER log + 1 AS first_missing,
+       msg_offset - 1 AS last_missing, msg_offset - first_missing AS missing,
+       lag(msg_ts) OVER log AS before_ts, msg_ts AS after_ts
+FROM (SELECT DISTINCT topic, partition_id, msg_offset, msg_ts FROM envelopes)
+WINDOW log AS (PARTITION BY topic, partition_id ORDER BY msg_offset)
+QUALIFY missing > 0
+"""
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the consumer was behind the topic at each of its commits."""
+    commits = read_table(spark, data_dir, "saved_offsets")
+    return topic_health.lag_at_commits(commits, read_table(spark, data_dir, "envelopes"))
+
+
+CONSUMER_LAG_SQL = """
+SELECT commit_id, topic, partition_id,
+       max(msg_offset) FILTER (msg_ts <= saved_at) + 1 AS end_offset,
+       greatest(end_offset - next_offset, 0) AS lag_offsets,
+       if(lag_offsets > 0, arg_min(msg_ts, msg_offset) FILTER (msg_offset >= next_offset), NULL)
+           AS waiting_since
+FROM saved_offsets LEFT JOIN envelopes USING (topic, partition_id)
+GROUP BY commit_id, topic, partition_id, next_offset
+"""
+
+
+def late_message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, how far out of order messages are, and so what a lateness limit would drop."""
+    return topic_health.lateness_by_partition(market_topic(spark, data_dir).read())
+
+
+LATE_MESSAGE_PROFILE_SQL = f"""
+WITH {TOPIC},
+delays AS (
+    SELECT partition_id,
+           epoch_us(max(stamp) OVER (PARTITION BY partition_id ORDER BY msg_offset))
+               - epoch_us(stamp) AS micros
+    FROM stamped WHERE stamp IS NOT NULL)
+SELECT partition_id, count(*) AS messages, count(*) FILTER (micros > 0) AS late,
+       count(*) FILTER (micros > 60e6) AS over_minute, count(*) FILTER (micros > 3600e6) AS over_hour,
+       max(micros) AS max_late_micros
+FROM delays GROUP BY ALL
+"""
+
+
+def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that were sent again, each linked to its original."""
+    return topic_health.find_resends(market_topic(spark, data_dir).read())
+
+
+RESENT_MESSAGES_SQL = f"""
+WITH {TOPIC}
+SELECT partition_id, msg_offset, first(partition_id) OVER sends AS first_partition_id,
+       first(msg_offset) OVER sends AS first_offset,
+       epoch_us(msg_ts) - epoch_us(first(msg_ts) OVER sends) AS delay_micros
+FROM records WHERE octet_length(msg_value) > 0
+WINDOW sends AS (PARTITION BY msg_value ORDER BY msg_ts, partition_id, msg_offset)
+QUALIFY row_number() OVER sends > 1
+"""
+
+
+def message_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and value types on the topic, which reveal new assets and drifting formats."""
+    return topic_health.profile_members(market_topic(spark, data_dir).read())
+
+
+MESSAGE_MEMBER_PROFILE_SQL = f"""
+WITH {TOPIC}
+SELECT name AS member_key,
+       CASE WHEN kind IN {NUMBER_TYPES} THEN 'number' WHEN kind = 'VARCHAR' THEN 'string'
+            ELSE lower(kind) END AS json_kind,
+       count(*) AS messages, min(msg_ts) AS first_seen, max(msg_ts) AS last_seen
+FROM records JOIN record_members USING (id) GROUP BY ALL
+"""
+
+
+def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many records and ticks survive each stage of the consumer."""
+    return audits.hourly_funnel(market_topic(spark, data_dir).read())
+
+
+INGEST_FUNNEL_SQL = f"""
+WITH {TOPIC},
+by_record AS (
+    SELECT date_trunc('hour', msg_ts) AS hour_start, sum(copies)::BIGINT AS landed_rows,
+           count(*) AS records, count(*) - count(stamp) AS rejected
+    FROM stamped GROUP BY ALL),
+by_tick AS (
+    SELECT date_trunc('hour', msg_ts) AS hour_start, count(DISTINCT id) AS filled, count(*) AS n,
+           count(price) AS priced,
+           count(DISTINCT (name, price, ts)) FILTER (price IS NOT NULL) AS different
+    FROM flat_members GROUP BY ALL)
+SELECT hour_start, landed_rows, records, rejected,
+       records - rejected - coalesce(filled, 0) AS empty_messages, coalesce(n, 0) AS ticks,
+       coalesce(n - priced, 0) AS bad_prices, coalesce(different, 0) AS distinct_ticks
+FROM by_record LEFT JOIN by_tick USING (hour_start)
+"""
+
+
+def batch_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the ticks that were inserted, already present or quarantined."""
+    batches = read_table(spark, data_dir, "tick_batches")
+    return audits.audit_batches(batches, read_table(spark, data_dir, "stored_ticks"))
+
+
+BATCH_UPSERT_AUDIT_SQL = f"""
+WITH {BATCHES},
+arrivals AS (SELECT batch_id, count(*) AS received FROM tick_batches GROUP BY ALL),
+storable AS (SELECT batch_id, count(*) AS n FROM batch_ticks GROUP BY ALL),
+inserts AS (
+    SELECT batch_id, count(*) AS n FROM (
+        SELECT min(batch_id) AS batch_id
+        FROM batch_ticks ANTI JOIN stored_ticks USING (name, price, ts) GROUP BY name, price, ts)
+    GROUP BY ALL)
+SELECT batch_id, received, received - coalesce(storable.n, 0) AS quarantined,
+       coalesce(inserts.n, 0) AS inserted, received - quarantined - inserted AS unchanged
+FROM arrivals LEFT JOIN storable USING (batch_id) LEFT JOIN inserts USING (batch_id)
+"""
+
+
+def topic_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset and day, the ticks that the topic or the table lacks."""
+    stored = read_table(spark, data_dir, "stored_ticks")
+    return audits.reconcile(market_topic(spark, data_dir).read(), stored)
+
+
+TOPIC_STORE_RECONCILE_SQL = f"""
+WITH {TOPIC},
+sent AS (
+    SELECT name, price, ts, true AS on_topic FROM flat_ticks
+    UNION SELECT name, price, ts, true FROM trade_ticks)
+SELECT name, ts::DATE AS tick_date, count(*) FILTER (on_topic AND in_store) AS in_both,
+       count(*) - count(in_store) AS topic_only, count(*) - count(on_topic) AS store_only
+FROM sent FULL JOIN (SELECT *, true AS in_store FROM stored_ticks) USING (name, price, ts)
+GROUP BY ALL HAVING count(on_topic) > 0
+"""
