@@ -1,7 +1,7 @@
 """Strictly typed reads of parsed JSON values.
 
-Casting a variant is lenient: ``true`` and ``"1"`` both become the number 1. These functions give
-null unless the value has the JSON type that was asked for.
+Casting a variant is lenient: ``true`` and ``"1"`` both become the number 1. These functions
+accept only the JSON type that was asked for.
 """
 
 from __future__ import annotations
@@ -35,12 +35,12 @@ def json_string(value: Column) -> Column:
 
 def json_integer(value: Column) -> Column:
     """A JSON number written without fraction or exponent, if it fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", json_number(value).cast("bigint"))
 
 
 def json_number(value: Column) -> Column:
-    """A JSON number, still as a variant so that no digit is lost."""
-    return F.when(json_kind(value) == "number", value)
+    """Text with all digits of a JSON number, which for any other value is no number."""
+    return F.to_json(value)
 
 
 def json_members(value: Column) -> Column:

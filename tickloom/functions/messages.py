@@ -91,18 +91,13 @@ def trade_entries(members: Column) -> Column:
     return json_elements(members["trades"])
 
 
-def is_trade_message(members: Column) -> Column:
-    """Whether the message is of type ``trade`` and has an array of trades."""
-    return (json_string(members["type"]) == "trade") & trade_entries(members).isNotNull()
-
-
 def message_trades(members: Column) -> Column:
     """A trade message's trades, as structs of variants; null for any other message."""
     entries = members["trades"].try_cast(
         "array<struct<symbol:variant,price:variant,volume:variant,time:variant>>"
     )
     trades = F.filter(entries, lambda entry: F.schema_of_variant(entry["symbol"]) == "STRING")
-    return F.when(is_trade_message(members), trades)
+    return F.when(json_string(members["type"]) == "trade", trades)
 
 
 def nested_ticks(members: Column, ts: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Loading ticks into the table outside the live consumer."""
+"""Loading ticks into the table, outside the live consumer."""
 
 from __future__ import annotations
 
@@ -25,7 +25,6 @@ from tickloom.workspace import cached, materialize
 
 def upsert_ticks(arrivals: DataFrame, table: TickStore, reports: Reports, label: str) -> None:
     """Merge arriving ticks into ``table``, and quarantine under ``label`` those it cannot hold."""
-    table.create_if_absent()
     reports.unstorable_ticks.add(unstorable_ticks(arrivals), label)
     table.merge(stored_forms(arrivals))
 
@@ -34,7 +33,6 @@ def backfill(
     topic: LandedTopic, table: TickTable, reports: Reports, label: str, layout: Layout = Layout.FLAT
 ) -> DataFrame:
     """Do the consumer's work on all landed records at once; returns the ticks that were added."""
-    table.create_if_absent()
     with cached(parse_for_storage(topic.read(), layout)) as parsed:
         reports.rejected_records.add(rejected_parts(parsed), label)
         added = materialize(table.missing(stored_forms(explode_ticks(parsed))), "backfilled")
@@ -44,7 +42,6 @@ def backfill(
 
 def store_trades(topic: LandedTopic, table: TickStore) -> None:
     """Store the ticks of the trade messages, which a consumer of flat messages rejects."""
-    table.create_if_absent()
     with cached(topic_ticks(topic.read(), layout=Layout.TRADE)) as ticks:
         table.merge(ticks)
 
@@ -68,6 +65,5 @@ def repair_dead_letters(
     reports.rejected_records.add(hopeless, label)
 
     recovered = stored_forms(explode_ticks(repaired, "partition_id", "msg_offset", "repairs"))
-    table.create_if_absent()
     table.merge(recovered)
     return recovered.select("partition_id", "msg_offset", *TICK_KEY, "repairs")

@@ -36,6 +36,6 @@ def replay_messages(ticks: DataFrame) -> DataFrame:
     )
 
 
-def replay(ticks: DataFrame, topic: Topic, label: str) -> None:
+def replay_ticks(ticks: DataFrame, topic: Topic, label: str) -> None:
     """Publish ``ticks`` to ``topic``. A landed topic ignores a repeat under the same label."""
     topic.publish(replay_messages(ticks), label)

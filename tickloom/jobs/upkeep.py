@@ -80,7 +80,7 @@ def write_price_sketches(ticks: DataFrame, location: str) -> DataFrame:
     """Write the sketches of the days of ``ticks`` to ``location``; returns those of all its days."""
     sketches = daily_price_sketches(ticks)
     (
-        sketches.hint("rebalance", "tick_date")
+        sketches.repartitionByRange("tick_date", "name")
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(location, mode="overwrite", partitionBy="tick_date")
     )

@@ -63,7 +63,7 @@ def direction_features(ticks: DataFrame) -> DataFrame:
         .groupBy("name", next_hour)
         .agg(*bar_measures(), F.exp(F.avg(F.log("price"))).alias("typical_price"))
         .withColumn("close", F.col("last.price"))
-        .withColumn("before", F.coalesce(F.lag(close).over(history), "first.price"))
+        .withColumn("before", F.lag(close).over(history))
         .withColumn("usual_move", F.pow(F.avg(F.sqrt(F.abs(change))).over(last_day), 2))
         .select(
             "name",
@@ -75,7 +75,7 @@ def direction_features(ticks: DataFrame) -> DataFrame:
             move_since(F.lag(close, 24).over(history)).alias("day_move"),
             move_since(F.col("typical_price")).alias("stretch"),
             F.coalesce(place - 0.5, F.lit(0.0)).alias("place_in_range"),
-            F.avg((change == 0).cast("int")).over(last_day).alias("flat_share"),
+            F.avg(change.eqNullSafe(0).cast("int")).over(last_day).alias("flat_share"),
         )
     )
 
@@ -102,10 +102,14 @@ def forecast_direction(ticks: DataFrame, training_days: int = 7) -> DirectionFor
     hours = materialize(direction_features(ticks), "direction-features")
     models = _daily_models(hours, training_days)
     weights = hours.sparkSession.createDataFrame(
-        [(day, model.intercept, dict(model.weights)) for day, model in models.items()],
-        "day bigint, intercept double, weights map<string,double>",
+        [
+            (day, model.intercept, [model.weights.get(name, 0.0) for name in FEATURES])
+            for day, model in models.items()
+        ],
+        "day bigint, intercept double, weights array<double>",
     )
-    log_odds = sum((F.col(name) * F.col("weights")[name] for name in FEATURES), F.col("intercept"))
+    terms = (F.col(name) * F.col("weights")[index] for index, name in enumerate(FEATURES))
+    log_odds = sum(terms, F.col("intercept"))
     # There is one model per calendar day.
     predictions = hours.join(F.broadcast(weights), "day").select(
         "name",

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MIN_DEVIATION = 1e-6
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -30,10 +32,15 @@ def logistic(log_odds: Column) -> Column:
 
 
 def _fit(rows: DataFrame, features: Sequence[str], label: Column, **settings) -> LinearModel:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(rows).select("features", label.cast("double").alias("label"))
+    # The solver scales features to unit variance, so one that is only rounding noise derails it.
+    deviations = rows.agg(*map(F.stddev_pop, features)).first()
+    useful = [name for name, deviation in zip(features, deviations) if deviation > _MIN_DEVIATION]
+    examples = rows.select(
+        array_to_vector(F.array(*useful).cast("array<double>")).alias("features"),
+        label.cast("double").alias("label"),
+    )
     fitted = GeneralizedLinearRegression(**settings).fit(examples)
-    return LinearModel(dict(zip(features, fitted.coefficients.tolist())), fitted.intercept)
+    return LinearModel(dict(zip(useful, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
 
 def fit_least_squares(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, from_micros, period_number
-from tickloom.operators.joins import row_bytes
 
 # With more days than this in a batch, its time filter is one range instead of one per day.
 MAX_RANGES = 32
@@ -23,9 +22,9 @@ _EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
 
 @dataclass(frozen=True)
 class Extent:
-    """A batch's size in bytes and, for each day it touches, its first and last epoch minute."""
+    """A batch's row count and, for each day it touches, its first and last epoch minute."""
 
-    size: int
+    rows: int
     minutes: tuple[tuple[int, int], ...]
 
     @classmethod
@@ -34,14 +33,14 @@ class Extent:
         days = (
             rows.groupBy(period_number(F.col(time_column), DAY))
             .agg(
-                F.sum(row_bytes(rows)).alias("size"),
+                F.count("*").alias("rows"),
                 period_number(F.min(time_column), MINUTE).alias("first"),
                 period_number(F.max(time_column), MINUTE).alias("last"),
             )
             .collect()
         )
         minutes = sorted((day["first"], day["last"]) for day in days)
-        return cls(sum(day["size"] for day in days), tuple(minutes))
+        return cls(sum(day["rows"] for day in days), tuple(minutes))
 
     @property
     def days(self) -> set[date]:

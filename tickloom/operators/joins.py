@@ -11,29 +11,24 @@ from tickloom.operators.series import Running, Series, last_known
 from tickloom.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key outside the this many commonest holds about this fraction of the rows at most.
+# Any key outside the so many commonest holds at most about one row in that many.
 HOT_KEYS = 10_000
 HOT_KEY_DRAW = 0.01
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """The size of each of ``rows`` in memory, for flat schemas."""
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(8 * (len(rows.columns) + 2))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-
-
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether ``size`` measured bytes may be sent to every executor."""
     return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the broadcast limit."""
-    size = rows.agg(F.sum(row_bytes(rows))).first()[0]
-    return fits_broadcast(rows.sparkSession, size or 0)
+    """Measure ``rows``, which have no nested column, against the broadcast limit."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.count("*") * (8 * (len(rows.columns) + 1))
+    sizes = rows.agg(fixed, *(F.sum(F.octet_length(name)) for name in texts)).first()
+    return fits_broadcast(rows.sparkSession, sum(size or 0 for size in sizes))
 
 
 def lookup_join(

@@ -40,7 +40,7 @@ def market_returns(returns: DataFrame) -> DataFrame:
     """
     change = F.col("log_return")
     ranked = Series(returns, ["hour_start"], ["log_return", "name"]).running(
-        from_bottom=position(), from_top=running_sum(F.lit(1), reverse=True)
+        from_bottom=position(), from_top=position(reverse=True)
     )
     is_middle = F.abs(F.col("from_bottom") - F.col("from_top")) <= 1
     return (

@@ -17,11 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import LAST_SLICE, SLICE, Series
 from tickloom.operators.ticks import positive_ticks
+from tickloom.schemas import TICK_KEY
 
 _OUTCOMES = (
     "name string, number int, ticks bigint, entry_prices array<double>, "
@@ -30,6 +32,13 @@ _OUTCOMES = (
 _INHERITED = f"name string, {SLICE} int, anchor double, moves bigint, skipped bigint"
 _MOVES = "name string, move_no bigint, price double, ts timestamp_ntz, skipped bigint"
 
+# No price lies within a band around NaN, so the first tick of a series is kept.
+_FRESH_STATE = {"anchor": math.nan, "moves": 0, "skipped": 0}
+
+
+def _time_order(ticks: pa.Table) -> np.ndarray:
+    return np.lexsort((ticks["price"].to_numpy(), ticks["ts"].to_numpy()))
+
 
 @dataclass(frozen=True)
 class _Band:
@@ -60,17 +69,28 @@ class _Band:
             high, low = anchors[0][0] * self.up, anchors[-1][0] * self.down
         return successor
 
-    def outcomes(self, key: tuple[str, int], ticks: pd.DataFrame) -> pd.DataFrame:
+    def outcomes(self, ticks: pa.Table) -> pa.Table:
         """One row for a slice: per entry, the last price kept, the moves, and the ticks after."""
-        prices = ticks.sort_values(["ts", "price"])["price"].to_numpy()
+        prices = ticks["price"].to_numpy()[_time_order(ticks)]
         entries = self.entries(prices)
-        last, moves = np.arange(len(prices)), np.ones(len(prices), dtype=np.int64)
+        last, moves = {}, {}
         successors = self.successors(prices.tolist(), set(entries))
-        for position, successor in sorted(successors.items(), reverse=True):
-            last[position], moves[position] = last[successor], moves[successor] + 1
-        exits = last[entries]
-        outcome = (prices[entries], prices[exits], moves[entries], len(prices) - 1 - exits)
-        return pd.DataFrame([(*key, len(prices), *outcome)])
+        for position in sorted(successors, reverse=True):
+            successor = successors[position]
+            last[position] = last.get(successor, successor)
+            moves[position] = moves.get(successor, 1) + 1
+        exits = np.array([last.get(entry, entry) for entry in entries])
+        return pa.table(
+            {
+                "name": ticks["name"][:1],
+                "number": ticks[SLICE][:1],
+                "ticks": [len(prices)],
+                "entry_prices": [prices[entries]],
+                "exit_prices": [prices[exits]],
+                "moves": [[moves.get(entry, 1) for entry in entries]],
+                "trailing": [len(prices) - 1 - exits],
+            }
+        )
 
     def inherit(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Walk each asset's outcomes in order, giving the state in which the next slice starts."""
@@ -91,18 +111,20 @@ class _Band:
                 states.append((name, outcome.number + 1, anchor, moves, skipped))
             yield pd.DataFrame(states)
 
-    def keep(self, ticks: pd.DataFrame) -> pd.DataFrame:
+    def keep(self, ticks: pa.Table) -> pa.Table:
         """Filter one slice, starting from the state it inherits."""
-        ticks = ticks.sort_values(["ts", "price"], ignore_index=True)
-        anchor, moves, skipped = (ticks[state].iat[0] for state in ("anchor", "moves", "skipped"))
-        high, low = float(anchor) * self.up, float(anchor) * self.down
-        kept = []
-        for position, price in enumerate(ticks["price"].tolist()):
+        anchor, moves, skipped = (ticks[state][0].as_py() for state in _FRESH_STATE)
+        high, low = anchor * self.up, anchor * self.down
+        order, kept = _time_order(ticks), []
+        for position, price in enumerate(ticks["price"].to_numpy()[order].tolist()):
             if not low < price < high:
                 kept.append(position)
                 high, low = price * self.up, price * self.down
-        return ticks.loc[kept, ["name", "price", "ts"]].assign(
-            move_no=np.arange(len(kept)) + moves + 1, skipped=np.diff([-1 - skipped, *kept]) - 1
+        return (
+            ticks.select(TICK_KEY)
+            .take(order[kept])
+            .append_column("move_no", [np.arange(len(kept)) + moves + 1])
+            .append_column("skipped", [np.diff([-1 - skipped, *kept]) - 1])
         )
 
 
@@ -112,19 +134,18 @@ def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
         raise ValueError("the threshold must be a share between 0 and 1")
     band = _Band(1 + threshold, 1 - threshold)
     series = Series(positive_ticks(ticks), ["name"], ["ts", "price"])
-    fresh_state = {"anchor": math.nan, "moves": 0, "skipped": 0}
     if series.is_cut:
         inherited = (
             series.rows.where(F.col(SLICE) < F.col(LAST_SLICE))
             .groupBy("name", SLICE)
-            .applyInPandas(lambda key, rows: band.outcomes(key, rows), _OUTCOMES)
+            .applyInArrow(lambda rows: band.outcomes(rows), _OUTCOMES)
             .repartition("name")
             .sortWithinPartitions("name", "number")
             .mapInPandas(band.inherit, _INHERITED)
         )
         # There is one inherited state per cut, and the number of cuts is capped.
         slices = series.rows.join(F.broadcast(inherited), ["name", SLICE], "left")
-        slices = slices.fillna(fresh_state)
+        slices = slices.fillna(_FRESH_STATE)
     else:
-        slices = series.rows.withColumns({key: F.lit(value) for key, value in fresh_state.items()})
-    return slices.groupBy("name", SLICE).applyInPandas(lambda rows: band.keep(rows), _MOVES)
+        slices = series.rows.withColumns({key: F.lit(value) for key, value in _FRESH_STATE.items()})
+    return slices.groupBy("name", SLICE).applyInArrow(lambda rows: band.keep(rows), _MOVES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -58,36 +59,43 @@ def parse_records(envelopes: DataFrame, layout: Layout = Layout.FLAT) -> DataFra
     """
     payload, members = F.col("payload"), F.col("members")
     as_flat, as_trade = layout.accepts()
-    was_unwrapped = as_trade & messages.is_wrapped(payload)
-    as_flat &= ~was_unwrapped
+    as_flat &= ~(as_trade & messages.is_wrapped(payload))
+    text = F.when(as_trade, messages.unwrap(payload)).otherwise(payload)
 
-    parsed = with_members(
-        decode_envelope(envelopes), F.when(as_trade, messages.unwrap(payload)).otherwise(payload)
-    )
-    as_trade &= messages.is_trade_message(members)
-    flat_stamp = messages.message_stamp(F.when(as_flat, members), SECOND)
-    trade_stamp = messages.message_stamp(F.when(as_trade, members), MILLISECOND)
-    parsed = compute_once(compute_once(parsed, "_flat", flat_stamp), "_trade", trade_stamp)
-
-    def ticks_at(stamp: Column, read) -> Column:
-        return F.when(stamp.isNotNull(), read(members, stamp)).otherwise(F.array())
+    parsed = with_members(decode_envelope(envelopes), text)
+    parsed = _read_format(parsed, "flat", as_flat, SECOND, messages.unpivot_prices)
+    as_trade &= F.map_contains_key(members, "trades")
+    parsed = _read_format(parsed, "trade", as_trade, MILLISECOND, messages.nested_ticks)
 
-    stamp = F.coalesce("_flat", "_trade")
+    ticks = F.coalesce(F.concat("flat_ticks", "trade_ticks"), "flat_ticks", "trade_ticks")
+    stamp = F.coalesce("flat_stamp", F.when(F.col("trade_ticks").isNotNull(), F.col("trade_stamp")))
     reason = (
         F.when(stamp.isNotNull(), None)
         .when(members.isNull(), "not_object")
-        .when(as_flat | as_trade, "bad_timestamp")
+        .when(as_flat | (as_trade & F.col("trade_stamp").isNull()), "bad_timestamp")
         .otherwise("not_trade")
     )
-    ticks = F.concat(
-        ticks_at(F.col("_flat"), messages.unpivot_prices),
-        ticks_at(F.col("_trade"), messages.nested_ticks),
-    )
     return parsed.select(
         *envelopes.columns, stamp.alias("stamp"), reason.alias("reason"), ticks.alias("ticks")
     )
 
 
+def _read_format(
+    parsed: DataFrame,
+    name: str,
+    applies: Column,
+    unit: int,
+    read_ticks: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add the stamp and ticks of one wire format; the ticks are null if a record is not in it."""
+    stamp = F.col(f"{name}_stamp")
+    epoch = F.when(applies, json_number(F.col("members")[messages.STAMP_KEY]))
+    stamped = compute_once(parsed, f"{name}_epoch", epoch)
+    stamped = compute_once(stamped, f"{name}_stamp", epoch_to_timestamp(F.col(f"{name}_epoch"), unit))
+    ticks = F.when(stamp.isNotNull(), read_ticks(F.col("members"), stamp))
+    return stamped.withColumn(f"{name}_ticks", ticks)
+
+
 def parse_for_storage(envelopes: DataFrame, layout: Layout = Layout.FLAT) -> DataFrame:
     """Parsed records, keeping the original bytes only of those bound for the quarantine."""
     rejected_value = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
@@ -123,8 +131,8 @@ def repair_records(rejected: DataFrame) -> DataFrame:
     payload, members, epoch = F.col("payload"), F.col("members"), F.col("_epoch")
     written = members[messages.STAMP_KEY]
     is_quoted = json_string(written).rlike(r"\A[0-9]+(\.[0-9]+)?\z")
-    number = F.when(is_quoted, written).otherwise(json_number(written)).try_cast("decimal(38,20)")
-    is_millis = epoch >= (LAST_MICROS + 1) // SECOND
+    number = F.when(is_quoted, json_string(written)).otherwise(json_number(written))
+    is_millis = epoch.try_cast("decimal(38,20)") >= (LAST_MICROS + 1) // SECOND
     stamp = F.when(is_millis, epoch_to_timestamp(epoch, MILLISECOND)).otherwise(
         epoch_to_timestamp(epoch, SECOND)
     )

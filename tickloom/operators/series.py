@@ -81,9 +81,13 @@ def running_max(value: Column, *, reverse: bool = False, exclusive: bool = False
     return _accumulate(F.max, F.greatest, value, reverse, exclusive)
 
 
-def position() -> Running:
-    """The row's number in its series, from 1."""
-    return running_sum(F.lit(1))
+def position(*, reverse: bool = False) -> Running:
+    """The row's number in its series, from 1 and without gaps."""
+
+    def within(series: Series) -> Column:
+        return F.row_number().over(series.window(reverse)).cast("bigint")
+
+    return Running(within, lambda _: F.count("*"), F.sum, _add, reverse)
 
 
 def last_known(value: Column) -> Running:
@@ -227,11 +231,15 @@ class Series:
         if not self.is_cut:
             return self.rows.withColumns(neighbours(self.window())).select(result)
         reach = max(abs(offset) for offset in offsets.values())
-        marks = {"_incomplete": near_end(reach), "_context": near_end(2 * reach)}
+        marks = {
+            "_row": F.row_number().over(self.window()),
+            "_incomplete": near_end(reach),
+            "_context": near_end(2 * reach),
+        }
         local = self.rows.withColumns({**neighbours(self.window()), **marks})
         ends = (
             local.where("_context")
-            .withColumns(neighbours(Window.partitionBy(*self.keys).orderBy(*self.order)))
+            .withColumns(neighbours(Window.partitionBy(*self.keys).orderBy(SLICE, "_row")))
             .where("_incomplete")
         )
         return local.where("NOT _incomplete").select(result).unionByName(ends.select(result))

@@ -25,11 +25,11 @@ def find_conflicts(ticks: DataFrame) -> DataFrame:
         finite_ticks(ticks)
         .groupBy("name", "ts")
         .agg(
-            F.count("*").alias("prices"),
+            F.count_distinct("price").alias("prices"),
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
         )
-        .where("low_price < high_price")
+        .where("prices > 1")
     )
 
 

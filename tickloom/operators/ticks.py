@@ -18,6 +18,8 @@ from tickloom.operators.joins import fits_broadcast
 from tickloom.operators.projection import compute_once
 from tickloom.schemas import TICK_KEY
 
+_HASH_ROW_BYTES = 16
+
 
 def finite_ticks(ticks: DataFrame) -> DataFrame:
     """The stored ticks whose price is a number, zero and negative ones included."""
@@ -75,13 +77,15 @@ def missing_ticks(ticks: DataFrame, stored: DataFrame, extent: Extent | None = N
     """The distinct stored forms among ``ticks`` that ``stored`` lacks.
 
     Any other column gets its smallest value among a tick's repeats. Only stored ticks within the
-    batch's ``extent`` are compared, and a batch that measures small is broadcast to them, so that
-    the table is not shuffled. ``ticks`` is read more than once.
+    batch's ``extent`` are compared. If the batch measures small, the hashes of its keys are
+    broadcast to sift those further, so that the table is not shuffled. ``ticks`` is read repeatedly.
     """
     extent = extent or Extent.of(ticks)
     nearby = stored.select(TICK_KEY).where(extent.covers(F.col("ts")))
-    if fits_broadcast(ticks.sparkSession, extent.size):
-        nearby = nearby.join(F.broadcast(ticks.select(TICK_KEY)), TICK_KEY, "left_semi")
+    if fits_broadcast(ticks.sparkSession, extent.rows * _HASH_ROW_BYTES):
+        key_hash = F.xxhash64(*TICK_KEY)
+        arrived = F.broadcast(ticks.select(key_hash.alias("arrived")))
+        nearby = nearby.join(arrived, key_hash == F.col("arrived"), "left_semi")
     others = [F.min(name).alias(name) for name in ticks.columns if name not in TICK_KEY]
     return (
         ticks.withColumn("is_stored", F.lit(False))

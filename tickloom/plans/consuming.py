@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.run import Run, market_topic
-from tickloom.plans.sql_parts import TOPIC
-from tickloom.sources.landed import read_table
+from tickloom.plans.sql_parts import BATCHES, TOPIC
+from tickloom.sources.landed import read_table, stream_table
 from tickloom.streaming import recovery
-from tickloom.streaming.consumer import start_consumer
+from tickloom.streaming.consumer import start_consumer, start_tick_sink
 
 LATE_BEFORE = datetime(2024, 2, 29)
 STARTED_AT = datetime(2024, 3, 1)
@@ -27,12 +27,23 @@ def topic_to_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_TO_TICK_TABLE_SQL = f"WITH {TOPIC} SELECT DISTINCT name, price, ts FROM flat_ticks"
 
 
+def write_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the batches of already parsed ticks into an empty tick table; returns the table."""
+    run = Run.begin(spark, "sink")
+    batches = stream_table(spark, data_dir, "tick_batches")
+    start_tick_sink(batches, run.table, run.reports, run.checkpoint).awaitTermination()
+    return run.table.read()
+
+
+WRITE_TICKS_SQL = f"WITH {BATCHES} SELECT DISTINCT name, price, ts FROM batch_ticks"
+
+
 def tick_table_restart(
     spark: SparkSession, data_dir: str, late_before: datetime = LATE_BEFORE
 ) -> DataFrame:
     """Stop and restart the consumer over a copy of the stored ticks; returns the final table."""
     run = Run.begin(spark, "restart")
-    table = run.copy_table(read_table(spark, data_dir, "stored_ticks"))
+    table = run.create_table(read_table(spark, data_dir, "stored_ticks"))
     topic = market_topic(spark, data_dir)
     recovery.restart_drill(topic, table, run.reports, run.checkpoint, late_before)
     return table.read()

@@ -9,10 +9,14 @@ from tickloom.functions import messages
 from tickloom.operators import frames
 from tickloom.operators.records import decode_envelope, with_members
 from tickloom.plans.run import Run
-from tickloom.plans.sql_parts import FRAMES, HEARTBEAT
+from tickloom.plans.sql_parts import FRAMES, HEARTBEAT, json_of_type
 from tickloom.sources.landed import read_table, stream_table
 from tickloom.streaming.producers import start_producer
-from tickloom.streaming.system import run_system
+from tickloom.streaming.system import publish_feeds, run_system
+
+
+def _member_count() -> Column:
+    return F.size(messages.without_stamp(F.col("members"))).cast("bigint").alias("members")
 
 
 def _publish_feed(spark: SparkSession, data_dir: str, feed: str, measure: Column) -> DataFrame:
@@ -28,8 +32,7 @@ def _publish_feed(spark: SparkSession, data_dir: str, feed: str, measure: Column
 
 def crypto_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp the crypto frames in seconds and publish them; returns the messages on the topic."""
-    prices = F.size(messages.without_stamp(F.col("members")))
-    return _publish_feed(spark, data_dir, messages.CRYPTO, prices.cast("bigint").alias("members"))
+    return _publish_feed(spark, data_dir, messages.CRYPTO, _member_count())
 
 
 def stock_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,32 @@ def stock_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_feed(spark, data_dir, messages.STOCK, entries.alias("trade_entries"))
 
 
+def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both feeds to one topic; returns each message's feed, stamp and other members."""
+    run = Run.begin(spark, "feeds")
+    topic = run.create_topic()
+    publish_feeds(stream_table(spark, data_dir, "raw_frames"), topic, run.reports, run.checkpoint)
+    members = F.col("members")
+    feed = messages.header_text(F.col("headers"), messages.FEED_HEADER)
+    stamps = (
+        F.when(F.col("feed") == name, messages.message_stamp(members, unit))
+        for name, unit in messages.STAMP_UNITS.items()
+    )
+    return (
+        with_members(decode_envelope(topic.read()), F.col("payload"))
+        .withColumn("feed", feed)
+        .select("topic", "feed", F.coalesce(*stamps).alias("stamp"), _member_count())
+    )
+
+
+MERGE_FEEDS_SQL = f"""
+SELECT 'market_data' AS topic, feed, received_at AS stamp,
+       len(list_distinct(list_append(json_keys(body), 'timestamp'))) - 1 AS members
+FROM (SELECT *, {json_of_type('frame', 'OBJECT')} AS body FROM raw_frames)
+WHERE feed IN ('crypto', 'stock') AND body IS NOT NULL AND NOT {HEARTBEAT}
+"""
+
+
 def feeds_to_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both producers and the consumer; returns the table of crypto and stock ticks."""
     run = Run.begin(spark, "system")

@@ -56,7 +56,7 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     view = ClosedBars(spark, run.output)
     records = market_topic(spark, data_dir).stream(run.checkpoint)
     view.start(records, run.checkpoint).awaitTermination()
-    return view.bars.read()
+    return view.read()
 
 
 STREAM_CLOSED_BARS_SQL = f"""
@@ -112,7 +112,7 @@ def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.begin(spark, "price-jumps")
     view = PriceJumps(spark, run.output)
     view.start(stream_table(spark, data_dir, "tick_batches"), run.checkpoint).awaitTermination()
-    return view.alerts.read()
+    return view.read()
 
 
 STREAM_PRICE_JUMPS_SQL = f"""

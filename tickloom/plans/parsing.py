@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.messages import FEED_HEADER, decode_payload, header_text
 from tickloom.jobs import loading
 from tickloom.operators import records
 from tickloom.plans.run import Run, market_topic
@@ -23,6 +24,23 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.distinct_records(market_topic(spark, data_dir).read(), "msg_value")
 
 
+def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic as readable text: each record's key, feed header and value."""
+    envelopes = market_topic(spark, data_dir).read()
+    labelled = envelopes.withColumn("feed", header_text(F.col("headers"), FEED_HEADER))
+    once = records.distinct_records(labelled, "msg_key", "feed", "msg_value")
+    key = decode_payload(F.col("msg_key")).alias("key_text")
+    return records.decode_envelope(once).select("partition_id", "msg_offset", key, "feed", "payload")
+
+
+DECODE_ENVELOPE_SQL = """
+SELECT DISTINCT partition_id, msg_offset, try(decode(msg_key)) AS key_text,
+       decode(list_filter(headers, lambda header: header.key = 'feed')[-1].value) AS feed,
+       try(decode(msg_value)) AS payload
+FROM envelopes WHERE topic = 'market_data'
+"""
+
+
 def message_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat message's ticks in member order, with prices still as text."""
     return records.text_ticks(_values(spark, data_dir))
@@ -60,7 +78,7 @@ FROM stamped WHERE stamp IS NULL
 
 def recover_stock_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ticks of the topic's plain and wrapped trade messages; returns the table."""
-    table = Run.begin(spark, "trades").table
+    table = Run.begin(spark, "trades").create_table()
     loading.store_trades(market_topic(spark, data_dir), table)
     return table.read()
 
@@ -72,7 +90,7 @@ def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair rejected messages with known producer faults; returns the ticks that were stored."""
     run = Run.begin(spark, "repair")
     letters = loading.dead_letters(market_topic(spark, data_dir).read())
-    return loading.repair_dead_letters(letters, run.table, run.reports, "unrepaired")
+    return loading.repair_dead_letters(letters, run.create_table(), run.reports, "unrepaired")
 
 
 DEAD_LETTER_REPAIR_SQL = rf"""

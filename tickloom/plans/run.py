@@ -47,14 +47,15 @@ class Run:
 
     @property
     def table(self) -> TickTable:
-        """The run's tick table, in a namespace of its own."""
+        """The run's tick table, in a namespace of its own. It may not exist yet."""
         namespace = f"run_{self.folder.rpartition('-')[2]}"
         return TickTable.named(self.spark, f"{namespace}.ticks", self.folder)
 
-    def copy_table(self, ticks: DataFrame) -> TickTable:
-        """The run's tick table, created with the rows of another."""
+    def create_table(self, copy_of: DataFrame | None = None) -> TickTable:
+        """The run's tick table, empty or with the rows of another."""
         self.table.create_if_absent()
-        self.table.append(ticks)
+        if copy_of is not None:
+            self.table.append(copy_of, distinct=True)
         return self.table
 
     def create_topic(self) -> LandedTopic:

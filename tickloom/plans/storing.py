@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.messages import header_text
 from tickloom.jobs import loading, upkeep
 from tickloom.jobs.bar_refresh import build_bar_table, hourly_bar_table, refresh_bars
-from tickloom.jobs.replay import LAYER_HEADER, replay
+from tickloom.jobs.replay import LAYER_HEADER, replay_ticks
 from tickloom.operators.records import decode_envelope
 from tickloom.operators.ticks import unstorable_ticks
 from tickloom.plans.run import Run, market_topic
@@ -19,7 +19,7 @@ from tickloom.sources.landed import read_table
 def upsert_tick_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the arriving batches into a copy of the stored ticks; returns the table."""
     run = Run.begin(spark, "upsert")
-    table = run.copy_table(read_table(spark, data_dir, "stored_ticks"))
+    table = run.create_table(read_table(spark, data_dir, "stored_ticks"))
     loading.upsert_ticks(read_table(spark, data_dir, "tick_batches"), table, run.reports, "batches")
     return table.read()
 
@@ -48,7 +48,7 @@ FROM tick_batches WHERE reason IS NOT NULL
 def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the landed records' ticks to a copy of the stored ticks; returns those it lacked."""
     run = Run.begin(spark, "backfill")
-    table = run.copy_table(read_table(spark, data_dir, "stored_ticks"))
+    table = run.create_table(read_table(spark, data_dir, "stored_ticks"))
     return loading.backfill(market_topic(spark, data_dir), table, run.reports, "landed")
 
 
@@ -90,7 +90,7 @@ FROM aged WHERE NOT is_recent GROUP BY name, date_trunc('hour', ts)
 def replay_store_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored ticks as flat messages; returns the messages on the topic."""
     topic = Run.begin(spark, "replay").create_topic()
-    replay(read_table(spark, data_dir, "stored_ticks"), topic, "history")
+    replay_ticks(read_table(spark, data_dir, "stored_ticks"), topic, "history")
     return decode_envelope(topic.read()).select(
         F.col("msg_ts").alias("ts"),
         header_text(F.col("headers"), LAYER_HEADER).cast("bigint").alias("layer"),

@@ -187,6 +187,6 @@ sent AS (
     UNION SELECT name, price, ts, true FROM trade_ticks)
 SELECT name, ts::DATE AS tick_date, count(*) FILTER (on_topic AND in_store) AS in_both,
        count(*) - count(in_store) AS topic_only, count(*) - count(on_topic) AS store_only
-FROM sent FULL JOIN (SELECT *, true AS in_store FROM stored_ticks) USING (name, price, ts)
+FROM sent FULL JOIN (SELECT DISTINCT *, true AS in_store FROM stored_ticks) USING (name, price, ts)
 GROUP BY ALL HAVING count(on_topic) > 0
 """

@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session without the web UI. Master, sizing and connectors come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:

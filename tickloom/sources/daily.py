@@ -49,21 +49,24 @@ class DailyFiles:
         rows = self._scan(extent.days).where(extent.covers_minute(F.col(MINUTE_COLUMN)))
         return rows.drop(MINUTE_COLUMN, DAY_COLUMN)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. Spark gives a small day one file and splits a large one over many tasks."""
-        writer = self._writer(self._with_layout(rows).hint("rebalance", DAY_COLUMN))
+    def append(self, rows: DataFrame, distinct: bool = False) -> None:
+        """Add ``rows``. ``distinct`` removes stray repeats among them without another shuffle."""
+        ranges = self._in_key_ranges(rows)
+        writer = self._writer(ranges.distinct() if distinct else ranges)
         # Under a shared attempt number, the commit would also publish a crashed write's files.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         writer.parquet(self.location, mode="append")
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Write ``rows`` in place of the days they fall on, as files of disjoint key ranges."""
-        writer = self._writer(self._with_layout(rows).repartitionByRange(DAY_COLUMN, *self.order))
+        """Write ``rows`` in place of the days they fall on. Other days stay."""
+        writer = self._writer(self._in_key_ranges(rows))
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
 
-    def _with_layout(self, rows: DataFrame) -> DataFrame:
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Partitions of even size, however busy one day or key is, that each span few days."""
         ts = F.col(self.time_column)
-        return rows.withColumns({MINUTE_COLUMN: period_number(ts, MINUTE), DAY_COLUMN: day_of(ts)})
+        placed = rows.withColumns({MINUTE_COLUMN: period_number(ts, MINUTE), DAY_COLUMN: day_of(ts)})
+        return placed.repartitionByRange(DAY_COLUMN, *self.order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.sortWithinPartitions(DAY_COLUMN, *self.order).write.partitionBy(DAY_COLUMN)

@@ -92,10 +92,12 @@ class TickTable:
         extent = Extent.of(arrived)
         return missing_ticks(arrived, self.storage.read_within(extent), extent)
 
-    def append(self, ticks: DataFrame) -> None:
-        """Add stored forms that are known to be distinct and missing."""
+    def append(self, ticks: DataFrame, distinct: bool = False) -> None:
+        """Add stored forms that the table is known to lack; ``distinct`` if a few may repeat."""
+        if self.name is not None and not self.spark.catalog.tableExists(self._identifier):
+            self.create_if_absent()
         known_days = self.storage.days()
-        self.storage.append(ticks.select(TICK_KEY))
+        self.storage.append(ticks.select(TICK_KEY), distinct)
         if self.name is not None:
             self._register(self.storage.days() - known_days)
 

@@ -47,7 +47,7 @@ class ClosedBars:
 
     @property
     def bars(self) -> AppendLog:
-        """The published bars."""
+        """The log of published bars, which other jobs can follow as a file stream."""
         return AppendLog(self.spark, f"{self.folder}/bars", BARS)
 
     @property
@@ -79,6 +79,10 @@ class ClosedBars:
         )
         return start_stream(both, publish, checkpoint, interval)
 
+    def read(self) -> DataFrame:
+        """The bars published so far."""
+        return self.bars.read()
+
     def _judge(self, ticks: DataFrame) -> DataFrame:
         ts, sent_at = F.col("ts"), F.col("msg_ts")
         bar_start = floor_time(ts, MINUTE)

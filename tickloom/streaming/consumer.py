@@ -6,12 +6,15 @@ does not grow with history and no tick is ever refused for being late.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.jobs.loading import upsert_ticks
 from tickloom.operators.records import Layout, explode_ticks, parse_for_storage, rejected_parts
-from tickloom.operators.ticks import stored_forms
+from tickloom.operators.ticks import filter_assets, stored_forms
 from tickloom.schemas import RECORD_KEY
 from tickloom.sources.reports import Reports
 from tickloom.sources.tick_table import TickStore
@@ -29,9 +32,10 @@ def start_consumer(
     *,
     start: Start | None = None,
     layout: Layout = Layout.FLAT,
+    assets: Collection[str] | None = None,
     journal: bool = False,
 ) -> StreamingQuery:
-    """Store the ticks of ``topic`` in ``table``, which is created if absent.
+    """Store the ticks of ``topic``, or just those of ``assets``, in ``table``, created if absent.
 
     ``start`` applies only while ``checkpoint`` holds no progress. Rejected messages and bad prices
     go to ``reports``, and with ``journal`` so does an account of every record read.
@@ -41,10 +45,27 @@ def start_consumer(
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch) as parsed:
             reports.rejected_records.add(rejected_parts(parsed), label)
-            table.merge(stored_forms(explode_ticks(parsed)))
+            ticks = explode_ticks(parsed)
+            table.merge(stored_forms(ticks if assets is None else filter_assets(ticks, assets)))
             if journal:
                 entries = parsed.select(*RECORD_KEY, F.lit(label).alias("trigger"), "ticks")
                 reports.journal.add(entries, label)
 
     records = parse_for_storage(topic.stream(checkpoint, start), layout)
     return start_stream(records, store, checkpoint, interval)
+
+
+def start_tick_sink(
+    batches: DataFrame,
+    table: TickStore,
+    reports: Reports,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """The consumer's last stage alone: store a stream of ticks that were parsed elsewhere."""
+    table.create_if_absent()
+
+    def store(batch: DataFrame, label: str) -> None:
+        upsert_ticks(batch, table, reports, label)
+
+    return start_stream(batches, store, checkpoint, interval)

@@ -31,7 +31,7 @@ class PriceJumps:
 
     @property
     def alerts(self) -> AppendLog:
-        """The alerts raised so far."""
+        """The log of alerts, which other jobs can follow as a file stream."""
         schema = (
             "name string, ts timestamp_ntz, price double, batch_id bigint, "
             "previous_price double, previous_ts timestamp_ntz"
@@ -56,6 +56,10 @@ class PriceJumps:
 
         return start_stream(positive_ticks(stored_forms(batches)), watch, checkpoint, interval)
 
+    def read(self) -> DataFrame:
+        """The alerts raised so far."""
+        return self.alerts.read()
+
     def _first_arrivals(self, ticks: DataFrame) -> DataFrame:
         """The first tick to arrive for each name and time; remembered ones have no batch."""
         first = F.min(F.struct("batch_id", (-F.col("price")).alias("descending"), "price"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.messages import STAMP_UNITS
 from tickloom.operators.records import Layout
@@ -14,6 +17,29 @@ from tickloom.streaming.producers import start_producer
 from tickloom.streaming.runner import await_first
 
 
+def _start_producers(
+    stack: ExitStack,
+    frames: DataFrame,
+    topic: Topic,
+    reports: Reports,
+    checkpoint: str,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    producers = []
+    for feed in STAMP_UNITS:
+        query = start_producer(frames, feed, topic, reports, f"{checkpoint}/{feed}", interval)
+        stack.callback(query.stop)
+        producers.append(query)
+    return producers
+
+
+def publish_feeds(frames: DataFrame, topic: Topic, reports: Reports, checkpoint: str) -> None:
+    """Work off both feeds' streaming ``frames`` side by side, into one topic."""
+    with ExitStack() as stack:
+        for producer in _start_producers(stack, frames, topic, reports, checkpoint):
+            producer.awaitTermination()
+
+
 def run_system(
     frames: DataFrame,
     topic: Topic,
@@ -28,21 +54,15 @@ def run_system(
     producers work off their frames and the consumer then does the same with the topic. Each stage
     resumes from its own folder under ``checkpoint``.
     """
-    running = []
-    try:
-        for feed in STAMP_UNITS:
-            progress = f"{checkpoint}/{feed}"
-            running.append(start_producer(frames, feed, topic, reports, progress, interval))
-        while running and interval is None:
-            running[-1].awaitTermination()
-            running.pop()
+    with ExitStack() as stack:
+        producers = []
+        if interval is None:
+            publish_feeds(frames, topic, reports, checkpoint)
+        else:
+            producers = _start_producers(stack, frames, topic, reports, checkpoint, interval)
         progress = f"{checkpoint}/consumer"
-        running.append(
-            start_consumer(
-                topic, table, reports, progress, interval, start=EARLIEST, layout=Layout.BY_HEADER
-            )
+        consumer = start_consumer(
+            topic, table, reports, progress, interval, start=EARLIEST, layout=Layout.BY_HEADER
         )
-        await_first(*running)
-    finally:
-        for query in running:
-            query.stop()
+        stack.callback(consumer.stop)
+        await_first(*producers, consumer)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom import files
 from tickloom.functions.clock import MINUTE, day_of, floor_time, micros_between, period_number, shift
 from tickloom.operators.bars import BAR_STATE, build_bars, merge_bars, present_bars
 from tickloom.operators.joins import lookup_join
@@ -23,7 +24,7 @@ from tickloom.schemas import TICK_KEY
 from tickloom.sources.outputs import RollupTable
 from tickloom.sources.tick_table import TickTable
 from tickloom.streaming.runner import start_stream
-from tickloom.workspace import cached, materialize
+from tickloom.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -175,7 +176,7 @@ class RangeBreakouts(TickView):
 
     @classmethod
     def against(cls, history: DataFrame, folder: str) -> RangeBreakouts:
-        """The view for a fixed ``history`` of stored ticks, which is read only here."""
+        """The view for a ``history`` of stored ticks. A restart keeps the ranges first taken."""
         days = positive_ticks(history).groupBy("name", day_of(F.col("ts")))
         ranges = (
             days.agg(
@@ -187,7 +188,9 @@ class RangeBreakouts(TickView):
             .agg(F.max(F.struct("stored_until", "low", "high")).alias("last_day"))
             .select("name", "last_day.*")
         )
-        return cls(history.sparkSession, folder, materialize(ranges, "price-ranges"))
+        files.write_once(ranges, folder, "ranges")
+        spark = history.sparkSession
+        return cls(spark, folder, spark.read.schema(ranges.schema).parquet(f"{folder}/ranges"))
 
     def summarise(self, ticks: DataFrame) -> DataFrame:
         is_up = F.col("price") > F.col("high")
