@@ -1,4 +1,4 @@
-"""Small tables full of boundary cases. Every row, and all corrupted text, is made up for the tests."""
+"""Small tables of boundary cases. All rows, corrupted text included, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -94,7 +94,7 @@ def _stored_ticks(rng):
             ticks.append((name, misprint if rng.random() < 0.02 else price, at(round(seconds, 3))))
     ticks += [("pegged", 1.0, at(minutes=20 * step)) for step in range(150)]
     ticks += [("hot", 9 + level / 16, at(hours=5)) for level in range(40)]
-    ticks += [("old", 2.0 + step % 3, EPOCH + timedelta(seconds=900 * step)) for step in range(-6, 6)]
+    ticks += [("old", 2.0 + step % 3, EPOCH + timedelta(hours=step / 4)) for step in range(-6, 6)]
     ticks += [("lone", 3.0, at(7)), ("unpriced", math.nan, at(7))]
     return list({repr(tick): tick for tick in ticks}.values())
 
@@ -167,7 +167,9 @@ def tables():
         "raw_frames": _raw_frames(rng),
         "read_requests": _read_requests(rng, ticks),
         "tick_batches": [(rng.randrange(12) * 10, *arrival) for arrival in arrivals],
-        "tick_reviews": [(*tick, rng.choice([not 9 < tick[1] < 11] * 9 + [None])) for tick in ticks],
+        "tick_reviews": [
+            (*tick, rng.choice([not 9 < tick[1] < 11] * 9 + [None])) for tick in ticks
+        ],
         "subscriptions": [
             (rng.randrange(1, 6), "crypto", rng.choice([*NAMES, "ABC", "{XYZ}", None]))
             for _ in range(30)

@@ -68,7 +68,11 @@ def test_compaction_sorts_files_and_replaces_only_its_days(spark, stored, table)
 
 def test_compaction_notices_lost_rows(stored, table, monkeypatch):
     write = DailyFiles.replace_days
-    monkeypatch.setattr(DailyFiles, "replace_days", lambda files, rows: write(files, rows.where("price > 0")))
+
+    def lossy_write(files, rows):
+        write(files, rows.where("price > 0"))
+
+    monkeypatch.setattr(DailyFiles, "replace_days", lossy_write)
     with pytest.raises(upkeep.CompactionError):
         upkeep.compact(stored, table)
 

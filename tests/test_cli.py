@@ -8,6 +8,12 @@ from tickloom.cli.options import interval_of, topic_of
 from tickloom.plans import consuming, feeds, live, parsing, pricing
 from tickloom.sources.tick_table import TickTable
 
+TOPIC = "--broker DATA/envelopes.parquet"
+FRAMES = "--frames DATA/raw_frames.parquet"
+BATCHES = "--batches DATA/tick_batches.parquet"
+VIEW = "--folder WORK/view --checkpoint WORK/progress"
+UNCONFIRMED_SQL = f"FROM ({live.STREAM_UNCONFIRMED_SENDS_SQL}) WHERE topic = 'market_data'"
+
 
 @pytest.fixture
 def cli(spark, awkward_dir, tmp_path):
@@ -15,7 +21,7 @@ def cli(spark, awkward_dir, tmp_path):
 
     def run(command):
         output = tmp_path / f"result{len(list(tmp_path.glob('result*')))}"
-        words = [word.replace("DATA", awkward_dir).replace("WORK", str(tmp_path)) for word in command.split()]
+        words = command.replace("DATA", awkward_dir).replace("WORK", str(tmp_path)).split()
         main([*words, "--output", str(output)])
         return spark.read.parquet(str(output)) if output.exists() else None
 
@@ -29,14 +35,18 @@ def stored(spark, tmp_path, name):
 def test_producers_and_consumer_as_separate_commands(spark, cli, awkward_dir, tmp_path):
     (tmp_path / "shared").write_text(f"--broker={tmp_path}/topic\n--reports={tmp_path}/reports\n")
     for feed in ["crypto", "stock"]:
-        cli(f"produce {feed} @WORK/shared --frames DATA/raw_frames.parquet --checkpoint WORK/{feed}")
-    cli("consume @WORK/shared --layout by-header --table apart.ticks --warehouse WORK --checkpoint WORK/c")
+        cli(f"produce {feed} @WORK/shared {FRAMES} --checkpoint WORK/{feed}")
     cli(
-        "system --frames DATA/raw_frames.parquet --broker WORK/other --reports WORK/reports "
+        "consume @WORK/shared --layout by-header "
+        "--table apart.ticks --warehouse WORK --checkpoint WORK/consumer"
+    )
+    cli(
+        f"system {FRAMES} --broker WORK/other --reports WORK/reports "
         "--table joint.ticks --warehouse WORK --checkpoint WORK/system"
     )
+    expected = query(awkward_dir, feeds.FEEDS_TO_TICK_TABLE_SQL)
     for name in ["apart.ticks", "joint.ticks"]:
-        assert_same_rows(stored(spark, tmp_path, name), query(awkward_dir, feeds.FEEDS_TO_TICK_TABLE_SQL))
+        assert_same_rows(stored(spark, tmp_path, name), expected)
 
 
 def test_a_table_through_its_life(spark, cli, awkward_dir, tmp_path):
@@ -46,7 +56,7 @@ def test_a_table_through_its_life(spark, cli, awkward_dir, tmp_path):
     assert_same_rows(added, query(awkward_dir, consuming.TOPIC_TO_TICK_TABLE_SQL))
     repaired = cli(f"repair {landed} --label second")
     assert_same_rows(repaired, query(awkward_dir, parsing.DEAD_LETTER_REPAIR_SQL))
-    cli(f"sink --batches DATA/tick_batches.parquet {table} --reports WORK/reports --checkpoint WORK/s")
+    cli(f"sink {BATCHES} {table} --reports WORK/reports --checkpoint WORK/s")
     ticks = rows_of(stored(spark, tmp_path, "life.ticks"))
     assert set(rows_of(query(awkward_dir, consuming.WRITE_TICKS_SQL))) < set(ticks)
 
@@ -57,40 +67,40 @@ def test_a_table_through_its_life(spark, cli, awkward_dir, tmp_path):
 
     cli(f"compact {table} --into life.compact")
     cli("replay --table life.compact --warehouse WORK --broker WORK/topic --label all")
-    cli("backfill --landed WORK/topic --table life.copy --warehouse WORK --reports WORK/r --label x")
+    cli(
+        "backfill --landed WORK/topic --table life.copy --warehouse WORK "
+        "--reports WORK/reports --label third"
+    )
     sendable = [tick for tick in ticks if tick[0] != "timestamp"]
     assert_same_rows(stored(spark, tmp_path, "life.copy"), sendable)
 
 
-TOPIC = "--broker DATA/envelopes.parquet"
-UNCONFIRMED_SQL = f"FROM ({live.STREAM_UNCONFIRMED_SENDS_SQL}) WHERE topic = 'market_data'"
-
-
 @pytest.mark.parametrize(
     "command, sql",
     [
         (f"watch-topic bars {TOPIC}", live.STREAM_MINUTE_BARS_SQL),
         (f"watch-topic closed-bars {TOPIC}", live.STREAM_CLOSED_BARS_SQL),
         (f"watch-sends {TOPIC} --deliveries DATA/delivery_reports.parquet", UNCONFIRMED_SQL),
-        ("watch-jumps --batches DATA/tick_batches.parquet", live.STREAM_PRICE_JUMPS_SQL),
-        ("watch-feeds --frames DATA/raw_frames.parquet", live.STREAM_FEED_HEALTH_SQL),
+        (f"watch-jumps {BATCHES}", live.STREAM_PRICE_JUMPS_SQL),
+        (f"watch-feeds {FRAMES}", live.STREAM_FEED_HEALTH_SQL),
     ],
     ids=["bars", "closed-bars", "sends", "jumps", "feeds"],
 )
 def test_live_views(cli, awkward_dir, command, sql):
-    view = cli(f"{command} --folder WORK/view --checkpoint WORK/progress")
+    view = cli(f"{command} {VIEW}")
     assert_same_rows(view, query(awkward_dir, sql))
 
 
 def test_breakouts_are_watched_against_a_table(spark, cli, awkward_dir, tmp_path):
     history = TickTable.named(spark, "past.ticks", str(tmp_path))
     history.merge(spark.read.parquet(f"{awkward_dir}/stored_ticks.parquet"))
-    view = cli(f"watch-breakouts {TOPIC} --table past.ticks --warehouse WORK --folder WORK/v --checkpoint WORK/c")
+    view = cli(f"watch-breakouts {TOPIC} --table past.ticks --warehouse WORK {VIEW}")
     assert_same_rows(view, query(awkward_dir, live.STREAM_RANGE_BREAKOUTS_SQL))
 
 
 def test_a_ready_made_job(cli, awkward_dir):
-    assert_same_rows(cli("run latest_prices --data DATA"), query(awkward_dir, pricing.LATEST_PRICES_SQL))
+    quotes = cli("run latest_prices --data DATA")
+    assert_same_rows(quotes, query(awkward_dir, pricing.LATEST_PRICES_SQL))
 
 
 def test_the_rate_on_kafka_scales_with_partitions_and_trigger(spark):

@@ -78,8 +78,14 @@ def test_only_the_listed_assets_are_stored(consume, table):
     assert prices(table) == [1]
 
 
-def test_resuming_passes_over_lost_offsets_and_saves_new_ones(spark, landed, table, reports, tmp_path):
-    commits = [(1, "market_data", 0, 9, at()), (2, "market_data", 0, 3, at()), (5, "other", 1, 99, at())]
+def test_resuming_passes_over_lost_offsets_and_saves_new_ones(
+    spark, landed, table, reports, tmp_path
+):
+    commits = [
+        (1, "market_data", 0, 9, at()),
+        (2, "market_data", 0, 3, at()),
+        (5, "other", 1, 99, at()),
+    ]
     topic = landed([record(2), record(5), record(5), record(8), record(20, partition=1)])
     saved = frame(spark, SAVED_OFFSETS, commits)
     progress = resume_from_commits(topic, saved, table, reports, str(tmp_path / "first"))
@@ -134,7 +140,9 @@ def test_the_restart_drill_repeats_a_write_and_a_rerun_changes_nothing(
         assert prices(table) == [0.5, 1, 2, 3, 4]
 
 
-def test_the_restart_drill_does_not_hide_a_real_failure(landed, table, reports, checkpoint, monkeypatch):
+def test_the_restart_drill_does_not_hide_a_real_failure(
+    landed, table, reports, checkpoint, monkeypatch
+):
     def refuse(self, ticks):
         raise OSError("disk full")
 

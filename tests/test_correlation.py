@@ -121,7 +121,8 @@ def recall_of(result, matrix):
     bar = np.sort(cosines, axis=1)[:, -count]
 
     found = sorted(rows_of(result))
-    assert [row[:3] for row in found] == [(*key, n + 1) for key in sorted(shapes) for n in range(count)]
+    places = [(*key, place + 1) for key in sorted(shapes) for place in range(count)]
+    assert [row[:3] for row in found] == places
     assert len({row[:2] + row[3:5] for row in found}) == len(found)
     similarities = np.array([row[5] for row in found])
     assert (np.diff(similarities.reshape(-1, count)) <= 0).all()

@@ -27,3 +27,11 @@ def test_job_matches_its_sql(spark, data_dir, name, capsys):
 def test_job_gives_nothing_for_empty_tables(spark, empty_dir, name):
     assert JOBS[name].run(spark, empty_dir).collect() == []
     assert not spark.streams.active
+
+
+def test_bars_of_all_resolutions_come_from_one_scan(spark, sample_dir, capsys):
+    bars = JOBS["ohlc_bars"].run(spark, sample_dir)
+    bars.collect()
+    bars.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1

@@ -37,11 +37,10 @@ def test_as_of_join_takes_the_nearest_fact(spark, as_if_large, pick, inclusive,
     rng = random.Random(2)
     facts = {(rng.choice("aaab"), rng.randrange(60), rng.randrange(9)) for _ in range(120)}
     probes = [(number, rng.choice("aaabc"), rng.randrange(-3, 63)) for number in range(150)]
-    expected = [
-        (*probe, *choose(matches, default=(None, None)))
-        for probe in probes
-        for matches in [[fact[1:] for fact in facts if fact[0] == probe[1] and qualifies(fact[1], probe[2])]]
-    ]
+    expected = []
+    for number, key, asked in probes:
+        matches = [fact[1:] for fact in facts if fact[0] == key and qualifies(fact[1], asked)]
+        expected.append((number, key, asked, *choose(matches, default=(None, None))))
     joined = as_of_join(
         frame(spark, "id bigint, key string, asked bigint", probes),
         frame(spark, "key string, known bigint, value bigint", list(facts)),

@@ -82,7 +82,9 @@ def test_shuffled_input_with_repeated_triggers(
     assert_same_rows(view.read(), query(awkward_dir, sql))
 
 
-def test_breakouts_keep_their_ranges_across_restarts(spark, awkward_dir, deliver, tmp_path, checkpoint):
+def test_breakouts_keep_their_ranges_across_restarts(
+    spark, awkward_dir, deliver, tmp_path, checkpoint
+):
     history = read_table(spark, awkward_dir, "stored_ticks")
     for wave in shuffled_waves(awkward_dir, "envelopes"):
         view = RangeBreakouts.against(history, str(tmp_path / "view"))
@@ -91,7 +93,9 @@ def test_breakouts_keep_their_ranges_across_restarts(spark, awkward_dir, deliver
     assert_same_rows(view.read(), query(awkward_dir, live.STREAM_RANGE_BREAKOUTS_SQL))
 
 
-def test_records_and_confirmations_may_arrive_in_any_order(spark, awkward_dir, deliver, tmp_path, checkpoint):
+def test_records_and_confirmations_may_arrive_in_any_order(
+    spark, awkward_dir, deliver, tmp_path, checkpoint
+):
     view = UnconfirmedSends(spark, str(tmp_path / "view"))
     tables = ["envelopes", "delivery_reports"]
     for waves in zip(*(shuffled_waves(awkward_dir, table) for table in tables)):
@@ -136,7 +140,9 @@ def test_a_view_survives_a_failure_in_either_write(
     assert rows_of(view.read()) == [("a", at(), 3.0, 3.0, 1.0, 2.0, 3)]
 
 
-def test_closed_bars_are_final_and_every_other_tick_is_set_aside(spark, deliver, tmp_path, checkpoint):
+def test_closed_bars_are_final_and_every_other_tick_is_set_aside(
+    spark, deliver, tmp_path, checkpoint
+):
     view = ClosedBars(spark, str(tmp_path / "view"))
 
     def send(*ticks):
@@ -153,7 +159,8 @@ def test_closed_bars_are_final_and_every_other_tick_is_set_aside(spark, deliver,
     assert rows_of(view.read()) == [first_bar]
     finished = send((7, 20, 20), (8, 60, 60), (9, 3_000, 3_000))
 
-    later_bars = [("a", at(start), *[price] * 4, 1) for start, price in [(60, 8.0), (600, 2.0), (660, 5.0)]]
+    lone_ticks = {60: 8.0, 600: 2.0, 660: 5.0}
+    later_bars = [("a", at(start), *[price] * 4, 1) for start, price in lone_ticks.items()]
     assert_same_rows(view.read(), [first_bar, *later_bars])
     assert_same_rows(
         view.set_aside.read().select("price", "reason"),
@@ -165,13 +172,14 @@ def test_closed_bars_are_final_and_every_other_tick_is_set_aside(spark, deliver,
 def test_closed_bars_account_for_each_tick_between_busy_triggers(spark, tmp_path, checkpoint):
     rng, folder = random.Random(5), tmp_path / "topic"
     for wave in range(5):
-        seconds = {wave * 40 + step + 1: wave * 900 + rng.randrange(-2400, 900) for step in range(40)}
+        prices = range(wave * 40 + 1, wave * 40 + 41)
+        seconds = {price: wave * 900 + rng.randrange(-2400, 900) for price in prices}
         records = [envelope(price, flat(at(ts), a=price), at(ts)) for price, ts in seconds.items()]
         land(folder, schemas.ENVELOPES, records)
     land(folder, schemas.ENVELOPES, [envelope(999, flat(at(days=1), last=1), at(days=1))])
 
     view = ClosedBars(spark, str(tmp_path / "view"))
-    records = stream_files(spark, str(folder), schemas.ENVELOPES, maxFilesPerTrigger=1)
+    records = stream_files(spark, str(folder), schemas.ENVELOPES, files_per_trigger=1)
     view.start(records, checkpoint).awaitTermination()
     bars, set_aside = view.read().collect(), view.set_aside.read().count()
     assert len({bar["bar_start"] for bar in bars}) == len(bars)

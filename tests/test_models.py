@@ -51,6 +51,12 @@ def test_features_that_do_not_vary_get_no_weight(spark):
     assert (model.weights, model.intercept) == ({}, pytest.approx(math.log(1 / 3), abs=1e-4))
 
 
+def test_quality_is_kept_in_the_reports(reports):
+    reports.note_quality("misprints", {"labels": 3, "area": 0.5, "error": None}, "today")
+    measures = [("labels", 3.0), ("area", 0.5), ("error", None)]
+    assert_same_rows(reports.model_quality.read(), [("misprints", *row) for row in measures])
+
+
 def test_misprints_are_found_without_the_held_out_labels(spark, sample_dir, ticks):
     reviews = read_table(spark, sample_dir, "tick_reviews")
     result = score_misprints(ticks, reviews, HELD_OUT_FROM)
@@ -59,15 +65,16 @@ def test_misprints_are_found_without_the_held_out_labels(spark, sample_dir, tick
         f"""SELECT name, price, ts, bool_or(is_bad) AS is_bad FROM tick_reviews
             WHERE ts >= '{HELD_OUT_FROM}' GROUP BY ALL HAVING count(DISTINCT is_bad) = 1""",
     )
-    tested = labels.to_pandas().merge(result.scores.toArrow().to_pandas())
+    tested = labels.to_pandas().merge(result.predictions.toArrow().to_pandas())
     bad, good = (tested["score"][tested["is_bad"] == kind].to_numpy() for kind in (True, False))
     auc = (np.sign(bad[:, None] - good).mean() + 1) / 2
     assert auc >= 0.95
-    assert (result.held_out_auc, result.held_out_labels) == (pytest.approx(auc), len(tested))
+    assert result.quality["area_under_roc"] == pytest.approx(auc)
+    assert result.quality["held_out_labels"] == len(tested)
 
     is_held_out = F.col("ts") >= time_literal(HELD_OUT_FROM)
     flipped = reviews.withColumn("is_bad", F.col("is_bad") != is_held_out)
-    assert_same_rows(score_misprints(ticks, flipped, HELD_OUT_FROM).scores, result.scores)
+    assert_same_rows(score_misprints(ticks, flipped, HELD_OUT_FROM).predictions, result.predictions)
 
 
 def test_every_finite_tick_gets_a_score(spark, data_dir):
@@ -80,8 +87,8 @@ def test_every_finite_tick_gets_a_score(spark, data_dir):
 def test_without_labels_an_outlier_still_scores_highest(spark):
     rows = [("a", 70.0 if step == 4 else 100.0 + step % 2, at(step)) for step in range(9)]
     result = score_misprints(frame(spark, STORED_TICKS, rows), frame(spark, TICK_REVIEWS, []), at())
-    assert result.held_out_auc is None
-    assert [row["price"] for row in result.scores.where("score > 0.5").collect()] == [70.0]
+    assert result.quality["area_under_roc"] is None
+    assert [row["price"] for row in result.predictions.where("score > 0.5").collect()] == [70.0]
 
 
 def test_range_forecasts_rank_the_held_out_hours(spark, sample_dir):
@@ -103,11 +110,11 @@ def test_range_forecasts_beat_the_naive_one_and_ignore_the_future(ticks):
     honest, scrambled = (
         forecast_ranges(rows, HELD_OUT_FROM) for rows in (ticks, scrambled_from(ticks, moment))
     )
-    assert honest.held_out_error < honest.naive_error
+    assert honest.quality["error"] < honest.quality["naive_error"]
     until_then = F.col("hour_start") <= time_literal(moment)
     assert_same_rows(
-        scrambled.forecasts.where(until_then).drop("actual_range"),
-        honest.forecasts.where(until_then).drop("actual_range"),
+        scrambled.predictions.where(until_then).drop("actual_range"),
+        honest.predictions.where(until_then).drop("actual_range"),
     )
 
 
@@ -120,7 +127,7 @@ def lowest_cost(points, starts=40):
             centres = np.vstack([centres, rng.choice(points, p=distances / distances.sum())])
         for _ in range(40):
             labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array([points[labels == label].mean(axis=0) for label in set(labels)])
         costs.append(((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
     return min(costs)
 
@@ -159,14 +166,16 @@ def assert_principal_components(result, matrix, count):
     found = result.toArrow().to_pandas()
     loadings = found.pivot(index="name", columns="factor_no", values="loading")
     shares = found.groupby("factor_no")["variance_share"].max()
-    assert list(loadings.index) == list(standard.columns) and list(shares.index) == [1, 2, 3][:count]
+    assert list(loadings.index) == list(standard.columns)
+    assert list(shares.index) == [1, 2, 3][:count]
     assert np.allclose(shares, power[:count] / power.sum())
     assert np.allclose(loadings.T @ loadings, np.eye(count), atol=1e-6)
     assert np.allclose(((standard @ loadings) ** 2).sum() / power.sum(), shares)
 
 
 def test_factors_equal_a_full_decomposition(spark, data_dir):
-    assert_principal_components(learning.return_factors(spark, data_dir), returns_matrix(data_dir), 3)
+    factors = learning.return_factors(spark, data_dir)
+    assert_principal_components(factors, returns_matrix(data_dir), 3)
 
 
 @pytest.mark.parametrize("rank, noise, count", [(1, 0, 1), (2, 0, 2), (3, 0.3, 3)])
@@ -193,7 +202,8 @@ def test_direction_is_learned_and_relearned_when_the_market_changes(spark):
     accuracy = is_right.groupby((found["trained_until"] - ORIGIN).dt.days).mean()
     assert list(accuracy.index) == list(range(1, 8))
     assert min(accuracy[[1, 2, 3, 6, 7]]) > 0.75 and accuracy[4] < 0.35
-    assert (result.tested_hours, result.accuracy) == (len(found), pytest.approx(is_right.mean()))
+    assert result.quality["tested_hours"] == len(found)
+    assert result.quality["accuracy"] == pytest.approx(is_right.mean())
 
 
 def test_direction_ignores_the_future_and_stays_calibrated(spark, sample_dir, ticks):
@@ -201,7 +211,7 @@ def test_direction_ignores_the_future_and_stays_calibrated(spark, sample_dir, ti
     until_then = F.col("hour_start") <= time_literal(moment)
     honest = learning.next_hour_direction(spark, sample_dir)
     scrambled = forecast_direction(scrambled_from(ticks, moment)).predictions
-    assert_same_rows(scrambled.where(until_then).drop("rose"), honest.where(until_then).drop("rose"))
+    assert_same_rows(*(rows.where(until_then).drop("rose") for rows in (scrambled, honest)))
     found = honest.toArrow().to_pandas().dropna()
     assert found["probability"].between(0, 1).all()
     assert (found["trained_until"] <= found["hour_start"]).all()
@@ -211,7 +221,8 @@ def test_direction_ignores_the_future_and_stays_calibrated(spark, sample_dir, ti
 def test_regimes_are_recovered_despite_misprints(spark):
     rng = np.random.default_rng(8)
     is_turbulent = np.arange(400) // 50 % 3 == 1
-    values = rng.normal(size=(400, 5)) * np.where(is_turbulent, 4, 1)[:, None] * [1e-2, 1e-4, 0, 1, 1]
+    values = rng.normal(size=(400, 5)) * np.where(is_turbulent, 4, 1)[:, None]
+    values *= [1e-2, 1e-4, 0, 1, 1]
     values[[20, 21], 0] = [0.3, -0.3]
     values[:, 3] = rng.normal(0, 0.01, 400)
     values[3:, 4] = np.nan

@@ -142,9 +142,8 @@ def test_parse_event_is_callable_from_sql(spark):
 
 
 def test_parse_event_on_whole_topics(spark, data_dir):
-    values = {
-        (row[1], row[0]): row[6] for row in table_rows(data_dir, "envelopes") if row[2] == "market_data"
-    }
+    landed = table_rows(data_dir, "envelopes")
+    values = {(row[1], row[0]): row[6] for row in landed if row[2] == "market_data"}
     result = rows_of(parse_event_sql(spark, data_dir))
     assert sorted(row[:2] for row in result) == sorted(values)
     for partition, offset, text, *read_back in result:

@@ -77,7 +77,9 @@ def test_numbers_beyond_a_double_stay_numbers(spark):
     ]
 
 
-def test_a_restarted_producer_neither_loses_nor_republishes(spark, tmp_path, topic, reports, checkpoint):
+def test_a_restarted_producer_neither_loses_nor_republishes(
+    spark, tmp_path, topic, reports, checkpoint
+):
     def produce(rows):
         frames = read_frames(spark, land(tmp_path / "frames", RAW_FRAMES, rows))
         start_producer(frames, "stock", topic, reports, checkpoint).awaitTermination()
@@ -107,12 +109,16 @@ def test_the_system_resumes_every_stage(spark, tmp_path, topic, table, reports,
         forget_last_commit(f"{checkpoint}/{stage}")
     run([(2, "crypto", '{"coin":"3"}', at(-5))])
 
-    assert_same_rows(table.read(), [("ABC", 189.7, at(1)), ("coin", 2.0, at(2)), ("coin", 3.0, at(-5))])
+    expected = [("ABC", 189.7, at(1)), ("coin", 2.0, at(2)), ("coin", 3.0, at(-5))]
+    assert_same_rows(table.read(), expected)
     assert topic.read().count() == 3
-    assert rows_of(reports.rejected_records.read().select("name", "reason")) == [("XYZ", "bad_price")]
+    rejected = reports.rejected_records.read().select("name", "reason")
+    assert rows_of(rejected) == [("XYZ", "bad_price")]
 
 
-def test_the_live_system_runs_until_a_stage_stops(spark, tmp_path, topic, table, reports, checkpoint):
+def test_the_live_system_runs_until_a_stage_stops(
+    spark, tmp_path, topic, table, reports, checkpoint
+):
     frames = read_frames(spark, land(tmp_path / "frames", RAW_FRAMES, [(1, "stock", TRADE, at())]))
     with ThreadPoolExecutor(1) as pool:
         system = pool.submit(run_system, frames, topic, table, reports, checkpoint, "1 second")

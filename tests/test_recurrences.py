@@ -58,7 +58,7 @@ def test_moves_in_series_that_never_forget_their_start(spark, configure, slice_r
         "on the edge": lambda step: rng.choice([100.0, 100 * 1.01, 100 * 0.99, 100.5]),
         "noise": lambda step: 100 * math.exp(rng.gauss(0, 0.004)),
     }
-    ticks = [(name, path(step), at(step // 2)) for name, path in paths.items() for step in range(400)]
+    ticks = [(name, paths[name](step), at(step // 2)) for name in paths for step in range(400)]
     assert_same_rows(significant_moves(frame(spark, STORED_TICKS, ticks)), sequential_moves(ticks))
 
 
@@ -73,4 +73,5 @@ def test_indicators_around_the_fifteenth_close(spark):
         for length in (1, 14, 15, 16)
         for step in range(length)
     ]
-    assert_same_rows(smoothed_closes(frame(spark, STORED_TICKS, ticks)), sequential_indicators(ticks))
+    found = smoothed_closes(frame(spark, STORED_TICKS, ticks))
+    assert_same_rows(found, sequential_indicators(ticks))

@@ -19,10 +19,9 @@ def sample_rows():
     rng = random.Random(1)
     steps = [None, math.nan, -math.inf, *map(float, range(-40, 110))]
     rows = [("hot", step) for step in steps] + [(f"k{n % 9}", float(n)) for n in range(30)]
-    return [
-        (key, step, index // 20 if index % 70 < 45 else rng.randrange(3), rng.choice([None] * 12 + [index]))
-        for index, (key, step) in enumerate(rows)
-    ]
+    values = [index // 20 if index % 70 < 45 else rng.randrange(3) for index in range(len(rows))]
+    sparse = [rng.choice([None] * 12 + [index]) for index in range(len(rows))]
+    return [(*row, *more) for row, *more in zip(rows, values, sparse)]
 
 
 @pytest.fixture(params=[1, 3, 40, 10_000])
@@ -62,7 +61,7 @@ def test_shifted_values_reach_across_several_slices(rows):
 @pytest.mark.parametrize("shortest", [1, 4])
 def test_runs_are_joined_across_cuts(rows, shortest):
     expected = []
-    finite = sorted(row[:3] for row in sample_rows() if row[1] is not None and math.isfinite(row[1]))
+    finite = sorted(row[:3] for row in sample_rows() if row[1] is not None and abs(row[1]) < 999)
     for key, members in itertools.groupby(finite, lambda row: row[0]):
         runs = [list(run) for _, run in itertools.groupby(members, lambda row: row[2])]
         for run, next_at in zip(runs, [*(run[0][1] for run in runs[1:]), None]):
@@ -99,3 +98,9 @@ def test_the_number_of_cuts_is_bounded(spark, configure, monkeypatch):
     monkeypatch.setattr(series, "MAX_CUTS", 50)
     sliced = Series(spark.range(20_000), [], ["id"]).rows
     assert 25 < sliced.select(SLICE).distinct().count() < 65
+
+
+def test_a_filter_on_the_slice_does_not_inflate_the_plan(spark, configure, capsys):
+    configure(SLICE_ROWS_SETTING, 1)
+    Series(spark.range(4_000), [], ["id"]).rows.where(F.col(SLICE) > 3).explain()
+    assert len(capsys.readouterr().out) < 10_000

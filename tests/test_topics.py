@@ -39,7 +39,8 @@ def test_limits_can_be_lifted_and_options_added(spark):
     options = topic.reader_options(LATEST)
     assert "maxOffsetsPerTrigger" not in options
     assert options["failOnDataLoss"] == "true" and options["kafka.security.protocol"] == "SSL"
-    assert topic.writer_options() == {"kafka.bootstrap.servers": SERVERS, "topic": "prices", **extra}
+    target = {"kafka.bootstrap.servers": SERVERS, "topic": "prices"}
+    assert topic.writer_options() == {**target, **extra}
 
 
 def test_starting_positions(spark):

@@ -64,7 +64,7 @@ def test_a_rollup_folds_updates_once_across_snapshots(spark, tmp_path):
 
     table = RollupTable(spark, str(tmp_path / "sums"), COUNTS, add_up, snapshot_every=2)
     assert table.read().count() == 0
-    for label in [0, 1, 2, 0, 3, 3, 4, 5]:
+    for label in [0, 1, 1, 2, 0, 2, 3, 3, 4, 5]:
         table.add(frame(spark, COUNTS, [("all", 1), (f"odd-{label % 2}", label)]), f"batch-{label}")
     assert_same_rows(table.read(), [("all", 6), ("odd-0", 6), ("odd-1", 9)])
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 2

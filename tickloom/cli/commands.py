@@ -73,8 +73,8 @@ def system(spark: SparkSession, args: Namespace) -> None:
 def sink(spark: SparkSession, args: Namespace) -> None:
     """Store landed batches of parsed ticks in the tick table."""
     table, reports = store_of(spark, args), Reports(spark, args.reports)
-    query = start_tick_sink(_batches(spark, args), table, reports, args.checkpoint, interval_of(args))
-    query.awaitTermination()
+    batches = _batches(spark, args)
+    start_tick_sink(batches, table, reports, args.checkpoint, interval_of(args)).awaitTermination()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -157,8 +157,7 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _batches(spark: SparkSession, args: Namespace) -> DataFrame:
-    limit = args.files_per_trigger
-    return stream_files(spark, args.batches, schemas.TICK_BATCHES, maxFilesPerTrigger=limit)
+    return stream_files(spark, args.batches, schemas.TICK_BATCHES, args.files_per_trigger)
 
 
 def _follow_topic(

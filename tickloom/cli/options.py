@@ -40,7 +40,7 @@ def starting_position(text: str) -> Start:
 def topic_options(parser: ArgumentParser) -> None:
     """Where the topic is and how fast it is read."""
     group = parser.add_argument_group("topic")
-    group.add_argument("--broker", required=True, help=f"{KAFKA_SCHEME}HOST:PORT, or a topic folder")
+    group.add_argument("--broker", required=True, help=f"{KAFKA_SCHEME}HOST:PORT, or a folder")
     group.add_argument("--topic", default=DEFAULT_TOPIC)
     group.add_argument("--partitions", type=int, default=1, help="of the topic on Kafka")
     group.add_argument(

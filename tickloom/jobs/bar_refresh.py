@@ -39,7 +39,8 @@ def refresh_bars(bars: RollupTable, stored: DataFrame, arrivals: DataFrame) -> D
     extent = Extent.of(arrived)
 
     def in_bars(ticks: DataFrame, is_new: bool) -> DataFrame:
-        return ticks.withColumns({"bar_start": floor_time(F.col("ts"), HOUR), "is_new": F.lit(is_new)})
+        bar_start = floor_time(F.col("ts"), HOUR)
+        return ticks.withColumns({"bar_start": bar_start, "is_new": F.lit(is_new)})
 
     new = in_bars(materialize(missing_ticks(arrived, stored, extent), "new-ticks"), True)
     same_days = positive_ticks(stored).where(extent.whole_days().covers(F.col("ts")))

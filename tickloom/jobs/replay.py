@@ -24,7 +24,7 @@ def replay_messages(ticks: DataFrame) -> DataFrame:
     prices = F.map_from_entries(F.collect_list(F.struct("name", F.col("price").cast("string"))))
     members = messages.stamp_message(prices.cast("map<string,variant>"), F.col("ts"), SECOND)
     return (
-        Series(sendable, ["name", "ts"], ["price"])
+        Series(sendable, ["ts", "name"], ["price"])
         .running(layer=position())
         .groupBy("ts", "layer")
         .agg(messages.encode_message(members).alias("msg_value"))

@@ -1,4 +1,4 @@
-"""Rewrites of the tick table. Each writes to another folder than it reads, so a failure loses nothing."""
+"""Rewrites of the tick table, into another folder so that a failure loses nothing."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def thin_history(ticks: DataFrame, full_days: int = 7) -> DataFrame:
 
 
 def apply_retention(ticks: DataFrame, location: str, full_days: int = 7) -> DataFrame:
-    """Write the thinned history to ``location``, replacing its days there, and return that table."""
+    """Write the thinned history to ``location``, replacing its days there; returns that table."""
     schema = f"{STORED_TICKS}, stands_for bigint"
     target = DailyFiles(ticks.sparkSession, location, schema, "ts", TICK_KEY)
     target.replace_days(thin_history(ticks, full_days))
@@ -77,7 +77,7 @@ def apply_retention(ticks: DataFrame, location: str, full_days: int = 7) -> Data
 
 
 def write_price_sketches(ticks: DataFrame, location: str) -> DataFrame:
-    """Write the sketches of the days of ``ticks`` to ``location``; returns those of all its days."""
+    """Write the sketches of the days of ``ticks`` to ``location``; returns all found there."""
     sketches = daily_price_sketches(ticks)
     (
         sketches.repartitionByRange("tick_date", "name")

@@ -6,42 +6,22 @@ seen its own outcome and the result doubles as an honest backtest.
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, floor_time, from_micros, period_number, shift
 from tickloom.functions.prices import log_ratio
+from tickloom.models.evaluated import Evaluated
 from tickloom.models.linear import LinearModel, fit_logistic, logistic
 from tickloom.models.parallel import fit_each
 from tickloom.operators.bars import bar_measures
 from tickloom.operators.ticks import positive_ticks
 from tickloom.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 FEATURES = ["hour_move", "recent_move", "day_move", "stretch", "place_in_range", "flat_share"]
 MIN_EXAMPLES = 20
 
 
-@dataclass(frozen=True)
-class DirectionForecast:
-    """The predictions, and their quality over the hours whose outcome is known.
-
-    A prediction has ``name``, the ``hour_start`` that it is for, the ``trained_until`` of its model,
-    the ``probability``, and whether the price ``rose``, which is null if that hour has no tick.
-    The Brier score is the mean squared error of the probabilities; a coin toss scores 0.25.
-    """
-
-    predictions: DataFrame
-    models: dict[int, LinearModel]
-    tested_hours: int
-    brier_score: float | None
-    accuracy: float | None
-
-
 def direction_features(ticks: DataFrame) -> DataFrame:
     """For the hour after each of an asset's hourly bars: what was known before it, and its outcome.
 
@@ -97,8 +77,13 @@ def _daily_models(hours: DataFrame, training_days: int) -> dict[int, LinearModel
     return dict(zip(days, fit_each(hours.sparkSession, fit, days)))
 
 
-def forecast_direction(ticks: DataFrame, training_days: int = 7) -> DirectionForecast:
-    """Predict every hour that follows a bar, on all days that have enough history before them."""
+def forecast_direction(ticks: DataFrame, training_days: int = 7) -> Evaluated:
+    """Predict every hour that follows a bar, on all days that have enough history before them.
+
+    A prediction has the ``hour_start`` that it is for, its model's ``trained_until``, the
+    ``probability``, and whether the price ``rose``, which is null if that hour has no tick. The
+    Brier score is the mean squared error of the probabilities; a coin toss scores 0.25.
+    """
     hours = materialize(direction_features(ticks), "direction-features")
     models = _daily_models(hours, training_days)
     weights = hours.sparkSession.createDataFrame(
@@ -120,7 +105,8 @@ def forecast_direction(ticks: DataFrame, training_days: int = 7) -> DirectionFor
     )
     error = F.abs(F.col("probability") - F.col("rose").cast("int"))
     quality = predictions.agg(
-        F.count("rose"), F.avg(error * error), F.avg((error < 0.5).cast("int"))
+        F.count("rose").alias("tested_hours"),
+        F.avg(error * error).alias("brier_score"),
+        F.avg((error < 0.5).cast("int")).alias("accuracy"),
     ).first()
-    log.info("direction model: on %d hours the Brier score is %s, the accuracy %s", *quality)
-    return DirectionForecast(predictions, models, *quality)
+    return Evaluated(predictions, quality.asDict())

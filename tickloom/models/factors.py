@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def _standardised(histories: pd.DataFrame, hours: np.ndarray) -> Iterator[np.nda
 
 
 def _times_covariance(histories: DataFrame, hours: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``Z'Z basis`` for the assets-by-hours matrix ``Z``, summed up by Spark in stripes of hours."""
+    """``Z'Z basis`` for the assets-by-hours matrix ``Z``, summed by Spark in stripes of hours."""
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         product = np.zeros_like(basis)
@@ -49,11 +51,11 @@ def _times_covariance(histories: DataFrame, hours: np.ndarray, basis: np.ndarray
         cells = [product[start : start + _HOURS_PER_STRIPE].ravel() for start in starts]
         yield pd.DataFrame({"stripe": starts, "cells": cells})
 
-    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
-        return parts.head(1).assign(cells=[sum(parts["cells"])])
-
-    schema = "stripe int, cells array<double>"
-    stripes = histories.mapInPandas(multiply, schema).groupBy("stripe").applyInPandas(add_up, schema)
+    stripes = (
+        histories.mapInPandas(multiply, "stripe int, cells array<double>")
+        .groupBy("stripe")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("cells"))).alias("cells"))
+    )
     cells = stripes.toArrow().sort_by("stripe")["cells"].combine_chunks().flatten()
     return cells.to_numpy().reshape(basis.shape)
 
@@ -89,10 +91,11 @@ def principal_factors(returns: DataFrame, count: int = 3, width: int = SUBSPACE_
 
     @F.pandas_udf("array<double>")
     def loadings(batch: pd.DataFrame) -> pd.Series:
-        weights = vectors / np.sqrt(values)
-        return pd.Series([row for matrix in _standardised(batch, hours) for row in matrix @ weights])
+        chunks = (matrix @ vectors / np.sqrt(values) for matrix in _standardised(batch, hours))
+        return pd.Series([row for chunk in chunks for row in chunk])
 
     index = F.col("index")
-    return histories.select(
-        "name", F.posexplode(loadings(F.struct("hours", "returns"))).alias("index", "loading")
-    ).select("name", (index + 1).alias("factor_no"), shares[index].alias("variance_share"), "loading")
+    numbered = F.posexplode(loadings(F.struct("hours", "returns"))).alias("index", "loading")
+    return histories.select("name", numbered).select(
+        "name", (index + 1).alias("factor_no"), shares[index].alias("variance_share"), "loading"
+    )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 import math
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -13,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import time_literal
 from tickloom.functions.prices import median_of
+from tickloom.models.evaluated import Evaluated
 from tickloom.models.linear import LinearModel, fit_logistic, logistic
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.tick_quality import AFTER, BEFORE, with_neighbours
 from tickloom.schemas import TICK_KEY
 from tickloom.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 FEATURES = ["from_median", "from_nearer_side", "from_nearer_neighbour", "scatter", "level_shift"]
 
 # Relative distances are told apart between these two; smaller is noise, larger plainly wrong.
@@ -32,17 +29,6 @@ UNTRAINED = LinearModel({"from_median": 2.0}, -2.0 * math.log(0.03))
 MIN_EXAMPLES = 5
 
 
-@dataclass(frozen=True)
-class MisprintScores:
-    """Every finite tick's ``score``, the model behind it, and how it did on the held-out labels."""
-
-    scores: DataFrame
-    model: LinearModel
-    training_labels: int
-    held_out_labels: int
-    held_out_auc: float | None
-
-
 def misprint_features(ticks: DataFrame) -> DataFrame:
     """How far each finite tick stands from its neighbours, and they from each other.
 
@@ -86,7 +72,7 @@ def agreed_labels(reviews: DataFrame) -> DataFrame:
     )
 
 
-def score_misprints(ticks: DataFrame, reviews: DataFrame, held_out_from: datetime) -> MisprintScores:
+def score_misprints(ticks: DataFrame, reviews: DataFrame, held_out_from: datetime) -> Evaluated:
     """Score all ticks with a model of the labels before ``held_out_from``; test it on the rest."""
     features = materialize(misprint_features(ticks), "misprint-features")
     labelled = lookup_join(features, agreed_labels(reviews), TICK_KEY)
@@ -106,6 +92,9 @@ def score_misprints(ticks: DataFrame, reviews: DataFrame, held_out_from: datetim
         tested = labelled.where("is_held_out").select(score, F.col("is_bad").cast("double"))
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="is_bad")
         auc = evaluator.setNumBins(0).evaluate(tested)
-    log.info("misprint model: area under the ROC curve %s on %d held-out labels", auc, sum(counts[True]))
-    scores = features.select(*TICK_KEY, score)
-    return MisprintScores(scores, model, sum(counts[False]), sum(counts[True]), auc)
+    quality = {
+        "training_labels": sum(counts[False]),
+        "held_out_labels": sum(counts[True]),
+        "area_under_roc": auc,
+    }
+    return Evaluated(features.select(*TICK_KEY, score), quality)

@@ -1,83 +1,102 @@
 """Forecasts how widely an asset's price will range in the coming hour.
 
-The logarithm of the range is regressed on its own averages over several horizons, after Corsi, "A
-Simple Approximate Long-Memory Model of Realized Volatility" (2009), with one model for all assets.
+The logarithm of the range is regressed on averages of past ranges, moves and tick counts over
+several horizons, after Corsi, "A Simple Approximate Long-Memory Model of Realized Volatility"
+(2009). One model serves all assets.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, time_literal
+from tickloom.functions.clock import HOUR, micros_between, time_literal
 from tickloom.functions.prices import log_ratio
+from tickloom.models.evaluated import Evaluated
 from tickloom.models.linear import LinearModel, fit_least_squares
 from tickloom.operators.bars import build_bars
 from tickloom.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 MIN_TICKS = 5
-MIN_TRAINING_HOURS = 30
+MIN_TRAINING_HOURS = 150
+
+# Ranges and moves are clamped for learning, so that frozen hours and misprints do not dominate.
+MIN_RANGE = 1e-4
+MAX_RANGE = 0.05
+MAX_MOVE = 0.03
 
-# Ranges are clamped to these for learning, so that frozen hours and misprints do not dominate.
-MIN_RANGE = 1e-5
-MAX_RANGE = 0.5
+# A feature is the mean of one measure over so many of the asset's earlier hours with ticks.
+HORIZONS = {"level": (1, 6, 24, 168), "move": (6, 24, 168), "activity": (3, 168)}
+
+# These measures are also averaged over the same hour of so many earlier days.
+SEASONAL = ("level", "activity")
+SEASONAL_DAYS = 7
 
 # What is assumed of an asset without any history.
-TYPICAL_RANGE = 0.005
+TYPICAL = {"level": math.log(0.005), "move": 0.005, "activity": math.log(MIN_TICKS)}
+
+FEATURES = [
+    *(f"{measure}_{hours}" for measure, horizons in HORIZONS.items() for hours in horizons),
+    *(f"{measure}_same_hour" for measure in SEASONAL),
+]
+UNTRAINED = LinearModel({"level_24": 1.0})
+
+
+def _hourly_measures(ticks: DataFrame) -> DataFrame:
+    """Per asset and hour: the range, its log ``level``, the close's ``move``, and ``activity``."""
+    history = Window.partitionBy("name").orderBy("bar_start")
+    close, start = F.col("last.price"), F.col("bar_start")
+    hours_passed = micros_between(F.lag(start).over(history), start) / HOUR
+    move = F.abs(log_ratio(close, F.lag(close).over(history))) / F.sqrt(hours_passed)
+    price_range = log_ratio(F.col("high_price"), F.col("low_price"))
+    level = F.log(F.least(F.greatest(price_range, F.lit(MIN_RANGE)), F.lit(MAX_RANGE)))
+    has_range = F.col("ticks") >= MIN_TICKS
+    return build_bars(ticks, HOUR).select(
+        "name",
+        start.alias("hour_start"),
+        F.when(has_range, price_range).alias("actual_range"),
+        F.when(has_range, level).alias("level"),
+        F.when(move > MAX_MOVE, MAX_MOVE).otherwise(move).alias("move"),
+        F.log("ticks").alias("activity"),
+    )
 
-# Each feature averages so many of the asset's earlier hours.
-HORIZONS = {"last_hour": 1, "last_hours": 6, "last_day": 24, "last_week": 168}
-FEATURES = [*HORIZONS, "same_hour_of_day"]
-UNTRAINED = LinearModel({"last_day": 1.0})
 
+def range_features(ticks: DataFrame) -> DataFrame:
+    """Each asset's hours that have a range, with features from earlier hours only."""
 
-@dataclass(frozen=True)
-class RangeForecast:
-    """The held-out hours with ``actual_range`` and ``forecast``, the model, and its quality.
+    def earlier_mean(measure: str, count: int, *alike: Column) -> Column:
+        earlier = Window.partitionBy("name", *alike).orderBy("hour_start").rowsBetween(-count, -1)
+        return F.avg(measure).over(earlier)
 
-    Errors are mean absolute differences of logarithms. The naive forecast repeats the last range.
-    """
+    features = {}
+    for measure, horizons in HORIZONS.items():
+        means = {hours: earlier_mean(measure, hours) for hours in horizons}
+        if measure in SEASONAL:
+            means["same_hour"] = earlier_mean(measure, SEASONAL_DAYS, F.hour("hour_start"))
+        for label, mean in means.items():
+            known = F.coalesce(mean, means[max(horizons)], F.lit(TYPICAL[measure]))
+            as_logarithm = F.log(known + MIN_RANGE) if measure == "move" else known
+            features[f"{measure}_{label}"] = as_logarithm
+    return _hourly_measures(ticks).withColumns(features).where(F.col("level").isNotNull())
 
-    forecasts: DataFrame
-    model: LinearModel
-    training_hours: int
-    held_out_hours: int
-    held_out_error: float | None
-    naive_error: float | None
 
+def _fit(training: DataFrame) -> LinearModel:
+    """Least squares, then shifted to match the median range, which misprints do not move."""
+    model = fit_least_squares(training, FEATURES, F.col("level"), penalty=0.001)
+    actual = F.log(F.greatest(F.percentile_approx("actual_range", 0.5), F.lit(MIN_RANGE)))
+    gap = training.agg(actual - F.percentile_approx(model.value(), 0.5)).first()[0]
+    return replace(model, intercept=model.intercept + gap)
 
-def range_features(ticks: DataFrame) -> DataFrame:
-    """Each asset's hours that have a range, with features from earlier hours only."""
-    level = F.log(F.least(F.greatest("actual_range", F.lit(MIN_RANGE)), F.lit(MAX_RANGE)))
-
-    def earlier_mean(hours: int, *alike: Column) -> Column:
-        earlier = Window.partitionBy("name", *alike).orderBy("hour_start").rowsBetween(-hours, -1)
-        return F.avg("level").over(earlier)
-
-    typical = F.lit(math.log(TYPICAL_RANGE))
-    return (
-        build_bars(ticks, HOUR)
-        .where(F.col("ticks") >= MIN_TICKS)
-        .select(
-            "name",
-            F.col("bar_start").alias("hour_start"),
-            log_ratio(F.col("high_price"), F.col("low_price")).alias("actual_range"),
-        )
-        .withColumn("level", level)
-        .withColumns({name: F.coalesce(earlier_mean(n), typical) for name, n in HORIZONS.items()})
-        .withColumn("same_hour_of_day", F.coalesce(earlier_mean(7, F.hour("hour_start")), "last_day"))
-    )
 
+def forecast_ranges(ticks: DataFrame, held_out_from: datetime) -> Evaluated:
+    """Learn from the hours before ``held_out_from`` and forecast each later one.
 
-def forecast_ranges(ticks: DataFrame, held_out_from: datetime) -> RangeForecast:
-    """Learn from the hours before ``held_out_from`` and forecast each later one."""
+    Errors are mean absolute differences of logarithms. The naive forecast repeats the last range.
+    """
     hours = materialize(range_features(ticks), "range-features")
     is_held_out = F.col("hour_start") >= time_literal(held_out_from)
     training, held_out, level = hours.where(~is_held_out), hours.where(is_held_out), F.col("level")
@@ -85,12 +104,14 @@ def forecast_ranges(ticks: DataFrame, held_out_from: datetime) -> RangeForecast:
     training_hours, varies = training.agg(F.count("*"), F.min(level) < F.max(level)).first()
     model = UNTRAINED
     if training_hours >= MIN_TRAINING_HOURS and varies:
-        model = fit_least_squares(training, FEATURES, level, penalty=0.01)
+        model = _fit(training)
 
     quality = held_out.agg(
-        F.count("*"), F.avg(F.abs(model.value() - level)), F.avg(F.abs(F.col("last_hour") - level))
+        F.lit(training_hours).alias("training_hours"),
+        F.count("*").alias("held_out_hours"),
+        F.avg(F.abs(model.value() - level)).alias("error"),
+        F.avg(F.abs(F.col("level_1") - level)).alias("naive_error"),
     ).first()
-    log.info("range model: on %d held-out hours the error is %s, the naive one %s", *quality)
     forecast = F.exp(model.value()).alias("forecast")
     forecasts = held_out.select("name", "hour_start", "actual_range", forecast)
-    return RangeForecast(forecasts, model, training_hours, *quality)
+    return Evaluated(forecasts, quality.asDict())

@@ -29,7 +29,7 @@ _ASSETS_AT_ONCE = 128
 
 
 def _smooth(likelihood: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forward-backward pass over hours by assets by regimes: regime and switch probabilities."""
+    """Forward-backward over hours by assets by regimes; gives regime and switch probabilities."""
     forward, backward = np.empty_like(likelihood), np.ones_like(likelihood)
     expected = np.full(likelihood.shape[1:], 0.5)
     for hour, evidence in enumerate(likelihood):
@@ -67,7 +67,8 @@ def _fit(histories: list[np.ndarray]) -> pd.DataFrame:
         regimes, switches = _smooth(np.where(moved, density, 1.0), transition)
         counts = (switches * is_step).sum(axis=0)
         evidence = regimes * moved
-        variance = ((evidence * weight * squares).sum(axis=0) + typical) / (evidence.sum(axis=0) + 1)
+        weighted_squares = (evidence * weight * squares).sum(axis=0)
+        variance = (weighted_squares + typical) / (evidence.sum(axis=0) + 1)
 
     fitted = []
     for asset, scales in enumerate(np.sqrt(variance) * moved.any(axis=0)):
@@ -78,7 +79,7 @@ def _fit(histories: list[np.ndarray]) -> pd.DataFrame:
 
 
 def label_regimes(returns: DataFrame) -> DataFrame:
-    """Every hourly return with its ``regime``, the probability of turbulence and the regime's scale."""
+    """Each hourly return with its regime, that regime's scale and the probability of turbulence."""
 
     @F.pandas_udf("turbulence array<double>, calm_scale double, turbulent_scale double")
     def fit(histories: pd.Series) -> pd.DataFrame:

@@ -34,7 +34,8 @@ def audit_batches(batches: DataFrame, stored: DataFrame) -> DataFrame:
 
 def hourly_funnel(envelopes: DataFrame) -> DataFrame:
     """Per hour of sending, how many records and ticks pass each stage of the consumer."""
-    records = envelopes.groupBy(*RECORD_KEY, "msg_ts", "msg_value").agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    records = envelopes.groupBy(*RECORD_KEY, "msg_ts", "msg_value").agg(copies)
     ticks = parse_records(records).select(
         floor_time(F.col("msg_ts"), HOUR).alias("hour_start"),
         "copies",

@@ -16,9 +16,8 @@ from tickloom.operators.ticks import positive_ticks
 
 # A bar in the form that can be merged with others: it remembers when it opened and closed.
 BAR_STATE = (
-    "name string, bar_start timestamp_ntz, "
-    "first struct<ts:timestamp_ntz,price:double>, last struct<ts:timestamp_ntz,price:double>, "
-    "high_price double, low_price double, ticks bigint"
+    "name string, bar_start timestamp_ntz, first struct<ts:timestamp_ntz,price:double>, "
+    "high_price double, low_price double, last struct<ts:timestamp_ntz,price:double>, ticks bigint"
 )
 BARS = (
     "name string, bar_start timestamp_ntz, open_price double, high_price double, "
@@ -31,9 +30,9 @@ def bar_measures() -> list[Column]:
     tick = F.struct("ts", "price")
     return [
         F.min(tick).alias("first"),
-        F.max(tick).alias("last"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
+        F.max(tick).alias("last"),
         F.count("*").alias("ticks"),
     ]
 
@@ -49,9 +48,9 @@ def merge_bars(bars: DataFrame, period: int | None = None) -> DataFrame:
     start = F.col("bar_start") if period is None else floor_time(F.col("bar_start"), period)
     return bars.groupBy("name", start.alias("bar_start")).agg(
         F.min("first").alias("first"),
-        F.max("last").alias("last"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
+        F.max("last").alias("last"),
         F.sum("ticks").alias("ticks"),
     )
 
@@ -94,7 +93,7 @@ def closes(ticks: DataFrame, period: int) -> DataFrame:
 
 
 def hourly_returns(ticks: DataFrame) -> DataFrame:
-    """``log_return`` per name and ``hour_start``, where that hour and the one before have a close."""
+    """``log_return`` per name and ``hour_start``, where that hour and the last have a close."""
     history = Window.partitionBy("name").orderBy("bar_start")
     follows = F.lag("bar_start").over(history) == shift(F.col("bar_start"), -HOUR)
     return (

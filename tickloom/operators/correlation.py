@@ -31,6 +31,7 @@ MIN_COMMON_HOURS = 24
 BLOCK_ASSETS = 1_500
 BLOCK_RETURNS = 4_000_000
 MIN_BLOCKS = 3
+TILES_PER_TASK = 50
 
 # A variance below this share of the mean square has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
@@ -102,7 +103,9 @@ def _reduce_tiles(
         return reduce(Tile(names[left], names[right], *measures, key[0] == key[1]))
 
     # A tile is little data but much arithmetic, so tiles are spread by count and not by size.
-    tasks = min(blocks * (blocks + 1) // 2, 4 * returns.sparkSession.sparkContext.defaultParallelism)
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    tiles = blocks * (blocks + 1) // 2
+    tasks = min(tiles, max(cores, math.ceil(tiles / TILES_PER_TASK)))
     return (
         histories.withColumn("block", F.pmod(F.xxhash64("name"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -181,4 +184,4 @@ def linked_groups(names: DataFrame, returns: DataFrame, threshold: float = 0.5)
     groups = members.groupBy("component").agg(
         F.min("name").alias("cluster_name"), F.count("*").alias("cluster_size")
     )
-    return lookup_join(members, groups, ["component"]).select("name", "cluster_name", "cluster_size")
+    return lookup_join(members, groups, ["component"]).drop("component")

@@ -42,14 +42,12 @@ class Extent:
         minutes = sorted((day["first"], day["last"]) for day in days)
         return cls(sum(day["rows"] for day in days), tuple(minutes))
 
-    @property
-    def days(self) -> set[date]:
-        """The UTC dates that the extent reaches into."""
-        return {
-            date.fromordinal(_EPOCH_ORDINAL + day)
-            for first, last in self.minutes
-            for day in range(first // _DAY_MINUTES, last // _DAY_MINUTES + 1)
-        }
+    def reaches(self, day: date) -> bool:
+        """Whether the extent holds a minute of this UTC date."""
+        number = day.toordinal() - _EPOCH_ORDINAL
+        return any(
+            first // _DAY_MINUTES <= number <= last // _DAY_MINUTES for first, last in self.minutes
+        )
 
     def widened(self, minutes: int) -> Extent:
         """The extent with so many more minutes at both ends of each range."""
@@ -59,7 +57,8 @@ class Extent:
     def whole_days(self) -> Extent:
         """The extent with each range running from midnight to midnight."""
         midnights = (first - first % _DAY_MINUTES for first, _ in self.minutes)
-        return replace(self, minutes=tuple((start, start + _DAY_MINUTES - 1) for start in midnights))
+        ranges = ((midnight, midnight + _DAY_MINUTES - 1) for midnight in midnights)
+        return replace(self, minutes=tuple(ranges))
 
     def covers_minute(self, minute: Column) -> Column:
         """True at least for the epoch minutes in which the batch has rows."""

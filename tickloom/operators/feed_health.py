@@ -46,7 +46,8 @@ def summarise_connections(events: DataFrame, frames: DataFrame) -> DataFrame:
             F.count_if(kind == "error").alias("errors"),
         )
     )
-    receipts = materialize(frames.withColumn("frame", digest(F.col("frame"))).distinct(), "receipts")
+    digested = frames.withColumn("frame", digest(F.col("frame")))
+    receipts = materialize(digested.distinct(), "receipts")
     silence = micros_between(F.col("previous_at"), F.col("received_at"))
     traffic = (
         Series(receipts, ["connection_id"], ["received_at", "feed", "frame"])

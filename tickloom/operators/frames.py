@@ -1,4 +1,4 @@
-"""From socket frames to topic messages and ticks. Apart from the join, all of it runs on streams."""
+"""From socket frames to topic messages and ticks. All but the join also runs on streams."""
 
 from __future__ import annotations
 

@@ -25,7 +25,7 @@ _EDGE = ["weight", "name_a", "name_b"]
 def strongest_forest(
     first: np.ndarray, second: np.ndarray, weight: np.ndarray, nodes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Boruvka's method on edge arrays: the positions of the forest's edges, and each node's root."""
+    """Boruvka's method on arrays: the positions of the forest's edges, and each node's root."""
     root, chosen = np.arange(nodes), np.zeros(len(weight), dtype=bool)
     candidates = np.argsort(-weight, kind="stable")
     while len(candidates := candidates[root[first[candidates]] != root[second[candidates]]]):

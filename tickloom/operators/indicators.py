@@ -96,7 +96,8 @@ def smoothed_closes(ticks: DataFrame) -> DataFrame:
     """
     minutes = closes(ticks, MINUTE).withColumnRenamed("bar_start", "minute_start")
     added = [*(f"ema_{span} double" for span in EMA_SPANS), f"rsi_{RSI_SPAN} double"]
-    return minutes.groupBy("name").applyInPandas(_smooth, ", ".join([minutes.schema.toDDL(), *added]))
+    schema = ", ".join([minutes.schema.toDDL(), *added])
+    return minutes.groupBy("name").applyInPandas(_smooth, schema)
 
 
 def daily_volatility(ticks: DataFrame, period: int = 5 * MINUTE) -> DataFrame:
@@ -122,9 +123,10 @@ def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
     finds both a trough and its recovery.
     """
     price, ts = F.col("price"), F.col("ts")
+    earliness = (-to_micros(ts)).alias("earliness")
     with_highs = Series(positive_ticks(ticks), ["name"], ["ts", "price"]).running(
         last_touch=running_max(F.struct(price, ts), exclusive=True),
-        first_touch=running_max(F.struct(price, (-to_micros(ts)).alias("earliness")), exclusive=True),
+        first_touch=running_max(F.struct(price, earliness), exclusive=True),
     )
     high = F.col("last_touch.price")
     trough = F.struct((price / high - 1).alias("change"), ts)

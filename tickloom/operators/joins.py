@@ -13,8 +13,8 @@ from tickloom.workspace import materialize
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# Any key outside the so many commonest holds at most about one row in that many.
-HOT_KEYS = 10_000
+# A key is hot if it has one in so many of the rows drawn, so there are no more such keys than that.
+MAX_HOT_KEYS = 10_000
 HOT_KEY_DRAW = 0.01
 
 
@@ -37,7 +37,7 @@ def lookup_join(
     """An inner, left or semi join of many ``rows`` with a ``lookup`` of one row per key.
 
     The lookup is computed once and measured. A small one is broadcast. Of a large one only the
-    entries of the commonest keys are, so that the rows which get shuffled hold no hot key.
+    entries of hot keys are; those keys' rows stay where they are, and all others are shuffled.
     """
     keys = list(keys)
     lookup = materialize(lookup, "lookup")
@@ -45,8 +45,8 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
 
     drawn = rows.select(keys).sample(HOT_KEY_DRAW, seed=0).groupBy(keys).count()
-    commonest = drawn.orderBy(F.desc("count")).limit(HOT_KEYS).select(keys)
-    hot = F.broadcast(materialize(commonest, "hot-keys"))
+    is_hot = F.col("count") * MAX_HOT_KEYS >= drawn.agg(F.sum("count")).scalar()
+    hot = F.broadcast(materialize(drawn.where(is_hot).select(keys), "hot-keys"))
     hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
     in_place = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
     shuffled = rows.join(hot, keys, "left_anti").join(lookup.hint("merge"), keys, how)

@@ -58,7 +58,8 @@ def market_returns(returns: DataFrame) -> DataFrame:
 def median_index(returns: DataFrame) -> DataFrame:
     """An hourly index that compounds the median return, which no single misprint can move."""
     hours = materialize(market_returns(materialize(returns, "returns")), "market-returns")
-    compounded = Series(hours, [], ["hour_start"]).running(total=running_sum(F.col("market_return")))
+    total = running_sum(F.col("market_return"))
+    compounded = Series(hours, [], ["hour_start"]).running(total=total)
     return compounded.select(*hours.columns, (INDEX_BASE * F.exp("total")).alias("index_level"))
 
 

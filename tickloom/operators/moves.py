@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ _MOVES = "name string, move_no bigint, price double, ts timestamp_ntz, skipped b
 _FRESH_STATE = {"anchor": math.nan, "moves": 0, "skipped": 0}
 
 
-def _time_order(ticks: pa.Table) -> np.ndarray:
+def _time_order(ticks: pd.DataFrame) -> np.ndarray:
     return np.lexsort((ticks["price"].to_numpy(), ticks["ts"].to_numpy()))
 
 
@@ -69,7 +68,7 @@ class _Band:
             high, low = anchors[0][0] * self.up, anchors[-1][0] * self.down
         return successor
 
-    def outcomes(self, ticks: pa.Table) -> pa.Table:
+    def outcomes(self, ticks: pd.DataFrame) -> pd.DataFrame:
         """One row for a slice: per entry, the last price kept, the moves, and the ticks after."""
         prices = ticks["price"].to_numpy()[_time_order(ticks)]
         entries = self.entries(prices)
@@ -80,10 +79,10 @@ class _Band:
             last[position] = last.get(successor, successor)
             moves[position] = moves.get(successor, 1) + 1
         exits = np.array([last.get(entry, entry) for entry in entries])
-        return pa.table(
+        return pd.DataFrame(
             {
-                "name": ticks["name"][:1],
-                "number": ticks[SLICE][:1],
+                "name": [ticks["name"].iat[0]],
+                "number": [ticks[SLICE].iat[0]],
                 "ticks": [len(prices)],
                 "entry_prices": [prices[entries]],
                 "exit_prices": [prices[exits]],
@@ -111,25 +110,22 @@ class _Band:
                 states.append((name, outcome.number + 1, anchor, moves, skipped))
             yield pd.DataFrame(states)
 
-    def keep(self, ticks: pa.Table) -> pa.Table:
+    def keep(self, ticks: pd.DataFrame) -> pd.DataFrame:
         """Filter one slice, starting from the state it inherits."""
-        anchor, moves, skipped = (ticks[state][0].as_py() for state in _FRESH_STATE)
+        anchor, moves, skipped = (ticks[state].iat[0].item() for state in _FRESH_STATE)
         high, low = anchor * self.up, anchor * self.down
         order, kept = _time_order(ticks), []
         for position, price in enumerate(ticks["price"].to_numpy()[order].tolist()):
             if not low < price < high:
                 kept.append(position)
                 high, low = price * self.up, price * self.down
-        return (
-            ticks.select(TICK_KEY)
-            .take(order[kept])
-            .append_column("move_no", [np.arange(len(kept)) + moves + 1])
-            .append_column("skipped", [np.diff([-1 - skipped, *kept]) - 1])
+        return ticks.iloc[order[kept]][TICK_KEY].assign(
+            move_no=np.arange(len(kept)) + moves + 1, skipped=np.diff([-1 - skipped, *kept]) - 1
         )
 
 
 def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Each asset's first positive tick and every later one ``threshold`` away from the last kept."""
+    """Each asset's first positive tick and each later one ``threshold`` from the last kept."""
     if not 0 < threshold < 1:
         raise ValueError("the threshold must be a share between 0 and 1")
     band = _Band(1 + threshold, 1 - threshold)
@@ -138,7 +134,7 @@ def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
         inherited = (
             series.rows.where(F.col(SLICE) < F.col(LAST_SLICE))
             .groupBy("name", SLICE)
-            .applyInArrow(lambda rows: band.outcomes(rows), _OUTCOMES)
+            .applyInPandas(lambda rows: band.outcomes(rows), _OUTCOMES)
             .repartition("name")
             .sortWithinPartitions("name", "number")
             .mapInPandas(band.inherit, _INHERITED)
@@ -148,4 +144,4 @@ def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
         slices = slices.fillna(_FRESH_STATE)
     else:
         slices = series.rows.withColumns({key: F.lit(value) for key, value in _FRESH_STATE.items()})
-    return slices.groupBy("name", SLICE).applyInArrow(lambda rows: band.keep(rows), _MOVES)
+    return slices.groupBy("name", SLICE).applyInPandas(lambda rows: band.keep(rows), _MOVES)

@@ -90,7 +90,7 @@ def time_weighted_means(ticks: DataFrame, max_hold: int = HOUR) -> DataFrame:
 
 
 def volume_weighted_means(frames: DataFrame) -> DataFrame:
-    """Each stock's trades, volume and volume-weighted price per minute; repeated rows count once."""
+    """Each stock's trades, volume and volume-weighted price per minute, over distinct frames."""
     price, volume = F.col("price"), F.col("volume")
     return (
         priced_ticks(frame_trades(frames.distinct()))

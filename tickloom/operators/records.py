@@ -19,7 +19,11 @@ from tickloom.session import allow_repeated_json_keys
 
 
 class Layout(Enum):
-    """Which wire formats a reader of the topic accepts."""
+    """Which wire formats a reader of the topic accepts.
+
+    ``BY_HEADER`` takes a record as a trade message if its header names the stock feed, as this
+    library's producers write it, and else as a flat message. ``EITHER`` goes by content alone.
+    """
 
     FLAT = "flat"
     TRADE = "trade"
@@ -88,11 +92,11 @@ def _read_format(
     read_ticks: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Add the stamp and ticks of one wire format; the ticks are null if a record is not in it."""
-    stamp = F.col(f"{name}_stamp")
-    epoch = F.when(applies, json_number(F.col("members")[messages.STAMP_KEY]))
-    stamped = compute_once(parsed, f"{name}_epoch", epoch)
-    stamped = compute_once(stamped, f"{name}_stamp", epoch_to_timestamp(F.col(f"{name}_epoch"), unit))
-    ticks = F.when(stamp.isNotNull(), read_ticks(F.col("members"), stamp))
+    members, epoch, stamp = F.col("members"), F.col(f"{name}_epoch"), F.col(f"{name}_stamp")
+    written = F.when(applies, json_number(members[messages.STAMP_KEY]))
+    stamped = compute_once(parsed, f"{name}_epoch", written)
+    stamped = compute_once(stamped, f"{name}_stamp", epoch_to_timestamp(epoch, unit))
+    ticks = F.when(stamp.isNotNull(), read_ticks(members, stamp))
     return stamped.withColumn(f"{name}_ticks", ticks)
 
 

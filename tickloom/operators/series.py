@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.projection import compute_once
+
 SLICE = "_slice"
 LAST_SLICE = "_last_slice"
 
@@ -145,15 +147,17 @@ def _find_cuts(points: DataFrame, keys: list[str]) -> tuple[DataFrame | None, in
 
 
 def _assign_slices(
-    rows: DataFrame, cuts: DataFrame, most_cuts: int, keys: list[str], point: Column
+    points: DataFrame, cuts: DataFrame, most_cuts: int, keys: list[str]
 ) -> DataFrame:
     """Number each row by the cuts at or before it, with a binary search in generated code."""
-    sliced = rows.join(F.broadcast(cuts), keys, "left").withColumn(SLICE, F.lit(0))
+    found = F.col("_found")
+    searched = points.join(F.broadcast(cuts), keys, "left").withColumn("_found", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        ahead = F.col(SLICE) + (1 << bit)
-        reached = F.get("_cuts", ahead - 1) <= point
-        sliced = sliced.withColumn(SLICE, F.when(reached, ahead).otherwise(F.col(SLICE)))
-    return sliced.select(*rows.columns, SLICE, F.coalesce(LAST_SLICE, F.lit(0)).alias(LAST_SLICE))
+        reached = F.get("_cuts", found + ((1 << bit) - 1)) <= F.col("_point")
+        searched = searched.withColumn("_found", found + F.when(reached, 1 << bit).otherwise(0))
+    # A filter on the slice that was pushed through these steps would double in size at each.
+    sliced = compute_once(searched, SLICE, found).fillna({LAST_SLICE: 0})
+    return sliced.select(*points.columns, SLICE, LAST_SLICE).drop("_point")
 
 
 class Series:
@@ -171,11 +175,11 @@ class Series:
             # Always 0. A literal would be folded away and turn the hash joins into nested loops.
             rows = rows.withColumn("_series", F.hash(self.order[0]).bitwiseAND(0))
 
-        point = F.struct(*self.order)
-        cuts, most_cuts = _find_cuts(rows.select(*self.keys, point.alias("_point")), self.keys)
+        points = rows.withColumn("_point", F.struct(*self.order))
+        cuts, most_cuts = _find_cuts(points.select(*self.keys, "_point"), self.keys)
         self.is_cut = cuts is not None
         if self.is_cut:
-            self.rows = _assign_slices(rows, cuts, most_cuts, self.keys, point)
+            self.rows = _assign_slices(points, cuts, most_cuts, self.keys)
         else:
             self.rows = rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
 

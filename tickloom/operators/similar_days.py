@@ -62,9 +62,11 @@ def _nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.n
     return np.concatenate(positions), np.concatenate(cosines)
 
 
-def _draw(shapes: DataFrame, count: int) -> np.ndarray:
-    drawn = shapes.orderBy(F.xxhash64("name", "tick_date")).limit(count).select("shape").collect()
-    return np.array([row["shape"] for row in drawn])
+def _draw(shapes: DataFrame, total: int, count: int) -> np.ndarray:
+    """Up to ``count`` of the ``total`` shapes, in an arbitrary but repeatable order."""
+    lot = F.abs(F.xxhash64("name", "tick_date") / 2.0**63)
+    drawn = shapes.where(lot <= 2 * count / total).orderBy(lot).limit(count)
+    return np.array([row["shape"] for row in drawn.select("shape").collect()])
 
 
 def _separated(candidates: np.ndarray) -> np.ndarray:
@@ -90,14 +92,14 @@ def _cells_to_probe(
     """How many nearest cells hold the share ``recall`` of the trial shapes' true neighbours."""
 
     def exact_search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        to_centres = trials @ centres.T
+        numbers, to_centres = range(len(trials)), trials @ centres.T
         for batch in batches:
             targets = np.stack(batch["shape"])
             found, cosines = _nearest(trials, targets, count + 1)
             for neighbours, cosine in zip(found.T, cosines.T):
                 homes = _nearest(targets[neighbours], centres, 1)[0]
                 probes = (to_centres >= np.take_along_axis(to_centres, homes, axis=1)).sum(axis=1)
-                yield pd.DataFrame({"trial": range(len(trials)), "cosine": cosine, "probes": probes})
+                yield pd.DataFrame({"trial": numbers, "cosine": cosine, "probes": probes})
 
     ranking = Window.partitionBy("trial").orderBy(F.desc("cosine"), "probes")
     needed = (
@@ -153,7 +155,7 @@ def most_similar_days(returns: DataFrame, count: int = 5, recall: float = 0.98)
     total = shapes.count()
     if total:
         cells = min(math.ceil(2 * math.sqrt(total)), MAX_CELLS)
-        drawn = _draw(shapes, cells + TRIAL_SHAPES)
+        drawn = _draw(shapes, total, cells + TRIAL_SHAPES)
         centres = _separated(drawn[:cells])
         probes = _cells_to_probe(shapes, drawn[-TRIAL_SHAPES:], centres, count, recall)
         probing = shapes.withColumn("cells", _nearest_cells(centres, probes))

@@ -34,7 +34,8 @@ def daily_price_sketches(ticks: DataFrame) -> DataFrame:
     """Per asset and day, the finite ticks' count and a HyperLogLog sketch of their prices."""
     # The sketch takes no doubles, so it is fed their 64-bit hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("price"), SKETCH_BITS)
-    return _by_asset_day(finite_ticks(ticks)).agg(F.count("*").alias("ticks"), sketch.alias("sketch"))
+    days = _by_asset_day(finite_ticks(ticks))
+    return days.agg(F.count("*").alias("ticks"), sketch.alias("sketch"))
 
 
 def cardinality_to_date(sketches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, micros_between, period_number
@@ -17,6 +17,7 @@ from tickloom.workspace import materialize
 BEFORE = {f"before_{distance}": -distance for distance in range(1, 6)}
 AFTER = {f"after_{distance}": distance for distance in range(1, 6)}
 MIN_NEIGHBOURS = 4
+SPIKE_TOLERANCE = 0.1
 
 
 def find_conflicts(ticks: DataFrame) -> DataFrame:
@@ -40,15 +41,33 @@ def with_neighbours(ticks: DataFrame) -> DataFrame:
     return compute_once(series.shifted("price", **BEFORE, **AFTER), "local_median", median)
 
 
-def find_spikes(ticks: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """The ticks further than the share ``tolerance`` from the median of their neighbours."""
+def _is_spike(tolerance: float) -> Column:
     neighbours = sum(F.col(name).isNotNull().cast("int") for name in [*BEFORE, *AFTER])
     median = F.col("local_median")
+    is_far = F.abs(F.col("price") - median) > tolerance * F.abs(median)
+    return (neighbours >= MIN_NEIGHBOURS) & is_far
+
+
+def find_spikes(ticks: DataFrame, tolerance: float = SPIKE_TOLERANCE) -> DataFrame:
+    """The ticks further than the share ``tolerance`` from the median of their neighbours."""
+    return with_neighbours(ticks).where(_is_spike(tolerance)).select(*TICK_KEY, "local_median")
+
+
+def without_spikes(ticks: DataFrame, tolerance: float = SPIKE_TOLERANCE) -> DataFrame:
+    """The finite ticks that :func:`find_spikes` does not report."""
+    return with_neighbours(ticks).where(~_is_spike(tolerance)).select(TICK_KEY)
+
+
+def find_name_variants(ticks: DataFrame) -> DataFrame:
+    """The names that differ from a busier one only in case, outer spaces or Unicode form."""
+    spelling = F.collate(F.trim("name"), "UNICODE_CI")
+    busiest_first = Window.partitionBy(spelling).orderBy(F.desc("ticks"), "name")
+    usual = {f"usual_{name}": F.first(name).over(busiest_first) for name in ("name", "ticks")}
     return (
-        with_neighbours(ticks)
-        .where(neighbours >= MIN_NEIGHBOURS)
-        .where(F.abs(F.col("price") - median) > tolerance * F.abs(median))
-        .select(*TICK_KEY, median)
+        ticks.groupBy("name")
+        .agg(F.count("*").alias("ticks"), F.max("ts").alias("last_ts"))
+        .withColumns(usual)
+        .where("name != usual_name")
     )
 
 

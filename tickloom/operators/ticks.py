@@ -78,7 +78,7 @@ def missing_ticks(ticks: DataFrame, stored: DataFrame, extent: Extent | None = N
 
     Any other column gets its smallest value among a tick's repeats. Only stored ticks within the
     batch's ``extent`` are compared. If the batch measures small, the hashes of its keys are
-    broadcast to sift those further, so that the table is not shuffled. ``ticks`` is read repeatedly.
+    broadcast to sift those further, so the table is not shuffled. ``ticks`` is read repeatedly.
     """
     extent = extent or Extent.of(ticks)
     nearby = stored.select(TICK_KEY).where(extent.covers(F.col("ts")))

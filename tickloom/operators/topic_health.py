@@ -9,6 +9,7 @@ from tickloom.functions.clock import (
     HOUR,
     MILLISECOND,
     MINUTE,
+    SECOND,
     floor_time,
     micros_between,
     period_number,
@@ -75,6 +76,23 @@ def hourly_failures(reports: DataFrame) -> DataFrame:
     )
 
 
+def hourly_throughput(envelopes: DataFrame, rate_limit: float) -> DataFrame:
+    """Per partition and hour: records, bytes, the busiest second, and seconds over the limit."""
+    sized = envelopes.withColumn("size", F.coalesce(F.length("msg_value"), F.lit(0)))
+    return (
+        distinct_records(sized, "msg_ts", "size")
+        .groupBy(*_PARTITION, floor_time(F.col("msg_ts"), SECOND).alias("second"))
+        .agg(F.count("*").alias("records"), F.sum("size").alias("size"))
+        .groupBy(*_PARTITION, floor_time(F.col("second"), HOUR).alias("hour_start"))
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("size").alias("value_bytes"),
+            F.max("records").alias("peak_per_second"),
+            F.count_if(F.col("records") > rate_limit).alias("seconds_over_limit"),
+        )
+    )
+
+
 def find_offset_gaps(envelopes: DataFrame) -> DataFrame:
     """The ranges of offsets missing between each partition's first and last record."""
     records = materialize(distinct_records(envelopes, "msg_ts"), "positions")

@@ -61,7 +61,8 @@ def consume_from_latest(
     """Store only what follows the point at which the topic ended at ``started_at``."""
     run = Run.begin(spark, "latest")
     topic = market_topic(spark, data_dir)
-    start_consumer(topic, run.table, run.reports, run.checkpoint, start=started_at).awaitTermination()
+    query = start_consumer(topic, run.table, run.reports, run.checkpoint, start=started_at)
+    query.awaitTermination()
     return run.table.read()
 
 

@@ -19,13 +19,15 @@ CONNECTION_SESSIONS_SQL = """
 WITH logs AS (
     SELECT connection_id, min(logged_at) FILTER (kind = 'open') AS opened_at,
            min(logged_at) FILTER (kind = 'close') AS closed_at,
-           first(close_code ORDER BY logged_at, close_code NULLS LAST) FILTER (kind = 'close') AS code,
+           first(close_code ORDER BY logged_at, close_code NULLS LAST)
+               FILTER (kind = 'close') AS code,
            count(*) FILTER (kind = 'error') AS n
     FROM (SELECT DISTINCT * FROM socket_events) GROUP BY ALL),
 traffic AS (
     SELECT connection_id, count(*) AS n, nullif(max(pause), 0) AS longest_silence_micros
     FROM (
-        SELECT connection_id, epoch_us(received_at) - epoch_us(lag(received_at) OVER socket) AS pause
+        SELECT connection_id,
+               epoch_us(received_at) - epoch_us(lag(received_at) OVER socket) AS pause
         FROM (SELECT DISTINCT * FROM raw_frames)
         WINDOW socket AS (PARTITION BY connection_id ORDER BY received_at))
     GROUP BY ALL)
@@ -62,7 +64,8 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUBSCRIPTION_COVERAGE_SQL = f"""
 WITH {FRAMES},
-asks AS (SELECT DISTINCT connection_id, name, true AS asked FROM subscriptions WHERE name IS NOT NULL),
+asks AS (
+    SELECT DISTINCT connection_id, name, true AS asked FROM subscriptions WHERE name IS NOT NULL),
 deliveries AS (
     SELECT connection_id, name, max(received_at) AS last_at
     FROM frame_ticks WHERE price IS NOT NULL GROUP BY ALL)

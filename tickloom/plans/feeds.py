@@ -36,7 +36,7 @@ def crypto_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp the stock frames in milliseconds and publish all but heartbeats; returns the messages."""
+    """Stamp the stock frames, heartbeats aside, in milliseconds; returns the published messages."""
     entries = F.array_size(messages.trade_entries(F.col("members"))).cast("bigint")
     return _publish_feed(spark, data_dir, messages.STOCK, entries.alias("trade_entries"))
 

@@ -1,4 +1,4 @@
-"""The learned models. Each logs its quality; the functions in :mod:`tickloom.models` return it."""
+"""The learned models. Those that predict also report their quality on held-out data."""
 
 from __future__ import annotations
 
@@ -8,29 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.day_kinds import cluster_days
 from tickloom.models.direction import forecast_direction
+from tickloom.models.evaluated import Evaluated
 from tickloom.models.factors import principal_factors
 from tickloom.models.misprints import score_misprints
 from tickloom.models.range_forecast import forecast_ranges
 from tickloom.models.regimes import label_regimes
 from tickloom.operators.bars import hourly_returns
+from tickloom.plans.run import Run
 from tickloom.sources.landed import read_table
 
 HELD_OUT_FROM = datetime(2024, 2, 25)
 
 
+def _report(spark: SparkSession, model: str, result: Evaluated) -> DataFrame:
+    Run.begin(spark, model).reports.note_quality(model, result.quality, "held-out")
+    return result.predictions
+
+
 def bad_tick_classifier(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """Every stored tick with a score from 0 to 1 for being a misprint."""
     ticks = read_table(spark, data_dir, "stored_ticks")
-    return score_misprints(ticks, read_table(spark, data_dir, "tick_reviews"), held_out_from).scores
+    labels = read_table(spark, data_dir, "tick_reviews")
+    return _report(spark, "misprints", score_misprints(ticks, labels, held_out_from))
 
 
 def volatility_forecast(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """The forecast and the actual price range of each asset's held-out hours."""
-    return forecast_ranges(read_table(spark, data_dir, "stored_ticks"), held_out_from).forecasts
+    ticks = read_table(spark, data_dir, "stored_ticks")
+    return _report(spark, "ranges", forecast_ranges(ticks, held_out_from))
 
 
 def asset_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +54,8 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_hour_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a rise in each asset's next hour, from a model retrained every day."""
-    return forecast_direction(read_table(spark, data_dir, "stored_ticks")).predictions
+    ticks = read_table(spark, data_dir, "stored_ticks")
+    return _report(spark, "direction", forecast_direction(ticks))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

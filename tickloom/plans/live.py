@@ -16,7 +16,7 @@ from tickloom.plans.sql_parts import (
     TOPIC,
     json_of_type,
 )
-from tickloom.sources.landed import read_table, stream_table
+from tickloom.sources.landed import ALL_FILES, read_table, stream_table
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.monitors import FeedHealth, LatestPrices
 from tickloom.streaming.price_jumps import PriceJumps
@@ -111,7 +111,9 @@ def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts for prices that moved more than 2% from the previous tick."""
     run = Run.begin(spark, "price-jumps")
     view = PriceJumps(spark, run.output)
-    view.start(stream_table(spark, data_dir, "tick_batches"), run.checkpoint).awaitTermination()
+    # Landed files need not follow the order of batches, but one trigger orders all that it reads.
+    batches = stream_table(spark, data_dir, "tick_batches", ALL_FILES)
+    view.start(batches, run.checkpoint).awaitTermination()
     return view.read()
 
 
@@ -138,8 +140,10 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ACTIVITY_SESSIONS_SQL = f"""
 WITH {_LIVE},
 marked AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY name ORDER BY ts) + INTERVAL 5 MINUTE AS opens FROM live),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY name ORDER BY ts) AS n FROM marked)
+    SELECT *, ts > lag(ts) OVER (PARTITION BY name ORDER BY ts) + INTERVAL 5 MINUTE AS opens
+    FROM live),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY name ORDER BY ts) AS n FROM marked)
 SELECT name, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS ticks,
        min(price) AS low_price, max(price) AS high_price
 FROM numbered GROUP BY name, n
@@ -159,7 +163,8 @@ ranges AS (
     SELECT name, min(price) AS low, max(price) AS high, max(ts) AS stored_until
     FROM (SELECT * FROM ticks QUALIFY ts::DATE = max(ts::DATE) OVER (PARTITION BY name))
     GROUP BY name)
-SELECT name, if(price > high, 'up', 'down') AS direction, if(price > high, high, low) AS limit_price,
+SELECT name, if(price > high, 'up', 'down') AS direction,
+       if(price > high, high, low) AS limit_price,
        count(*) AS ticks, min(ts) AS first_ts, arg_min(price, (ts, price)) AS first_price
 FROM live JOIN ranges USING (name)
 WHERE ts > stored_until AND (price > high OR price < low) GROUP BY ALL
@@ -181,7 +186,8 @@ SELECT DISTINCT topic, partition_id, msg_offset, msg_ts FROM envelopes sent
 WHERE NOT EXISTS (
     SELECT 1 FROM delivery_reports
     WHERE error_text IS NULL AND topic = sent.topic AND partition_id = sent.partition_id
-      AND msg_offset = sent.msg_offset AND abs(epoch_us(reported_at) - epoch_us(sent.msg_ts)) <= 60e6)
+      AND msg_offset = sent.msg_offset
+      AND abs(epoch_us(reported_at) - epoch_us(sent.msg_ts)) <= 60e6)
 """
 
 
@@ -195,7 +201,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_FEED_HEALTH_SQL = f"""
 WITH {FRAMES},
-counts AS (SELECT id, count(price) AS good, count(*) - count(price) AS bad FROM frame_ticks GROUP BY id)
+counts AS (
+    SELECT id, count(price) AS good, count(*) - count(price) AS bad FROM frame_ticks GROUP BY id)
 SELECT feed, date_trunc('minute', received_at) AS minute_start, count(*) AS frames,
        count(*) FILTER ({HEARTBEAT}) AS heartbeats,
        count(*) - count({json_of_type('frame', 'OBJECT')}) AS malformed,

@@ -56,7 +56,8 @@ def asset_betas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ASSET_BETAS_SQL = f"""
 WITH {RETURNS},
-hours AS (SELECT hour_start, median(log_return) AS market FROM hourly GROUP BY ALL HAVING count(*) >= 3)
+hours AS (
+    SELECT hour_start, median(log_return) AS market FROM hourly GROUP BY ALL HAVING count(*) >= 3)
 SELECT name, count(*) AS hour_count,
        CASE WHEN count(DISTINCT market) = 1 THEN NULL WHEN count(DISTINCT log_return) = 1 THEN 0
             ELSE regr_slope(log_return, market) END AS beta,

@@ -29,8 +29,9 @@ def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     envelopes = market_topic(spark, data_dir).read()
     labelled = envelopes.withColumn("feed", header_text(F.col("headers"), FEED_HEADER))
     once = records.distinct_records(labelled, "msg_key", "feed", "msg_value")
+    decoded = records.decode_envelope(once)
     key = decode_payload(F.col("msg_key")).alias("key_text")
-    return records.decode_envelope(once).select("partition_id", "msg_offset", key, "feed", "payload")
+    return decoded.select("partition_id", "msg_offset", key, "feed", "payload")
 
 
 DECODE_ENVELOPE_SQL = """
@@ -101,7 +102,8 @@ repaired AS (
     SELECT id, partition_id, msg_offset, try_cast(text AS DOUBLE) >= 253402300800 AS is_millis,
            if(is_millis, {epoch_time('text', 1_000)}, {epoch_time('text', 1_000_000)}) AS fixed,
            concat_ws('+', if(content <> payload, 'unwrap', NULL),
-                     if(kind = 'VARCHAR', 'unquote', NULL), if(is_millis, 'rescale', NULL)) AS repairs
+                     if(kind = 'VARCHAR', 'unquote', NULL),
+                     if(is_millis, 'rescale', NULL)) AS repairs
     FROM letters JOIN letter_members USING (id)
     WHERE name = 'timestamp'
       AND (kind IN {NUMBER_TYPES} OR regexp_full_match(text, '[0-9]+(\.[0-9]+)?')))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.clock import HOUR
 from tickloom.operators import bars, indicators, moves, quotes
+from tickloom.operators.tick_quality import without_spikes
 from tickloom.operators.ticks import busiest_asset, positive_ticks
-from tickloom.plans.sql_parts import BAR_COLUMNS, CLOSE_PRICE, POSITIVE, trades
+from tickloom.plans.sql_parts import BAR_COLUMNS, CLOSE_PRICE, POSITIVE, SPIKES, trades
 from tickloom.sources.landed import read_table
 
 
@@ -38,6 +40,19 @@ FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS resolution FROM ticks) GROU
 """
 
 
+def clean_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars without the spikes, so that a misprint sets no high, low or close."""
+    ticks = without_spikes(read_table(spark, data_dir, "stored_ticks"))
+    return bars.present_bars(bars.build_bars(ticks, HOUR))
+
+
+CLEAN_HOURLY_BARS_SQL = f"""
+WITH {SPIKES}
+SELECT name, date_trunc('hour', ts) AS bar_start, {BAR_COLUMNS}
+FROM ticks ANTI JOIN spikes USING (name, price, ts) WHERE price > 0 GROUP BY ALL
+"""
+
+
 def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices on a minute grid, each carried forward for up to an hour."""
     return quotes.resample(read_table(spark, data_dir, "stored_ticks"))
@@ -59,13 +74,14 @@ def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 TIME_WEIGHTED_PRICES_SQL = f"""
 WITH {POSITIVE},
 holds AS (
-    SELECT *, least(lead(ts) OVER (PARTITION BY name ORDER BY ts, price), ts + INTERVAL 1 HOUR) AS ends
-    FROM ticks),
+    SELECT *, least(lead(ts) OVER history, ts + INTERVAL 1 HOUR) AS ends
+    FROM ticks WINDOW history AS (PARTITION BY name ORDER BY ts, price)),
 parts AS (
     SELECT *, epoch_us(least(ends, hour_start + INTERVAL 1 HOUR))
             - epoch_us(greatest(ts, hour_start)) AS held
     FROM (SELECT *, date_trunc('hour', ts) + to_hours(unnest([0, 1])) AS hour_start FROM holds))
-SELECT name, hour_start, sum(held)::BIGINT AS held_micros, sum(price * held) / sum(held) AS mean_price
+SELECT name, hour_start, sum(held)::BIGINT AS held_micros,
+       sum(price * held) / sum(held) AS mean_price
 FROM parts WHERE held > 0 GROUP BY ALL
 """
 
@@ -109,7 +125,8 @@ def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHART_POINTS_SQL = f"""
 WITH {POSITIVE},
-elapsed AS (SELECT *, epoch_us(ts) - min(epoch_us(ts)) OVER (PARTITION BY name) AS micros FROM ticks),
+elapsed AS (
+    SELECT *, epoch_us(ts) - min(epoch_us(ts)) OVER (PARTITION BY name) AS micros FROM ticks),
 slotted AS (
     SELECT name, price, ts,
            (200 * micros::HUGEINT // (max(micros) OVER (PARTITION BY name) + 1))::BIGINT AS slot
@@ -174,7 +191,8 @@ numbered AS (
 troughs AS (
     SELECT *, 1 - price / high AS drawdown FROM numbered
     QUALIFY row_number() OVER (PARTITION BY name ORDER BY drawdown DESC, place) = 1)
-SELECT trough.name, drawdown, min(tick.ts) AS peak_ts, if(drawdown > 0, trough.ts, NULL) AS trough_ts,
+SELECT trough.name, drawdown, min(tick.ts) AS peak_ts,
+       if(drawdown > 0, trough.ts, NULL) AS trough_ts,
        min(tick.ts) FILTER (tick.place > trough.place) AS recovered_ts
 FROM troughs trough LEFT JOIN numbered tick
     ON tick.name = trough.name AND tick.price >= trough.high AND drawdown > 0

@@ -17,7 +17,8 @@ def usable(text: str) -> str:
 
 def json_of_type(text: str, kind: str) -> str:
     """The text if it is JSON of this kind, else null."""
-    return f"CASE WHEN json_type(CASE WHEN json_valid({text}) THEN {text} END) = '{kind}' THEN {text} END"
+    valid = f"CASE WHEN json_valid({text}) THEN {text} END"
+    return f"CASE WHEN json_type({valid}) = '{kind}' THEN {text} END"
 
 
 def unwrapped(text: str) -> str:
@@ -101,6 +102,15 @@ batch_ticks AS (
 FINITE = "ticks AS (SELECT * FROM stored_ticks WHERE isfinite(price))"
 POSITIVE = "ticks AS (SELECT * FROM stored_ticks WHERE isfinite(price) AND price > 0)"
 
+SPIKES = f"""{FINITE},
+spikes AS (
+    SELECT name, price, ts, list_median(list(price) OVER around) AS local_median
+    FROM ticks
+    WINDOW around AS (
+        PARTITION BY name ORDER BY ts, price
+        ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW)
+    QUALIFY count(*) OVER around >= 4 AND abs(price - local_median) > 0.1 * abs(local_median))"""
+
 OPEN_PRICE = "first(price ORDER BY ts, price)"
 CLOSE_PRICE = "last(price ORDER BY ts, price)"
 BAR_COLUMNS = f"""

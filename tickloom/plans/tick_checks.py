@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs.upkeep import write_price_sketches
 from tickloom.operators import sketches, tick_quality
 from tickloom.plans.run import Run
-from tickloom.plans.sql_parts import FINITE
+from tickloom.plans.sql_parts import FINITE, SPIKES
 from tickloom.sources.landed import read_table
 
 
@@ -28,13 +28,19 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_quality.find_spikes(read_table(spark, data_dir, "stored_ticks"))
 
 
-PRICE_SPIKES_SQL = f"""
-WITH {FINITE}
-SELECT name, price, ts, list_median(list(price) OVER around) AS local_median
-FROM ticks
-WINDOW around AS (
-    PARTITION BY name ORDER BY ts, price ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW)
-QUALIFY count(*) OVER around >= 4 AND abs(price - local_median) > 0.1 * abs(local_median)
+PRICE_SPIKES_SQL = f"WITH {SPIKES} SELECT * FROM spikes"
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt names that split an asset's history, each with the usual spelling."""
+    return tick_quality.find_name_variants(read_table(spark, data_dir, "stored_ticks"))
+
+
+NAME_VARIANTS_SQL = """
+SELECT *, first(name) OVER alike AS usual_name, first(ticks) OVER alike AS usual_ticks
+FROM (SELECT name, count(*) AS ticks, max(ts) AS last_ts FROM stored_ticks GROUP BY name)
+WINDOW alike AS (PARTITION BY lower(nfc_normalize(trim(name))) ORDER BY ticks DESC, name)
+QUALIFY name <> usual_name
 """
 
 

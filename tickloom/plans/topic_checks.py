@@ -8,6 +8,7 @@ from tickloom.operators import audits, topic_health
 from tickloom.plans.run import market_topic
 from tickloom.plans.sql_parts import BATCHES, NUMBER_TYPES, TOPIC
 from tickloom.sources.landed import read_table
+from tickloom.sources.topics import DEFAULT_RATE
 
 
 def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,23 @@ FROM reports GROUP BY hour_start
 """
 
 
+def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's hourly load against the consumer's intake limit, for sizing the two."""
+    return topic_health.hourly_throughput(read_table(spark, data_dir, "envelopes"), DEFAULT_RATE)
+
+
+PARTITION_THROUGHPUT_SQL = f"""
+WITH seconds AS (
+    SELECT topic, partition_id, date_trunc('second', msg_ts) AS sent, count(*) AS n,
+           sum(coalesce(octet_length(msg_value), 0)) AS size
+    FROM (SELECT DISTINCT * FROM envelopes) GROUP BY ALL)
+SELECT topic, partition_id, date_trunc('hour', sent) AS hour_start, sum(n)::BIGINT AS records,
+       sum(size)::BIGINT AS value_bytes, max(n) AS peak_per_second,
+       count(*) FILTER (n > {DEFAULT_RATE}) AS seconds_over_limit
+FROM seconds GROUP BY ALL
+"""
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing, which the consumer passes over silently."""
     return topic_health.find_offset_gaps(read_table(spark, data_dir, "envelopes"))
@@ -93,8 +111,8 @@ delays AS (
                - epoch_us(stamp) AS micros
     FROM stamped WHERE stamp IS NOT NULL)
 SELECT partition_id, count(*) AS messages, count(*) FILTER (micros > 0) AS late,
-       count(*) FILTER (micros > 60e6) AS over_minute, count(*) FILTER (micros > 3600e6) AS over_hour,
-       max(micros) AS max_late_micros
+       count(*) FILTER (micros > 60e6) AS over_minute,
+       count(*) FILTER (micros > 3600e6) AS over_hour, max(micros) AS max_late_micros
 FROM delays GROUP BY ALL
 """
 

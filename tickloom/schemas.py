@@ -43,3 +43,4 @@ TICK_KEY = ["name", "price", "ts"]
 
 # Where a record lies on the broker. Landed rows that agree here are copies of one record.
 RECORD_KEY = ["topic", "partition_id", "msg_offset"]
+POSITION = "topic string, partition_id bigint, msg_offset bigint"

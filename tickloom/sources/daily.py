@@ -22,7 +22,7 @@ MINUTE_COLUMN = "epoch_minute"
 
 @dataclass(frozen=True)
 class DailyFiles:
-    """Rows of ``schema`` in one folder per day of ``time_column``, each file sorted by ``order``."""
+    """Rows in one folder per day of ``time_column``, each file sorted by ``order``."""
 
     spark: SparkSession
     location: str
@@ -42,12 +42,14 @@ class DailyFiles:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of ``days``."""
-        return self._scan(days).drop(MINUTE_COLUMN, DAY_COLUMN)
+        present = self.days() if days is None else self.days().intersection(days)
+        return self._scan(present).drop(MINUTE_COLUMN, DAY_COLUMN)
 
     def read_within(self, extent: Extent) -> DataFrame:
         """At least the rows in ``extent``, skipping other days' folders and other row groups."""
-        rows = self._scan(extent.days).where(extent.covers_minute(F.col(MINUTE_COLUMN)))
-        return rows.drop(MINUTE_COLUMN, DAY_COLUMN)
+        rows = self._scan(filter(extent.reaches, self.days()))
+        within = rows.where(extent.covers_minute(F.col(MINUTE_COLUMN)))
+        return within.drop(MINUTE_COLUMN, DAY_COLUMN)
 
     def append(self, rows: DataFrame, distinct: bool = False) -> None:
         """Add ``rows``. ``distinct`` removes stray repeats among them without another shuffle."""
@@ -65,15 +67,15 @@ class DailyFiles:
     def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
         """Partitions of even size, however busy one day or key is, that each span few days."""
         ts = F.col(self.time_column)
-        placed = rows.withColumns({MINUTE_COLUMN: period_number(ts, MINUTE), DAY_COLUMN: day_of(ts)})
-        return placed.repartitionByRange(DAY_COLUMN, *self.order)
+        layout = {MINUTE_COLUMN: period_number(ts, MINUTE), DAY_COLUMN: day_of(ts)}
+        return rows.withColumns(layout).repartitionByRange(DAY_COLUMN, *self.order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.sortWithinPartitions(DAY_COLUMN, *self.order).write.partitionBy(DAY_COLUMN)
 
-    def _scan(self, days: Iterable[date] | None) -> DataFrame:
-        chosen = sorted(self.days() if days is None else self.days().intersection(days))
+    def _scan(self, days: Iterable[date]) -> DataFrame:
+        folders = [f"{self.location}/{DAY_COLUMN}={day}" for day in sorted(days)]
         reader = self.spark.read.schema(self.file_schema)
-        if chosen:
+        if folders:
             reader = reader.option("basePath", self.location)
-        return reader.parquet(*(f"{self.location}/{DAY_COLUMN}={day}" for day in chosen))
+        return reader.parquet(*folders)

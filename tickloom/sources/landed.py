@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import files, schemas
 
+# Without a limit in files, a backlog is worked off in triggers of this size. That bounds what a
+# trigger caches and what a failure makes it repeat.
+BYTES_PER_TRIGGER = 256 << 30
+ALL_FILES = (1 << 31) - 1
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps ``table``, as one file or a folder of files."""
@@ -17,14 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None, **options
+) -> DataFrame:
     """The Parquet files at ``path`` as a stream; ``options`` are those of Spark's file source."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    chosen = {key: value for key, value in options.items() if value is not None}
-    return spark.readStream.schema(schema).options(**chosen).parquet(path)
+    if files_per_trigger is None:
+        options["maxBytesPerTrigger"] = BYTES_PER_TRIGGER
+    else:
+        options["maxFilesPerTrigger"] = files_per_trigger
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_table(
@@ -32,9 +42,9 @@ def stream_table(
 ) -> DataFrame:
     """One table of a data folder, as a stream."""
     path = table_path(data_dir, table)
-    return stream_files(spark, path, schemas.TABLES[table], maxFilesPerTrigger=files_per_trigger)
+    return stream_files(spark, path, schemas.TABLES[table], files_per_trigger)
 
 
 def read_frames(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The socket frames that land at ``path``, as a stream."""
-    return stream_files(spark, path, schemas.RAW_FRAMES, maxFilesPerTrigger=files_per_trigger)
+    return stream_files(spark, path, schemas.RAW_FRAMES, files_per_trigger)

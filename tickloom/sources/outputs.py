@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tickloom import files
 
-SNAPSHOT = "snapshot"
-
 
 @dataclass(frozen=True)
 class AppendLog:
@@ -31,7 +29,8 @@ class AppendLog:
     def read(self) -> DataFrame:
         """All rows added so far."""
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[self.path] if files.exists(self.spark, self.path) else [])
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return reader.parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -39,8 +38,8 @@ class RollupTable:
     """A keyed table that is updated by adding partial results, which ``combine`` folds on reading.
 
     An update therefore costs as much as its own rows, however large the table. ``combine`` must
-    return the columns it is given and be associative. Every ``snapshot_every`` updates the folded
-    table is written out, and reads start from there. There may be one writer at a time.
+    return the columns it is given and be associative. After ``snapshot_every`` updates the folded
+    table begins a new generation; all but the last two may be expired. One writer at a time.
     """
 
     spark: SparkSession
@@ -50,33 +49,37 @@ class RollupTable:
     snapshot_every: int = 64
 
     def add(self, partials: DataFrame, label: str) -> None:
-        """Fold in ``partials``, unless an update with this label has completed before."""
-        parts = files.list_names(self.spark, self.path)
-        if label in map(_label, parts):
+        """Fold in ``partials``, unless one of the recent updates had this label."""
+        generation = self._generation()
+        folder, folder_before = self._folder(generation), self._folder(generation - 1)
+        if files.exists(self.spark, f"{folder_before}/update-{label}"):
             return
-        self._write(partials, parts, label)
-        if len(_since_snapshot(parts)) >= self.snapshot_every:
+        files.write_once(partials, folder, f"update-{label}")
+        updates = sum(name.startswith("update-") for name in files.list_names(self.spark, folder))
+        if updates >= self.snapshot_every:
             self.snapshot()
 
     def read(self) -> DataFrame:
         """The table as of the updates so far. Later updates do not change this DataFrame."""
-        parts = _since_snapshot(files.list_names(self.spark, self.path))
-        paths = [f"{self.path}/{part}" for part in parts]
-        return self.combine(self.spark.read.schema(self.schema).parquet(*paths))
+        generation = AppendLog(self.spark, self._folder(self._generation()), self.schema)
+        return self.combine(generation.read())
 
     def snapshot(self) -> None:
-        """Write out the folded table, so that reads can skip the updates before it."""
-        self._write(self.read(), files.list_names(self.spark, self.path), SNAPSHOT)
+        """Begin a new generation with the folded table, so that reads skip all earlier updates."""
+        files.write_once(self.read(), self.path, f"generation-{self._generation() + 1}")
+
+    def _generation(self) -> int:
+        names = files.list_names(self.spark, self.path)
+        return max((int(name.removeprefix("generation-")) for name in names), default=0)
 
-    def _write(self, rows: DataFrame, parts: list[str], label: str) -> None:
-        number = int(parts[-1].partition("-")[0]) + 1 if parts else 0
-        files.write_once(rows, self.path, f"{number:012d}-{label}")
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation-{generation}"
 
 
 def keep_greatest(
     keys: Sequence[str], order: Sequence[str | Column]
 ) -> Callable[[DataFrame], DataFrame]:
-    """A ``combine`` under which, per key, the row that is greatest by ``order`` replaces the rest."""
+    """A ``combine`` under which each key's greatest row by ``order`` replaces the rest."""
 
     def combine(rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in keys))
@@ -84,12 +87,3 @@ def keep_greatest(
         return greatest.select(*keys, "_values.*").select(rows.columns)
 
     return combine
-
-
-def _label(part: str) -> str:
-    return part.partition("-")[2]
-
-
-def _since_snapshot(parts: list[str]) -> list[str]:
-    snapshots = [index for index, part in enumerate(parts) if _label(part) == SNAPSHOT]
-    return parts[max(snapshots, default=0) :]

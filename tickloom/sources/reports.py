@@ -1,15 +1,18 @@
-"""What the ingest jobs write besides ticks: quarantines, notices and accounts of progress."""
+"""What jobs write besides their result: quarantines, notices, progress and model quality."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.sources.outputs import AppendLog
 
-_POSITION = "topic string, partition_id bigint, msg_offset bigint"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class Reports:
         """Records rejected whole, with their bytes, and single ticks with a bad price."""
         return self._log(
             "rejected_records",
-            f"{_POSITION}, msg_ts timestamp_ntz, reason string, msg_value binary, "
+            f"{schemas.POSITION}, msg_ts timestamp_ntz, reason string, msg_value binary, "
             "name string, price string, ts timestamp_ntz",
         )
 
@@ -49,12 +52,27 @@ class Reports:
     def journal(self) -> AppendLog:
         """Every row that a journalling consumer read, with its trigger and its ticks."""
         ticks = "array<struct<name:string,price:string,ts:timestamp_ntz>>"
-        return self._log("journal", f"{_POSITION}, trigger string, ticks {ticks}")
+        return self._log("journal", f"{schemas.POSITION}, trigger string, ticks {ticks}")
 
     @property
     def saved_offsets(self) -> AppendLog:
         """The offsets that a resumed consumer reached."""
         return self._log("saved_offsets", schemas.SAVED_OFFSETS)
 
+    @property
+    def model_quality(self) -> AppendLog:
+        """How each fitted model did on data that it had not seen."""
+        return self._log("model_quality", "model string, measure string, value double")
+
+    def note_quality(self, model: str, quality: Mapping[str, float | None], label: str) -> None:
+        """Log a model's measures and add them to :attr:`model_quality`."""
+        log.info("quality of %s: %s", model, dict(quality))
+        measures = F.create_map(*(F.lit(part) for measure in quality.items() for part in measure))
+        rows = self.spark.range(1, numPartitions=1).select(
+            F.lit(model).alias("model"),
+            F.explode(measures.cast("map<string,double>")).alias("measure", "value"),
+        )
+        self.model_quality.add(rows, label)
+
     def _log(self, name: str, schema: str) -> AppendLog:
         return AppendLog(self.spark, f"{self.folder}/{name}", schema)

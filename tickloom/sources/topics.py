@@ -77,9 +77,9 @@ class LandedTopic:
             self.spark,
             self.path,
             ENVELOPES,
+            self.files_per_trigger,
             recursiveFileLookup=True,
             ignoreMissingFiles=self.tolerate_loss,
-            maxFilesPerTrigger=self.files_per_trigger,
         ).where(F.col("topic") == self.name)
         offsets = self._first_start(checkpoint, EARLIEST if start is None else start)
         if offsets is None:

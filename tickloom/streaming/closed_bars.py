@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import MILLISECOND, MINUTE, floor_time, from_instant, shift, to_instant
+from tickloom.functions.clock import (
+    MILLISECOND,
+    MINUTE,
+    floor_time,
+    from_instant,
+    shift,
+    to_instant,
+)
 from tickloom.operators.bars import BARS, bar_measures, present_bars
 from tickloom.operators.records import topic_ticks
 from tickloom.operators.ticks import positive_ticks
@@ -106,5 +113,6 @@ class ClosedBars:
         number = batch_number(label)
         if number == 0:
             return 0
-        logged = self.spark.read.json(f"{checkpoint}/offsets/{number - 1}", "batchWatermarkMs bigint")
+        entry = f"{checkpoint}/offsets/{number - 1}"
+        logged = self.spark.read.json(entry, schema="batchWatermarkMs bigint")
         return logged.agg(F.max("batchWatermarkMs")).first()[0]

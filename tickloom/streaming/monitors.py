@@ -61,7 +61,9 @@ class FeedHealth:
     spark: SparkSession
     folder: str
 
-    def start(self, frames: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, frames: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Keep the counts up to date with a stream of frames, late ones included."""
         return _start_upserts(count_frames(frames), self._table, checkpoint, interval)
 

@@ -44,7 +44,9 @@ class PriceJumps:
         newest = keep_greatest(["name"], ["ts"])
         return RollupTable(self.spark, f"{self.folder}/last_prices", STORED_TICKS, newest)
 
-    def start(self, batches: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, batches: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Watch a stream of tick batches, which must arrive whole and by ascending ``batch_id``."""
 
         # In this order a failure at any point is safe: a repeated batch finds its alerts written.
@@ -70,12 +72,12 @@ class PriceJumps:
         )
 
     def _jumps(self, arrivals: DataFrame) -> DataFrame:
-        price, before = F.col("price"), F.col("previous_price")
+        price, before = F.col("price"), F.col("newest.price")
+        has_jumped = ~price.between(before * (1 - self.threshold), before * (1 + self.threshold))
         return (
             Series(arrivals, ["name"], ["batch_id", "ts"])
             .running(newest=running_max(F.struct("ts", "price"), exclusive=True))
-            .withColumns({"previous_price": F.col("newest.price"), "previous_ts": F.col("newest.ts")})
-            .where("ts > previous_ts")
-            .where((price > before * (1 + self.threshold)) | (price < before * (1 - self.threshold)))
+            .where((F.col("ts") > F.col("newest.ts")) & has_jumped)
+            .withColumns({"previous_price": before, "previous_ts": F.col("newest.ts")})
             .drop("newest")
         )

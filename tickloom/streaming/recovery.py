@@ -78,7 +78,11 @@ def resume_from_commits(
 
 
 def catch_up(
-    topic: LandedTopic, table: TickStore, reports: Reports, checkpoint: str, records_per_trigger: int
+    topic: LandedTopic,
+    table: TickStore,
+    reports: Reports,
+    checkpoint: str,
+    records_per_trigger: int,
 ) -> DataFrame:
     """Work off a landed backlog within an intake limit; returns what each partition delivered.
 

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import files
-from tickloom.functions.clock import MINUTE, day_of, floor_time, micros_between, period_number, shift
+from tickloom.functions.clock import (
+    MINUTE,
+    day_of,
+    floor_time,
+    micros_between,
+    period_number,
+    shift,
+)
 from tickloom.operators.bars import BAR_STATE, build_bars, merge_bars, present_bars
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ticks import positive_ticks
@@ -48,7 +55,9 @@ class TickView(ABC):
         """The folded summary as readers want it."""
         return summary
 
-    def start(self, ticks: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, ticks: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Keep the view up to date with a stream of stored forms."""
         seen = TickTable(self.spark, f"{self.folder}/ticks")
 

@@ -12,13 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import MINUTE, period_number, shift
 from tickloom.operators.extent import Extent
 from tickloom.operators.topic_health import confirmations
-from tickloom.schemas import RECORD_KEY
+from tickloom.schemas import POSITION, RECORD_KEY
 from tickloom.sources.daily import DailyFiles
 from tickloom.sources.outputs import RollupTable
 from tickloom.streaming.runner import start_stream
 from tickloom.workspace import cached
 
-_POSITION = "topic string, partition_id bigint, msg_offset bigint"
 _RECORD = [*RECORD_KEY, "msg_ts"]
 
 
@@ -89,10 +88,10 @@ class UnconfirmedSends:
 
     @property
     def _confirmations(self) -> DailyFiles:
-        schema = f"{_POSITION}, first_at timestamp_ntz, last_at timestamp_ntz"
-        return DailyFiles(self.spark, f"{self.folder}/confirmations", schema, "first_at", RECORD_KEY)
+        schema = f"{POSITION}, first_at timestamp_ntz, last_at timestamp_ntz"
+        return DailyFiles(self.spark, f"{self.folder}/confirmed", schema, "first_at", RECORD_KEY)
 
     @property
     def _verdicts(self) -> RollupTable:
-        schema = f"{_POSITION}, msg_ts timestamp_ntz, is_confirmed boolean"
+        schema = f"{POSITION}, msg_ts timestamp_ntz, is_confirmed boolean"
         return RollupTable(self.spark, f"{self.folder}/verdicts", schema, _still_open)
