@@ -96,7 +96,10 @@ def _stored_ticks(rng):
     ticks += [("hot", 9 + level / 16, at(hours=5)) for level in range(40)]
     ticks += [("old", 2.0 + step % 3, EPOCH + timedelta(hours=step / 4)) for step in range(-6, 6)]
     ticks += [("lone", 3.0, at(7)), ("unpriced", math.nan, at(7))]
-    return list({repr(tick): tick for tick in ticks}.values())
+    ticks += [("ageless", 1.0, datetime(1, 1, 2)), ("ageless", 2.0, datetime(2024, 3, 1))]
+    distinct = list({repr(tick): tick for tick in ticks}.values())
+    # The table's key rules out repeated rows, but a few must not derail any job.
+    return distinct + rng.sample(distinct, 150)
 
 
 def _envelopes(rng):
@@ -150,9 +153,9 @@ def _read_requests(rng, ticks):
     return [(number, rng.choice(names), bound(), bound(), moment()) for number in range(600)]
 
 
-def tables():
-    """The rows of every table, the same on each call."""
-    rng = random.Random(7)
+def tables(seed=7):
+    """The rows of every table."""
+    rng = random.Random(seed)
     ticks, envelopes = _stored_ticks(rng), _envelopes(rng)
     replays = [(name, repr(price), ts + timedelta(microseconds=999)) for name, price, ts in ticks]
     arrivals = rng.sample(replays, 60) + [

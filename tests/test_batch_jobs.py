@@ -105,11 +105,11 @@ def test_replayed_messages_give_back_the_ticks(spark, data_dir):
     for (ts, layer), ticks in layers.items():
         if layer > 1:
             below = {name: price for name, price, _ in layers[ts, layer - 1]}
-            assert all(below[name] < price for name, price, _ in ticks)
+            assert all(below[name] <= price for name, price, _ in ticks)
 
 
 def test_refreshed_bars_equal_a_rebuild(spark, awkward_dir, tmp_path):
-    stored = read_table(spark, awkward_dir, "stored_ticks")
+    stored = dedup_ticks(read_table(spark, awkward_dir, "stored_ticks"))
     arrivals = read_table(spark, awkward_dir, "tick_batches")
     everything = dedup_ticks(stored.unionByName(dedup_ticks(stored_forms(arrivals))))
     bars = hourly_bar_table(spark, str(tmp_path / "bars"))

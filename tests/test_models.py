@@ -118,6 +118,13 @@ def test_range_forecasts_beat_the_naive_one_and_ignore_the_future(ticks):
     )
 
 
+def test_forecasts_stay_finite_on_awkward_ticks(spark, awkward_dir):
+    ranges = learning.volatility_forecast(spark, awkward_dir, at(days=2)).collect()
+    assert ranges and all(0 <= row["forecast"] < math.inf for row in ranges)
+    rises = rows_of(learning.next_hour_direction(spark, awkward_dir).select("probability"))
+    assert rises and all(0 < probability < 1 for (probability,) in rises)
+
+
 def lowest_cost(points, starts=40):
     rng, costs = np.random.default_rng(0), []
     for _ in range(starts):

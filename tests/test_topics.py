@@ -79,3 +79,11 @@ def test_published_records_get_positions_of_their_own(spark, tmp_path):
     records = topic.read()
     assert records.count() == records.select("partition_id", "msg_offset").distinct().count() == 60
     assert records.where("msg_key IS NOT NULL").count() == 0
+
+
+def test_a_paced_backlog_keeps_its_files_when_the_limit_changes(spark, sample_dir, tmp_path):
+    topic, folder = LandedTopic(spark, f"{sample_dir}/envelopes.parquet"), str(tmp_path / "paced")
+    first, faster = topic.paced(1_000, folder), topic.paced(3_500, folder)
+    assert (first.path, first.files_per_trigger, faster.files_per_trigger) == (faster.path, 1, 3)
+    with pytest.raises(ValueError, match="too low"):
+        topic.paced(999, folder)

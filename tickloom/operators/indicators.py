@@ -94,10 +94,14 @@ def smoothed_closes(ticks: DataFrame) -> DataFrame:
     The recurrences have no window form, so they run in pandas, on at most 1,440 closes per asset
     and day.
     """
-    minutes = closes(ticks, MINUTE).withColumnRenamed("bar_start", "minute_start")
+    start = to_micros(F.col("bar_start")).alias("minute_start")
+    minutes = closes(ticks, MINUTE).select("name", start, "close_price")
     added = [*(f"ema_{span} double" for span in EMA_SPANS), f"rsi_{RSI_SPAN} double"]
-    schema = ", ".join([minutes.schema.toDDL(), *added])
-    return minutes.groupBy("name").applyInPandas(_smooth, schema)
+    return (
+        minutes.groupBy("name")
+        .applyInPandas(_smooth, ", ".join([minutes.schema.toDDL(), *added]))
+        .withColumn("minute_start", from_micros(F.col("minute_start")))
+    )
 
 
 def daily_volatility(ticks: DataFrame, period: int = 5 * MINUTE) -> DataFrame:
@@ -132,7 +136,7 @@ def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
     trough = F.struct((price / high - 1).alias("change"), ts)
     episodes = with_highs.groupBy("name", "last_touch", "first_touch").agg(
         F.min(F.when(price < high, trough)).alias("trough"),
-        F.min(F.when(price >= high, ts)).alias("recovered_ts"),
+        F.min(F.when(F.struct(price, ts) > F.col("last_touch"), ts)).alias("recovered_ts"),
     )
     episode = F.struct("trough", "first_touch", "recovered_ts")
     return (

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import from_micros, to_micros
 from tickloom.operators.series import LAST_SLICE, SLICE, Series
 from tickloom.operators.ticks import positive_ticks
 from tickloom.schemas import TICK_KEY
@@ -29,7 +30,7 @@ _OUTCOMES = (
     "exit_prices array<double>, moves array<bigint>, trailing array<bigint>"
 )
 _INHERITED = f"name string, {SLICE} int, anchor double, moves bigint, skipped bigint"
-_MOVES = "name string, move_no bigint, price double, ts timestamp_ntz, skipped bigint"
+_MOVES = "name string, move_no bigint, price double, ts bigint, skipped bigint"
 
 # No price lies within a band around NaN, so the first tick of a series is kept.
 _FRESH_STATE = {"anchor": math.nan, "moves": 0, "skipped": 0}
@@ -129,7 +130,8 @@ def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError("the threshold must be a share between 0 and 1")
     band = _Band(1 + threshold, 1 - threshold)
-    series = Series(positive_ticks(ticks), ["name"], ["ts", "price"])
+    prices = positive_ticks(ticks).withColumn("ts", to_micros(F.col("ts")))
+    series = Series(prices, ["name"], ["ts", "price"])
     if series.is_cut:
         inherited = (
             series.rows.where(F.col(SLICE) < F.col(LAST_SLICE))
@@ -144,4 +146,5 @@ def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
         slices = slices.fillna(_FRESH_STATE)
     else:
         slices = series.rows.withColumns({key: F.lit(value) for key, value in _FRESH_STATE.items()})
-    return slices.groupBy("name", SLICE).applyInPandas(lambda rows: band.keep(rows), _MOVES)
+    kept = slices.groupBy("name", SLICE).applyInPandas(lambda rows: band.keep(rows), _MOVES)
+    return kept.withColumn("ts", from_micros(F.col("ts")))

@@ -131,7 +131,7 @@ slotted AS (
     SELECT name, price, ts,
            (200 * micros::HUGEINT // (max(micros) OVER (PARTITION BY name) + 1))::BIGINT AS slot
     FROM elapsed)
-SELECT * FROM slotted
+SELECT DISTINCT * FROM slotted
 QUALIFY 1 IN (
     row_number() OVER (PARTITION BY name, slot ORDER BY ts, price),
     row_number() OVER (PARTITION BY name, slot ORDER BY ts DESC, price DESC),

@@ -9,7 +9,8 @@ from tickloom.operators.ticks import busiest_asset
 from tickloom.plans.sql_parts import FINITE, POSITIVE
 from tickloom.sources.landed import read_table
 
-_IN_RANGE = """ticks.name = request.name AND NOT isnan(coalesce(max_price, 0))
+_IN_RANGE = """ticks.name = request.name
+    AND NOT isnan(coalesce(min_price, 0)) AND NOT isnan(coalesce(max_price, 0))
     AND price BETWEEN coalesce(min_price, '-inf') AND coalesce(max_price, 'inf')"""
 
 

@@ -52,8 +52,8 @@ def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 STALE_PRICE_RUNS_SQL = f"""
 WITH {FINITE},
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY name ORDER BY ts, price)
-            - row_number() OVER (PARTITION BY name, price ORDER BY ts) AS run
+    SELECT *, rank() OVER (PARTITION BY name ORDER BY ts, price)
+            - rank() OVER (PARTITION BY name, price ORDER BY ts) AS run
     FROM ticks)
 SELECT name, min(ts) AS started_at, max(ts) AS ended_at, price, count(*) AS ticks
 FROM numbered GROUP BY name, price, run

@@ -36,6 +36,7 @@ START_OFFSETS = "partition_id bigint, start_offset bigint"
 Start = str | datetime | DataFrame
 
 _KAFKA_EARLIEST_OFFSET = -2
+_SMALLEST_PACED_FILE = 5_000
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
@@ -120,14 +121,16 @@ class LandedTopic:
         Spark limits a file stream by whole files, so the backlog is copied once, without a shuffle,
         into files of a known size, several of which make up a trigger.
         """
-        if records_per_trigger < 1:
-            raise ValueError("a trigger must be allowed at least one record")
-        width = min(self.spark.sparkContext.defaultParallelism, records_per_trigger)
-        per_file = records_per_trigger // width
-        files.write_once(self.read(), folder, "backlog", maxRecordsPerFile=per_file)
-        return replace(
-            self, path=f"{folder}/backlog", files_per_trigger=records_per_trigger // per_file
-        )
+        if not files.list_names(self.spark, folder):
+            cores = self.spark.sparkContext.defaultParallelism
+            width = max(1, min(cores, records_per_trigger // _SMALLEST_PACED_FILE))
+            size = max(1, records_per_trigger // width)
+            files.write_once(self.read(), folder, f"files-of-{size}", maxRecordsPerFile=size)
+        [copy] = files.list_names(self.spark, folder)
+        files_per_trigger = records_per_trigger // int(copy.removeprefix("files-of-"))
+        if files_per_trigger < 1:
+            raise ValueError(f"a limit of {records_per_trigger} records is too low for {copy}")
+        return replace(self, path=f"{folder}/{copy}", files_per_trigger=files_per_trigger)
 
     def _first_start(self, checkpoint: str, start: Start) -> DataFrame | None:
         """The offsets at which this checkpoint's first run began; ``None`` for the earliest."""

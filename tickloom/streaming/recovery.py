@@ -88,7 +88,7 @@ def catch_up(
 
     A live topic needs none of this: :class:`~tickloom.sources.topics.KafkaTopic` has a ``rate``.
     """
-    backlog = topic.paced(records_per_trigger, checkpoint)
+    backlog = topic.paced(records_per_trigger, f"{checkpoint}/backlog")
     query = start_consumer(backlog, table, reports, f"{checkpoint}/consumer", journal=True)
     query.awaitTermination()
     intake = _intake_of(query, reports)
