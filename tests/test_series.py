@@ -93,6 +93,20 @@ def test_a_burst_within_a_hot_key_is_spread_evenly(spark, configure):
     assert sizes.agg(F.max("count")).first()[0] < 4_500
 
 
+@pytest.mark.parametrize("slice_rows", [300, 10_000])
+def test_a_crowd_of_ties_is_spread_and_shares_one_result(spark, configure, slice_rows):
+    configure(SLICE_ROWS_SETTING, slice_rows)
+    rows = spark.range(6_000).selectExpr("id", "if(id % 3 = 0, 500, id DIV 4) AS step")
+    sliced = Series(rows, [], ["step"], spread_ties=True)
+    found = sliced.running(
+        total=series.running_sum(F.col("id")), low=series.running_min(F.col("id"), reverse=True)
+    )
+    expected = rows.selectExpr("*", "sum(id) OVER (ORDER BY step)", "min(id) OVER (ORDER BY -step)")
+    assert_same_rows(found, expected)
+    together = sliced.rows.select(F.count("*").over(sliced.window()).alias("rows"))
+    assert together.agg(F.max("rows")).first()[0] < 3 * slice_rows
+
+
 def test_the_number_of_cuts_is_bounded(spark, configure, monkeypatch):
     configure(SLICE_ROWS_SETTING, 1)
     monkeypatch.setattr(series, "MAX_CUTS", 50)

@@ -69,8 +69,15 @@ def range_features(ticks: DataFrame) -> DataFrame:
     """Each asset's hours that have a range, with features from earlier hours only."""
 
     def earlier_mean(measure: str, count: int, *alike: Column) -> Column:
-        earlier = Window.partitionBy("name", *alike).orderBy("hour_start").rowsBetween(-count, -1)
-        return F.avg(measure).over(earlier)
+        history = Window.partitionBy("name", *alike).orderBy("hour_start")
+
+        # The difference of two running totals; a sliding frame would be added up anew for each row.
+        def recent(total: Column) -> Column:
+            up_to_now = total.over(history.rowsBetween(Window.unboundedPreceding, -1))
+            too_old = total.over(history.rowsBetween(Window.unboundedPreceding, -count - 1))
+            return up_to_now - F.coalesce(too_old, F.lit(0))
+
+        return F.try_divide(recent(F.sum(measure)), recent(F.count(measure)))
 
     features = {}
     for measure, horizons in HORIZONS.items():

@@ -55,7 +55,7 @@ def trailing_stats(ticks: DataFrame, span: int = HOUR) -> DataFrame:
 
     count = F.col("head_ticks") + F.col("tail_ticks")
     return (
-        Series(copies, ["name", "period"], ["offset"])
+        Series(copies, ["name", "period"], ["offset"], spread_ties=True)
         .running(**measures("head", ~is_tail, False), **measures("tail", is_tail, True))
         .where(~is_tail)
         .select(

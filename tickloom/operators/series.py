@@ -147,14 +147,19 @@ def _find_cuts(points: DataFrame, keys: list[str]) -> tuple[DataFrame | None, in
 
 
 def _assign_slices(
-    points: DataFrame, cuts: DataFrame, most_cuts: int, keys: list[str]
+    points: DataFrame, cuts: DataFrame, most_cuts: int, keys: list[str], isolate_ties: bool
 ) -> DataFrame:
-    """Number each row by the cuts at or before it, with a binary search in generated code."""
+    """Number each row by the cuts at or before it, with a binary search in generated code.
+
+    With ``isolate_ties``, the rows that equal a cut get an odd-numbered slice to themselves.
+    """
     found = F.col("_found")
     searched = points.join(F.broadcast(cuts), keys, "left").withColumn("_found", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         reached = F.get("_cuts", found + ((1 << bit) - 1)) <= F.col("_point")
         searched = searched.withColumn("_found", found + F.when(reached, 1 << bit).otherwise(0))
+    if isolate_ties:
+        found = 2 * found - F.get("_cuts", found - 1).eqNullSafe(F.col("_point")).cast("int")
     # A filter on the slice that was pushed through these steps would double in size at each.
     sliced = compute_once(searched, SLICE, found).fillna({LAST_SLICE: 0})
     return sliced.select(*points.columns, SLICE, LAST_SLICE).drop("_point")
@@ -164,10 +169,13 @@ class Series:
     """``rows`` as one series per value of ``keys``, each ascending by ``order``.
 
     Construction reads the key and order columns to place the cuts, so materialize rows that are
-    costly to compute. Rows that tie in ``order`` share a slice; reduce copies beforehand.
+    costly to compute. Rows that tie in ``order`` share a task. If they may be many, reduce them
+    beforehand or pass ``spread_ties``, which supports only inclusive sums, minima and maxima.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread_ties: bool = False
+    ):
         self.columns = rows.columns
         self.order = list(order)
         self.keys = list(keys) or ["_series"]
@@ -179,14 +187,18 @@ class Series:
         cuts, most_cuts = _find_cuts(points.select(*self.keys, "_point"), self.keys)
         self.is_cut = cuts is not None
         if self.is_cut:
-            self.rows = _assign_slices(points, cuts, most_cuts, self.keys)
+            self.rows = _assign_slices(points, cuts, most_cuts, self.keys, spread_ties)
         else:
             self.rows = rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
 
+        # A slice of nothing but ties takes its result from the summaries, so its rows may scatter.
+        self._is_tied = F.col(SLICE) % 2 == 1 if spread_ties else F.lit(False)
+        self._scatter = [F.when(self._is_tied, F.hash(*self.columns))] if spread_ties else []
+
     def window(self, reverse: bool = False) -> WindowSpec:
         """One slice, in the order of the series or against it."""
         order = [F.desc(column) if reverse else F.asc(column) for column in self.order]
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
+        return Window.partitionBy(*self.keys, SLICE, *self._scatter).orderBy(*order)
 
     def running(self, **values: Running) -> DataFrame:
         """The rows with one more column per running value."""
@@ -194,14 +206,14 @@ class Series:
         if not self.is_cut:
             return local.select(*self.columns, *values)
         merged = [
-            value.merge(F.col(name), F.col(f"_carried_{name}")).alias(name)
+            value.merge(F.when(~self._is_tied, F.col(name)), F.col(f"_carried_{name}")).alias(name)
             for name, value in values.items()
         ]
         carried = F.broadcast(self._carried(values))
         return local.join(carried, [*self.keys, SLICE], "left").select(*self.columns, *merged)
 
     def _carried(self, values: dict[str, Running]) -> DataFrame:
-        """What each slice of a cut series inherits from the others: at most two rows per cut."""
+        """What each slice of a cut series inherits from the others: three rows per cut at most."""
 
         def inherited(name: str, value: Running) -> Column:
             passed = (
@@ -209,7 +221,8 @@ class Series:
                 .orderBy(F.desc(SLICE) if value.reverse else F.asc(SLICE))
                 .rowsBetween(Window.unboundedPreceding, -1)
             )
-            return value.fold(F.col(name)).over(passed).alias(f"_carried_{name}")
+            own = F.when(self._is_tied, F.col(name))
+            return value.merge(own, value.fold(F.col(name)).over(passed)).alias(f"_carried_{name}")
 
         return (
             self.rows.where(F.col(LAST_SLICE) > 0)
