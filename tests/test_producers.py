@@ -1,5 +1,6 @@
 """The producers, alone and together with the consumer. Broken frames are made up for the tests."""
 
+import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
@@ -116,6 +117,22 @@ def test_the_system_resumes_every_stage(spark, tmp_path, topic, table, reports,
     assert rows_of(rejected) == [("XYZ", "bad_price")]
 
 
+def test_hostile_frames_stop_no_stage(spark, tmp_path, topic, table, reports, checkpoint):
+    texts = [
+        '{"\\ud800":"n/a","\\ud801":"n/a","?":"n/a","surrogates":"1"}',
+        '{"\\u0049nfinity":"n/a","escaped":"1"}',
+        '{"deep":"1","x":' + "[" * 300 + "]" * 300 + "}",
+        '{"too deep":"1","x":' + "[" * 100_000 + "}",
+        '{"long":"1","x":"' + "7" * 500_000 + ' x"}',
+        json.dumps({"wide": "1", **{f"key{number}": None for number in range(20_000)}}),
+    ]
+    rows = [(1, feed, text, at()) for feed in ["crypto", "stock"] for text in texts]
+    frames = read_frames(spark, land(tmp_path / "frames", RAW_FRAMES, rows))
+    run_system(frames, topic, table, reports, checkpoint)
+    names = ["surrogates", "escaped", "deep", "long", "wide"]
+    assert_same_rows(table.read(), [(name, 1.0, at()) for name in names])
+
+
 def test_the_live_system_runs_until_a_stage_stops(
     spark, tmp_path, topic, table, reports, checkpoint
 ):

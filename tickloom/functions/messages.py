@@ -60,20 +60,21 @@ def without_stamp(members: Column) -> Column:
     return F.map_filter(members, lambda key, _: key != STAMP_KEY)
 
 
-def stamp_message(members: Column, ts: Column, unit: int) -> Column:
-    """The members with ``ts`` as their stamp, in place of any they had."""
-    stamp = F.create_map(F.lit(STAMP_KEY), timestamp_to_epoch(ts, unit).cast("variant"))
-    return F.map_concat(without_stamp(members), stamp)
-
-
-def encode_message(members: Column, original: Column | None = None) -> Column:
-    """The members as UTF-8 JSON. ``original`` is the text they were parsed from, if any."""
-    text = F.to_json(members)
-    if original is not None:
-        # Spark writes a number beyond a double's range as the string "Infinity"; keep it a number.
-        as_numbers = F.regexp_replace(text, '"(-?)Infinity"', "$11e999")
-        text = F.when(original.contains("Infinity"), text).otherwise(as_numbers)
-    return text.cast("binary")
+def encode_message(members: Column, ts: Column, unit: int) -> Column:
+    """The members as JSON text, with ``ts`` as their stamp in place of any they had."""
+    content = without_stamp(members)
+    return F.concat(
+        F.lit(f'{{"{STAMP_KEY}":'),
+        timestamp_to_epoch(ts, unit).cast("string"),
+        F.when(F.size(content) > 0, ",").otherwise(""),
+        F.substr(F.to_json(content), F.lit(2)),
+    )
+
+
+def restore_huge_numbers(text: Column, original: Column) -> Column:
+    """Undo Spark's writing of numbers beyond a double's range as the string ``Infinity``."""
+    as_numbers = F.regexp_replace(text, r'(?<=[:,\[])"(-?)Infinity"(?!:)', "$11e999")
+    return F.when(original.contains("Infinity"), text).otherwise(as_numbers)
 
 
 def _tick(name: Column, price: Column, ts: Column) -> Column:

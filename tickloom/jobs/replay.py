@@ -22,15 +22,15 @@ def replay_messages(ticks: DataFrame) -> DataFrame:
     """
     sendable = finite_ticks(ticks).where(F.col("name") != messages.STAMP_KEY)
     prices = F.map_from_entries(F.collect_list(F.struct("name", F.col("price").cast("string"))))
-    members = messages.stamp_message(prices.cast("map<string,variant>"), F.col("ts"), SECOND)
+    text = messages.encode_message(F.col("prices"), F.col("ts"), SECOND)
     return (
         Series(sendable, ["ts", "name"], ["price"])
         .running(layer=position())
         .groupBy("ts", "layer")
-        .agg(messages.encode_message(members).alias("msg_value"))
+        .agg(prices.alias("prices"))
         .select(
             F.col("ts").alias("msg_ts"),
-            "msg_value",
+            text.cast("binary").alias("msg_value"),
             messages.single_header(LAYER_HEADER, F.col("layer")).alias("headers"),
         )
     )

@@ -2,7 +2,8 @@
 
 Returns follow a Student t distribution whose scale depends on the regime. Its heavy tails keep a
 lone misprint from passing for a regime. Spark reduces ticks to hourly histories and spreads the
-assets over its tasks; a task fits many assets at once, by expectation maximisation.
+assets over its tasks; a task fits many assets at once, by expectation maximisation. Hours without
+a return, such as those of a closed market, are skipped.
 """
 
 from __future__ import annotations

@@ -32,10 +32,9 @@ def closed_notices(frames: DataFrame) -> DataFrame:
 def stamp_frames(frames: DataFrame, feed: str) -> DataFrame:
     """Add ``msg_value``: the frame stamped with its receipt time, or null if it is no object."""
     frame = F.col("frame")
-    stamped = messages.stamp_message(
-        F.col("members"), F.col("received_at"), messages.STAMP_UNITS[feed]
-    )
-    value = messages.encode_message(stamped, original=frame)
+    unit = messages.STAMP_UNITS[feed]
+    text = messages.encode_message(F.col("members"), F.col("received_at"), unit)
+    value = messages.restore_huge_numbers(text, original=frame).cast("binary")
     return with_members(frames, frame).select(*frames.columns, value.alias("msg_value"))
 
 

@@ -48,7 +48,7 @@ def strongest_forest(
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     targets = merges.select(F.col("source").alias(column), "target")
-    joined = lookup_join(rows, targets, [column], "left")
+    joined = lookup_join(rows, targets, [column], "left", is_written=True)
     return joined.withColumn(column, F.coalesce("target", column)).select(rows.columns)
 
 
@@ -109,11 +109,11 @@ def maximum_spanning_forest(edges: DataFrame) -> DataFrame:
 def connected_components(names: DataFrame, edges: DataFrame) -> DataFrame:
     """Each of the distinct ``names`` with its ``component``, which is named after some member."""
     steps, remaining = _contract(edges)
-    roots = remaining.groupBy().applyInPandas(
+    last_merges = remaining.groupBy().applyInPandas(
         lambda rows: _finish(rows)[1], "source string, target string"
     )
+    roots = materialize(last_merges, "roots")
     for merges in reversed(steps):
-        roots = materialize(roots, "roots")
         resolved = _relabel(merges.selectExpr("source", "target AS root"), "root", roots)
-        roots = roots.unionByName(resolved.withColumnRenamed("root", "target"))
+        roots = materialize(roots.union(resolved), "roots")
     return _relabel(names.selectExpr("name", "name AS component"), "component", roots)

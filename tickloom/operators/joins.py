@@ -32,15 +32,22 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    is_written: bool = False,
 ) -> DataFrame:
     """An inner, left or semi join of many ``rows`` with a ``lookup`` of one row per key.
 
-    The lookup is computed once and measured. A small one is broadcast. Of a large one only the
-    entries of hot keys are; those keys' rows stay where they are, and all others are shuffled.
+    The lookup is materialized, unless it ``is_written`` already, and measured. A small one is
+    broadcast. Of a large one only the entries of hot keys are: those keys' rows stay where they
+    are, and all others are shuffled.
     """
     keys = list(keys)
-    lookup = materialize(lookup, "lookup")
+    if not is_written:
+        lookup = materialize(lookup, "lookup")
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 

@@ -33,7 +33,11 @@ DRAWS_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class Running:
-    """A value accumulated along a series, from its start or, if ``reverse``, from its end."""
+    """A value accumulated along a series, from its start or, if ``reverse``, from its end.
+
+    ``within`` computes it inside a slice and ``summary`` reduces a slice to one value. ``fold``
+    combines the summaries of the slices passed, and ``merge`` joins that to the value within.
+    """
 
     within: Callable[[Series], Column]
     summary: Callable[[Series], Column]

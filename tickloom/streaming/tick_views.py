@@ -204,7 +204,7 @@ class RangeBreakouts(TickView):
     def summarise(self, ticks: DataFrame) -> DataFrame:
         is_up = F.col("price") > F.col("high")
         breakouts = (
-            lookup_join(ticks, self.ranges, ["name"])
+            lookup_join(ticks, self.ranges, ["name"], is_written=True)
             .where("ts > stored_until AND price NOT BETWEEN low AND high")
             .select(
                 "name",
