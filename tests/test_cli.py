@@ -98,6 +98,12 @@ def test_breakouts_are_watched_against_a_table(spark, cli, awkward_dir, tmp_path
     assert_same_rows(view, query(awkward_dir, live.STREAM_RANGE_BREAKOUTS_SQL))
 
 
+def test_reading_a_missing_table_fails_and_creates_nothing(cli, tmp_path):
+    with pytest.raises(SystemExit, match="no table absent.ticks"):
+        cli("read hot --table absent.ticks --warehouse WORK")
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_ready_made_job(cli, awkward_dir):
     quotes = cli("run latest_prices --data DATA")
     assert_same_rows(quotes, query(awkward_dir, pricing.LATEST_PRICES_SQL))

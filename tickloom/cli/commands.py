@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.cli.options import interval_of, store_of, table_of, topic_of
+from tickloom.cli.options import existing_store, interval_of, store_of, table_of, topic_of
 from tickloom.jobs import loading, upkeep
 from tickloom.jobs.replay import replay_ticks
 from tickloom.operators.reads import read_ticks
@@ -88,8 +88,9 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the ticks of landed messages that known producer faults had spoilt."""
     letters = loading.dead_letters(LandedTopic(spark, args.landed, args.topic).read())
-    reports = Reports(spark, args.reports)
-    return loading.repair_dead_letters(letters, store_of(spark, args), reports, args.label)
+    table = store_of(spark, args)
+    table.create_if_absent()
+    return loading.repair_dead_letters(letters, table, Reports(spark, args.reports), args.label)
 
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -97,23 +98,24 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.into == args.table:
         raise SystemExit("--into must name another table than --table")
     target = TickTable.named(spark, args.into, args.warehouse)
-    return upkeep.compact(table_of(spark, args).read(args.days), target)
+    return upkeep.compact(existing_store(spark, args).read(args.days), target)
 
 
 def thin(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the tick table with its older history thinned to hourly closes."""
-    return upkeep.apply_retention(store_of(spark, args).read(), args.into, args.full_days)
+    return upkeep.apply_retention(existing_store(spark, args).read(), args.into, args.full_days)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish the stored ticks to a topic."""
-    replay_ticks(store_of(spark, args).read(), topic_of(spark, args, create=True), args.label)
+    ticks = existing_store(spark, args).read()
+    replay_ticks(ticks, topic_of(spark, args, create=True), args.label)
 
 
 def read(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read one asset's ticks by price, then time."""
-    ticks = read_ticks(store_of(spark, args).read(), args.name, args.min_price, args.max_price)
-    return ticks.orderBy("row_no")
+    ticks = existing_store(spark, args).read()
+    return read_ticks(ticks, args.name, args.min_price, args.max_price).orderBy("row_no")
 
 
 def watch_topic(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,7 +125,7 @@ def watch_topic(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def watch_breakouts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the assets whose live ticks leave their last stored day's range."""
-    view = RangeBreakouts.against(store_of(spark, args).read(), args.folder)
+    view = RangeBreakouts.against(existing_store(spark, args).read(), args.folder)
     return _follow_topic(spark, args, view)
 
 

@@ -123,9 +123,15 @@ def table_of(spark: SparkSession, args: Namespace) -> TickTable:
 
 
 def store_of(spark: SparkSession, args: Namespace) -> TickStore:
-    """The tick table of either kind, created if absent."""
-    store = table_of(spark, args)
-    if args.cassandra:
-        store = CassandraTickTable(spark, args.cassandra, *args.table.split("."))
-    store.create_if_absent()
+    """The tick table of either kind."""
+    if getattr(args, "cassandra", None):
+        return CassandraTickTable(spark, args.cassandra, *args.table.split("."))
+    return table_of(spark, args)
+
+
+def existing_store(spark: SparkSession, args: Namespace) -> TickStore:
+    """The tick table to read from, so that a mistyped name is no empty table."""
+    store = store_of(spark, args)
+    if isinstance(store, TickTable) and not files.exists(spark, store.location):
+        raise SystemExit(f"there is no table {args.table} at {store.location}")
     return store

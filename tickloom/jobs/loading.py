@@ -35,15 +35,15 @@ def backfill(
     """Do the consumer's work on all landed records at once; returns the ticks that were added."""
     with cached(parse_for_storage(topic.read(), layout)) as parsed:
         reports.rejected_records.add(rejected_parts(parsed), label)
-        added = materialize(table.missing(stored_forms(explode_ticks(parsed))), "backfilled")
+        with cached(stored_forms(explode_ticks(parsed))) as ticks:
+            added = materialize(table.missing(ticks), "backfilled")
     table.append(added)
     return added
 
 
 def store_trades(topic: LandedTopic, table: TickStore) -> None:
     """Store the ticks of the trade messages, which a consumer of flat messages rejects."""
-    with cached(topic_ticks(topic.read(), layout=Layout.TRADE)) as ticks:
-        table.merge(ticks)
+    table.merge(topic_ticks(topic.read(), layout=Layout.TRADE))
 
 
 def dead_letters(envelopes: DataFrame) -> DataFrame:

@@ -154,7 +154,8 @@ def most_similar_days(returns: DataFrame, count: int = 5, recall: float = 0.98)
     shapes = materialize(day_shapes(returns), "day-shapes")
     total = shapes.count()
     if total:
-        cells = min(math.ceil(2 * math.sqrt(total)), MAX_CELLS)
+        # Few, large cells: sending a shape to one more costs as much as hundreds of comparisons.
+        cells = min(math.ceil(math.sqrt(total) / 2), MAX_CELLS)
         drawn = _draw(shapes, total, cells + TRIAL_SHAPES)
         centres = _separated(drawn[:cells])
         probes = _cells_to_probe(shapes, drawn[-TRIAL_SHAPES:], centres, count, recall)

@@ -16,6 +16,7 @@ from tickloom.operators.extent import Extent
 from tickloom.operators.ticks import dedup_ticks, missing_ticks
 from tickloom.schemas import STORED_TICKS, TICK_KEY
 from tickloom.sources.daily import DAY_COLUMN, DailyFiles
+from tickloom.workspace import cached
 
 
 class TickStore(Protocol):
@@ -103,7 +104,11 @@ class TickTable:
 
     def merge(self, ticks: DataFrame) -> None:
         """Add the stored forms among ``ticks`` that the table lacks, however old they are."""
-        self.append(self.missing(ticks))
+        if not self.storage.days():
+            self.append(dedup_ticks(ticks))
+            return
+        with cached(ticks.select(TICK_KEY)) as arrived:
+            self.append(self.missing(arrived))
 
     @property
     def _identifier(self) -> str:
@@ -153,8 +158,7 @@ class CassandraTickTable:
 
     def create_if_absent(self) -> None:
         """Attach the cluster, and create the keyspace and table unless they exist."""
-        for key, value in self.catalog_settings().items():
-            self.spark.conf.set(key, value)
+        self._attach()
         for statement in self.definitions():
             self.spark.sql(statement)
 
@@ -165,9 +169,14 @@ class CassandraTickTable:
 
     def read(self) -> DataFrame:
         """All ticks."""
+        self._attach()
         ts = from_instant(F.col("timestamp")).alias("ts")
         return self.spark.table(self._identifier).select("name", "price", ts)
 
     @property
     def _identifier(self) -> str:
         return _quoted(self.catalog, self.keyspace, self.table)
+
+    def _attach(self) -> None:
+        for key, value in self.catalog_settings().items():
+            self.spark.conf.set(key, value)
