@@ -56,6 +56,17 @@ def test_a_repeated_batch_doubles_neither_ticks_nor_quarantine(consume, table, r
     )
 
 
+def test_records_that_expired_before_a_restart_are_passed_over(
+    consume, table, checkpoint, tmp_path
+):
+    consume([record(1)])
+    forget_last_commit(checkpoint)
+    land(tmp_path / "topic", ENVELOPES, [record(2)])
+    (tmp_path / "topic" / "0000.parquet").rename(tmp_path / "topic" / "_expired")
+    consume([record(3)])
+    assert prices(table) == [1, 2, 3]
+
+
 def test_a_fresh_checkpoint_still_reports_to_the_same_folder(landed, table, reports, tmp_path):
     for attempt in range(2):
         topic = landed([envelope(attempt, "{")])

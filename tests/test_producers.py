@@ -95,6 +95,14 @@ def test_a_restarted_producer_neither_loses_nor_republishes(
     assert_same_rows(malformed, [("{", "not_object"), (None, "not_object")])
 
 
+def test_frames_can_land_as_json_lines(spark, tmp_path, topic, table, reports, checkpoint):
+    line = {"connection_id": 1, "feed": "stock", "frame": TRADE, "received_at": "2024-03-10T02:00"}
+    (tmp_path / "socket.jsonl").write_text(json.dumps(line))
+    frames = read_frames(spark, str(tmp_path / "socket.jsonl"), file_format="json")
+    run_system(frames, topic, table, reports, checkpoint)
+    assert rows_of(table.read()) == [("ABC", 189.7, at(hours=2))]
+
+
 def test_an_unknown_feed_is_refused(spark, topic, reports, checkpoint):
     with pytest.raises(ValueError, match="unknown feed"):
         start_producer(frame(spark, RAW_FRAMES, []), "forex", topic, reports, checkpoint)

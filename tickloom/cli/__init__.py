@@ -9,6 +9,7 @@ from datetime import date
 
 from tickloom.cli import commands
 from tickloom.cli.options import (
+    frame_options,
     key_and_value,
     label_option,
     layout_option,
@@ -32,7 +33,6 @@ def _option(*names: str, **settings) -> Options:
 
 
 def _command_options() -> dict[Callable, list[Options]]:
-    frames = _option("--frames", required=True, help="where socket frames land")
     batches = _option("--batches", required=True, help="where batches of parsed ticks land")
     view_folder = _option("--folder", required=True, help="where the view keeps its tables")
     landed = [
@@ -43,7 +43,7 @@ def _command_options() -> dict[Callable, list[Options]]:
     ]
     ingest = [topic_options, stream_options, reports_option]
     return {
-        commands.produce: [_option("feed", choices=list(STAMP_UNITS)), frames, *ingest],
+        commands.produce: [_option("feed", choices=list(STAMP_UNITS)), frame_options, *ingest],
         commands.consume: [
             *ingest,
             store_options,
@@ -51,7 +51,7 @@ def _command_options() -> dict[Callable, list[Options]]:
             _option("--start", type=starting_position, help="earliest, latest or an ISO time"),
             _option("--assets", nargs="+", help="store only these names"),
         ],
-        commands.system: [frames, *ingest, store_options],
+        commands.system: [frame_options, *ingest, store_options],
         commands.sink: [batches, store_options, stream_options, reports_option],
         commands.backfill: [*landed, table_options, layout_option],
         commands.repair: [*landed, store_options],
@@ -86,7 +86,7 @@ def _command_options() -> dict[Callable, list[Options]]:
             stream_options,
         ],
         commands.watch_jumps: [view_folder, batches, stream_options],
-        commands.watch_feeds: [view_folder, frames, stream_options],
+        commands.watch_feeds: [view_folder, frame_options, stream_options],
         commands.run: [_job_options],
     }
 

@@ -43,7 +43,7 @@ TOPIC_VIEWS = {
 
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Stamp one feed's landed frames and publish them to the topic."""
-    frames = read_frames(spark, args.frames, args.files_per_trigger)
+    frames = _frames(spark, args)
     topic, reports = topic_of(spark, args, create=True), Reports(spark, args.reports)
     query = start_producer(frames, args.feed, topic, reports, args.checkpoint, interval_of(args))
     query.awaitTermination()
@@ -65,7 +65,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 
 def system(spark: SparkSession, args: Namespace) -> None:
     """Run both producers and the consumer."""
-    frames = read_frames(spark, args.frames, args.files_per_trigger)
+    frames = _frames(spark, args)
     topic, reports = topic_of(spark, args, create=True), Reports(spark, args.reports)
     run_system(frames, topic, store_of(spark, args), reports, args.checkpoint, interval_of(args))
 
@@ -148,7 +148,7 @@ def watch_jumps(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count each feed's landed frames and ticks per minute."""
     view = FeedHealth(spark, args.folder)
-    frames = read_frames(spark, args.frames, args.files_per_trigger)
+    frames = _frames(spark, args)
     view.start(frames, args.checkpoint, interval_of(args)).awaitTermination()
     return view.read()
 
@@ -158,6 +158,10 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_jobs()[args.job].run(spark, args.data)
 
 
+def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_frames(spark, args.frames, args.files_per_trigger, args.frames_format)
+
+
 def _batches(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_files(spark, args.batches, schemas.TICK_BATCHES, args.files_per_trigger)
 

@@ -37,6 +37,13 @@ def starting_position(text: str) -> Start:
     return text if text in (EARLIEST, LATEST) else datetime.fromisoformat(text)
 
 
+def frame_options(parser: ArgumentParser) -> None:
+    """Where socket frames land, and in what format."""
+    group = parser.add_argument_group("frames")
+    group.add_argument("--frames", required=True, help="where socket frames land")
+    group.add_argument("--frames-format", choices=["parquet", "json"], default="parquet")
+
+
 def topic_options(parser: ArgumentParser) -> None:
     """Where the topic is and how fast it is read."""
     group = parser.add_argument_group("topic")

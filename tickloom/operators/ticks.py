@@ -18,7 +18,8 @@ from tickloom.operators.joins import fits_broadcast
 from tickloom.operators.projection import compute_once
 from tickloom.schemas import TICK_KEY
 
-_HASH_ROW_BYTES = 16
+# What one 64-bit hash takes up in a broadcast hash table.
+_HASH_ROW_BYTES = 64
 
 
 def finite_ticks(ticks: DataFrame) -> DataFrame:

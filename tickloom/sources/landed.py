@@ -23,9 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None, **options
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_trigger: int | None = None,
+    file_format: str = "parquet",
+    **options,
 ) -> DataFrame:
-    """The Parquet files at ``path`` as a stream; ``options`` are those of Spark's file source."""
+    """The files at ``path`` as a stream; ``options`` are those of Spark's file source."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, separator, name = path.rpartition("/")
@@ -34,7 +39,7 @@ def stream_files(
         options["maxBytesPerTrigger"] = BYTES_PER_TRIGGER
     else:
         options["maxFilesPerTrigger"] = files_per_trigger
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.load(path, file_format, schema, **options)
 
 
 def stream_table(
@@ -45,6 +50,15 @@ def stream_table(
     return stream_files(spark, path, schemas.TABLES[table], files_per_trigger)
 
 
-def read_frames(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The socket frames that land at ``path``, as a stream."""
-    return stream_files(spark, path, schemas.RAW_FRAMES, files_per_trigger)
+def read_frames(
+    spark: SparkSession,
+    path: str,
+    files_per_trigger: int | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The socket frames that land at ``path`` as Parquet or JSON lines, as a stream.
+
+    A frame may hold any text, but a line of the log that cannot be read fails the stream.
+    """
+    schema = schemas.RAW_FRAMES
+    return stream_files(spark, path, schema, files_per_trigger, file_format, mode="FAILFAST")
