@@ -15,14 +15,23 @@ from tickloom.models.evaluated import Evaluated
 from tickloom.models.linear import LinearModel, fit_logistic, logistic
 from tickloom.models.parallel import fit_each
 from tickloom.operators.bars import bar_measures
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.ticks import positive_ticks
 from tickloom.workspace import materialize
 
-FEATURES = ["hour_move", "recent_move", "day_move", "stretch", "place_in_range", "flat_share"]
+FEATURES = [
+    "hour_move",
+    "recent_move",
+    "day_move",
+    "market_move",
+    "stretch",
+    "place_in_range",
+    "flat_share",
+]
 MIN_EXAMPLES = 20
 
 
-def direction_features(ticks: DataFrame) -> DataFrame:
+def _own_features(ticks: DataFrame) -> DataFrame:
     """For the hour after each of an asset's hourly bars: what was known before it, and its outcome.
 
     Moves are scaled by the asset's usual hourly move and squashed, so one model suits all assets.
@@ -60,6 +69,13 @@ def direction_features(ticks: DataFrame) -> DataFrame:
     )
 
 
+def direction_features(ticks: DataFrame) -> DataFrame:
+    """Each asset's own features, and the mean move of all assets, which thinly traded ones lag."""
+    hours = materialize(_own_features(ticks), "own-features")
+    market = hours.groupBy("hour_start").agg(F.avg("hour_move").alias("market_move"))
+    return lookup_join(hours, market, ["hour_start"])
+
+
 def _daily_models(hours: DataFrame, training_days: int) -> dict[int, LinearModel]:
     """A model for each epoch day whose preceding days saw enough rises and enough other hours."""
     counted = hours.groupBy("day").agg(F.count_if("rose"), F.count_if(~F.col("rose"))).collect()
