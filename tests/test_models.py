@@ -19,7 +19,7 @@ from tests.support import (
     returns_matrix,
     rows_of,
 )
-from tickloom.functions.clock import time_literal
+from tickloom.functions.clock import MINUTE, quotient, shift, time_literal
 from tickloom.models.day_kinds import cluster_days
 from tickloom.models.direction import forecast_direction
 from tickloom.models.factors import principal_factors
@@ -118,6 +118,20 @@ def test_range_forecasts_beat_the_naive_one_and_ignore_the_future(ticks):
     )
 
 
+def test_range_forecasts_do_not_depend_on_partitioning(spark, configure):
+    ticks = spark.range(200_000).select(
+        (F.col("id") % 100).cast("string").alias("name"),
+        (100 + F.pmod(F.xxhash64("id"), 1000) * (F.col("id") % 100) / 3e4).alias("price"),
+        shift(time_literal(at()), quotient(F.col("id"), 100) * 12 * MINUTE).alias("ts"),
+    )
+    configure("spark.sql.adaptive.enabled", "false")
+    forecasts = []
+    for partitions in (2, 7):
+        configure("spark.sql.shuffle.partitions", partitions)
+        forecasts.append(rows_of(forecast_ranges(ticks, at(hours=395)).predictions))
+    assert_same_rows(*forecasts)
+
+
 def test_forecasts_stay_finite_on_awkward_ticks(spark, awkward_dir):
     ranges = learning.volatility_forecast(spark, awkward_dir, at(days=2)).collect()
     assert ranges and all(0 <= row["forecast"] < math.inf for row in ranges)

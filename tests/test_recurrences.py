@@ -62,6 +62,12 @@ def test_moves_in_series_that_never_forget_their_start(spark, configure, slice_r
     assert_same_rows(significant_moves(frame(spark, STORED_TICKS, ticks)), sequential_moves(ticks))
 
 
+def test_moves_carry_on_past_a_crowd_of_copies(spark, configure):
+    configure(SLICE_ROWS_SETTING, 3)
+    ticks = [("a", 100.0 + step // 20 * 0.6, at(step // 20)) for step in range(100)]
+    assert_same_rows(significant_moves(frame(spark, STORED_TICKS, ticks)), sequential_moves(ticks))
+
+
 def test_indicators_equal_their_recurrences(spark, data_dir):
     expected = sequential_indicators(table_rows(data_dir, "stored_ticks"))
     assert_same_rows(smoothed_indicators(spark, data_dir), expected)

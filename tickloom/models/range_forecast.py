@@ -94,8 +94,12 @@ def range_features(ticks: DataFrame) -> DataFrame:
 def _fit(training: DataFrame) -> LinearModel:
     """Least squares, then shifted to match the median range, which misprints do not move."""
     model = fit_least_squares(training, FEATURES, F.col("level"), penalty=0.001)
-    actual = F.log(F.greatest(F.percentile_approx("actual_range", 0.5), F.lit(MIN_RANGE)))
-    gap = training.agg(actual - F.percentile_approx(model.value(), 0.5)).first()[0]
+    # Three decimals leave so few values that the exact median needs little memory.
+    actual, fitted = (
+        F.median(F.round(level, 3))
+        for level in (F.log(F.greatest("actual_range", F.lit(MIN_RANGE))), model.value())
+    )
+    gap = training.agg(actual - fitted).first()[0]
     return replace(model, intercept=model.intercept + gap)
 
 

@@ -140,6 +140,8 @@ def _find_cuts(points: DataFrame, keys: list[str]) -> tuple[DataFrame | None, in
         points.sample(stride / slice_rows, seed=0)
         .withColumn("_draw", F.row_number().over(Window.partitionBy(*keys).orderBy("_point")))
         .where(F.col("_draw") % stride == 0)
+        .drop("_draw")
+        .distinct()
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"))
         .withColumn(LAST_SLICE, F.size("_cuts"))
