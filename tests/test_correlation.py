@@ -77,7 +77,8 @@ def test_peers_with_gaps_and_nearly_constant_returns(spark, monkeypatch):
     assert_best_peers(correlation.closest_peers(returns_frame(spark, matrix)), matrix)
 
 
-def test_the_tree_is_the_strongest_over_all_pairs(spark, data_dir):
+def test_the_tree_is_the_strongest_over_all_pairs(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK_ASSETS", 6)
     pairs = all_correlations(returns_matrix(data_dir))
     tree = [(weight, *names) for *names, weight in rows_of(correlation_tree(spark, data_dir))]
     assert [edge[0] for edge in tree] == pytest.approx([pairs[edge[1:]][0] for edge in tree])

@@ -89,7 +89,7 @@ def _contract(edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 def _finish(edges: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The forest among the remaining edges, and the merges that it amounts to."""
-    codes, components = pd.factorize(pd.concat([edges["a"], edges["b"]]))
+    components, codes = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
     weights = edges["weight"].to_numpy()
     chosen, root = strongest_forest(*np.split(codes, 2), weights, len(components))
     merges = pd.DataFrame({"source": components, "target": components[root]})
