@@ -5,9 +5,13 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, query, rows_of
+from tickloom.functions.clock import to_instant
+from tickloom.plans.consuming import TOPIC_TO_TICK_TABLE_SQL
 from tickloom.schemas import ENVELOPES
+from tickloom.sources.landed import stream_table
 from tickloom.sources.topics import (
     LATEST,
     START_OFFSETS,
@@ -16,6 +20,7 @@ from tickloom.sources.topics import (
     from_kafka,
     to_kafka,
 )
+from tickloom.streaming.consumer import start_consumer
 
 SERVERS = "broker.example:9092"
 
@@ -67,6 +72,24 @@ def test_connector_rows_convert_to_envelopes_and_back(spark):
     assert to_kafka(envelopes).toArrow().to_pylist() == [{"value": b"{}", "headers": headers}]
 
 
+def test_the_consumer_runs_on_the_connectors_rows(
+    spark, sample_dir, table, reports, checkpoint, monkeypatch
+):
+    source = stream_table(spark, sample_dir, "envelopes").select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        "topic",
+        F.col("partition_id").cast("int").alias("partition"),
+        F.col("msg_offset").alias("offset"),
+        to_instant(F.col("msg_ts")).alias("timestamp"),
+        F.col("ts_type").alias("timestampType"),
+        "headers",
+    )
+    monkeypatch.setattr(DataStreamReader, "load", lambda _: source.where("topic = 'market_data'"))
+    start_consumer(KafkaTopic(spark, SERVERS), table, reports, checkpoint).awaitTermination()
+    assert_same_rows(table.read(), query(sample_dir, TOPIC_TO_TICK_TABLE_SQL))
+
+
 def test_published_records_get_positions_of_their_own(spark, tmp_path):
     topic = LandedTopic.create(spark, str(tmp_path / "topic"))
     copies = spark.range(0, 30, 1, 4).select(

@@ -41,17 +41,21 @@ _MODULES = (
 
 @dataclass(frozen=True)
 class Job:
-    """A job, what it is for, and the DuckDB query that states its result if there is one."""
+    """A job, and the DuckDB query that states its result if there is one."""
 
     run: Callable[[SparkSession, str], DataFrame]
-    purpose: str
     sql: str | None
 
+    @property
+    def purpose(self) -> str:
+        """The first line of the job's description."""
+        return inspect.getdoc(self.run).splitlines()[0]
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the job modules, in the order in which data flows."""
     return {
-        name: Job(member, inspect.getdoc(member), getattr(module, f"{name.upper()}_SQL", None))
+        name: Job(member, getattr(module, f"{name.upper()}_SQL", None))
         for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"

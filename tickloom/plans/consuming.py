@@ -17,7 +17,11 @@ STARTED_AT = datetime(2024, 3, 1)
 
 
 def topic_to_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic's flat messages into an empty tick table; returns the table."""
+    """Stream the topic's flat messages into an empty tick table; returns the table.
+
+    Each member of a message but its stamp is one tick. Broken messages and bad prices are
+    quarantined, so that neither can stop the stream.
+    """
     run = Run.begin(spark, "consumer")
     topic = market_topic(spark, data_dir)
     start_consumer(topic, run.table, run.reports, run.checkpoint).awaitTermination()
@@ -28,7 +32,11 @@ TOPIC_TO_TICK_TABLE_SQL = f"WITH {TOPIC} SELECT DISTINCT name, price, ts FROM fl
 
 
 def write_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the batches of already parsed ticks into an empty tick table; returns the table."""
+    """Stream the batches of already parsed ticks into an empty tick table; returns the table.
+
+    Prices become doubles and times whole milliseconds before ticks are compared, so different
+    spellings of one tick are stored once.
+    """
     run = Run.begin(spark, "sink")
     batches = stream_table(spark, data_dir, "tick_batches")
     start_tick_sink(batches, run.table, run.reports, run.checkpoint).awaitTermination()
@@ -41,7 +49,11 @@ WRITE_TICKS_SQL = f"WITH {BATCHES} SELECT DISTINCT name, price, ts FROM batch_ti
 def tick_table_restart(
     spark: SparkSession, data_dir: str, late_before: datetime = LATE_BEFORE
 ) -> DataFrame:
-    """Stop and restart the consumer over a copy of the stored ticks; returns the final table."""
+    """Stop and restart the consumer over a copy of the stored ticks; returns the final table.
+
+    The stop falls between a write and the saving of its progress, and the records sent before
+    ``late_before`` arrive only afterwards. The table must come out as if neither had happened.
+    """
     run = Run.begin(spark, "restart")
     table = run.create_table(read_table(spark, data_dir, "stored_ticks"))
     topic = market_topic(spark, data_dir)
@@ -58,7 +70,11 @@ SELECT name, price, ts FROM flat_ticks UNION SELECT name, price, ts FROM stored_
 def consume_from_latest(
     spark: SparkSession, data_dir: str, started_at: datetime = STARTED_AT
 ) -> DataFrame:
-    """Store only what follows the point at which the topic ended at ``started_at``."""
+    """Store only what follows the point at which the topic ended at ``started_at``.
+
+    This is how a new consumer joins without reading the backlog. Offsets decide, so an old tick
+    that is sent after the start is still stored.
+    """
     run = Run.begin(spark, "latest")
     topic = market_topic(spark, data_dir)
     query = start_consumer(topic, run.table, run.reports, run.checkpoint, start=started_at)
@@ -78,7 +94,11 @@ WHERE last_offset IS NULL OR msg_offset > last_offset
 
 
 def resume_past_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume from the saved offsets; returns what each partition delivered and had lost."""
+    """Resume from the saved offsets; returns what each partition delivered and had lost.
+
+    A consumer that was down for long finds records expired. It carries on regardless, and
+    ``lost_offsets`` says how much that cost.
+    """
     run = Run.begin(spark, "resume")
     topic, commits = market_topic(spark, data_dir), read_table(spark, data_dir, "saved_offsets")
     return recovery.resume_from_commits(topic, commits, run.table, run.reports, run.checkpoint)
@@ -109,7 +129,11 @@ FROM starts LEFT JOIN consumed USING (partition_id) LEFT JOIN kept USING (partit
 def rate_limited_catch_up(
     spark: SparkSession, data_dir: str, records_per_trigger: int | None = None
 ) -> DataFrame:
-    """Work off the backlog within an intake limit, by default just under half of it per trigger."""
+    """Work off the backlog within an intake limit, by default just under half of it per trigger.
+
+    The limit protects the store after an outage. Returns each partition's records, last offset,
+    distinct ticks and number of triggers.
+    """
     run = Run.begin(spark, "catch-up")
     topic = market_topic(spark, data_dir)
     if records_per_trigger is None:

@@ -10,7 +10,11 @@ from tickloom.sources.landed import read_table
 
 
 def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each connection opened and closed, its errors, its frames and its longest stall."""
+    """When each connection opened and closed, its errors, its frames and its longest stall.
+
+    A socket can stall without ever reporting an error, which only the pauses between its frames
+    reveal. Connections known to just one of the two logs are listed too.
+    """
     events = read_table(spark, data_dir, "socket_events")
     return feed_health.summarise_connections(events, read_table(spark, data_dir, "raw_frames"))
 
@@ -38,7 +42,11 @@ FROM logs FULL JOIN traffic USING (connection_id)
 
 
 def market_closed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a stock connection saw a closed market."""
+    """The periods in which a stock connection saw a closed market.
+
+    A period is an unbroken stretch of heartbeats. ``resumed_at`` is the first other frame after it,
+    if the connection got one.
+    """
     return feed_health.find_closed_periods(read_table(spark, data_dir, "raw_frames"))
 
 
@@ -57,7 +65,10 @@ FROM numbered WHERE is_closed GROUP BY connection_id, stretch
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per instrument, the subscriptions that deliver or stay silent, and unsolicited prices."""
+    """Per instrument, the subscriptions that deliver or stay silent, and unsolicited prices.
+
+    A name that is only ever silent is most likely misspelt. The counts are of connections.
+    """
     subscriptions = read_table(spark, data_dir, "subscriptions")
     return feed_health.coverage_by_name(subscriptions, read_table(spark, data_dir, "raw_frames"))
 
@@ -76,5 +87,9 @@ FROM asks FULL JOIN deliveries USING (connection_id, name) GROUP BY name
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated hourly percentiles of the delay between a trade and its receipt."""
+    """Estimated hourly percentiles of the delay between a trade and its receipt.
+
+    Stored times are receipt times, so this is how far they trail the exchange. A negative delay
+    means that the two clocks disagree.
+    """
     return feed_health.hourly_latency(read_table(spark, data_dir, "raw_frames"))

@@ -31,18 +31,30 @@ def _publish_feed(spark: SparkSession, data_dir: str, feed: str, measure: Column
 
 
 def crypto_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp the crypto frames in seconds and publish them; returns the messages on the topic."""
+    """Stamp the crypto frames in seconds and publish them; returns the messages on the topic.
+
+    Frames carry no time of their own, so their receipt becomes the time of all their prices. Prices
+    are passed on unjudged; only frames that are no JSON object are held back.
+    """
     return _publish_feed(spark, data_dir, messages.CRYPTO, _member_count())
 
 
 def stock_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp the stock frames, heartbeats aside, in milliseconds; returns the published messages."""
+    """Stamp the stock frames, heartbeats aside, in milliseconds; returns the published messages.
+
+    Heartbeats become market-closed notices instead of messages. Everything else that is a JSON
+    object goes out serialised once, so that consumers need not unwrap it.
+    """
     entries = F.array_size(messages.trade_entries(F.col("members"))).cast("bigint")
     return _publish_feed(spark, data_dir, messages.STOCK, entries.alias("trade_entries"))
 
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both feeds to one topic; returns each message's feed, stamp and other members."""
+    """Publish both feeds to one topic; returns each message's feed, stamp and other members.
+
+    The feeds stamp in different units, so each record names its feed in a header. Repeated frames
+    stay repeated: only the tick table removes copies.
+    """
     run = Run.begin(spark, "feeds")
     topic = run.create_topic()
     publish_feeds(stream_table(spark, data_dir, "raw_frames"), topic, run.reports, run.checkpoint)
@@ -68,7 +80,11 @@ WHERE feed IN ('crypto', 'stock') AND body IS NOT NULL AND NOT {HEARTBEAT}
 
 
 def feeds_to_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both producers and the consumer; returns the table of crypto and stock ticks."""
+    """Run both producers and the consumer; returns the table of crypto and stock ticks.
+
+    This is the whole path from socket to table. Every usable price in a frame ends up stored once,
+    timed by the frame's receipt.
+    """
     run = Run.begin(spark, "system")
     raw_frames = stream_table(spark, data_dir, "raw_frames")
     run_system(raw_frames, run.create_topic(), run.table, run.reports, run.checkpoint)
@@ -83,7 +99,10 @@ FROM frame_ticks WHERE price IS NOT NULL
 
 
 def market_closed_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock heartbeat as a notice that the market is closed."""
+    """Each stock heartbeat as a notice that the market is closed.
+
+    The feed sends heartbeats in place of trades, so these tell a closed market from a dead socket.
+    """
     return frames.closed_notices(read_table(spark, data_dir, "raw_frames"))
 
 
@@ -94,7 +113,11 @@ FROM raw_frames WHERE {HEARTBEAT}
 
 
 def subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frames' ticks for the instruments that their connection asked for."""
+    """The frames' ticks for the instruments that their connection asked for.
+
+    Feeds also push prices that nobody asked for, which this leaves out. Ticks keep their repeats
+    and their microseconds.
+    """
     ticks = frames.frame_ticks(read_table(spark, data_dir, "raw_frames"))
     return frames.keep_subscribed(ticks, read_table(spark, data_dir, "subscriptions"))
 

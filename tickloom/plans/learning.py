@@ -28,7 +28,11 @@ def _report(spark: SparkSession, model: str, result: Evaluated) -> DataFrame:
 def bad_tick_classifier(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Every stored tick with a score from 0 to 1 for being a misprint."""
+    """Every stored tick with a score from 0 to 1 for being a misprint.
+
+    A logistic regression weighs how far a tick stands from its neighbours. It learns from the
+    labels before ``held_out_from`` and is tested on the later ones.
+    """
     ticks = read_table(spark, data_dir, "stored_ticks")
     labels = read_table(spark, data_dir, "tick_reviews")
     return _report(spark, "misprints", score_misprints(ticks, labels, held_out_from))
@@ -37,27 +41,45 @@ def bad_tick_classifier(
 def volatility_forecast(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """The forecast and the actual price range of each asset's held-out hours."""
+    """The forecast and the actual price range of each asset's held-out hours.
+
+    A range is the logarithm of high over low, for hours with five ticks or more. A forecast uses
+    nothing from its own hour or later.
+    """
     ticks = read_table(spark, data_dir, "stored_ticks")
     return _report(spark, "ranges", forecast_ranges(ticks, held_out_from))
 
 
 def asset_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets' trading days, sorted into five kinds by direction, range and activity."""
+    """The assets' trading days, sorted into five kinds by direction, range and activity.
+
+    The kinds are found by k-means on the scaled features, so their numbers carry no meaning.
+    """
     return cluster_days(read_table(spark, data_dir, "stored_ticks"))
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's loadings on the three factors that explain most of the hourly returns."""
+    """Each asset's loadings on the three factors that explain most of the hourly returns.
+
+    Returns are standardised first, so that volatile assets do not dominate. A factor's sign is
+    arbitrary.
+    """
     return principal_factors(hourly_returns(read_table(spark, data_dir, "stored_ticks")))
 
 
 def next_hour_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of a rise in each asset's next hour, from a model retrained every day."""
+    """The probability of a rise in each asset's next hour, from a model retrained every day.
+
+    Each row also has the outcome, where it is known, so the probabilities can be checked.
+    """
     ticks = read_table(spark, data_dir, "stored_ticks")
     return _report(spark, "direction", forecast_direction(ticks))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's hours, labelled calm or turbulent."""
+    """Each asset's hours, labelled calm or turbulent.
+
+    Regimes are relative to the asset's own history and judged in hindsight, from the hours both
+    before and after.
+    """
     return label_regimes(hourly_returns(read_table(spark, data_dir, "stored_ticks")))

@@ -39,7 +39,11 @@ def _follow_topic(view: TickView, run: Run, data_dir: str) -> DataFrame:
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live one-minute bars from the topic, corrected when ticks come late."""
+    """Live one-minute bars from the topic, corrected when ticks come late.
+
+    No tick is too late and none counts twice, so the bars always equal a rebuild from all ticks so
+    far.
+    """
     run = Run.begin(spark, "live-bars")
     return _follow_topic(LiveBars(spark, run.output), run, data_dir)
 
@@ -51,7 +55,11 @@ SELECT name, date_trunc('minute', ts) AS bar_start, {BAR_COLUMNS} FROM live GROU
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute bars published once and for all, ten minutes after their end."""
+    """The minute bars published once and for all, ten minutes after their end.
+
+    For readers that cannot take corrections. Later ticks are set aside with a reason, and the bars
+    of the last minutes stay open until time moves on.
+    """
     run = Run.begin(spark, "closed-bars")
     view = ClosedBars(spark, run.output)
     records = market_topic(spark, data_dir).stream(run.checkpoint)
@@ -70,7 +78,10 @@ WHERE bar_start + INTERVAL 11 MINUTE <= (SELECT max(ts) FROM punctual) GROUP BY
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each crypto asset's and stock's newest price, which late messages cannot roll back."""
+    """Each crypto asset's and stock's newest price, which late messages cannot roll back.
+
+    Newest goes by tick time, not by arrival. Each row names the record that carried the price.
+    """
     run = Run.begin(spark, "latest-prices")
     view = LatestPrices(spark, run.output)
     records = market_topic(spark, data_dir).stream(run.checkpoint)
@@ -88,7 +99,10 @@ QUALIFY row_number() OVER (
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's live 15-minute mean, low and high, advancing every five minutes."""
+    """Each asset's live 15-minute mean, low and high, advancing every five minutes.
+
+    Each tick falls in three windows. Replays count once, and late ticks update old windows.
+    """
     run = Run.begin(spark, "sliding-stats")
     view = SlidingStats(spark, run.output)
     ticks = stored_forms(stream_table(spark, data_dir, "tick_batches"))
@@ -108,7 +122,11 @@ GROUP BY ALL
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live alerts for prices that moved more than 2% from the previous tick."""
+    """The live alerts for prices that moved more than 2% from the previous tick.
+
+    Late and repeated ticks are ignored, since comparing an old price with a new one would raise
+    false alarms.
+    """
     run = Run.begin(spark, "price-jumps")
     view = PriceJumps(spark, run.output)
     # Landed files need not follow the order of batches, but one trigger orders all that it reads.
@@ -132,7 +150,10 @@ QUALIFY price > 1.02 * previous_price OR price < 0.98 * previous_price
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's live sessions of activity, separated by over five minutes of silence."""
+    """Each asset's live sessions of activity, separated by over five minutes of silence.
+
+    Sessions that are still open are included, and a late tick may join two into one.
+    """
     run = Run.begin(spark, "sessions")
     return _follow_topic(ActivitySessions(spark, run.output), run, data_dir)
 
@@ -151,7 +172,11 @@ FROM numbered GROUP BY name, n
 
 
 def stream_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets whose live ticks leave the price range of their last stored day."""
+    """The assets whose live ticks leave the price range of their last stored day.
+
+    One row per asset and direction gives the bound, the first tick past it and how many passed it.
+    Only ticks after the stored history count.
+    """
     run = Run.begin(spark, "breakouts")
     view = RangeBreakouts.against(read_table(spark, data_dir, "stored_ticks"), run.output)
     return _follow_topic(view, run, data_dir)
@@ -172,7 +197,11 @@ WHERE ts > stored_until AND (price > high OR price < low) GROUP BY ALL
 
 
 def stream_unconfirmed_sends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the live topics that no producer confirmed within a minute."""
+    """The records of the live topics that no producer confirmed within a minute.
+
+    A producer may send such a record again. The minute is measured between the two logged times, so
+    it does not matter which of the streams delivers first.
+    """
     run = Run.begin(spark, "unconfirmed")
     view = UnconfirmedSends(spark, run.output)
     records = stream_table(spark, data_dir, "envelopes")
@@ -192,7 +221,10 @@ WHERE NOT EXISTS (
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live per-minute counts of each feed's frames, heartbeats, malformed frames and ticks."""
+    """Live per-minute counts of each feed's frames, heartbeats, malformed frames and ticks.
+
+    Frames without ticks show a feed that is connected but no longer delivers prices.
+    """
     run = Run.begin(spark, "feed-health")
     view = FeedHealth(spark, run.output)
     view.start(stream_table(spark, data_dir, "raw_frames"), run.checkpoint).awaitTermination()

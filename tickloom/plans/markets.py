@@ -17,7 +17,10 @@ def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten biggest gainers and losers."""
+    """Each day's ten biggest gainers and losers.
+
+    The change runs from an asset's first price of the day to its last. Ties go by name.
+    """
     return market.daily_movers(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -35,7 +38,11 @@ FROM days WHERE day_change <> 0 QUALIFY place <= 10
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An hourly index of the whole market, built from median returns."""
+    """An hourly index of the whole market, built from median returns.
+
+    It starts from 100. A median lets no single misprint or asset move it, and hours with fewer than
+    three assets are left out.
+    """
     return market.median_index(_returns(spark, data_dir))
 
 
@@ -50,7 +57,11 @@ FROM (
 
 
 def asset_betas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each asset moves with the market."""
+    """How strongly each asset moves with the market.
+
+    The market is the hourly median return. ``beta`` is the regression slope over at least 24 hours,
+    and ``r_squared`` the share of the asset's variance that it explains.
+    """
     return market.betas(_returns(spark, data_dir))
 
 
@@ -68,7 +79,11 @@ FROM hourly JOIN hours USING (hour_start) GROUP BY name HAVING hour_count >= 24
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's historical one-hour value at risk and expected shortfall at 95%."""
+    """Each asset's historical one-hour value at risk and expected shortfall at 95%.
+
+    The first is the loss that one hour in twenty reached, and the second the mean loss in those
+    hours. Both are log returns with the sign turned.
+    """
     return market.tail_risk(_returns(spark, data_dir))
 
 
@@ -83,12 +98,20 @@ FROM (
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each asset, the five others whose hourly returns follow it most closely."""
+    """For each asset, the five others whose hourly returns follow it most closely.
+
+    Two assets are compared over just the hours that both have, 24 at least, so stocks and coins can
+    be peers despite their different hours.
+    """
     return correlation.closest_peers(_returns(spark, data_dir))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of assets linked, directly or through others, by strongly correlated returns."""
+    """The groups of assets linked, directly or through others, by strongly correlated returns.
+
+    A link is a correlation of 0.5 or more. A group is named after its smallest member, and an asset
+    without links is a group of its own.
+    """
     ticks = read_table(spark, data_dir, "stored_ticks")
     names = positive_ticks(ticks).select("name").distinct()
     return correlation.linked_groups(names, hourly_returns(ticks))
@@ -110,10 +133,17 @@ SELECT name, min(member) AS cluster_name, count(*) AS cluster_size FROM reached
 
 
 def correlation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tree of the strongest correlations, a map of the market's structure."""
+    """The tree of the strongest correlations, a map of the market's structure.
+
+    Of all pairs it keeps only as many as connect the assets, with the greatest total correlation.
+    """
     return correlation.strongest_links(_returns(spark, data_dir))
 
 
 def similar_price_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each asset's day, five days of any asset with a very similar shape."""
+    """For each asset's day, five days of any asset with a very similar shape.
+
+    A shape is the day's 24 hourly returns, compared by cosine so that the size of the moves does
+    not matter. About 98% of the matches are among the true best five.
+    """
     return most_similar_days(_returns(spark, data_dir))

@@ -25,7 +25,10 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as readable text: each record's key, feed header and value."""
+    """The topic as readable text: each record's key, feed header and value.
+
+    For looking at what producers really sent. Bytes that are not UTF-8 show as null.
+    """
     envelopes = market_topic(spark, data_dir).read()
     labelled = envelopes.withColumn("feed", header_text(F.col("headers"), FEED_HEADER))
     once = records.distinct_records(labelled, "msg_key", "feed", "msg_value")
@@ -43,7 +46,11 @@ FROM envelopes WHERE topic = 'market_data'
 
 
 def message_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flat message's ticks in member order, with prices still as text."""
+    """Each flat message's ticks in member order, with prices still as text.
+
+    Nothing is typed or filtered yet and every tick names its record, so a stored price can be
+    traced back to the message it came from.
+    """
     return records.text_ticks(_values(spark, data_dir))
 
 
@@ -56,12 +63,20 @@ FROM flat_members
 
 
 def parse_event_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's ticks as the SQL function ``parse_event`` gives them, and as read back."""
+    """Each record's ticks as the SQL function ``parse_event`` gives them, and as read back.
+
+    ``ticks_json`` is null for a record that is no flat message, and an empty array for one that
+    holds only a stamp.
+    """
     return records.ticks_as_json(_values(spark, data_dir))
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records that the consumer drops whole; returns them with the reason."""
+    """Quarantine the records that the consumer drops whole; returns them with the reason.
+
+    The reason is ``not_object`` or ``bad_timestamp``. The quarantine keeps the original bytes, so
+    that a record can be inspected or repaired after the topic has expired it.
+    """
     quarantine = Run.begin(spark, "rejects").reports.rejected_records
     quarantine.add(loading.dead_letters(market_topic(spark, data_dir).read()), "landed")
     size = F.length("msg_value").cast("bigint").alias("value_bytes")
@@ -78,7 +93,11 @@ FROM stamped WHERE stamp IS NULL
 
 
 def recover_stock_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ticks of the topic's plain and wrapped trade messages; returns the table."""
+    """Store the ticks of the topic's plain and wrapped trade messages; returns the table.
+
+    A consumer of flat messages rejects all of these for their millisecond stamps. Their ticks take
+    the message's time, not the exchange's.
+    """
     table = Run.begin(spark, "trades").create_table()
     loading.store_trades(market_topic(spark, data_dir), table)
     return table.read()
@@ -88,7 +107,11 @@ RECOVER_STOCK_TICKS_SQL = f"WITH {TOPIC} SELECT DISTINCT name, price, ts FROM tr
 
 
 def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair rejected messages with known producer faults; returns the ticks that were stored."""
+    """Repair rejected messages with known producer faults; returns the ticks that were stored.
+
+    The faults are double serialisation, a quoted stamp and a stamp in milliseconds. ``repairs``
+    names those that were undone for each tick's record.
+    """
     run = Run.begin(spark, "repair")
     letters = loading.dead_letters(market_topic(spark, data_dir).read())
     return loading.repair_dead_letters(letters, run.create_table(), run.reports, "unrepaired")

@@ -13,7 +13,10 @@ from tickloom.sources.landed import read_table
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote board: each asset's latest price and its change over 24 hours."""
+    """The quote board: each asset's latest price and its change over 24 hours.
+
+    The 24 hours run back from the asset's own last tick, so a closed market still shows its change.
+    """
     return quotes.quote_board(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -29,7 +32,10 @@ FROM (
 
 
 def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low and close per asset by minute, hour and day."""
+    """Open, high, low and close per asset by minute, hour and day.
+
+    Periods without a tick have no bar. Misprints stay in; :func:`clean_hourly_bars` removes them.
+    """
     return bars.bars_at_all_resolutions(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -41,7 +47,10 @@ FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS resolution FROM ticks) GROU
 
 
 def clean_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly bars without the spikes, so that a misprint sets no high, low or close."""
+    """Hourly bars without the spikes, so that a misprint sets no high, low or close.
+
+    A spike is judged by its neighbouring ticks, also across the borders of the hour.
+    """
     ticks = without_spikes(read_table(spark, data_dir, "stored_ticks"))
     return bars.present_bars(bars.build_bars(ticks, HOUR))
 
@@ -54,7 +63,11 @@ FROM ticks ANTI JOIN spikes USING (name, price, ts) WHERE price > 0 GROUP BY ALL
 
 
 def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices on a minute grid, each carried forward for up to an hour."""
+    """Prices on a minute grid, each carried forward for up to an hour.
+
+    A common grid lets assets be compared point by point. No point uses a later tick, and a longer
+    pause leaves a hole instead of a stale price.
+    """
     return quotes.resample(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -67,7 +80,11 @@ WHERE grid_ts >= ts AND grid_ts < ts + INTERVAL 1 HOUR GROUP BY ALL
 
 
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's hourly mean price, weighted by how long each price held."""
+    """Each asset's hourly mean price, weighted by how long each price held.
+
+    A plain mean would let a burst of ticks outweigh the rest of the hour. A price holds for an hour
+    at most, and ``held_micros`` says how much of the hour was covered.
+    """
     return quotes.time_weighted_means(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -87,7 +104,11 @@ FROM parts WHERE held > 0 GROUP BY ALL
 
 
 def trade_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's volume and volume-weighted price per minute, straight from the frames."""
+    """Each stock's volume and volume-weighted price per minute, straight from the frames.
+
+    The tick table keeps no volumes, which is why this reads frames. Trades need a positive price
+    and a plausible whole number of shares.
+    """
     return quotes.volume_weighted_means(read_table(spark, data_dir, "raw_frames"))
 
 
@@ -103,7 +124,11 @@ FROM sized WHERE shares BETWEEN 1 AND 1000000000 GROUP BY ALL
 
 
 def cross_rates(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Every tick in units of ``base``, by default the asset with the most positive ticks."""
+    """Every tick in units of ``base``, by default the asset with the most positive ticks.
+
+    A tick is left out unless the base has a price from the minute before it, since a rate between
+    prices of different times would mislead.
+    """
     ticks = read_table(spark, data_dir, "stored_ticks")
     return quotes.reprice(ticks, busiest_asset(positive_ticks(ticks)) if base is None else base)
 
@@ -119,7 +144,11 @@ WHERE ts <= base_ts + INTERVAL 60 SECOND
 
 
 def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few ticks that draw each asset's chart with every peak and trough."""
+    """The few ticks that draw each asset's chart with every peak and trough.
+
+    An asset's history is divided into 200 slots of equal length, each of which keeps four ticks at
+    most.
+    """
     return quotes.reduce_to_chart(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -141,7 +170,11 @@ QUALIFY 1 IN (
 
 
 def trailing_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tick with the mean, low and high of its asset over the hour up to it."""
+    """Every tick with the mean, low and high of its asset over the hour up to it.
+
+    Ticks of one instant see each other and so get the same values. A tick exactly one hour older is
+    outside the window.
+    """
     return indicators.trailing_stats(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -155,12 +188,20 @@ WINDOW recent AS (PARTITION BY name ORDER BY epoch_us(ts) RANGE 3599999999 PRECE
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving averages and the relative strength index over each asset's minute closes."""
+    """Moving averages and the relative strength index over each asset's minute closes.
+
+    The averages are exponential over 12 and 26 closes. The index uses Wilder's smoothing over 14
+    and starts at the 15th close. Minutes without a tick are skipped.
+    """
     return indicators.smoothed_closes(read_table(spark, data_dir, "stored_ticks"))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's daily volatility, from its five-minute returns."""
+    """Each asset's daily volatility, from its five-minute returns.
+
+    Five-minute closes smooth out the bounce between single ticks. The figure is not annualised and
+    leaves out the overnight move.
+    """
     return indicators.daily_volatility(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -179,7 +220,11 @@ FROM changes GROUP BY ALL
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's deepest fall from a previous high, and when it recovered."""
+    """Each asset's deepest fall from a previous high, and when it recovered.
+
+    The fall is a share of the high. An asset that never fell has 0 and no times; one that has not
+    regained its high has no ``recovered_ts``.
+    """
     return indicators.deepest_drawdowns(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -201,5 +246,9 @@ GROUP BY trough.name, drawdown, trough.ts
 
 
 def significant_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's ticks that move at least 1% from the last one kept."""
+    """Each asset's ticks that move at least 1% from the last one kept.
+
+    Comparing with the last kept tick, not the last one seen, also catches a slow drift. ``skipped``
+    counts the ticks dropped in between.
+    """
     return moves.significant_moves(read_table(spark, data_dir, "stored_ticks"))

@@ -19,7 +19,10 @@ def _requests_and_ticks(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def asset_ticks_by_price(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """One asset's ticks numbered by price, then time; by default those of the busiest asset."""
+    """One asset's ticks numbered by price, then time; by default those of the busiest asset.
+
+    This is the order of the table's key, and so the read that its files are laid out for.
+    """
     ticks = read_table(spark, data_dir, "stored_ticks")
     return reads.read_ticks(ticks, busiest_asset(ticks) if name is None else name)
 
@@ -32,7 +35,11 @@ WHERE name = (SELECT name FROM stored_ticks GROUP BY name ORDER BY count(*) DESC
 
 
 def price_range_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, how many ticks lie in its price range, and the first and last."""
+    """For each request, how many ticks lie in its price range, and the first and last.
+
+    Both bounds are inclusive and a missing one is open. First and last go by price, then time. A
+    request that matches nothing still gets its row.
+    """
     return reads.answer_range_reads(*_requests_and_ticks(spark, data_dir))
 
 
@@ -47,7 +54,11 @@ GROUP BY request_id
 
 
 def price_as_of_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, what its asset cost at the time it asks about."""
+    """For each request, what its asset cost at the time it asks about.
+
+    The answer is the last positive price known by then, however stale; ``age_micros`` says how
+    old it was.
+    """
     return reads.answer_as_of(*_requests_and_ticks(spark, data_dir))
 
 
@@ -61,7 +72,11 @@ GROUP BY request_id, as_of
 
 
 def price_alert_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, the first later tick that enters its price range."""
+    """For each request, the first later tick that enters its price range.
+
+    This shows when an alert set at ``as_of`` would have fired. Alerts do not expire, and one that
+    never fires has nulls.
+    """
     return reads.answer_alerts(*_requests_and_ticks(spark, data_dir))
 
 

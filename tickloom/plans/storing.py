@@ -17,7 +17,10 @@ from tickloom.sources.landed import read_table
 
 
 def upsert_tick_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the arriving batches into a copy of the stored ticks; returns the table."""
+    """Merge the arriving batches into a copy of the stored ticks; returns the table.
+
+    A merge is a set union, so neither replays nor the order of batches can change the outcome.
+    """
     run = Run.begin(spark, "upsert")
     table = run.create_table(read_table(spark, data_dir, "stored_ticks"))
     loading.upsert_ticks(read_table(spark, data_dir, "tick_batches"), table, run.reports, "batches")
@@ -31,7 +34,11 @@ SELECT name, price, ts FROM batch_ticks UNION SELECT name, price, ts FROM stored
 
 
 def tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the arriving ticks that cannot be stored; returns them with the reason."""
+    """Quarantine the arriving ticks that cannot be stored; returns them with the reason.
+
+    The reason is the first of ``missing_name``, ``missing_time`` and ``bad_price`` that applies.
+    Zero and negative prices are storable.
+    """
     quarantine = Run.begin(spark, "validate").reports.unstorable_ticks
     quarantine.add(unstorable_ticks(read_table(spark, data_dir, "tick_batches")), "batches")
     return quarantine.read()
@@ -46,7 +53,10 @@ FROM tick_batches WHERE reason IS NOT NULL
 
 
 def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the landed records' ticks to a copy of the stored ticks; returns those it lacked."""
+    """Add the landed records' ticks to a copy of the stored ticks; returns those it lacked.
+
+    This closes the gaps that an outage left, without touching the live consumer's progress.
+    """
     run = Run.begin(spark, "backfill")
     table = run.create_table(read_table(spark, data_dir, "stored_ticks"))
     return loading.backfill(market_topic(spark, data_dir), table, run.reports, "landed")
@@ -59,7 +69,11 @@ SELECT name, price, ts FROM flat_ticks EXCEPT SELECT name, price, ts FROM stored
 
 
 def tick_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored ticks by day and in key order; returns the new table's manifest."""
+    """Rewrite the stored ticks by day and in key order; returns the new table's manifest.
+
+    Streaming leaves many small, overlapping files. After the rewrite a read of one asset or day can
+    skip nearly all of them. The job fails if any day's row count has changed.
+    """
     target = Run.begin(spark, "compaction").table
     return upkeep.compact(read_table(spark, data_dir, "stored_ticks"), target)
 
@@ -73,7 +87,11 @@ FROM stored_ticks GROUP BY ALL
 
 
 def tick_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a week of full ticks and one per asset and hour before that; returns the new table."""
+    """Keep a week of full ticks and one per asset and hour before that; returns the new table.
+
+    The tick kept for an old hour is its last. ``stands_for`` says how many it replaces, so activity
+    can still be counted.
+    """
     ticks = read_table(spark, data_dir, "stored_ticks")
     return upkeep.apply_retention(ticks, Run.begin(spark, "retention").output)
 
@@ -88,7 +106,11 @@ FROM aged WHERE NOT is_recent GROUP BY name, date_trunc('hour', ts)
 
 
 def replay_store_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored ticks as flat messages; returns the messages on the topic."""
+    """Publish the stored ticks as flat messages; returns the messages on the topic.
+
+    Ticks of one instant share a message. An asset's further prices at that instant go into further
+    messages, numbered by ``layer``.
+    """
     topic = Run.begin(spark, "replay").create_topic()
     replay_ticks(read_table(spark, data_dir, "stored_ticks"), topic, "history")
     return decode_envelope(topic.read()).select(
@@ -100,7 +122,11 @@ def replay_store_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored ticks' hourly bars and update them from the batches; returns the changes."""
+    """Write the stored ticks' hourly bars and update them from the batches; returns the changes.
+
+    Only hours that gain a tick are computed again, so a replay costs no update. ``is_new`` marks
+    the bars that did not exist before.
+    """
     bars = hourly_bar_table(spark, Run.begin(spark, "bars").output)
     stored = read_table(spark, data_dir, "stored_ticks")
     build_bar_table(bars, stored)

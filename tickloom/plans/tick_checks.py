@@ -12,7 +12,10 @@ from tickloom.sources.landed import read_table
 
 
 def conflicting_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instants at which the table holds several prices for one asset."""
+    """The instants at which the table holds several prices for one asset.
+
+    The price is part of the key, so the table keeps them all, and readers have to choose.
+    """
     return tick_quality.find_conflicts(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -24,7 +27,11 @@ FROM ticks GROUP BY ALL HAVING prices > 1
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks more than a tenth away from the median of the ten around them."""
+    """The ticks more than a tenth away from the median of the ten around them.
+
+    A median is not moved by the misprint it is meant to expose. Ticks with fewer than four
+    neighbours are not judged.
+    """
     return tick_quality.find_spikes(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -32,7 +39,10 @@ PRICE_SPIKES_SQL = f"WITH {SPIKES} SELECT * FROM spikes"
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The misspelt names that split an asset's history, each with the usual spelling."""
+    """The misspelt names that split an asset's history, each with the usual spelling.
+
+    The table matches names exactly, so such ticks are missing from every read of the usual name.
+    """
     return tick_quality.find_name_variants(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -45,7 +55,10 @@ QUALIFY name <> usual_name
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of half an hour or more in which an asset kept ticking at a frozen price."""
+    """The periods of half an hour or more in which an asset kept ticking at a frozen price.
+
+    Such a feed looks alive but may have lost its source. A run needs five ticks to count.
+    """
     return tick_quality.find_stale_runs(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -62,7 +75,10 @@ HAVING count(*) >= 5 AND ended_at >= started_at + INTERVAL 30 MINUTE
 
 
 def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pauses of over ten minutes in all assets, which point to a stopped feed or consumer."""
+    """The pauses of over ten minutes in all assets, which point to a stopped feed or consumer.
+
+    One quiet asset is normal; a whole quiet table is not.
+    """
     return tick_quality.find_outages(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -74,12 +90,19 @@ FROM (SELECT DISTINCT ts FROM stored_ticks) QUALIFY silent_micros > 600e6
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distribution of each asset's prices per day."""
+    """The estimated distribution of each asset's prices per day.
+
+    The 5th, 50th and 95th percentiles are real prices whose rank is within 1% of the true one.
+    """
     return sketches.daily_quantiles(read_table(spark, data_dir, "stored_ticks"))
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a sketch per asset and day; returns the tick and price counts derived from them."""
+    """Write a sketch per asset and day; returns the tick and price counts derived from them.
+
+    Sketches merge, so the distinct prices to date need no second pass over old ticks. Tick counts
+    are exact, and price counts typically within 2%.
+    """
     ticks = read_table(spark, data_dir, "stored_ticks")
     written = write_price_sketches(ticks, Run.begin(spark, "sketches").output)
     return sketches.cardinality_to_date(written)

@@ -12,7 +12,11 @@ from tickloom.sources.topics import DEFAULT_RATE
 
 
 def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sent message's position and time, and whether broker and producer agree on it."""
+    """Every sent message's position and time, and whether broker and producer agree on it.
+
+    The status is ``lost`` if only the producer knows the record, ``unconfirmed`` if only the broker
+    does, ``time_differs`` if they disagree on its time, and else ``delivered``.
+    """
     reports = read_table(spark, data_dir, "delivery_reports")
     return topic_health.match_deliveries(read_table(spark, data_dir, "envelopes"), reports)
 
@@ -34,7 +38,10 @@ GROUP BY topic, partition_id, msg_offset, sent
 
 
 def send_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the share of sends that failed and the commonest error."""
+    """Per hour, the share of sends that failed and the commonest error.
+
+    A failed send leaves no trace on the topic, so the producers' reports are the only evidence.
+    """
     return topic_health.hourly_failures(read_table(spark, data_dir, "delivery_reports"))
 
 
@@ -50,7 +57,10 @@ FROM reports GROUP BY hour_start
 
 
 def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's hourly load against the consumer's intake limit, for sizing the two."""
+    """Each partition's hourly load against the consumer's intake limit, for sizing the two.
+
+    A partition that spends many seconds over the limit makes a rate-limited consumer fall behind.
+    """
     return topic_health.hourly_throughput(read_table(spark, data_dir, "envelopes"), DEFAULT_RATE)
 
 
@@ -67,7 +77,10 @@ FROM seconds GROUP BY ALL
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that are missing, which the consumer passes over silently."""
+    """The ranges of offsets that are missing, which the consumer passes over silently.
+
+    The times of the records on both sides of a gap say which period needs to be fetched again.
+    """
     return topic_health.find_offset_gaps(read_table(spark, data_dir, "envelopes"))
 
 
@@ -82,7 +95,11 @@ QUALIFY missing > 0
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the consumer was behind the topic at each of its commits."""
+    """How far the consumer was behind the topic at each of its commits.
+
+    The lag is in offsets up to the highest one sent by then. ``waiting_since`` is when the next
+    unread record was sent.
+    """
     commits = read_table(spark, data_dir, "saved_offsets")
     return topic_health.lag_at_commits(commits, read_table(spark, data_dir, "envelopes"))
 
@@ -99,7 +116,11 @@ GROUP BY commit_id, topic, partition_id, next_offset
 
 
 def late_message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, how far out of order messages are, and so what a lateness limit would drop."""
+    """Per partition, how far out of order messages are, and so what a lateness limit would drop.
+
+    A flat message is late by as much as its stamp trails the greatest one before it in its
+    partition.
+    """
     return topic_health.lateness_by_partition(market_topic(spark, data_dir).read())
 
 
@@ -118,7 +139,11 @@ FROM delays GROUP BY ALL
 
 
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that were sent again, each linked to its original."""
+    """The messages that were sent again, each linked to its original.
+
+    Equal bytes at another offset point to a producer's retry, unlike a record that merely landed
+    twice. The original is the one sent first.
+    """
     return topic_health.find_resends(market_topic(spark, data_dir).read())
 
 
@@ -134,7 +159,10 @@ QUALIFY row_number() OVER sends > 1
 
 
 def message_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types on the topic, which reveal new assets and drifting formats."""
+    """The keys and value types on the topic, which reveal new assets and drifting formats.
+
+    Every JSON object counts, accepted or not, so a stamp that turned into a string shows up here.
+    """
     return topic_health.profile_members(market_topic(spark, data_dir).read())
 
 
@@ -149,7 +177,11 @@ FROM records JOIN record_members USING (id) GROUP BY ALL
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, how many records and ticks survive each stage of the consumer."""
+    """Per hour, how many records and ticks survive each stage of the consumer.
+
+    A step in one column shows where data is being lost: in copies, rejected or empty messages, bad
+    prices, or ticks that coincide.
+    """
     return audits.hourly_funnel(market_topic(spark, data_dir).read())
 
 
@@ -172,7 +204,10 @@ FROM by_record LEFT JOIN by_tick USING (hour_start)
 
 
 def batch_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, the ticks that were inserted, already present or quarantined."""
+    """Per batch, the ticks that were inserted, already present or quarantined.
+
+    The three add up to the rows received. Nothing is written, so this also serves as a dry run.
+    """
     batches = read_table(spark, data_dir, "tick_batches")
     return audits.audit_batches(batches, read_table(spark, data_dir, "stored_ticks"))
 
@@ -193,7 +228,11 @@ FROM arrivals LEFT JOIN storable USING (batch_id) LEFT JOIN inserts USING (batch
 
 
 def topic_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per asset and day, the ticks that the topic or the table lacks."""
+    """Per asset and day, the ticks that the topic or the table lacks.
+
+    ``topic_only`` is what a backfill of both wire formats would add. ``store_only`` has expired
+    from the topic or came another way.
+    """
     stored = read_table(spark, data_dir, "stored_ticks")
     return audits.reconcile(market_topic(spark, data_dir).read(), stored)
 
