@@ -14,7 +14,7 @@ from tests.support import write_tables
 from tickloom import schemas
 from tickloom.operators.graphs import TASK_EDGES_SETTING
 from tickloom.operators.joins import BROADCAST_BYTES_SETTING
-from tickloom.operators.series import SLICE_ROWS_SETTING
+from tickloom.operators.slicing import SLICE_ROWS_SETTING
 from tickloom.sources.reports import Reports
 from tickloom.sources.tick_table import TickTable
 from tickloom.workspace import CHECKPOINT_SETTING

@@ -58,3 +58,11 @@ def test_as_of_join_can_take_the_greatest_fact_so_far(spark):
     probes = frame(spark, "asked bigint", [(0,), (2,), (5,)])
     joined = as_of_join(probes, facts, [], "asked", "known", pick=running_max)
     assert_same_rows(joined, [(0, None, None), (2, 9, 1), (5, 12, 5)])
+
+
+def test_joins_that_would_give_wrong_rows_are_refused(spark):
+    rows = frame(spark, "key string, ts bigint", [])
+    with pytest.raises(ValueError, match="'full'"):
+        lookup_join(rows, rows, ["key"], "full")
+    with pytest.raises(ValueError, match="both have"):
+        as_of_join(rows, rows, ["key"], "ts", "ts")

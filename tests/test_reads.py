@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame
 from tickloom.operators.reads import answer_alerts, answer_as_of, answer_range_reads
-from tickloom.operators.series import SLICE_ROWS_SETTING
+from tickloom.operators.slicing import SLICE_ROWS_SETTING
 from tickloom.schemas import READ_REQUESTS, STORED_TICKS
 
 RNG = random.Random(9)

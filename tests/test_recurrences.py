@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_same_rows, at, frame, positive_series, table_rows
 from tickloom.operators.indicators import smoothed_closes
 from tickloom.operators.moves import significant_moves
-from tickloom.operators.series import SLICE_ROWS_SETTING
+from tickloom.operators.slicing import SLICE_ROWS_SETTING
 from tickloom.plans.pricing import significant_price_moves, smoothed_indicators
 from tickloom.schemas import STORED_TICKS
 

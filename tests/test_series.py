@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from tickloom.operators import series
-from tickloom.operators.series import SLICE, SLICE_ROWS_SETTING, Series
+from tickloom.operators import series, slicing
+from tickloom.operators.series import Series
+from tickloom.operators.slicing import SLICE, SLICE_ROWS_SETTING
 
 SCHEMA = "key string, step double, value bigint, sparse bigint"
 
@@ -105,11 +106,13 @@ def test_a_crowd_of_ties_is_spread_and_shares_one_result(spark, configure, slice
     assert_same_rows(found, expected)
     together = sliced.rows.select(F.count("*").over(sliced.window()).alias("rows"))
     assert together.agg(F.max("rows")).first()[0] < 3 * slice_rows
+    with pytest.raises(ValueError, match="spread_ties"):
+        sliced.running(n=series.position())
 
 
 def test_the_number_of_cuts_is_bounded(spark, configure, monkeypatch):
     configure(SLICE_ROWS_SETTING, 1)
-    monkeypatch.setattr(series, "MAX_CUTS", 50)
+    monkeypatch.setattr(slicing, "MAX_CUTS", 50)
     sliced = Series(spark.range(20_000), [], ["id"]).rows
     assert 25 < sliced.select(SLICE).distinct().count() < 65
 

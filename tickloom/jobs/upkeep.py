@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +11,13 @@ from tickloom.operators.sketches import daily_price_sketches
 from tickloom.schemas import STORED_TICKS, TICK_KEY
 from tickloom.sources.daily import DailyFiles
 from tickloom.sources.tick_table import TickTable
+from tickloom.workspace import materialize
 
 
 class CompactionError(RuntimeError):
     """The rewritten table does not hold as many rows as the original."""
 
 
-def _rows_per_day(ticks: DataFrame) -> dict[date, int]:
-    return dict(ticks.groupBy(day_of(F.col("ts"))).count().collect())
-
-
 def manifest(ticks: DataFrame) -> DataFrame:
     """Per day and name, the number of ticks and the bounds of their times and finite prices."""
     finite_price = F.when(is_finite(F.col("price")), F.col("price"))
@@ -37,15 +32,15 @@ def manifest(ticks: DataFrame) -> DataFrame:
 
 def compact(ticks: DataFrame, target: TickTable) -> DataFrame:
     """Replace the days of ``ticks`` in ``target`` by files in key order; returns their manifest."""
-    expected = _rows_per_day(ticks)
+    expected = dict(ticks.groupBy(day_of(F.col("ts"))).count().collect())
     target.storage.replace_days(ticks.select(TICK_KEY))
     target.create_if_absent()
-    written = target.read(expected)
-    found = _rows_per_day(written)
+    written = materialize(manifest(target.read(expected)), "manifest")
+    found = dict(written.groupBy("tick_date").sum("ticks").collect())
     if found != expected:
         days = sorted(str(day) for day in expected if found.get(day) != expected[day])
         raise CompactionError(f"row counts changed on {', '.join(days)}")
-    return manifest(written)
+    return written
 
 
 def thin_history(ticks: DataFrame, full_days: int = 7) -> DataFrame:

@@ -45,6 +45,8 @@ def lookup_join(
     broadcast. Of a large one only the entries of hot keys are: those keys' rows stay where they
     are, and all others are shuffled.
     """
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"a lookup cannot be joined as {how!r}")
     keys = list(keys)
     if not is_written:
         lookup = materialize(lookup, "lookup")
@@ -79,6 +81,8 @@ def as_of_join(
     fact exactly at the probe qualifies. The two sides may share no column name but the keys.
     """
     fact_columns = [name for name in facts.columns if name not in keys]
+    if shared := set(fact_columns).intersection(probes.columns):
+        raise ValueError(f"probes and facts both have the columns {sorted(shared)}")
     fact_details = [name for name in fact_columns if name != fact_at]
     probe_details = [name for name in probes.columns if name not in (*keys, probe_at)]
 

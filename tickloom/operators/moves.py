@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import from_micros, to_micros
-from tickloom.operators.series import LAST_SLICE, SLICE, Series
+from tickloom.operators.series import Series
+from tickloom.operators.slicing import CUT_COUNT, SLICE
 from tickloom.operators.ticks import positive_ticks
 from tickloom.schemas import TICK_KEY
 
@@ -134,7 +135,7 @@ def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
     series = Series(prices, ["name"], ["ts", "price"])
     if series.is_cut:
         inherited = (
-            series.rows.where(F.col(SLICE) < F.col(LAST_SLICE))
+            series.rows.where(F.col(SLICE) < F.col(CUT_COUNT))
             .groupBy("name", SLICE)
             .applyInPandas(lambda rows: band.outcomes(rows), _OUTCOMES)
             .repartition("name")

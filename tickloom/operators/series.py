@@ -1,34 +1,18 @@
 """Ordered computations over series that are too long for one task.
 
-``Window.partitionBy("name")`` sends all of an asset's ticks to one task, and a single asset may
-hold a third of the table. Fixed time buckets only move the problem to the busiest hour. A
-:class:`Series` instead cuts each long series at quantiles of its own order, so slices have about
-the same number of rows however the data is skewed. Windows run inside the slices, and a few rows
+A :class:`Series` runs its windows inside slices of even size (see :mod:`.slicing`), and a few rows
 per slice carry the result across the cuts. Results are exact and do not depend on the cuts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.projection import compute_once
-
-SLICE = "_slice"
-LAST_SLICE = "_last_slice"
-
-SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
-MIN_SLICE_ROWS = 10_000
-MAX_SLICE_ROWS = 2_000_000
-SLICES_PER_PARTITION = 4
-
-# Bounds everything that is collected or broadcast here. Beyond it, slices grow instead.
-MAX_CUTS = 250_000
-DRAWS_PER_SLICE = 16
+from tickloom.operators.slicing import CUT_COUNT, SLICE, slice_series
 
 
 @dataclass(frozen=True)
@@ -44,6 +28,7 @@ class Running:
     fold: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     reverse: bool
+    same_for_ties: bool = False
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -61,7 +46,7 @@ def _accumulate(fold, merge, value: Column, reverse: bool, exclusive: bool) -> R
             window = window.rowsBetween(Window.unboundedPreceding, -1)
         return fold(value).over(window)
 
-    return Running(within, lambda _: fold(value), fold, merge, reverse)
+    return Running(within, lambda _: fold(value), fold, merge, reverse, not exclusive)
 
 
 def _nearest(within: Callable[[Series], Column], value: Column, reverse: bool) -> Running:
@@ -116,61 +101,6 @@ def following(value: Column) -> Running:
     return _nearest(lambda series: F.lead(value).over(series.window()), value, True)
 
 
-def _slice_rows(spark: SparkSession, total: int) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    even_share = total // (partitions * SLICES_PER_PARTITION)
-    automatic = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(automatic)))
-    return max(wanted, math.ceil(total / MAX_CUTS))
-
-
-def _find_cuts(points: DataFrame, keys: list[str]) -> tuple[DataFrame | None, int]:
-    """Each long series' sorted cut points, and the most that one series has.
-
-    The quantiles are estimated from a random draw, as in Spark's range partitioning. They are
-    collected so that every pass and every retried task sees the same cuts.
-    """
-    spark = points.sparkSession
-    total = points.count()
-    slice_rows = _slice_rows(spark, total)
-    if total <= slice_rows:
-        return None, 0
-    stride = min(DRAWS_PER_SLICE, slice_rows)
-    cuts = (
-        points.sample(stride / slice_rows, seed=0)
-        .withColumn("_draw", F.row_number().over(Window.partitionBy(*keys).orderBy("_point")))
-        .where(F.col("_draw") % stride == 0)
-        .drop("_draw")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"))
-        .withColumn(LAST_SLICE, F.size("_cuts"))
-    )
-    fixed = cuts.toArrow()
-    if not fixed.num_rows:
-        return None, 0
-    return spark.createDataFrame(fixed, cuts.schema), max(fixed[LAST_SLICE].to_pylist())
-
-
-def _assign_slices(
-    points: DataFrame, cuts: DataFrame, most_cuts: int, keys: list[str], isolate_ties: bool
-) -> DataFrame:
-    """Number each row by the cuts at or before it, with a binary search in generated code.
-
-    With ``isolate_ties``, the rows that equal a cut get an odd-numbered slice to themselves.
-    """
-    found = F.col("_found")
-    searched = points.join(F.broadcast(cuts), keys, "left").withColumn("_found", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        reached = F.get("_cuts", found + ((1 << bit) - 1)) <= F.col("_point")
-        searched = searched.withColumn("_found", found + F.when(reached, 1 << bit).otherwise(0))
-    if isolate_ties:
-        found = 2 * found - F.get("_cuts", found - 1).eqNullSafe(F.col("_point")).cast("int")
-    # A filter on the slice that was pushed through these steps would double in size at each.
-    sliced = compute_once(searched, SLICE, found).fillna({LAST_SLICE: 0})
-    return sliced.select(*points.columns, SLICE, LAST_SLICE).drop("_point")
-
-
 class Series:
     """``rows`` as one series per value of ``keys``, each ascending by ``order``.
 
@@ -189,13 +119,7 @@ class Series:
             # Always 0. A literal would be folded away and turn the hash joins into nested loops.
             rows = rows.withColumn("_series", F.hash(self.order[0]).bitwiseAND(0))
 
-        points = rows.withColumn("_point", F.struct(*self.order))
-        cuts, most_cuts = _find_cuts(points.select(*self.keys, "_point"), self.keys)
-        self.is_cut = cuts is not None
-        if self.is_cut:
-            self.rows = _assign_slices(points, cuts, most_cuts, self.keys, spread_ties)
-        else:
-            self.rows = rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
+        self.rows, self.is_cut = slice_series(rows, self.keys, self.order, spread_ties)
 
         # A slice of nothing but ties takes its result from the summaries, so its rows may scatter.
         self._is_tied = F.col(SLICE) % 2 == 1 if spread_ties else F.lit(False)
@@ -208,6 +132,8 @@ class Series:
 
     def running(self, **values: Running) -> DataFrame:
         """The rows with one more column per running value."""
+        if not all(value.same_for_ties for value in values.values()):
+            self._require_whole_slices()
         local = self.rows.withColumns({name: value.within(self) for name, value in values.items()})
         if not self.is_cut:
             return local.select(*self.columns, *values)
@@ -218,6 +144,10 @@ class Series:
         carried = F.broadcast(self._carried(values))
         return local.join(carried, [*self.keys, SLICE], "left").select(*self.columns, *merged)
 
+    def _require_whole_slices(self) -> None:
+        if self._scatter:
+            raise ValueError("spread_ties supports only inclusive sums, minima and maxima")
+
     def _carried(self, values: dict[str, Running]) -> DataFrame:
         """What each slice of a cut series inherits from the others: three rows per cut at most."""
 
@@ -231,7 +161,7 @@ class Series:
             return value.merge(own, value.fold(F.col(name)).over(passed)).alias(f"_carried_{name}")
 
         return (
-            self.rows.where(F.col(LAST_SLICE) > 0)
+            self.rows.where(F.col(CUT_COUNT) > 0)
             .groupBy(*self.keys, SLICE)
             .agg(*(value.summary(self).alias(name) for name, value in values.items()))
             .select(*self.keys, SLICE, *(inherited(*item) for item in values.items()))
@@ -250,6 +180,7 @@ class Series:
             before, after = F.lag(SLICE, distance), F.lead(SLICE, distance)
             return before.over(self.window()).isNull() | after.over(self.window()).isNull()
 
+        self._require_whole_slices()
         result = [*self.columns, *offsets]
         if not self.is_cut:
             return self.rows.withColumns(neighbours(self.window())).select(result)
@@ -273,6 +204,7 @@ class Series:
         Besides the keys and ``column``, a run has a ``length`` and three values of the first order
         column: ``started_at``, ``ended_at``, and ``next_at`` of the row after it.
         """
+        self._require_whole_slices()
         value = F.col(column)
         at_slice_end = F.col("_opens_slice") | F.col("next_at").isNull()
         pieces = (
