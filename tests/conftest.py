@@ -10,11 +10,8 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 from tickloom import schemas
-from tickloom.operators.graphs import TASK_EDGES_SETTING
-from tickloom.operators.joins import BROADCAST_BYTES_SETTING
-from tickloom.operators.slicing import SLICE_ROWS_SETTING
 from tickloom.sources.reports import Reports
 from tickloom.sources.tick_table import TickTable
 from tickloom.workspace import CHECKPOINT_SETTING
@@ -60,9 +57,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Makes small input take the paths meant for large input."""
-    configure(SLICE_ROWS_SETTING, 23)
-    configure(BROADCAST_BYTES_SETTING, 0)
-    configure(TASK_EDGES_SETTING, 12)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -15,6 +15,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tickloom import schemas
+from tickloom.operators.graphs import TASK_EDGES_SETTING
+from tickloom.operators.joins import BROADCAST_BYTES_SETTING
+from tickloom.operators.slicing import SLICE_ROWS_SETTING
 from tickloom.plans.sql_parts import RETURNS
 
 EPOCH = datetime(1970, 1, 1)
@@ -22,6 +25,9 @@ EPOCH = datetime(1970, 1, 1)
 # Local clocks in the tests' session zone skip the third hour after this.
 ORIGIN = datetime(2024, 3, 10)
 
+# Settings under which small input takes the paths meant for large input.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: 23, BROADCAST_BYTES_SETTING: 0, TASK_EDGES_SETTING: 12}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

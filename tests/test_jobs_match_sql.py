@@ -1,8 +1,10 @@
 """Every ready-made job against the DuckDB query that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, query
+from tests.support import AS_IF_LARGE, assert_same_rows, query
 from tickloom.plans.catalog import all_jobs
 
 JOBS = all_jobs()
@@ -11,22 +13,47 @@ JOBS = all_jobs()
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def run_job(session, name, folder, settings):
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = JOBS[name].run(session, folder)
+    return result, result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected tests' jobs, run side by side to save time, each in a fresh session."""
+    futures, pool = {}, ThreadPoolExecutor(4)
+    for item in request.session.items:
+        if item.module is request.module and "runs" in item.fixturenames:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            folder = request.getfixturevalue(tables)
+            settings = AS_IF_LARGE if tables == "awkward_dir" else {}
+            futures[name, tables] = pool.submit(run_job, spark.newSession(), name, folder, settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.sql])
-def test_job_matches_its_sql(spark, data_dir, name, capsys):
-    result, expected = JOBS[name].run(spark, data_dir), query(data_dir, JOBS[name].sql)
+def test_job_matches_its_sql(runs, request, capsys, name, tables):
+    result, rows = runs[name, tables].result()
+    expected = query(request.getfixturevalue(tables), JOBS[name].sql)
     assert expected.num_rows
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert rows.column_names == expected.column_names
+    assert_same_rows(rows, expected)
 
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_gives_nothing_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name].run(spark, empty_dir).collect() == []
-    assert not spark.streams.active
+def test_job_gives_nothing_for_empty_tables(runs, name, tables):
+    result, rows = runs[name, tables].result()
+    assert rows.num_rows == 0
+    assert not result.sparkSession.streams.active
 
 
 def test_bars_of_all_resolutions_come_from_one_scan(spark, sample_dir, capsys):
