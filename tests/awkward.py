@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 
 from tests.support import EPOCH, at, envelope, flat
 
-NAMES = ["hot", "hot", "hot", "Hot", " hot", "", 'quo"te', "café", "café", "￮", "🪙"]
+# One hot name, its variants, and two names whose code point order differs from that of UTF-16.
+NAMES = ["hot", "hot", "hot", "Hot", " hot", "", 'quo"te', "caf\xe9", "cafe\u0301", "\uffee", "🪙"]
 PRICE_TEXTS = [
     "10",
     "10.00",

@@ -49,6 +49,16 @@ def test_producers_and_consumer_as_separate_commands(spark, cli, awkward_dir, tm
         assert_same_rows(stored(spark, tmp_path, name), expected)
 
 
+def test_recovery_commands(spark, cli, awkward_dir, tmp_path):
+    target = "--table back.ticks --warehouse WORK --reports WORK/reports"
+    offsets = "--offsets DATA/saved_offsets.parquet"
+    progress = cli(f"resume {TOPIC} {offsets} {target} --checkpoint WORK/resume")
+    assert_same_rows(progress, query(awkward_dir, consuming.RESUME_PAST_LOST_OFFSETS_SQL))
+    cli(f"catch-up --landed DATA/envelopes.parquet --limit 300 {target} --checkpoint WORK/backlog")
+    expected = query(awkward_dir, consuming.TOPIC_TO_TICK_TABLE_SQL)
+    assert_same_rows(stored(spark, tmp_path, "back.ticks"), expected)
+
+
 def test_a_table_through_its_life(spark, cli, awkward_dir, tmp_path):
     table = "--table life.ticks --warehouse WORK"
     landed = f"--landed DATA/envelopes.parquet {table} --reports WORK/reports"

@@ -9,6 +9,7 @@ from datetime import date
 
 from tickloom.cli import commands
 from tickloom.cli.options import (
+    checkpoint_option,
     frame_options,
     key_and_value,
     label_option,
@@ -39,7 +40,6 @@ def _command_options() -> dict[Callable, list[Options]]:
         _option("--landed", required=True, help="the landed records"),
         _option("--topic", default=DEFAULT_TOPIC),
         reports_option,
-        label_option,
     ]
     ingest = [topic_options, stream_options, reports_option]
     return {
@@ -51,10 +51,23 @@ def _command_options() -> dict[Callable, list[Options]]:
             _option("--start", type=starting_position, help="earliest, latest or an ISO time"),
             _option("--assets", nargs="+", help="store only these names"),
         ],
+        commands.resume: [
+            _option("--offsets", required=True, help="the table of saved offsets"),
+            topic_options,
+            store_options,
+            checkpoint_option,
+            reports_option,
+        ],
+        commands.catch_up: [
+            _option("--limit", type=int, required=True, help="records per trigger"),
+            *landed,
+            store_options,
+            checkpoint_option,
+        ],
         commands.system: [frame_options, *ingest, store_options],
         commands.sink: [batches, store_options, stream_options, reports_option],
-        commands.backfill: [*landed, table_options, layout_option],
-        commands.repair: [*landed, store_options],
+        commands.backfill: [*landed, table_options, label_option, layout_option],
+        commands.repair: [*landed, store_options, label_option],
         commands.compact: [
             table_options,
             _option("--into", required=True, metavar="NAMESPACE.TABLE"),

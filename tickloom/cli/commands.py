@@ -1,4 +1,4 @@
-"""What each command does. The first line of a docstring is the command's help text."""
+"""What each command does. A command's docstring is its help text."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom import schemas
+from tickloom import files, schemas
 from tickloom.cli.options import existing_store, interval_of, store_of, table_of, topic_of
 from tickloom.jobs import loading, upkeep
 from tickloom.jobs.replay import replay_ticks
@@ -14,9 +14,11 @@ from tickloom.operators.reads import read_ticks
 from tickloom.operators.records import Layout, topic_ticks
 from tickloom.plans.catalog import all_jobs
 from tickloom.sources.landed import read_frames, stream_files
+from tickloom.sources.outputs import AppendLog
 from tickloom.sources.reports import Reports
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import LandedTopic
+from tickloom.streaming import recovery
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.consumer import start_consumer, start_tick_sink
 from tickloom.streaming.monitors import FeedHealth, LatestPrices
@@ -63,6 +65,22 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def resume(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Consume from offsets that were saved elsewhere, and report what had expired."""
+    offsets = AppendLog(spark, args.offsets, schemas.SAVED_OFFSETS)
+    if not files.exists(spark, offsets.path):
+        raise SystemExit(f"there are no saved offsets at {offsets.path}")
+    topic, table = topic_of(spark, args), store_of(spark, args)
+    reports = Reports(spark, args.reports)
+    return recovery.resume_from_commits(topic, offsets.read(), table, reports, args.checkpoint)
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Consume a landed backlog with an exact limit on the records per trigger."""
+    topic, reports = LandedTopic(spark, args.landed, args.topic), Reports(spark, args.reports)
+    return recovery.catch_up(topic, store_of(spark, args), reports, args.checkpoint, args.limit)
+
+
 def system(spark: SparkSession, args: Namespace) -> None:
     """Run both producers and the consumer."""
     frames = _frames(spark, args)

@@ -75,10 +75,15 @@ def store_options(parser: ArgumentParser) -> None:
     parser.add_argument("--cassandra", metavar="HOST", help="keep the table there, not in Parquet")
 
 
+def checkpoint_option(parser: ArgumentParser) -> None:
+    """Where a stream saves its progress."""
+    parser.add_argument("--checkpoint", required=True, help="the folder for saved progress")
+
+
 def stream_options(parser: ArgumentParser) -> None:
     """How a stream is triggered and where it saves its progress."""
-    group = parser.add_argument_group("stream")
-    group.add_argument("--checkpoint", required=True, help="the folder for saved progress")
+    checkpoint_option(parser)
+    group = parser.add_argument_group("triggers")
     group.add_argument(
         "--every", type=float, metavar="SECONDS", help="run on; by default stop once caught up"
     )
