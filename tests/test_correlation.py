@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, frame, hourly, returns_frame, returns_matrix, rows_of
 from tickloom.operators import correlation, similar_days
@@ -12,6 +14,7 @@ from tickloom.operators.graphs import (
     TASK_EDGES_SETTING,
     connected_components,
     maximum_spanning_forest,
+    strongest_forest,
 )
 from tickloom.plans.markets import correlated_peers, correlation_tree, similar_price_days
 
@@ -77,6 +80,12 @@ def test_peers_with_gaps_and_nearly_constant_returns(spark, monkeypatch):
     assert_best_peers(correlation.closest_peers(returns_frame(spark, matrix)), matrix)
 
 
+def test_two_assets_leave_some_blocks_empty(spark):
+    matrix = hourly(np.random.default_rng(5).normal(size=(30, 2)))
+    assert_best_peers(correlation.closest_peers(returns_frame(spark, matrix)), matrix)
+    assert correlation.strongest_links(returns_frame(spark, matrix)).count() == 1
+
+
 def test_the_tree_is_the_strongest_over_all_pairs(spark, data_dir, monkeypatch):
     monkeypatch.setattr(correlation, "BLOCK_ASSETS", 6)
     pairs = all_correlations(returns_matrix(data_dir))
@@ -107,6 +116,15 @@ def test_chains_stars_and_ties(spark, configure, task_edges):
     assert len({component for _, component in labels}) == 4
 
 
+@settings(max_examples=300)
+@given(st.lists(st.tuples(st.integers(-2, 2), st.integers(0, 11), st.integers(0, 11)), max_size=30))
+def test_the_forest_within_a_task_equals_kruskals(edges):
+    weight, first, second = np.array(edges, dtype=int).reshape(-1, 3).T
+    chosen, root = strongest_forest(first, second, weight.astype(float), 12)
+    assert_strongest_forest([edges[position] for position in chosen], edges)
+    assert (root[first] == root[second]).all() and len(set(root)) == 12 - len(chosen)
+
+
 def recall_of(result, matrix):
     """Checks each row's cosine and place; returns the share that is among the true best five."""
     shapes = {}

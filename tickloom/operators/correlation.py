@@ -117,7 +117,8 @@ def _reduce_tiles(
 
 
 def _best_columns(tile: Tile, count: int) -> pd.DataFrame:
-    best = np.argsort(-tile.correlation, axis=1, kind="stable")[:, :count]
+    last_place = min(count, len(tile.column_names)) - 1
+    best = np.argpartition(-tile.correlation, last_place, axis=1)[:, :count]
     rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
     peers = pd.DataFrame(
         {

@@ -22,27 +22,36 @@ DEFAULT_TASK_EDGES = 500_000
 _EDGE = ["weight", "name_a", "name_b"]
 
 
+def _strongest_edges(ends: np.ndarray, weight: np.ndarray, nodes: int) -> np.ndarray:
+    """Each node's strongest edge, the last of equals so that choices form no cycle; -1 if none."""
+    greatest, best = np.full(nodes, -np.inf), np.full(nodes, -1)
+    for end in ends:
+        np.maximum.at(greatest, end, weight)
+    for end in ends:
+        strongest = np.flatnonzero(weight == greatest[end])
+        np.maximum.at(best, end[strongest], strongest)
+    return best
+
+
 def strongest_forest(
     first: np.ndarray, second: np.ndarray, weight: np.ndarray, nodes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Boruvka's method on arrays: the positions of the forest's edges, and each node's root."""
     root, chosen = np.arange(nodes), np.zeros(len(weight), dtype=bool)
-    candidates = np.argsort(-weight, kind="stable")
-    while len(candidates := candidates[root[first[candidates]] != root[second[candidates]]]):
-        ends = root[first[candidates]], root[second[candidates]]
-        best = np.full(nodes, len(candidates))
-        for end in ends:
-            np.minimum.at(best, end, np.arange(len(candidates)))
-        linked = np.flatnonzero(best < len(candidates))
-        chosen[candidates[best[linked]]] = True
+    ends, edges = np.array([first, second]), np.arange(len(weight))
+    while (is_between := ends[0] != ends[1]).any():
+        ends, edges = ends.compress(is_between, axis=1), edges[is_between]
+        best = _strongest_edges(ends, weight[edges], nodes)
+        linked = np.flatnonzero(best >= 0)
+        chosen[edges[best[linked]]] = True
 
         parent = np.arange(nodes)
-        parent[linked] = ends[0][best[linked]] + ends[1][best[linked]] - linked
+        parent[linked] = ends[:, best[linked]].sum(axis=0) - linked
         mutual = linked[(parent[parent[linked]] == linked) & (linked < parent[linked])]
         parent[mutual] = mutual
         while (parent != parent[parent]).any():
             parent = parent[parent]
-        root = parent[root]
+        root, ends = parent[root], parent[ends]
     return np.flatnonzero(chosen), root
 
 
