@@ -12,8 +12,8 @@ from tests import wire_model
 from tests.support import EPOCH, positive_series, rows_of, table_rows
 from tickloom.functions.clock import DAY, from_micros
 from tickloom.operators.sketches import cardinality_to_date, daily_price_sketches, daily_quantiles
-from tickloom.plans.feed_checks import approx_feed_latency
-from tickloom.plans.tick_checks import approx_key_cardinality, approx_price_quantiles
+from tickloom.plans.feed_monitoring import approx_feed_latency
+from tickloom.plans.tick_monitoring import approx_key_cardinality, approx_price_quantiles
 
 
 def assert_near_rank(values, estimate, quantile, error):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import (
     consuming,
-    feed_checks,
+    feed_monitoring,
     feeds,
     learning,
     live,
@@ -19,8 +19,8 @@ from tickloom.plans import (
     pricing,
     serving,
     storing,
-    tick_checks,
-    topic_checks,
+    tick_monitoring,
+    topic_monitoring,
 )
 
 _MODULES = (
@@ -29,9 +29,9 @@ _MODULES = (
     parsing,
     storing,
     serving,
-    feed_checks,
-    topic_checks,
-    tick_checks,
+    feed_monitoring,
+    topic_monitoring,
+    tick_monitoring,
     pricing,
     markets,
     live,
