@@ -48,6 +48,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    storage, located = _locate(spark, path)
+    if not storage.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"could not publish {path} as {new_path}")
+
+
 def write_once(rows: DataFrame, parent: str, name: str, **options) -> None:
     """Write ``rows`` as the Parquet folder ``parent/name``, unless that folder exists.
 
@@ -55,10 +62,8 @@ def write_once(rows: DataFrame, parent: str, name: str, **options) -> None:
     them or none, and repeating the call after a failure neither doubles nor replaces them.
     """
     spark = rows.sparkSession
-    storage, target = _locate(spark, f"{parent}/{name}")
-    if storage.exists(target):
+    if exists(spark, f"{parent}/{name}"):
         return
     unfinished = f"{parent}/_unfinished-{uuid.uuid4().hex}"
     rows.write.options(**options).parquet(unfinished)
-    if not storage.rename(_locate(spark, unfinished)[1], target):
-        raise OSError(f"could not publish {unfinished} as {parent}/{name}")
+    rename(spark, unfinished, f"{parent}/{name}")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tickloom.operators.series import Running, Series, last_known
 from tickloom.workspace import materialize
@@ -24,11 +25,22 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure ``rows``, which have no nested column, against the broadcast limit."""
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    fixed = F.count("*") * (8 * (len(rows.columns) + 1))
-    sizes = rows.agg(fixed, *(F.sum(F.octet_length(name)) for name in texts)).first()
-    return fits_broadcast(rows.sparkSession, sum(size or 0 for size in sizes))
+    """Measure ``rows``, which hold no maps or variants, against the broadcast limit."""
+    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
+    return fits_broadcast(rows.sparkSession, size or 0)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        size = F.aggregate(value, slot, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(size, slot)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
 
 
 def lookup_join(
