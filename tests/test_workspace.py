@@ -68,6 +68,7 @@ def test_a_rollup_folds_updates_once_across_snapshots(spark, tmp_path):
         table.add(frame(spark, COUNTS, [("all", 1), (f"odd-{label % 2}", label)]), f"batch-{label}")
     assert_same_rows(table.read(), [("all", 6), ("odd-0", 6), ("odd-1", 9)])
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 2
+    assert sorted(path.name[-1] for path in (tmp_path / "sums").iterdir()) == ["0", "2", "3"]
 
 
 def test_keep_greatest_keeps_whole_rows(spark):

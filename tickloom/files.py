@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Stands in the name of whatever this run writes and may remove again. It removes nothing else.
+RUN_MARK = f"run{uuid.uuid4().hex[:16]}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,6 +44,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file in a folder, without hidden ones."""
+    storage, located = _locate(spark, folder)
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in storage.listStatus(located)}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    storage, located = _locate(spark, path)
+    with closing(storage.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    storage, located = _locate(spark, path)
+    with closing(storage.create(located)) as stream:
+        stream.write(text.encode())
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Date a file, which decides its place in a file stream."""
+    storage, located = _locate(spark, path)
+    storage.setTimes(located, epoch_millis, -1)
+
+
+def marked(writer: DataFrameWriter) -> DataFrameWriter:
+    """Have a write name its files as this run's."""
+    return writer.option("mapreduce.output.basename", f"part-{RUN_MARK}")
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if it is named as this run's; returns whether it was removed."""
+    storage, located = _locate(spark, path)
+    return RUN_MARK in located.getName() and storage.delete(located, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new, uniquely named folder that is removed when the application ends."""
     folder = make_folder(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
@@ -49,9 +91,10 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that nothing has yet."""
-    storage, located = _locate(spark, path)
-    if not storage.rename(located, _locate(spark, new_path)[1]):
+    """Give a file or folder a name that nothing has yet, in a folder that is made if absent."""
+    storage, target = _locate(spark, new_path)
+    storage.mkdirs(target.getParent())
+    if not storage.rename(_locate(spark, path)[1], target):
         raise OSError(f"could not publish {path} as {new_path}")
 
 

@@ -25,7 +25,7 @@ from tickloom.workspace import cached, materialize
 
 def upsert_ticks(arrivals: DataFrame, table: TickStore, reports: Reports, label: str) -> None:
     """Merge arriving ticks into ``table``, and quarantine under ``label`` those it cannot hold."""
-    reports.unstorable_ticks.add(unstorable_ticks(arrivals), label)
+    reports.unstorable_ticks.add_if_any(unstorable_ticks(arrivals), label)
     table.merge(stored_forms(arrivals))
 
 

@@ -1,4 +1,4 @@
-"""Rewrites of the tick table, into another folder so that a failure loses nothing."""
+"""Upkeep of the tick table: taking stock, rewriting, thinning and retracting."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from tickloom.functions.prices import is_finite
 from tickloom.operators.sketches import daily_price_sketches
 from tickloom.schemas import STORED_TICKS, TICK_KEY
 from tickloom.sources.daily import DailyFiles
+from tickloom.sources.swaps import Swaps
 from tickloom.sources.tick_table import TickTable
 from tickloom.workspace import materialize
 
@@ -30,6 +31,26 @@ def manifest(ticks: DataFrame) -> DataFrame:
     )
 
 
+def daily_inventory(table: TickTable) -> DataFrame:
+    """Per day, the table's ticks, names and first and last time, and its files and their bytes."""
+    sizes = [(day, len(own), sum(own)) for day, own in table.storage.file_sizes().items()]
+    listed = table.spark.createDataFrame(sizes, "tick_date date, files bigint, file_bytes bigint")
+    days = table.read().groupBy(day_of(F.col("ts")).alias("tick_date"))
+    counted = days.agg(
+        F.count("*").alias("ticks"),
+        F.count_distinct("name").alias("names"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return counted.join(listed, "tick_date")
+
+
+def retract_misprints(table: TickTable, reviews: DataFrame) -> None:
+    """Delete for good the ticks that were labelled as misprints and never as sound."""
+    verdicts = reviews.groupBy(TICK_KEY).agg(F.bool_and("is_bad").alias("is_bad"))
+    table.retract(verdicts.where("is_bad").dropna())
+
+
 def compact(ticks: DataFrame, target: TickTable) -> DataFrame:
     """Replace the days of ``ticks`` in ``target`` by files in key order; returns their manifest."""
     expected = dict(ticks.groupBy(day_of(F.col("ts"))).count().collect())
@@ -74,9 +95,7 @@ def apply_retention(ticks: DataFrame, location: str, full_days: int = 7) -> Data
 def write_price_sketches(ticks: DataFrame, location: str) -> DataFrame:
     """Write the sketches of the days of ``ticks`` to ``location``; returns all found there."""
     sketches = daily_price_sketches(ticks)
-    (
-        sketches.repartitionByRange("tick_date", "name")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(location, mode="overwrite", partitionBy="tick_date")
-    )
+    swaps = Swaps(ticks.sparkSession, location)
+    swaps.recover()
+    swaps.swap(sketches.repartitionByRange("tick_date", "name").write.partitionBy("tick_date"))
     return ticks.sparkSession.read.schema(sketches.schema).parquet(location)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,18 @@ from pyspark.sql import functions as F
 from tickloom import files
 from tickloom.functions.clock import MINUTE, day_of, period_number
 from tickloom.operators.extent import Extent
+from tickloom.sources.swaps import Swaps
 
 DAY_COLUMN = "tick_date"
 
 # Spark skips no Parquet row group by a timestamp_ntz, so files also hold the time as a number.
 MINUTE_COLUMN = "epoch_minute"
 
+# A day is compacted once it has more than so many small files, into files of about the full size.
+MAX_SMALL_FILES = 4
+SMALL_FILE_BYTES = 32 << 20
+FULL_FILE_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class DailyFiles:
@@ -35,6 +43,11 @@ class DailyFiles:
         """The schema with the two columns that the layout adds."""
         return f"{self.schema}, {MINUTE_COLUMN} bigint, {DAY_COLUMN} date"
 
+    @property
+    def swaps(self) -> Swaps:
+        """The safe replacement of these files."""
+        return Swaps(self.spark, self.location)
+
     def days(self) -> set[date]:
         """The days that have a folder."""
         names = (name.partition("=") for name in files.list_names(self.spark, self.location))
@@ -45,6 +58,11 @@ class DailyFiles:
         present = self.days() if days is None else self.days().intersection(days)
         return self._scan(present).drop(MINUTE_COLUMN, DAY_COLUMN)
 
+    def file_sizes(self) -> dict[date, list[int]]:
+        """The bytes of each day's files."""
+        folders = {day: f"{self.location}/{DAY_COLUMN}={day}" for day in self.days()}
+        return {day: [*files.list_sizes(self.spark, at).values()] for day, at in folders.items()}
+
     def read_within(self, extent: Extent) -> DataFrame:
         """At least the rows in ``extent``, skipping other days' folders and other row groups."""
         rows = self._scan(filter(extent.reaches, self.days()))
@@ -57,12 +75,43 @@ class DailyFiles:
         writer = self._writer(ranges.distinct() if distinct else ranges)
         # Under a shared attempt number, the commit would also publish a crashed write's files.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-        writer.parquet(self.location, mode="append")
+        files.marked(writer).parquet(self.location, mode="append")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Write ``rows`` in place of the days they fall on. Other days stay."""
-        writer = self._writer(self._in_key_ranges(rows))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
+        self.swaps.recover()
+        self.swaps.swap(self._writer(self._in_key_ranges(rows)))
+
+    def compact(self, days: Iterable[date] | None = None) -> None:
+        """Merge the small files of those days that have too many. All other files stay as they are."""
+        self.swaps.recover()
+        chosen = self.days() if days is None else self.days().intersection(days)
+        while crowded := {day: small for day in chosen if (small := self._small_files(day))}:
+            merged = []
+            for small in crowded.values():
+                parts = math.ceil(sum(small.values()) / FULL_FILE_BYTES)
+                merged.append(self._scan_paths(small).repartitionByRange(parts, *self.order))
+            old = [file for small in crowded.values() for file in small]
+            self.swaps.swap(self._writer(reduce(DataFrame.union, merged)), old)
+            chosen = crowded
+
+    def delete(self, keys: DataFrame) -> None:
+        """Delete the rows that match a row of ``keys``, rewriting only the files that hold any."""
+        self.swaps.recover()
+        extent = Extent.of(keys, self.time_column)
+        rows = self._scan(filter(extent.reaches, self.days()))
+        located = rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+        holders = located.join(keys, keys.columns, "left_semi").select("file").distinct()
+        if old := [row["file"] for row in holders.collect()]:
+            rest = self._scan_paths(old).join(keys, keys.columns, "left_anti")
+            self.swaps.swap(self._writer(self._in_key_ranges(rest)), old)
+
+    def _small_files(self, day: date) -> dict[str, int]:
+        """The sizes of a day's small files, or nothing while they are few."""
+        folder = f"{DAY_COLUMN}={day}"
+        sizes = files.list_sizes(self.spark, f"{self.location}/{folder}")
+        small = {f"{folder}/{name}": n for name, n in sizes.items() if n < SMALL_FILE_BYTES}
+        return small if len(small) > MAX_SMALL_FILES else {}
 
     def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
         """Partitions of even size, however busy one day or key is, that each span few days."""
@@ -74,8 +123,15 @@ class DailyFiles:
         return rows.sortWithinPartitions(DAY_COLUMN, *self.order).write.partitionBy(DAY_COLUMN)
 
     def _scan(self, days: Iterable[date]) -> DataFrame:
-        folders = [f"{self.location}/{DAY_COLUMN}={day}" for day in sorted(days)]
+        folders = [f"{DAY_COLUMN}={day}" for day in sorted(days)]
+        rows = self._scan_paths(folders)
+        if folders and (surplus := self.swaps.surplus()):
+            rows = rows.where(~F.substring_index("_metadata.file_path", "/", -2).isin(surplus))
+        return rows
+
+    def _scan_paths(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self.location}/{name}" for name in names]
         reader = self.spark.read.schema(self.file_schema)
-        if folders:
+        if paths:
             reader = reader.option("basePath", self.location)
-        return reader.parquet(*folders)
+        return reader.parquet(*paths)

@@ -1,6 +1,6 @@
 """Parquet outputs that a repeated micro-batch cannot double.
 
-Both kinds grow by one labelled folder per write and never change or remove a file.
+Both kinds grow by one labelled folder per write and never change a file.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ class AppendLog:
         """Add ``rows``, unless a write with this label has completed before."""
         files.write_once(rows, self.path, label)
 
+    def add_if_any(self, rows: DataFrame, label: str) -> None:
+        """Like :meth:`add`, but without rows nothing is written. ``rows`` are read twice."""
+        if not rows.isEmpty():
+            self.add(rows, label)
+
     def read(self) -> DataFrame:
         """All rows added so far."""
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -39,7 +44,8 @@ class RollupTable:
 
     An update therefore costs as much as its own rows, however large the table. ``combine`` must
     return the columns it is given and be associative. After ``snapshot_every`` updates the folded
-    table begins a new generation; all but the last two may be expired. One writer at a time.
+    table begins a new generation. A run removes those that it began, but for the last two; those of
+    earlier runs stay. One writer at a time.
     """
 
     spark: SparkSession
@@ -50,30 +56,37 @@ class RollupTable:
 
     def add(self, partials: DataFrame, label: str) -> None:
         """Fold in ``partials``, unless one of the recent updates had this label."""
-        generation = self._generation()
-        folder, folder_before = self._folder(generation), self._folder(generation - 1)
-        if files.exists(self.spark, f"{folder_before}/update-{label}"):
+        *earlier, folder = self._generations()
+        if earlier and files.exists(self.spark, f"{earlier[-1]}/update-{label}"):
             return
         files.write_once(partials, folder, f"update-{label}")
         updates = sum(name.startswith("update-") for name in files.list_names(self.spark, folder))
         if updates >= self.snapshot_every:
             self.snapshot()
 
+    def partials(self) -> DataFrame:
+        """The rows that :meth:`read` folds."""
+        return AppendLog(self.spark, self._generations()[-1], self.schema).read()
+
     def read(self) -> DataFrame:
         """The table as of the updates so far. Later updates do not change this DataFrame."""
-        generation = AppendLog(self.spark, self._folder(self._generation()), self.schema)
-        return self.combine(generation.read())
+        return self.combine(self.partials())
 
     def snapshot(self) -> None:
         """Begin a new generation with the folded table, so that reads skip all earlier updates."""
-        files.write_once(self.read(), self.path, f"generation-{self._generation() + 1}")
+        *expired, current = self._generations()
+        name = f"{files.RUN_MARK}-generation-{_generation_number(current) + 1}"
+        files.write_once(self.read(), self.path, name)
+        for folder in expired:
+            files.remove_if_own(self.spark, folder)
+
+    def _generations(self) -> list[str]:
+        names = {"generation-0", *files.list_names(self.spark, self.path)}
+        return [f"{self.path}/{name}" for name in sorted(names, key=_generation_number)]
 
-    def _generation(self) -> int:
-        names = files.list_names(self.spark, self.path)
-        return max((int(name.removeprefix("generation-")) for name in names), default=0)
 
-    def _folder(self, generation: int) -> str:
-        return f"{self.path}/generation-{generation}"
+def _generation_number(folder: str) -> int:
+    return int(folder.rpartition("-")[2])
 
 
 def keep_greatest(

@@ -67,6 +67,11 @@ class TickTable:
         """The files of the table."""
         return DailyFiles(self.spark, self.location, STORED_TICKS, "ts", TICK_KEY)
 
+    @property
+    def retracted(self) -> TickTable:
+        """The ticks that were deleted and that no load may bring back."""
+        return TickTable(self.spark, f"{self.location}/_retracted")
+
     def create_if_absent(self) -> None:
         """Create the folder and, for a named table, the namespace and catalog entry."""
         location = files.make_folder(self.spark, self.location)
@@ -86,12 +91,15 @@ class TickTable:
         return self.storage.read(days)
 
     def missing(self, ticks: DataFrame) -> DataFrame:
-        """The distinct stored forms among ``ticks`` that the table lacks now."""
-        if not self.storage.days():
+        """The distinct stored forms among ``ticks`` that the table lacks and has not retracted."""
+        if self._is_blank():
             return dedup_ticks(ticks)
         arrived = ticks.select(TICK_KEY)
         extent = Extent.of(arrived)
-        return missing_ticks(arrived, self.storage.read_within(extent), extent)
+        known = self.storage.read_within(extent)
+        if self.retracted.storage.days():
+            known = known.union(self.retracted.storage.read_within(extent))
+        return missing_ticks(arrived, known, extent)
 
     def append(self, ticks: DataFrame, distinct: bool = False) -> None:
         """Add stored forms that the table is known to lack; ``distinct`` if a few may repeat."""
@@ -104,12 +112,31 @@ class TickTable:
 
     def merge(self, ticks: DataFrame) -> None:
         """Add the stored forms among ``ticks`` that the table lacks, however old they are."""
-        if not self.storage.days():
+        if self._is_blank():
             self.append(dedup_ticks(ticks))
             return
         with cached(ticks.select(TICK_KEY)) as arrived:
             self.append(self.missing(arrived))
 
+    def retract(self, ticks: DataFrame) -> None:
+        """Delete these ticks for good, stored or not. After a failure, repeat the call."""
+        with cached(ticks.select(TICK_KEY)) as keys:
+            self.retracted.merge(keys)
+            self.storage.delete(keys)
+        self._refresh()
+
+    def compact(self, days: Iterable[date] | None = None) -> None:
+        """Merge small files in place, on all days or these, wherever they have piled up."""
+        self.storage.compact(days)
+        self._refresh()
+
+    def _is_blank(self) -> bool:
+        return not (self.storage.days() or self.retracted.storage.days())
+
+    def _refresh(self) -> None:
+        if self.name is not None and self.spark.catalog.tableExists(self._identifier):
+            self.spark.catalog.refreshTable(self._identifier)
+
     @property
     def _identifier(self) -> str:
         return _quoted(*self.name.split("."))
@@ -121,6 +148,27 @@ class TickTable:
         self.spark.catalog.refreshTable(self._identifier)
 
 
+@dataclass(frozen=True)
+class SelfCompacting:
+    """A tick table that compacts the days that each write touches, so that it can run unattended."""
+
+    table: TickTable
+
+    def create_if_absent(self) -> None:
+        """Create the table, or catch up on the compaction that it needs."""
+        self.table.create_if_absent()
+        self.table.compact()
+
+    def merge(self, ticks: DataFrame) -> None:
+        """Add the stored forms that the table lacks."""
+        self.table.merge(ticks)
+        self.table.compact(filter(Extent.of(ticks).reaches, self.table.storage.days()))
+
+    def read(self) -> DataFrame:
+        """All ticks."""
+        return self.table.read()
+
+
 @dataclass(frozen=True)
 class CassandraTickTable:
     """Ticks in Apache Cassandra, whose primary key makes writes idempotent by itself.
