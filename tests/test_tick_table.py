@@ -1,5 +1,6 @@
 """The tick table as a set, through replays and failures."""
 
+import random
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -9,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, at, frame, rows_of
+from tickloom import files
 from tickloom.jobs.loading import upsert_ticks
 from tickloom.operators.reads import read_ticks
-from tickloom.schemas import STORED_TICKS, TICK_BATCHES
+from tickloom.operators.sieve import possible_repeats
+from tickloom.schemas import STORED_TICKS, TICK_BATCHES, TICK_KEY
 from tickloom.sources.tick_table import CassandraTickTable, TickTable
 
 FIRST_BATCH = [
@@ -72,6 +75,69 @@ def test_a_batch_is_compared_only_with_its_own_days(spark, table, capsys):
     assert "GreaterThanOrEqual(epoch_minute" in capsys.readouterr().out
 
 
+def test_late_ticks_in_a_large_batch_do_not_drag_in_their_whole_span(spark, as_if_large):
+    history = [("a", 1.0, at(step / 2)) for step in range(150_000)]
+    on_time = [("b", 1.0, at(75_000 + step / 100)) for step in range(20_000)]
+    repeats = random.Random(1).sample(history, 2_000)
+    batch = ticks(spark, on_time + repeats)
+    compared = rows_of(possible_repeats(ticks(spark, history + on_time[:9]), batch, 22_000, TICK_KEY))
+    assert set(repeats + on_time[:9]) <= set(compared) and len(compared) < 5_000
+
+
+def data_files(table):
+    return set(Path(table.location).glob("tick_date=*/*.parquet"))
+
+
+@pytest.fixture
+def littered(spark, table):
+    """Gives the table one file on its first day and six on its second; returns its ticks."""
+    rows = [("a", 1.0, at(days=-1)), *(("a", 1.0, at(second)) for second in range(6))]
+    for row in rows:
+        table.append(ticks(spark, [row]))
+    return rows
+
+
+def test_compaction_removes_what_it_merged_and_leaves_tidy_days_alone(table, littered):
+    before = data_files(table)
+    table.compact()
+    assert len(data_files(table)) == 2 and len(data_files(table) & before) == 1
+    assert set(Path(table.location).rglob("*.parquet")) == data_files(table)
+    assert_same_rows(table.read(), littered)
+
+
+@pytest.mark.parametrize("step, calls", [("rename", 1), ("remove_if_own", 0), ("remove_if_own", 3)])
+def test_a_stop_during_compaction_loses_and_doubles_nothing(table, littered, monkeypatch, step, calls):
+    allowed, real = iter(range(calls)), getattr(files, step)
+
+    def stop_after_some(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        return real(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, step, stop_after_some)
+        table.compact()
+    assert_same_rows(table.read(), littered)
+
+    # The next run finishes the work, and removes no file that it did not write itself.
+    monkeypatch.setattr(files, "RUN_MARK", "nextrun")
+    left = {path.name for path in data_files(table)}
+    table.compact()
+    assert_same_rows(table.spark.read.parquet(table.location).select(TICK_KEY), littered)
+    assert len(data_files(table)) == 2
+    assert left <= {path.name for path in Path(table.location).rglob("*.parquet")}
+
+
+def test_retracted_ticks_stay_out(spark, table):
+    gone = [("a", float("nan"), at()), ("a", -0.0, at(days=1)), ("a", 9.0, at(days=2))]
+    kept = [("a", 1.0, at()), ("A", 9.0, at(days=2))]
+    table.merge(ticks(spark, [gone[0], ("a", 0.0, at(days=1)), kept[0]]))
+    for _ in range(2):
+        table.retract(ticks(spark, gone))
+        table.merge(ticks(spark, gone + kept))
+        assert_same_rows(table.read(), kept)
+
+
 def test_files_left_by_a_crashed_write_are_not_published(spark, table, tmp_path):
     batch = ticks(spark, [("a", 1.0, at())])
     crashed = TickTable(spark, str(tmp_path / "elsewhere"))

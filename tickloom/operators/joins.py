@@ -19,15 +19,15 @@ MAX_HOT_KEYS = 10_000
 HOT_KEY_DRAW = 0.01
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` measured bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many measured bytes may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Measure ``rows``, which hold no maps or variants, against the broadcast limit."""
     size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
-    return fits_broadcast(rows.sparkSession, size or 0)
+    return (size or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import truncate_millis
 from tickloom.functions.prices import coerce_price, is_finite, is_positive
 from tickloom.operators.extent import Extent
-from tickloom.operators.joins import fits_broadcast
 from tickloom.operators.projection import compute_once
+from tickloom.operators.sieve import possible_repeats
 from tickloom.schemas import TICK_KEY
 
-# What one 64-bit hash takes up in a broadcast hash table.
-_HASH_ROW_BYTES = 64
-
 
 def finite_ticks(ticks: DataFrame) -> DataFrame:
     """The stored ticks whose price is a number, zero and negative ones included."""
@@ -78,15 +75,12 @@ def missing_ticks(ticks: DataFrame, stored: DataFrame, extent: Extent | None = N
     """The distinct stored forms among ``ticks`` that ``stored`` lacks.
 
     Any other column gets its smallest value among a tick's repeats. Only stored ticks within the
-    batch's ``extent`` are compared. If the batch measures small, the hashes of its keys are
-    broadcast to sift those further, so the table is not shuffled. ``ticks`` is read repeatedly.
+    batch's ``extent`` are read, and those are sifted where they lie, so the table is not shuffled.
+    ``ticks`` is read repeatedly.
     """
     extent = extent or Extent.of(ticks)
     nearby = stored.select(TICK_KEY).where(extent.covers(F.col("ts")))
-    if fits_broadcast(ticks.sparkSession, extent.rows * _HASH_ROW_BYTES):
-        key_hash = F.xxhash64(*TICK_KEY)
-        arrived = F.broadcast(ticks.select(key_hash.alias("arrived")))
-        nearby = nearby.join(arrived, key_hash == F.col("arrived"), "left_semi")
+    nearby = possible_repeats(nearby, ticks, extent.rows, TICK_KEY)
     others = [F.min(name).alias(name) for name in ticks.columns if name not in TICK_KEY]
     return (
         ticks.withColumn("is_stored", F.lit(False))
