@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import Carried, column, folded_words, row_key
 from tickloom.llm.scratch import keep
-from tickloom.operators.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES, lookup_join
+from tickloom.operators.joins import broadcast_limit, lookup_join
 from tickloom.operators.projection import compute_once
 
 WINDOW_WORDS = 13
@@ -27,6 +27,7 @@ CONTAMINATED_PERCENT = 5
 
 _OPENING_WORDS = 3
 _ENTRY_BYTES = 128
+_LEAST_PART_BYTES = 1 << 16
 _WORD_START = r"(?<![0-9A-Za-z\x{80}-\x{10FFFF}])(?=[0-9A-Za-z\x{80}-\x{10FFFF}])"
 
 
@@ -122,8 +123,7 @@ def _hits(
     windows = keep(_windows(benchmark, window_words), "benchmark-windows")
     entry_bytes = F.octet_length(F.to_json(F.struct("*"))) + 16 * F.size("window") + _ENTRY_BYTES
     total, shortest = windows.agg(F.sum(entry_bytes), F.min(F.size("window"))).first()
-    limit = int(docs.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    parts = math.ceil((total or 1) / max(limit, 1 << 16))
+    parts = math.ceil((total or 1) / max(broadcast_limit(docs.sparkSession), _LEAST_PART_BYTES))
     opening = min(shortest or 1, _OPENING_WORDS)
 
     texts = docs.select(
