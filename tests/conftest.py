@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.support import AS_IF_LARGE, write_tables
 from tickloom import schemas
+from tickloom.session import allow_repeated_json_keys
 from tickloom.sources.reports import Reports
 from tickloom.sources.tick_table import TickTable
 from tickloom.workspace import CHECKPOINT_SETTING
@@ -27,12 +28,14 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    allow_repeated_json_keys(session)
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     return session
@@ -63,6 +66,8 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -15,6 +15,7 @@ from tickloom.jobs import loading, upkeep
 from tickloom.jobs.bar_refresh import build_bar_table, hourly_bar_table, refresh_bars
 from tickloom.operators.bars import build_bars, present_bars
 from tickloom.operators.sketches import cardinality_to_date
+from tickloom.operators.tick_quality import find_name_variants
 from tickloom.operators.ticks import dedup_ticks, stored_forms
 from tickloom.plans.storing import replay_store_to_topic
 from tickloom.schemas import ENVELOPES, STORED_TICKS
@@ -100,12 +101,12 @@ def test_replayed_messages_give_back_the_ticks(spark, data_dir):
         assert len(ticks) == members and {tick[2] for tick in ticks} == {ts}
         assert layers.setdefault((ts, layer), ticks) is ticks
         consumed.update(ticks)
-    stored = table_rows(data_dir, "stored_ticks")
+    stored = set(table_rows(data_dir, "stored_ticks"))
     assert consumed == Counter(t for t in stored if math.isfinite(t[1]) and t[0] != "timestamp")
     for (ts, layer), ticks in layers.items():
         if layer > 1:
             below = {name: price for name, price, _ in layers[ts, layer - 1]}
-            assert all(below[name] <= price for name, price, _ in ticks)
+            assert all(below[name] < price for name, price, _ in ticks)
 
 
 def test_refreshed_bars_equal_a_rebuild(spark, awkward_dir, tmp_path):
@@ -118,3 +119,10 @@ def test_refreshed_bars_equal_a_rebuild(spark, awkward_dir, tmp_path):
         assert refresh_bars(bars, stored, arrivals).count() > 0
         assert_same_rows(bars.read(), present_bars(build_bars(everything, HOUR)))
     assert refresh_bars(bars, everything, arrivals).count() == 0
+
+
+def test_only_case_outer_spaces_and_unicode_form_make_a_variant(spark):
+    names = ["caf\xe9", "caf\xe9", " CAFE\u0301", "カ", "か", "x١", "x1", "a\x01b", "ab", "cafe"]
+    ticks = frame(spark, STORED_TICKS, [(name, 1.0, at(n)) for n, name in enumerate(names)])
+    variants = find_name_variants(ticks).select("name", "usual_name")
+    assert rows_of(variants) == [(" CAFE\u0301", "caf\xe9")]

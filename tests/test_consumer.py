@@ -12,14 +12,16 @@ from tests.support import (
     forget_last_commit,
     frame,
     land,
+    query,
     rows_of,
     table_rows,
 )
-from tickloom.plans.consuming import rate_limited_catch_up
+from tickloom.plans.consuming import rate_limited_catch_up, unattended_tick_store
+from tickloom.plans.sql_parts import TOPIC
 from tickloom.schemas import ENVELOPES, SAVED_OFFSETS, STORED_TICKS
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import EARLIEST, LATEST, LandedTopic
-from tickloom.streaming.consumer import start_consumer
+from tickloom.streaming.consumer import start_consumer, start_unattended
 from tickloom.streaming.recovery import catch_up, restart_drill, resume_from_commits
 
 
@@ -110,7 +112,8 @@ def test_resuming_passes_over_lost_offsets_and_saves_new_ones(
 
 @pytest.mark.parametrize("records, limit", [(3, 1), (50, 21)])
 def test_no_trigger_exceeds_the_intake_limit(landed, table, reports, checkpoint, records, limit):
-    topic = landed([record(offset) for offset in range(records)])
+    landed([record(0)])
+    topic = landed([record(offset) for offset in range(1, records)])
     [report] = catch_up(topic, table, reports, checkpoint, limit).collect()
     intake = [row["count"] for row in reports.journal.read().groupBy("trigger").count().collect()]
     assert max(intake) <= limit and sum(intake) == records
@@ -133,6 +136,31 @@ def test_catching_up_accounts_for_every_partition(spark, data_dir):
     assert min(row[4] for row in report) >= 1 and max(row[4] for row in report) >= 3
 
 
+def test_an_unattended_table_keeps_few_files_and_every_tick(spark, data_dir):
+    days = rows_of(unattended_tick_store(spark, data_dir))
+    expected = query(
+        data_dir,
+        f"""WITH {TOPIC}, ticks AS (
+                SELECT name, price, ts, bool_and(is_new) AS is_new FROM (
+                    SELECT name, price, ts, false AS is_new FROM stored_ticks
+                    UNION ALL SELECT name, price, ts, true FROM flat_ticks
+                    UNION ALL SELECT name, price, ts, true FROM trade_ticks) GROUP BY ALL)
+            SELECT ts::DATE, count(*), count(*) FILTER (is_new), count(DISTINCT name), min(ts), max(ts)
+            FROM ticks GROUP BY ALL""",
+    )
+    assert_same_rows([day[:6] for day in days], expected)
+    assert all(1 <= files <= 4 and size > 0 for *_, files, size in days)
+
+
+def test_new_partitions_are_followed_and_sound_triggers_quarantine_nothing(
+    landed, table, reports, checkpoint, tmp_path
+):
+    for partition in range(2):
+        topic = landed([record(partition, partition)])
+        start_unattended(topic, table, reports, checkpoint).awaitTermination()
+    assert prices(table) == [0, 1] and not (tmp_path / "reports").exists()
+
+
 def test_the_restart_drill_repeats_a_write_and_a_rerun_changes_nothing(
     spark, landed, table, reports, checkpoint, monkeypatch
 ):

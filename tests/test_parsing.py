@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -22,7 +23,15 @@ ACCEPTED = {
     ),
     '{"timestamp":1,"z":"2","a":"3"}': ({"z": "2", "a": "3"}, SECOND_ONE),
     '{"a":1.50,"b":1e3,"c":7,"d":12345678.90,"e":20000000.0,"timestamp":1}': (
-        {"a": "1.5", "b": "1000.0", "c": "7", "d": "12345678.9", "e": "20000000.0"},
+        {"a": "1.5", "b": "1000.0", "c": "7", "d": "1.23456789E7", "e": "2.0E7"},
+        SECOND_ONE,
+    ),
+    '{"a":1e-5,"b":0.00001,"c":1e7,"d":10000000.0,"e":2e23,"f":0.001,"timestamp":1}': (
+        {"a": "1.0E-5", "b": "1.0E-5", "c": "1.0E7", "d": "1.0E7", "e": "2.0E23", "f": "0.001"},
+        SECOND_ONE,
+    ),
+    '{"a":1e999,"b":[-1e999,"Infinity",{"_":"\\"Infinity"}],"c":"\\"Infinity\\"","timestamp":1}': (
+        {"a": "1e999", "b": '[-1e999,"Infinity",{"_":"\\"Infinity"}]', "c": '"Infinity"'},
         SECOND_ONE,
     ),
     '{"a":null,"b":true,"c":{"y": 1, "x": 2},"d":"1E5","timestamp":1}': (
@@ -128,6 +137,11 @@ def test_a_message_is_parsed_once_without_python_or_a_shuffle(spark, sample_dir,
     assert "ReadSchema: struct<msg_value:binary>" in plan
 
 
+def test_operators_leave_the_session_alone_and_say_what_they_need(spark):
+    with pytest.raises(ValueError, match="allow_repeated_json_keys"):
+        parse_records(records(spark.newSession(), []))
+
+
 def test_parse_event_is_callable_from_sql(spark):
     register_sql_functions(spark)
 

@@ -9,6 +9,7 @@ import pytest
 
 from tests import wire_model
 from tests.support import (
+    EPOCH,
     assert_same_rows,
     at,
     forget_last_commit,
@@ -18,11 +19,15 @@ from tests.support import (
     table_rows,
     wait_until,
 )
+from tickloom.functions.messages import TradePaths
 from tickloom.operators.frames import stamp_frames
-from tickloom.plans.feeds import crypto_feed_to_topic, stock_feed_to_topic
+from tickloom.operators.records import Layout
+from tickloom.operators.topic_health import match_deliveries
+from tickloom.plans.feeds import crypto_feed_to_topic, producer_send_log, stock_feed_to_topic
 from tickloom.schemas import RAW_FRAMES
 from tickloom.sources.landed import read_frames
 from tickloom.sources.topics import LandedTopic
+from tickloom.streaming.consumer import start_consumer
 from tickloom.streaming.producers import start_producer
 from tickloom.streaming.system import run_system
 
@@ -68,14 +73,69 @@ def test_messages_are_their_frames_plus_a_stamp(spark, data_dir, job, feed, unit
     assert published == expected
 
 
-def test_numbers_beyond_a_double_stay_numbers(spark):
-    texts = ['{"a":1e999,"b":[-1e999]}', '{"a":"Infinity"}']
-    frames = frame(spark, RAW_FRAMES, [(1, "crypto", text, at()) for text in texts])
+def test_no_member_changes_its_type_or_value(spark):
+    texts = [
+        '{"a":1e999,"b":[-1e999]}',
+        '{"a":1e999,"b":"Infinity"}',
+        '{"a":"\\u0049nfinity"}',
+        '{"a":1234567890123456789012345678901234567890123,"timestamp":1e3}',
+        '{"a\\"1e5":"2e5\\\\", "b":true,"c":false,"d":{"e":1.00000000000000000001E-400},"b":null}',
+        '{"a":1e5,"long":"' + "\\n7" * 100_000 + '"}',
+        '{"a":1e5,"b":01}',
+    ]
+    frames = frame(spark, RAW_FRAMES, [(1, "crypto", text, EPOCH) for text in texts])
     values = [wire_model.json_object(row[-1]) for row in rows_of(stamp_frames(frames, "crypto"))]
-    assert [wire_model.without_stamp(value) for value in values] == [
-        {"a": Decimal("1e999"), "b": [Decimal("-1e999")]},
-        {"a": "Infinity"},
+    members = map(wire_model.json_object, texts)
+    assert values == [own and {**own, "timestamp": Decimal(0)} for own in members]
+
+
+def test_every_send_is_logged_with_its_position_or_its_error(spark, data_dir):
+    expected = [
+        (connection, feed, ts, *((None, "record too large") if len(text.encode()) > 90 else (ts, None)))
+        for connection, feed, text, ts in table_rows(data_dir, "raw_frames")
+        if feed in ("crypto", "stock")
+        and wire_model.json_object(text) is not None
+        and (feed, text) != ("stock", PING)
+    ]
+    log = rows_of(producer_send_log(spark, data_dir, max_bytes=90))
+    assert_same_rows([(*row[:3], *row[7:]) for row in log], expected)
+    assert {row[3:7] for row in log if row[8]} == {(None,) * 4}
+    positions = sorted(row[4:6] for row in log if not row[8])
+    sizes = Counter(partition for partition, _ in positions)
+    assert positions == [(partition, n) for partition, size in sizes.items() for n in range(size)]
+
+
+def test_a_restarted_producers_log_confirms_each_record_once(
+    spark, tmp_path, topic, reports, checkpoint
+):
+    for texts in [[TRADE, "{}", "{}"], ["{}"]]:
+        rows = [(1, "stock", text, at()) for text in texts]
+        frames = read_frames(spark, land(tmp_path / "frames", RAW_FRAMES, rows))
+        options = {"max_bytes": 2, "log_sends": True}
+        start_producer(frames, "stock", topic, reports, checkpoint, **options).awaitTermination()
+        forget_last_commit(checkpoint)
+    sends = reports.sends.read()
+    assert sends.count() == 4
+    receipts = match_deliveries(topic.read(), sends).select("status", "confirmations")
+    assert rows_of(receipts) == [("delivered", 1)] * 3
+
+
+def test_other_vendors_frames_reach_the_table(spark, tmp_path, topic, table, reports):
+    vendors = [TradePaths("data", "s", "p"), TradePaths("body.items", "it's.code", "last.value")]
+    items = [{"it's": {"code": "C"}, "last": {"value": "3"}}, {"it's": "D"}, None, 7]
+    texts = [
+        '{"data":[{"s":"A","p":1.5},{"s":"B"},{"s":5,"p":1},{"S":"E","p":1}]}',
+        json.dumps({"body": {"items": items}}),
+        TRADE,
     ]
+    landed = land(tmp_path / "frames", RAW_FRAMES, [(1, "stock", text, at()) for text in texts])
+    frames, progress = read_frames(spark, landed), str(tmp_path / "progress")
+    start_producer(frames, "stock", topic, reports, f"{progress}/stock").awaitTermination()
+    options = {"layout": Layout.BY_HEADER, "vendors": vendors}
+    start_consumer(topic, table, reports, f"{progress}/consumer", **options).awaitTermination()
+    assert_same_rows(table.read(), [("A", 1.5, at()), ("C", 3.0, at())])
+    rejected = reports.rejected_records.read().select("name", "reason")
+    assert_same_rows(rejected, [("B", "bad_price"), (None, "not_trade")])
 
 
 def test_a_restarted_producer_neither_loses_nor_republishes(

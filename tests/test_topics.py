@@ -2,12 +2,13 @@
 
 import json
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import assert_same_rows, at, frame, query, rows_of
+from tests.support import assert_same_rows, at, envelope, frame, land, query, rows_of
 from tickloom.functions.clock import to_instant
 from tickloom.plans.consuming import TOPIC_TO_TICK_TABLE_SQL
 from tickloom.schemas import ENVELOPES
@@ -20,6 +21,7 @@ from tickloom.sources.topics import (
     from_kafka,
     to_kafka,
 )
+from tickloom.streaming import runner
 from tickloom.streaming.consumer import start_consumer
 
 SERVERS = "broker.example:9092"
@@ -57,6 +59,19 @@ def test_starting_positions(spark):
         topic.reader_options("newest")
 
 
+def test_every_saved_partition_is_kept_and_counts_towards_the_rate(spark, monkeypatch):
+    topic, saved = KafkaTopic(spark, SERVERS), frame(spark, START_OFFSETS, [(n, 100) for n in range(8)])
+    options = topic.reader_options(saved)
+    assert json.loads(options["startingOffsets"]) == {"market_data": dict.fromkeys("01234567", 100)}
+    assert options["maxOffsetsPerTrigger"] == "400"
+    with pytest.raises(ValueError, match="partitions"):
+        topic.reader_options(LATEST)
+
+    monkeypatch.setattr(KafkaTopic, "partition_count", lambda _: 9)
+    assert json.loads(topic.reader_options(saved)["startingOffsets"])["market_data"]["8"] == -2
+    assert topic.reader_options(LATEST)["maxOffsetsPerTrigger"] == "450"
+
+
 def test_connector_rows_convert_to_envelopes_and_back(spark):
     source_rows = spark.sql(
         """
@@ -86,7 +101,11 @@ def test_the_consumer_runs_on_the_connectors_rows(
         "headers",
     )
     monkeypatch.setattr(DataStreamReader, "load", lambda _: source.where("topic = 'market_data'"))
-    start_consumer(KafkaTopic(spark, SERVERS), table, reports, checkpoint).awaitTermination()
+    topic = KafkaTopic(spark, SERVERS, partitions=8, trigger_seconds=900)
+    pauses = []
+    monkeypatch.setattr(runner, "time", SimpleNamespace(monotonic=lambda: 0, sleep=pauses.append))
+    start_consumer(topic, table, reports, checkpoint).awaitTermination()
+    assert pauses == [900]
     assert_same_rows(table.read(), query(sample_dir, TOPIC_TO_TICK_TABLE_SQL))
 
 
@@ -104,9 +123,13 @@ def test_published_records_get_positions_of_their_own(spark, tmp_path):
     assert records.where("msg_key IS NOT NULL").count() == 0
 
 
-def test_a_paced_backlog_keeps_its_files_when_the_limit_changes(spark, sample_dir, tmp_path):
-    topic, folder = LandedTopic(spark, f"{sample_dir}/envelopes.parquet"), str(tmp_path / "paced")
-    first, faster = topic.paced(1_000, folder), topic.paced(3_500, folder)
-    assert (first.path, first.files_per_trigger, faster.files_per_trigger) == (faster.path, 1, 3)
+def test_only_files_above_the_limit_are_copied_and_only_once(spark, tmp_path):
+    for size in [3, 4, 50, 2]:
+        path = land(tmp_path / "to pic%", ENVELOPES, [envelope(n, "{}", partition=size) for n in range(size)])
+    topic, folder = LandedTopic(spark, path), str(tmp_path / "paced")
+    for limit, widths in [(8, [2, 1]), (25, [3, 3])]:
+        parts = topic.paced(limit, folder).values()
+        assert [part.read().count() for part in parts] == [9, 50]
+        assert [part.files_per_trigger for part in parts] == widths
     with pytest.raises(ValueError, match="too low"):
-        topic.paced(999, folder)
+        topic.paced(7, folder)

@@ -13,6 +13,10 @@ A parsed message is a map from key to variant, called its *members*.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +33,19 @@ STOCK = "stock"
 STAMP_UNITS = {CRYPTO: SECOND, STOCK: MILLISECOND}
 FEED_HEADER = "feed"
 
+# What stands between a JSON string's quotes, and all text up to and with the next number.
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{STRING_CONTENT}")*+)([0-9.eE+-]++)'
+_INEXACT_NUMBER = r"[0-9](?:[eE]|[0-9.]{37})"
+
+
+class TradePaths(NamedTuple):
+    """Where a vendor's messages list their items, and an item its name and price. Dots nest."""
+
+    items: str
+    name: str
+    price: str
+
 
 def decode_payload(value: Column) -> Column:
     """Bytes as text, null unless they are valid UTF-8."""
@@ -71,10 +88,18 @@ def encode_message(members: Column, ts: Column, unit: int) -> Column:
     )
 
 
-def restore_huge_numbers(text: Column, original: Column) -> Column:
-    """Undo Spark's writing of numbers beyond a double's range as the string ``Infinity``."""
-    as_numbers = F.regexp_replace(text, r'(?<=[:,\[])"(-?)Infinity"(?!:)', "$11e999")
-    return F.when(original.contains("Infinity"), text).otherwise(as_numbers)
+def rewrite_exactly(text: Column, members: Column, write: Callable[[Column], Column]) -> Column:
+    """What ``write`` makes of the ``members`` parsed from ``text``, with no number changed.
+
+    Spark reads a number with an exponent or over 38 digits as a double, which may round it or turn
+    it into the string ``Infinity``. The numbers of such a text therefore travel as strings, marked
+    by the text's own digest, which the text cannot contain.
+    """
+    mark = F.md5(text)
+    quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    marked = F.concat(F.lit('"'), mark, F.lit('([^"]*)"'))
+    exact = F.regexp_replace(write(parse_message(quoted)), marked, F.lit("$1"))
+    return F.when(members.isNotNull() & text.rlike(_INEXACT_NUMBER), exact).otherwise(write(members))
 
 
 def _tick(name: Column, price: Column, ts: Column) -> Column:
@@ -109,6 +134,28 @@ def nested_ticks(members: Column, ts: Column) -> Column:
     )
 
 
+def vendor_ticks(members: Column, ts: Column, vendors: Sequence[TradePaths]) -> Column:
+    """The items with a string name in any of these layouts, as ticks; null if no layout applies."""
+
+    def follow(start: Column, path: str) -> Column:
+        first, *deeper = path.split(".")
+        return reduce(lambda value, key: json_members(value)[key], deeper, start[first])
+
+    def ticks_of(paths: TradePaths) -> Column:
+        items = F.transform(json_elements(follow(members, paths.items)), json_members)
+        return F.transform(
+            items,
+            lambda item: _tick(json_string(follow(item, paths.name)), follow(item, paths.price), ts),
+        )
+
+    def join(found: Column, more: Column) -> Column:
+        return F.coalesce(F.concat(found, more), found, more)
+
+    nothing = F.lit(None).cast("array<struct<name:string,price:string,ts:timestamp_ntz>>")
+    ticks = F.aggregate(F.array(*map(ticks_of, vendors)), nothing, join)
+    return F.filter(ticks, lambda tick: tick["name"].isNotNull())
+
+
 def single_header(key: str, value: Column) -> Column:
     """The headers of a record that has just one."""
     encoded = value.cast("string").cast("binary")

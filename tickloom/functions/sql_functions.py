@@ -1,7 +1,8 @@
 """The flat message parser for SQL users.
 
 The functions are defined in SQL, so Spark inlines them and starts no Python worker. Unlike the
-storage path, they keep the order of a message's members and give each value as it was written.
+storage path, they keep the order of a message's members. A string gives its content and any other
+value compact JSON, in which a fraction is spelt by its value: 1.5, 1000.0, 1.0E-5, 1.25E7.
 
 ``event_ticks(payload)``
     An array of ``name``, ``price`` (text) and ``timestamp``, one element per distinct key in order
@@ -16,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import FIRST_MICROS, LAST_MICROS, SECOND
-from tickloom.functions.messages import STAMP_KEY
+from tickloom.functions.messages import STAMP_KEY, STRING_CONTENT
 from tickloom.session import allow_repeated_json_keys
 
 TICK_ARRAY = "array<struct<name:string,price:string,timestamp:timestamp_ntz>>"
@@ -43,33 +44,48 @@ _DEFINITIONS = (
             name -> element_at(filter(map_entries(members), member -> member.key = name), -1))
     END
     """,
-    # Spark's text form of a very small or large number has an exponent; the variant's is plain.
+    # Spark writes a number beyond a double's range as the string "Infinity". To tell the two apart,
+    # such a value is read again with an underscore at the start of every true string. Java 17 also
+    # writes some doubles with more digits than they need.
     f"""
     event_unpivot(members ARRAY<STRUCT<key: STRING, value: STRING>>, message VARIANT,
-                  stamp TIMESTAMP_NTZ)
+                  payload STRING, stamp TIMESTAMP_NTZ)
     RETURNS {TICK_ARRAY} RETURN
     CASE WHEN stamp IS NOT NULL THEN transform(
         filter(members, member -> member.key != '{STAMP_KEY}'),
         member -> named_struct(
             'name', member.key,
             'price', CASE
-                WHEN contains(member.value, 'E') AND schema_of_variant(
-                    (message::MAP<STRING, VARIANT>)[member.key]) LIKE 'DECIMAL%'
-                THEN regexp_replace(
-                    (message::MAP<STRING, STRING>)[member.key], '^(-?[0-9]+)$', '$1.0')
-                ELSE member.value
+                WHEN member.value IS NULL OR NOT (contains(member.value, 'Infinity"')
+                     OR contains(member.value, 'E') AND member.value RLIKE '^[-0-9.]{{17,}}E')
+                  OR schema_of_variant((message::MAP<STRING, VARIANT>)[member.key]) = 'STRING'
+                THEN member.value
+                WHEN contains(member.value, 'Infinity"') THEN regexp_replace(regexp_replace(
+                    try_element_at(filter(
+                        map_entries(from_json(
+                            regexp_replace(payload, r'"({STRING_CONTENT})"', '"_$1"'),
+                            'map<string,string>')),
+                        marked -> marked.key = '_' || member.key), -1).value,
+                    r'(?<![^\\[:,])"(-?)Infinity"', '$11e999'), r'"_({STRING_CONTENT})"', '"$1"')
+                ELSE regexp_replace(get(filter(
+                    transform(
+                        sequence(1, 16),
+                        digits -> format_string('%.' || digits || 'E', double(member.value))),
+                    spelling -> double(spelling) = double(member.value)), 0), 'E[+]?(-?)0*', 'E$1')
             END,
             'timestamp', stamp))
     END
     """,
     f"""
-    event_parsed_ticks(members MAP<STRING, STRING>, message VARIANT) RETURNS {TICK_ARRAY} RETURN
+    event_parsed_ticks(members MAP<STRING, STRING>, message VARIANT, payload STRING)
+    RETURNS {TICK_ARRAY} RETURN
     event_unpivot(
-        event_members(members), message, event_stamp(try_variant_get(message, '$.{STAMP_KEY}')))
+        event_members(members), message, payload,
+        event_stamp(try_variant_get(message, '$.{STAMP_KEY}')))
     """,
     f"""
     event_ticks(payload STRING) RETURNS {TICK_ARRAY} RETURN
-    event_parsed_ticks(from_json(payload, 'map<string,string>'), try_parse_json(payload))
+    event_parsed_ticks(from_json(payload, 'map<string,string>'), try_parse_json(payload), payload)
     """,
     f"""
     parse_event(payload STRING) RETURNS STRING RETURN

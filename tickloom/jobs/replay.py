@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.functions import messages
 from tickloom.functions.clock import SECOND
 from tickloom.operators.series import Series, position
-from tickloom.operators.ticks import finite_ticks
+from tickloom.operators.ticks import dedup_ticks, finite_ticks
 from tickloom.sources.topics import Topic
+from tickloom.workspace import materialize
 
 LAYER_HEADER = "layer"
 
@@ -20,11 +21,11 @@ def replay_messages(ticks: DataFrame) -> DataFrame:
     A message names an asset once, so an asset's second price at one instant goes into a second
     message, or *layer*, which a header numbers. An asset named like the stamp cannot be sent.
     """
-    sendable = finite_ticks(ticks).where(F.col("name") != messages.STAMP_KEY)
+    sendable = dedup_ticks(finite_ticks(ticks)).where(F.col("name") != messages.STAMP_KEY)
     prices = F.map_from_entries(F.collect_list(F.struct("name", F.col("price").cast("string"))))
     text = messages.encode_message(F.col("prices"), F.col("ts"), SECOND)
     return (
-        Series(sendable, ["ts", "name"], ["price"])
+        Series(materialize(sendable, "sendable"), ["ts", "name"], ["price"])
         .running(layer=position())
         .groupBy("ts", "layer")
         .agg(prices.alias("prices"))

@@ -12,10 +12,14 @@ from tickloom.functions.messages import CRYPTO, STOCK
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.records import explode_ticks, with_members
 from tickloom.operators.ticks import priced_ticks
+from tickloom.schemas import RECORD_KEY
 
 # How a market-closed notice writes its time.
 NOTICE_PATTERN = "yyyy-MM-dd, HH:mm:ss"
 
+CONNECTION_HEADER = "connection"
+TOO_LARGE = "record too large"
+
 
 def is_heartbeat() -> Column:
     """Whether a frame is the stock feed's heartbeat, to the letter. Never null."""
@@ -31,18 +35,50 @@ def closed_notices(frames: DataFrame) -> DataFrame:
 
 def stamp_frames(frames: DataFrame, feed: str) -> DataFrame:
     """Add ``msg_value``: the frame stamped with its receipt time, or null if it is no object."""
+
+    def stamp(members: Column) -> Column:
+        return messages.encode_message(members, F.col("received_at"), messages.STAMP_UNITS[feed])
+
     frame = F.col("frame")
-    unit = messages.STAMP_UNITS[feed]
-    text = messages.encode_message(F.col("members"), F.col("received_at"), unit)
-    value = messages.restore_huge_numbers(text, original=frame).cast("binary")
+    value = messages.rewrite_exactly(frame, F.col("members"), stamp).cast("binary")
     return with_members(frames, frame).select(*frames.columns, value.alias("msg_value"))
 
 
-def publishable_messages(stamped: DataFrame) -> DataFrame:
-    """The stamped frames that go to the topic, with a header that names their feed."""
-    headers = messages.single_header(messages.FEED_HEADER, F.col("feed"))
-    return stamped.where(F.col("msg_value").isNotNull() & ~is_heartbeat()).select(
-        F.col("received_at").alias("msg_ts"), "msg_value", headers.alias("headers")
+def attempt_sends(stamped: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The stamped frames that are sent, with an ``error_text`` for those that must fail."""
+    is_too_large = F.octet_length("frame") > F.lit(max_bytes).cast("bigint")
+    sends = stamped.where(F.col("msg_value").isNotNull() & ~is_heartbeat())
+    return sends.withColumn("error_text", F.when(is_too_large, TOO_LARGE))
+
+
+def publishable_messages(sends: DataFrame, name_connection: bool = False) -> DataFrame:
+    """The sends that go to the topic, with headers that name their feed and maybe connection."""
+    headers = [messages.single_header(messages.FEED_HEADER, F.col("feed"))]
+    if name_connection:
+        headers.append(messages.single_header(CONNECTION_HEADER, F.col("connection_id")))
+    return sends.where(F.col("error_text").isNull()).select(
+        F.col("received_at").alias("msg_ts"), "msg_value", F.concat(*headers).alias("headers")
+    )
+
+
+def failed_sends(sends: DataFrame) -> DataFrame:
+    """A delivery report, without a position, for each send with an error."""
+    origin = ("connection_id", "feed", "received_at")
+    failed = sends.where(F.col("error_text").isNotNull())
+    return failed.select(F.col("received_at").alias("reported_at"), "error_text", *origin)
+
+
+def confirmed_sends(receipts: DataFrame) -> DataFrame:
+    """A delivery report for each published message. Like the message, it is dated by the frame."""
+    headers, sent_at = F.col("headers"), F.col("msg_ts")
+    return receipts.select(
+        sent_at.alias("reported_at"),
+        *RECORD_KEY,
+        "msg_ts",
+        F.lit(None).cast("string").alias("error_text"),
+        messages.header_text(headers, CONNECTION_HEADER).cast("bigint").alias("connection_id"),
+        messages.header_text(headers, messages.FEED_HEADER).alias("feed"),
+        sent_at.alias("received_at"),
     )
 
 

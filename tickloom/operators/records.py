@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from enum import Enum
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 from tickloom.functions import messages
 from tickloom.functions.clock import LAST_MICROS, MILLISECOND, SECOND, epoch_to_timestamp
 from tickloom.functions.json_values import json_number, json_string
+from tickloom.functions.messages import TradePaths
 from tickloom.functions.sql_functions import register_sql_functions, ticks_from_json
 from tickloom.operators.projection import compute_once
 from tickloom.operators.ticks import stored_forms, unstorable_ticks
 from tickloom.schemas import RECORD_KEY
-from tickloom.session import allow_repeated_json_keys
+from tickloom.session import require_repeated_json_keys
 
 
 class Layout(Enum):
@@ -51,15 +54,17 @@ def decode_envelope(envelopes: DataFrame) -> DataFrame:
 
 def with_members(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``members``: the JSON object in ``text``, parsed once, or null if it is none."""
-    allow_repeated_json_keys(rows.sparkSession)
+    require_repeated_json_keys(rows.sparkSession)
     return compute_once(rows, "members", messages.parse_message(text))
 
 
-def parse_records(envelopes: DataFrame, layout: Layout = Layout.FLAT) -> DataFrame:
+def parse_records(
+    envelopes: DataFrame, layout: Layout = Layout.FLAT, vendors: Sequence[TradePaths] = ()
+) -> DataFrame:
     """Add each record's ``stamp`` and ``ticks``, or the ``reason`` for rejecting it whole.
 
     Prices are still text, since a bad price costs only its own tick. Only a trade message may come
-    wrapped in a JSON string.
+    wrapped in a JSON string. With ``vendors``, their paths say what a trade message is.
     """
     payload, members = F.col("payload"), F.col("members")
     as_flat, as_trade = layout.accepts()
@@ -68,8 +73,10 @@ def parse_records(envelopes: DataFrame, layout: Layout = Layout.FLAT) -> DataFra
 
     parsed = with_members(decode_envelope(envelopes), text)
     parsed = _read_format(parsed, "flat", as_flat, SECOND, messages.unpivot_prices)
-    as_trade &= F.map_contains_key(members, "trades")
-    parsed = _read_format(parsed, "trade", as_trade, MILLISECOND, messages.nested_ticks)
+    lists = [paths.items.partition(".")[0] for paths in vendors] or ["trades"]
+    as_trade &= reduce(or_, (F.map_contains_key(members, key) for key in lists))
+    trades = partial(messages.vendor_ticks, vendors=vendors) if vendors else messages.nested_ticks
+    parsed = _read_format(parsed, "trade", as_trade, MILLISECOND, trades)
 
     ticks = F.coalesce(F.concat("flat_ticks", "trade_ticks"), "flat_ticks", "trade_ticks")
     stamp = F.coalesce("flat_stamp", F.when(F.col("trade_ticks").isNotNull(), F.col("trade_stamp")))
@@ -100,10 +107,12 @@ def _read_format(
     return stamped.withColumn(f"{name}_ticks", ticks)
 
 
-def parse_for_storage(envelopes: DataFrame, layout: Layout = Layout.FLAT) -> DataFrame:
+def parse_for_storage(
+    envelopes: DataFrame, layout: Layout = Layout.FLAT, vendors: Sequence[TradePaths] = ()
+) -> DataFrame:
     """Parsed records, keeping the original bytes only of those bound for the quarantine."""
     rejected_value = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
-    parsed = parse_records(envelopes, layout)
+    parsed = parse_records(envelopes, layout, vendors)
     return parsed.select(*RECORD_KEY, "msg_ts", "reason", rejected_value, "ticks")
 
 

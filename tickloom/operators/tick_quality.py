@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,14 +61,20 @@ def without_spikes(ticks: DataFrame, tolerance: float = SPIKE_TOLERANCE) -> Data
 
 def find_name_variants(ticks: DataFrame) -> DataFrame:
     """The names that differ from a busier one only in case, outer spaces or Unicode form."""
-    spelling = F.collate(F.trim("name"), "UNICODE_CI")
-    busiest_first = Window.partitionBy(spelling).orderBy(F.desc("ticks"), "name")
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    busiest_first = Window.partitionBy("spelling").orderBy(F.desc("ticks"), "name")
     usual = {f"usual_{name}": F.first(name).over(busiest_first) for name in ("name", "ticks")}
     return (
         ticks.groupBy("name")
         .agg(F.count("*").alias("ticks"), F.max("ts").alias("last_ts"))
+        .withColumn("spelling", F.lower(composed(F.trim("name"))))
         .withColumns(usual)
         .where("name != usual_name")
+        .drop("spelling")
     )
 
 

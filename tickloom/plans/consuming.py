@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.jobs.upkeep import daily_inventory
 from tickloom.plans.run import Run, market_topic
 from tickloom.plans.sql_parts import BATCHES, TOPIC
 from tickloom.sources.landed import read_table, stream_table
 from tickloom.streaming import recovery
-from tickloom.streaming.consumer import start_consumer, start_tick_sink
+from tickloom.streaming.consumer import start_consumer, start_tick_sink, start_unattended
+from tickloom.workspace import materialize
 
 LATE_BEFORE = datetime(2024, 2, 29)
 STARTED_AT = datetime(2024, 3, 1)
@@ -139,3 +142,23 @@ def rate_limited_catch_up(
     if records_per_trigger is None:
         records_per_trigger = max((topic.read().count() - 1) // 2, 1)
     return recovery.catch_up(topic, run.table, run.reports, run.checkpoint, records_per_trigger)
+
+
+def unattended_tick_store(spark: SparkSession, data_dir: str, triggers: int = 12) -> DataFrame:
+    """Consume the topic into a copy of the stored ticks that is compacted as the consumer runs.
+
+    The records are spread over at least so many ``triggers``, as on a live topic. Returns for each
+    day its ticks, how many of them were added, and the files that hold them.
+    """
+    run = Run.begin(spark, "unattended")
+    table = run.create_table(read_table(spark, data_dir, "stored_ticks"))
+    before = materialize(daily_inventory(table).selectExpr("tick_date", "ticks AS had"), "days")
+    topic = market_topic(spark, data_dir)
+    limit = max(1, (topic.read().count() - 1) // max(1, triggers - 1))
+    for part, backlog in topic.paced(limit, f"{run.folder}/backlog").items():
+        start_unattended(backlog, table, run.reports, f"{run.checkpoint}/{part}").awaitTermination()
+    added = (F.col("ticks") - F.coalesce("had", F.lit(0))).alias("added")
+    days = daily_inventory(table).join(before, "tick_date", "left")
+    return days.select(
+        "tick_date", "ticks", added, "names", "first_ts", "last_ts", "files", "file_bytes"
+    )

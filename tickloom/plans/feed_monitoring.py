@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import feed_health
+from tickloom.plans.run import raw_frames
 from tickloom.plans.sql_parts import FRAMES, HEARTBEAT
 from tickloom.sources.landed import read_table
 
@@ -16,7 +17,7 @@ def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     reveal. Connections known to just one of the two logs are listed too.
     """
     events = read_table(spark, data_dir, "socket_events")
-    return feed_health.summarise_connections(events, read_table(spark, data_dir, "raw_frames"))
+    return feed_health.summarise_connections(events, raw_frames(spark, data_dir))
 
 
 CONNECTION_SESSIONS_SQL = """
@@ -47,7 +48,7 @@ def market_closed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     A period is an unbroken stretch of heartbeats. ``resumed_at`` is the first other frame after it,
     if the connection got one.
     """
-    return feed_health.find_closed_periods(read_table(spark, data_dir, "raw_frames"))
+    return feed_health.find_closed_periods(raw_frames(spark, data_dir))
 
 
 MARKET_CLOSED_PERIODS_SQL = f"""
@@ -70,7 +71,7 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     A name that is only ever silent is most likely misspelt. The counts are of connections.
     """
     subscriptions = read_table(spark, data_dir, "subscriptions")
-    return feed_health.coverage_by_name(subscriptions, read_table(spark, data_dir, "raw_frames"))
+    return feed_health.coverage_by_name(subscriptions, raw_frames(spark, data_dir))
 
 
 SUBSCRIPTION_COVERAGE_SQL = f"""
@@ -92,4 +93,4 @@ def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     Stored times are receipt times, so this is how far they trail the exchange. A negative delay
     means that the two clocks disagree.
     """
-    return feed_health.hourly_latency(read_table(spark, data_dir, "raw_frames"))
+    return feed_health.hourly_latency(raw_frames(spark, data_dir))

@@ -8,23 +8,38 @@ from pyspark.sql import functions as F
 from tickloom.functions import messages
 from tickloom.operators import frames
 from tickloom.operators.records import decode_envelope, with_members
-from tickloom.plans.run import Run
+from tickloom.plans.run import Run, raw_frames
 from tickloom.plans.sql_parts import FRAMES, HEARTBEAT, json_of_type
+from tickloom.schemas import RECORD_KEY
 from tickloom.sources.landed import read_table, stream_table
+from tickloom.sources.topics import LandedTopic
 from tickloom.streaming.producers import start_producer
 from tickloom.streaming.system import publish_feeds, run_system
 
+MAX_FRAME_BYTES = 1024
+
 
 def _member_count() -> Column:
     return F.size(messages.without_stamp(F.col("members"))).cast("bigint").alias("members")
 
 
+def _read_back(topic: LandedTopic) -> DataFrame:
+    """A topic of both feeds, with each record's ``members``, ``feed`` and ``stamp``."""
+    feed = messages.header_text(F.col("headers"), messages.FEED_HEADER)
+    stamps = (
+        F.when(F.col("feed") == name, messages.message_stamp(F.col("members"), unit))
+        for name, unit in messages.STAMP_UNITS.items()
+    )
+    parsed = with_members(decode_envelope(topic.read()), F.col("payload"))
+    return parsed.withColumn("feed", feed).withColumn("stamp", F.coalesce(*stamps))
+
+
 def _publish_feed(spark: SparkSession, data_dir: str, feed: str, measure: Column) -> DataFrame:
     """Run one producer and read its topic back: text, stamp and a ``measure`` of the members."""
     run = Run.begin(spark, f"{feed}-feed")
     topic = run.create_topic()
-    raw_frames = stream_table(spark, data_dir, "raw_frames")
-    start_producer(raw_frames, feed, topic, run.reports, run.checkpoint).awaitTermination()
+    landed = stream_table(spark, data_dir, "raw_frames")
+    start_producer(landed, feed, topic, run.reports, run.checkpoint).awaitTermination()
     stamp = messages.message_stamp(F.col("members"), messages.STAMP_UNITS[feed])
     published = with_members(decode_envelope(topic.read()), F.col("payload"))
     return published.select("topic", "payload", stamp.alias("stamp"), measure)
@@ -58,17 +73,7 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.begin(spark, "feeds")
     topic = run.create_topic()
     publish_feeds(stream_table(spark, data_dir, "raw_frames"), topic, run.reports, run.checkpoint)
-    members = F.col("members")
-    feed = messages.header_text(F.col("headers"), messages.FEED_HEADER)
-    stamps = (
-        F.when(F.col("feed") == name, messages.message_stamp(members, unit))
-        for name, unit in messages.STAMP_UNITS.items()
-    )
-    return (
-        with_members(decode_envelope(topic.read()), F.col("payload"))
-        .withColumn("feed", feed)
-        .select("topic", "feed", F.coalesce(*stamps).alias("stamp"), _member_count())
-    )
+    return _read_back(topic).select("topic", "feed", "stamp", _member_count())
 
 
 MERGE_FEEDS_SQL = f"""
@@ -79,6 +84,26 @@ WHERE feed IN ('crypto', 'stock') AND body IS NOT NULL AND NOT {HEARTBEAT}
 """
 
 
+def producer_send_log(
+    spark: SparkSession, data_dir: str, max_bytes: int = MAX_FRAME_BYTES
+) -> DataFrame:
+    """Publish both feeds and log every send; returns the log, with the stamp found at each position.
+
+    A frame above ``max_bytes`` fails without stopping any other. The log has the columns of
+    ``delivery_reports``, so the jobs that check deliveries can be run on it.
+    """
+    run = Run.begin(spark, "send-log")
+    landed, topic = stream_table(spark, data_dir, "raw_frames"), run.create_topic()
+    publish_feeds(landed, topic, run.reports, run.checkpoint, max_bytes=max_bytes, log_sends=True)
+    sends = run.reports.sends.read()
+    has_failed = F.col("error_text").isNotNull()
+    stamps = _read_back(topic).select(*RECORD_KEY, "stamp")
+    checked = sends.where(~has_failed).join(stamps, RECORD_KEY, "left")
+    return checked.unionByName(sends.where(has_failed), allowMissingColumns=True).select(
+        "connection_id", "feed", "received_at", *RECORD_KEY, "msg_ts", "stamp", "error_text"
+    )
+
+
 def feeds_to_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both producers and the consumer; returns the table of crypto and stock ticks.
 
@@ -86,8 +111,8 @@ def feeds_to_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
     timed by the frame's receipt.
     """
     run = Run.begin(spark, "system")
-    raw_frames = stream_table(spark, data_dir, "raw_frames")
-    run_system(raw_frames, run.create_topic(), run.table, run.reports, run.checkpoint)
+    landed = stream_table(spark, data_dir, "raw_frames")
+    run_system(landed, run.create_topic(), run.table, run.reports, run.checkpoint)
     return run.table.read()
 
 
@@ -103,7 +128,7 @@ def market_closed_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The feed sends heartbeats in place of trades, so these tell a closed market from a dead socket.
     """
-    return frames.closed_notices(read_table(spark, data_dir, "raw_frames"))
+    return frames.closed_notices(raw_frames(spark, data_dir))
 
 
 MARKET_CLOSED_NOTICES_SQL = f"""
@@ -118,7 +143,7 @@ def subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     Feeds also push prices that nobody asked for, which this leaves out. Ticks keep their repeats
     and their microseconds.
     """
-    ticks = frames.frame_ticks(read_table(spark, data_dir, "raw_frames"))
+    ticks = frames.frame_ticks(raw_frames(spark, data_dir))
     return frames.keep_subscribed(ticks, read_table(spark, data_dir, "subscriptions"))
 
 

@@ -57,8 +57,13 @@ def message_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGE_TICKS_SQL = f"""
 WITH {TOPIC}
 SELECT partition_id, msg_offset, row_number() OVER (PARTITION BY id ORDER BY place) AS tick_no,
-       name, text AS price_text, stamp AS ts
-FROM flat_members
+       name,
+       CASE WHEN abs(number) >= 1e7 OR abs(number) < 0.001 AND number <> 0 THEN regexp_replace(
+           list_filter([printf('%.' || digits || 'E', number) FOR digits IN range(1, 17)],
+                       lambda spelling: spelling::DOUBLE = number)[1], 'E[+]?(-?)0*', 'E\\1')
+           ELSE text END AS price_text,
+       stamp AS ts
+FROM (SELECT *, if(kind = 'DOUBLE', try_cast(text AS DOUBLE), NULL) AS number FROM flat_members)
 """
 
 

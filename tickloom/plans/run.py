@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tickloom.sources.landed import table_path
+from tickloom import schemas
+from tickloom.session import allow_repeated_json_keys
+from tickloom.sources.backlog import SortedBacklog
+from tickloom.sources.landed import read_table, table_path
 from tickloom.sources.reports import Reports
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import LandedTopic
@@ -14,10 +18,17 @@ from tickloom.workspace import run_folder
 
 
 def market_topic(spark: SparkSession, data_dir: str) -> LandedTopic:
-    """The price messages among a data folder's envelopes."""
+    """The price messages among a data folder's envelopes, in a session ready to parse them."""
+    allow_repeated_json_keys(spark)
     return LandedTopic(spark, table_path(data_dir, "envelopes"))
 
 
+def raw_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's socket frames, in a session ready to parse them."""
+    allow_repeated_json_keys(spark)
+    return read_table(spark, data_dir, "raw_frames")
+
+
 @dataclass(frozen=True)
 class Run:
     """A fresh folder with room for a tick table, a topic, reports and saved progress."""
@@ -27,7 +38,8 @@ class Run:
 
     @classmethod
     def begin(cls, spark: SparkSession, label: str) -> Run:
-        """A run whose folder is named after ``label``."""
+        """A run whose folder is named after ``label``, in a session ready to parse messages."""
+        allow_repeated_json_keys(spark)
         return cls(spark, run_folder(spark, label))
 
     @property
@@ -61,3 +73,8 @@ class Run:
     def create_topic(self) -> LandedTopic:
         """An empty topic folder for the run to publish to."""
         return LandedTopic.create(self.spark, f"{self.folder}/topic")
+
+    def backlog(self, data_dir: str, table: str, order: Sequence[str | Column]) -> SortedBacklog:
+        """One of a data folder's tables, to be streamed in this order."""
+        path, folder = table_path(data_dir, table), f"{self.folder}/backlog"
+        return SortedBacklog(self.spark, path, schemas.TABLES[table], order, folder)

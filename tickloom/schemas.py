@@ -14,6 +14,7 @@ DELIVERY_REPORTS = (
     "reported_at timestamp_ntz, topic string, partition_id bigint, msg_offset bigint, "
     "msg_ts timestamp_ntz, error_text string"
 )
+SEND_LOG = f"{DELIVERY_REPORTS}, connection_id bigint, feed string, received_at timestamp_ntz"
 SAVED_OFFSETS = (
     "commit_id bigint, topic string, partition_id bigint, next_offset bigint, "
     "saved_at timestamp_ntz"

@@ -6,17 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session without the web UI. Master, sizing and connectors come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={REPEATED_KEYS_SETTING: "true", **(settings or {})}).getOrCreate()
 
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:
     """Make the last of a JSON object's repeated keys count; Spark's default refuses the object.
 
-    The parsing operators call this themselves. Call it once before using the column functions of
-    :mod:`tickloom.functions.messages` on their own.
+    The ready-made jobs, the producers and the consumer call this when they start. Call it once
+    before using the parsing operators in a session of your own.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
+
+
+def require_repeated_json_keys(spark: SparkSession) -> None:
+    """Refuse to parse in a session that would reject sound messages without a word."""
+    if spark.conf.get(REPEATED_KEYS_SETTING).lower() != "true":
+        raise ValueError(f"set {REPEATED_KEYS_SETTING}, or call allow_repeated_json_keys(spark)")

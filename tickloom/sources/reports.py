@@ -34,6 +34,11 @@ class Reports:
             "closed_notices", "connection_id bigint, received_at timestamp_ntz, time_label string"
         )
 
+    @property
+    def sends(self) -> AppendLog:
+        """A delivery report for each send of a logging producer, with the frame's origin."""
+        return self._log("sends", schemas.SEND_LOG)
+
     @property
     def rejected_records(self) -> AppendLog:
         """Records rejected whole, with their bytes, and single ticks with a bad price."""

@@ -11,15 +11,18 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from itertools import accumulate
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaPackage
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import files
 from tickloom.functions.clock import MILLISECOND, from_instant, micros_of, time_literal
 from tickloom.operators.joins import is_small
 from tickloom.schemas import ENVELOPES
+from tickloom.sources.backlog import Copies, read_files, rows_per_file
 from tickloom.sources.landed import stream_files
 
 DEFAULT_TOPIC = "market_data"
@@ -45,12 +48,19 @@ class Topic(Protocol):
 
     name: str
 
+    @property
+    def min_trigger_seconds(self) -> float:
+        """How long each of a reader's triggers must last for the topic's rate to hold."""
+
     def stream(self, checkpoint: str, start: Start | None = None) -> DataFrame:
         """The records for the query that saves its progress in ``checkpoint``."""
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append one keyless record per row. ``label`` identifies the write across retries."""
 
+    def receipts(self, messages: DataFrame, label: str) -> DataFrame:
+        """The messages published under ``label``, with their topic, partition and offset."""
+
 
 @dataclass(frozen=True)
 class LandedTopic:
@@ -61,6 +71,9 @@ class LandedTopic:
     name: str = DEFAULT_TOPIC
     files_per_trigger: int | None = None
     tolerate_loss: bool = True
+    skipped_files: frozenset[str] = frozenset()
+
+    min_trigger_seconds = 0.0
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC) -> LandedTopic:
@@ -70,7 +83,7 @@ class LandedTopic:
     def read(self) -> DataFrame:
         """Everything landed so far, copies included."""
         reader = self.spark.read.schema(ENVELOPES).option("recursiveFileLookup", True)
-        return reader.parquet(self.path).where(F.col("topic") == self.name)
+        return reader.parquet(self.path).where(self._is_own())
 
     def stream(self, checkpoint: str, start: Start | None = None) -> DataFrame:
         """The records from ``start`` on, by default all. A restart keeps its first start."""
@@ -81,7 +94,7 @@ class LandedTopic:
             self.files_per_trigger,
             recursiveFileLookup=True,
             ignoreMissingFiles=self.tolerate_loss,
-        ).where(F.col("topic") == self.name)
+        ).where(self._is_own())
         offsets = self._first_start(checkpoint, EARLIEST if start is None else start)
         if offsets is None:
             return records
@@ -115,22 +128,46 @@ class LandedTopic:
         )
         files.write_once(records, self.path, label)
 
-    def paced(self, records_per_trigger: int, folder: str) -> LandedTopic:
-        """The present backlog as a topic that no trigger reads more than so many records of.
+    def receipts(self, messages: DataFrame, label: str) -> DataFrame:
+        """The records that were landed under ``label``."""
+        return replace(self, path=f"{self.path}/{label}").read()
 
-        Spark limits a file stream by whole files, so the backlog is copied once, without a shuffle,
-        into files of a known size, several of which make up a trigger.
+    def paced(self, records_per_trigger: int, folder: str) -> dict[str, LandedTopic]:
+        """The present backlog as named topics of which no trigger reads more than so many records.
+
+        Spark limits a file stream by whole files. Files within the limit are read where they lie,
+        as many at a time as is safe. Only larger ones are copied, in pieces, into ``folder``.
         """
-        if not files.list_names(self.spark, folder):
+        copies = Copies(self.spark, files.make_folder(self.spark, folder))
+        landed, copied = rows_per_file(self.spark, self.path, ENVELOPES), copies.sources()
+        if large := [uri for uri in landed.keys() - copied if landed[uri] > records_per_trigger]:
             cores = self.spark.sparkContext.defaultParallelism
             width = max(1, min(cores, records_per_trigger // _SMALLEST_PACED_FILE))
-            size = max(1, records_per_trigger // width)
-            files.write_once(self.read(), folder, f"files-of-{size}", maxRecordsPerFile=size)
-        [copy] = files.list_names(self.spark, folder)
-        files_per_trigger = records_per_trigger // int(copy.removeprefix("files-of-"))
-        if files_per_trigger < 1:
-            raise ValueError(f"a limit of {records_per_trigger} records is too low for {copy}")
-        return replace(self, path=f"{folder}/{copy}", files_per_trigger=files_per_trigger)
+            records = read_files(self.spark, large, ENVELOPES).where(self._is_own())
+            copies.add(records, large, maxRecordsPerFile=max(1, records_per_trigger // width))
+            copied.update(large)
+
+        pieces = rows_per_file(self.spark, copies.folder, ENVELOPES).values()
+        if max(pieces, default=0) > records_per_trigger:
+            raise ValueError(f"a limit of {records_per_trigger} records is too low for {folder}")
+        parts = {
+            "whole": (self.path, [rows for uri, rows in landed.items() if uri not in copied]),
+            "pieces": (copies.folder, pieces),
+        }
+        topics = {}
+        for part, (path, sizes) in parts.items():
+            totals = accumulate(sorted(sizes, reverse=True))
+            if count := sum(total <= records_per_trigger for total in totals):
+                topics[part] = replace(
+                    self, path=path, files_per_trigger=count, skipped_files=frozenset(copied)
+                )
+        return topics
+
+    def _is_own(self) -> Column:
+        is_own = F.col("topic") == self.name
+        if self.skipped_files:
+            is_own &= ~F.col("_metadata.file_path").isin(sorted(self.skipped_files))
+        return is_own
 
     def _first_start(self, checkpoint: str, start: Start) -> DataFrame | None:
         """The offsets at which this checkpoint's first run began; ``None`` for the earliest."""
@@ -154,19 +191,27 @@ class LandedTopic:
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector; ``options`` are that connector's.
 
-    A trigger takes at most ``rate`` records per partition for each of its ``trigger_seconds``.
+    A trigger takes at most ``rate`` records per partition for each of its ``trigger_seconds``. The
+    broker is asked for the number of ``partitions`` unless it is given; any that are added later
+    are read too, and share the limit until the next start.
+
     Publishing is at least once, which the tick table's key makes harmless.
     """
 
     spark: SparkSession
     servers: str
     name: str = DEFAULT_TOPIC
-    partitions: int = 1
+    partitions: int | None = None
     rate: float | None = DEFAULT_RATE
     trigger_seconds: float = 1.0
     tolerate_loss: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def min_trigger_seconds(self) -> float:
+        """The time that a trigger's intake stands for."""
+        return 0.0 if self.rate is None else self.trigger_seconds
+
     def stream(self, checkpoint: str, start: Start | None = None) -> DataFrame:
         """The records from ``start`` on, by default new ones. Saved progress overrides it."""
         options = self.reader_options(LATEST if start is None else start)
@@ -176,8 +221,34 @@ class KafkaTopic:
         """Send the messages; a send that the broker refuses fails the write."""
         to_kafka(messages).write.format("kafka").options(**self.writer_options()).save()
 
+    def receipts(self, messages: DataFrame, label: str) -> DataFrame:
+        """The connector confirms a write only as a whole, so partitions and offsets are null."""
+        unknown = F.lit(None).cast("bigint")
+        position = {"topic": F.lit(self.name), "partition_id": unknown, "msg_offset": unknown}
+        return messages.withColumns(position)
+
+    def partition_count(self) -> int:
+        """As given, or as the broker says. Zero if there is no Kafka client to ask with."""
+        if self.partitions is not None:
+            return self.partitions
+        java = self.spark._jvm
+        client = java.org.apache.kafka.clients.admin.AdminClient
+        if isinstance(client, JavaPackage):
+            return 0
+        settings = java.java.util.Properties()
+        for key, value in self.writer_options().items():
+            if key.startswith("kafka."):
+                settings.setProperty(key.removeprefix("kafka."), value)
+        with closing(client.create(settings)) as admin:
+            described = admin.describeTopics([self.name]).allTopicNames().get()
+            return described.get(self.name).partitions().size()
+
     def reader_options(self, start: Start) -> dict[str, str]:
         """The connector options of a subscription."""
+        saved = {}
+        if isinstance(start, DataFrame):
+            saved = dict(start.select("partition_id", "start_offset").collect())
+        offsets = dict.fromkeys(range(self.partition_count()), _KAFKA_EARLIEST_OFFSET) | saved
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -185,10 +256,12 @@ class KafkaTopic:
             "failOnDataLoss": str(not self.tolerate_loss).lower(),
             # Splits a busy partition's offsets over several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-            **self._start_options(start),
+            **self._start_options(start, offsets),
         }
         if self.rate is not None:
-            limit = math.ceil(self.rate * self.partitions * self.trigger_seconds)
+            if not offsets:
+                raise ValueError(f"a rate needs the Kafka connector or {self.name}'s partitions")
+            limit = math.ceil(self.rate * len(offsets) * self.trigger_seconds)
             options["maxOffsetsPerTrigger"] = str(limit)
         return {**options, **self.options}
 
@@ -196,11 +269,8 @@ class KafkaTopic:
         """The connector options of a producer."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def _start_options(self, start: Start) -> dict[str, str]:
+    def _start_options(self, start: Start, offsets: Mapping[int, int]) -> dict[str, str]:
         if isinstance(start, DataFrame):
-            known = start.where(F.col("partition_id").between(0, self.partitions - 1))
-            offsets = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST_OFFSET)
-            offsets.update(known.select("partition_id", "start_offset").collect())
             return {"startingOffsets": json.dumps({self.name: offsets})}
         if isinstance(start, datetime):
             return {

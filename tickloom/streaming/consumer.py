@@ -6,18 +6,20 @@ does not grow with history and no tick is ever refused for being late.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.messages import TradePaths
 from tickloom.jobs.loading import upsert_ticks
 from tickloom.operators.records import Layout, explode_ticks, parse_for_storage, rejected_parts
 from tickloom.operators.ticks import filter_assets, stored_forms
 from tickloom.schemas import RECORD_KEY
+from tickloom.session import allow_repeated_json_keys
 from tickloom.sources.reports import Reports
-from tickloom.sources.tick_table import TickStore
+from tickloom.sources.tick_table import SelfCompacting, TickStore, TickTable
 from tickloom.sources.topics import Start, Topic
 from tickloom.streaming.runner import start_stream
 from tickloom.workspace import cached
@@ -32,27 +34,39 @@ def start_consumer(
     *,
     start: Start | None = None,
     layout: Layout = Layout.FLAT,
+    vendors: Sequence[TradePaths] = (),
     assets: Collection[str] | None = None,
     journal: bool = False,
 ) -> StreamingQuery:
     """Store the ticks of ``topic``, or just those of ``assets``, in ``table``, created if absent.
 
     ``start`` applies only while ``checkpoint`` holds no progress. Rejected messages and bad prices
-    go to ``reports``, and with ``journal`` so does an account of every record read.
+    go to ``reports``, and with ``journal`` so does an account of every record read. With
+    ``vendors``, stock messages are read by those paths. Any partition that appears is followed.
     """
     table.create_if_absent()
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch) as parsed:
-            reports.rejected_records.add(rejected_parts(parsed), label)
+            reports.rejected_records.add_if_any(rejected_parts(parsed), label)
             ticks = explode_ticks(parsed)
             table.merge(stored_forms(ticks if assets is None else filter_assets(ticks, assets)))
             if journal:
                 entries = parsed.select(*RECORD_KEY, F.lit(label).alias("trigger"), "ticks")
                 reports.journal.add(entries, label)
 
-    records = parse_for_storage(topic.stream(checkpoint, start), layout)
-    return start_stream(records, store, checkpoint, interval)
+    envelopes = topic.stream(checkpoint, start)
+    allow_repeated_json_keys(envelopes.sparkSession)
+    records = parse_for_storage(envelopes, layout, vendors)
+    return start_stream(records, store, checkpoint, interval, min_seconds=topic.min_trigger_seconds)
+
+
+def start_unattended(
+    topic: Topic, table: TickTable, reports: Reports, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Store the ticks of both wire formats, and compact the table in place between triggers."""
+    store = SelfCompacting(table)
+    return start_consumer(topic, store, reports, checkpoint, interval, layout=Layout.EITHER)
 
 
 def start_tick_sink(

@@ -8,11 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.messages import STAMP_UNITS, STOCK
 from tickloom.operators.frames import (
+    attempt_sends,
     closed_notices,
+    confirmed_sends,
+    failed_sends,
     malformed_frames,
     publishable_messages,
     stamp_frames,
 )
+from tickloom.session import allow_repeated_json_keys
 from tickloom.sources.reports import Reports
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import start_stream
@@ -26,20 +30,32 @@ def start_producer(
     reports: Reports,
     checkpoint: str,
     interval: str | None = None,
+    *,
+    max_bytes: int | None = None,
+    log_sends: bool = False,
 ) -> StreamingQuery:
     """Publish the JSON objects among one feed's streaming ``frames``, stamped with their receipt.
 
-    Malformed frames, and a notice for each withheld heartbeat, go to ``reports``.
+    Malformed frames, and a notice for each withheld heartbeat, go to ``reports``. A frame above
+    ``max_bytes`` is not published. Its failure is logged there too, and with ``log_sends`` so is
+    every send that succeeded.
     """
     if feed not in STAMP_UNITS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(STAMP_UNITS)}")
 
     def publish(batch: DataFrame, label: str) -> None:
         with cached(batch) as stamped:
-            reports.malformed_frames.add(malformed_frames(stamped), label)
+            reports.malformed_frames.add_if_any(malformed_frames(stamped), label)
             if feed == STOCK:
-                reports.closed_notices.add(closed_notices(stamped), label)
-            topic.publish(publishable_messages(stamped), label)
-
+                reports.closed_notices.add_if_any(closed_notices(stamped), label)
+            sends = attempt_sends(stamped, max_bytes)
+            messages = publishable_messages(sends, name_connection=log_sends)
+            topic.publish(messages, label)
+            if max_bytes is not None:
+                reports.sends.add_if_any(failed_sends(sends), f"{label}-failed")
+            if log_sends:
+                reports.sends.add(confirmed_sends(topic.receipts(messages, label)), label)
+
+    allow_repeated_json_keys(frames.sparkSession)
     own_frames = frames.where(F.col("feed") == feed)
     return start_stream(stamp_frames(own_frames, feed), publish, checkpoint, interval)

@@ -59,7 +59,7 @@ def resume_from_commits(
     query.awaitTermination()
 
     progress = (
-        last_commits.join(_intake_of(query, reports), "partition_id", "full")
+        last_commits.join(_intake_of(reports, query), "partition_id", "full")
         .fillna({"records": 0, "ticks": 0, "commit_id": 0})
         .withColumn("start_offset", F.coalesce("start_offset", "first_offset"))
         .withColumn("end_offset", F.coalesce(F.col("last_offset") + 1, "start_offset"))
@@ -88,15 +88,18 @@ def catch_up(
 
     A live topic needs none of this: :class:`~tickloom.sources.topics.KafkaTopic` has a ``rate``.
     """
-    backlog = topic.paced(records_per_trigger, f"{checkpoint}/backlog")
-    query = start_consumer(backlog, table, reports, f"{checkpoint}/consumer", journal=True)
-    query.awaitTermination()
-    intake = _intake_of(query, reports)
+    table.create_if_absent()
+    queries = []
+    for part, backlog in topic.paced(records_per_trigger, f"{checkpoint}/backlog").items():
+        queries.append(start_consumer(backlog, table, reports, f"{checkpoint}/{part}", journal=True))
+        queries[-1].awaitTermination()
+    intake = _intake_of(reports, *queries)
     return intake.select("partition_id", "records", "last_offset", "ticks", "triggers")
 
 
-def _intake_of(query: StreamingQuery, reports: Reports) -> DataFrame:
-    return intake_by_partition(reports.journal.read().where(F.col("trigger").startswith(query.id)))
+def _intake_of(reports: Reports, *queries: StreamingQuery) -> DataFrame:
+    query_id = F.regexp_replace("trigger", "-[0-9]+$", "")
+    return intake_by_partition(reports.journal.read().where(query_id.isin([q.id for q in queries])))
 
 
 @dataclass

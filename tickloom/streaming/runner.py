@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,16 +15,19 @@ def start_stream(
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
+    min_seconds: float = 0.0,
 ) -> StreamingQuery:
-    """Call ``write`` with each micro-batch and a label for it.
+    """Call ``write`` with each micro-batch and a label for it, at most once in ``min_seconds``.
 
     After a failure Spark repeats the unfinished batch under the same label. Labels include the
     query's saved identity, so a job begun anew with a fresh checkpoint never reuses one.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        due = time.monotonic() + min_seconds
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{query_id}-{batch_id:010d}")
+        time.sleep(max(0.0, due - time.monotonic()))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

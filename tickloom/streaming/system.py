@@ -24,19 +24,30 @@ def _start_producers(
     reports: Reports,
     checkpoint: str,
     interval: str | None = None,
+    **options,
 ) -> list[StreamingQuery]:
     producers = []
     for feed in STAMP_UNITS:
-        query = start_producer(frames, feed, topic, reports, f"{checkpoint}/{feed}", interval)
+        progress = f"{checkpoint}/{feed}"
+        query = start_producer(frames, feed, topic, reports, progress, interval, **options)
         stack.callback(query.stop)
         producers.append(query)
     return producers
 
 
-def publish_feeds(frames: DataFrame, topic: Topic, reports: Reports, checkpoint: str) -> None:
+def publish_feeds(
+    frames: DataFrame,
+    topic: Topic,
+    reports: Reports,
+    checkpoint: str,
+    *,
+    max_bytes: int | None = None,
+    log_sends: bool = False,
+) -> None:
     """Work off both feeds' streaming ``frames`` side by side, into one topic."""
+    options = {"max_bytes": max_bytes, "log_sends": log_sends}
     with ExitStack() as stack:
-        for producer in _start_producers(stack, frames, topic, reports, checkpoint):
+        for producer in _start_producers(stack, frames, topic, reports, checkpoint, **options):
             producer.awaitTermination()
 
 
