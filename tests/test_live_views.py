@@ -20,8 +20,10 @@ from tickloom import schemas
 from tickloom.operators.records import topic_ticks
 from tickloom.operators.ticks import stored_forms
 from tickloom.plans import live
+from tickloom.sources import landed
+from tickloom.sources.backlog import SortedBacklog
 from tickloom.sources.landed import read_table, stream_files
-from tickloom.sources.outputs import RollupTable
+from tickloom.sources.outputs import AppendLog, RollupTable
 from tickloom.sources.tick_table import TickTable
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.monitors import FeedHealth, LatestPrices
@@ -126,6 +128,44 @@ def test_jumps_are_raised_once_however_batches_are_grouped(
     assert_same_rows(view.read(), query(awkward_dir, live.STREAM_PRICE_JUMPS_SQL))
 
 
+@pytest.mark.parametrize("interleaved", [False, True])
+@pytest.mark.parametrize(
+    "job, sql, table",
+    [
+        (live.stream_closed_bars, live.STREAM_CLOSED_BARS_SQL, "envelopes"),
+        (live.stream_price_jumps, live.STREAM_PRICE_JUMPS_SQL, "tick_batches"),
+    ],
+    ids=["closed-bars", "jumps"],
+)
+def test_results_do_not_depend_on_the_size_of_triggers(
+    spark, sample_dir, tmp_path, monkeypatch, job, sql, table, interleaved
+):
+    rows, triggers, add = table_rows(sample_dir, table), set(), AppendLog.add
+    kinds = {kind: number for number, kind in enumerate(dict.fromkeys(row[1] for row in rows))}
+    for part in range(4):
+        own = rows[part::4] if interleaved else [row for row in rows if kinds[row[1]] % 4 == part]
+        land(tmp_path / f"{table}.parquet", schemas.TABLES[table], own)
+    monkeypatch.setattr(landed, "BYTES_PER_TRIGGER", 1)
+    monkeypatch.setattr(AppendLog, "add", lambda *call: triggers.add(call[2]) or add(*call))
+    assert_same_rows(job(spark, str(tmp_path)), query(sample_dir, sql))
+    assert len(triggers) >= 4
+
+
+def test_a_batch_that_lands_too_late_fails_the_jump_watch(spark, tmp_path, checkpoint):
+    view, schema = PriceJumps(spark, str(tmp_path / "view")), schemas.TICK_BATCHES
+
+    def watch(batch_id):
+        path = land(tmp_path / "batches", schema, [(batch_id, "a", str(batch_id), at(batch_id))])
+        backlog = SortedBacklog(spark, path, schema, view.order(), str(tmp_path / "sorted"))
+        backlog.feed(view.start(backlog.stream(), checkpoint), None)
+
+    watch(1)
+    watch(3)
+    assert rows_of(view.read()) == [("a", at(3), 3.0, 3, 1.0, at(1))]
+    with pytest.raises(StreamingQueryException, match="batch 2 arrived out of order"):
+        watch(2)
+
+
 @pytest.mark.parametrize("owner, method", [(RollupTable, "add"), (TickTable, "append")])
 def test_a_view_survives_a_failure_in_either_write(
     spark, deliver, tmp_path, checkpoint, monkeypatch, owner, method
@@ -154,12 +194,12 @@ def test_closed_bars_are_final_and_every_other_tick_is_set_aside(
 
     send((1, 10, 10), (1, 10, 11), (2, 659, 659))
     assert view.read().count() == 0
-    send((3, 5, 660), (4, 6, 661), (5, 660, 660), (6, 9_000, 660))
+    send((3, 5, 660), (4, 6, 661), (5, 780, 780), (6, 9_000, 660))
     first_bar = ("a", at(), 3.0, 3.0, 1.0, 1.0, 2)
     assert rows_of(view.read()) == [first_bar]
     finished = send((7, 20, 20), (8, 60, 60), (9, 3_000, 3_000))
 
-    lone_ticks = {60: 8.0, 600: 2.0, 660: 5.0}
+    lone_ticks = {60: 8.0, 600: 2.0, 780: 5.0}
     later_bars = [("a", at(start), *[price] * 4, 1) for start, price in lone_ticks.items()]
     assert_same_rows(view.read(), [first_bar, *later_bars])
     assert_same_rows(

@@ -20,6 +20,7 @@ from tickloom.cli.options import (
     stream_options,
     table_options,
     topic_options,
+    trade_paths,
 )
 from tickloom.functions.messages import STAMP_UNITS
 from tickloom.plans.catalog import all_jobs
@@ -43,13 +44,28 @@ def _command_options() -> dict[Callable, list[Options]]:
     ]
     ingest = [topic_options, stream_options, reports_option]
     return {
-        commands.produce: [_option("feed", choices=list(STAMP_UNITS)), frame_options, *ingest],
+        commands.produce: [
+            _option("feed", choices=list(STAMP_UNITS)),
+            frame_options,
+            *ingest,
+            _option("--max-bytes", type=int, help="log larger frames as failed sends"),
+            _option("--log-sends", action="store_true", help="log successful sends too"),
+        ],
         commands.consume: [
             *ingest,
             store_options,
             layout_option,
             _option("--start", type=starting_position, help="earliest, latest or an ISO time"),
             _option("--assets", nargs="+", help="store only these names"),
+            _option(
+                "--vendor",
+                type=trade_paths,
+                action="append",
+                default=[],
+                metavar="ITEMS,NAME,PRICE",
+                help="read stock messages by these dotted paths; may be repeated",
+            ),
+            _option("--compact", action="store_true", help="merge small files between triggers"),
         ],
         commands.resume: [
             _option("--offsets", required=True, help="the table of saved offsets"),
@@ -70,9 +86,13 @@ def _command_options() -> dict[Callable, list[Options]]:
         commands.repair: [*landed, store_options, label_option],
         commands.compact: [
             table_options,
-            _option("--into", required=True, metavar="NAMESPACE.TABLE"),
+            _option("--into", metavar="NAMESPACE.TABLE", help="rewrite all rows into this table"),
             _option("--days", nargs="+", type=date.fromisoformat),
         ],
+        commands.retract: [
+            _option("--labels", required=True, help="the table of ticks labelled as bad or sound"),
+            table_options,
+        ],
         commands.thin: [
             store_options,
             _option("--into", required=True, metavar="FOLDER"),

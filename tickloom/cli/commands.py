@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import files, schemas
 from tickloom.cli.options import existing_store, interval_of, store_of, table_of, topic_of
@@ -13,10 +14,11 @@ from tickloom.jobs.replay import replay_ticks
 from tickloom.operators.reads import read_ticks
 from tickloom.operators.records import Layout, topic_ticks
 from tickloom.plans.catalog import all_jobs
+from tickloom.sources.backlog import SortedBacklog
 from tickloom.sources.landed import read_frames, stream_files
 from tickloom.sources.outputs import AppendLog
 from tickloom.sources.reports import Reports
-from tickloom.sources.tick_table import TickTable
+from tickloom.sources.tick_table import SelfCompacting, TickTable
 from tickloom.sources.topics import LandedTopic
 from tickloom.streaming import recovery
 from tickloom.streaming.closed_bars import ClosedBars
@@ -47,20 +49,26 @@ def produce(spark: SparkSession, args: Namespace) -> None:
     """Stamp one feed's landed frames and publish them to the topic."""
     frames = _frames(spark, args)
     topic, reports = topic_of(spark, args, create=True), Reports(spark, args.reports)
-    query = start_producer(frames, args.feed, topic, reports, args.checkpoint, interval_of(args))
-    query.awaitTermination()
+    sending = {"max_bytes": args.max_bytes, "log_sends": args.log_sends}
+    start_producer(
+        frames, args.feed, topic, reports, args.checkpoint, interval_of(args), **sending
+    ).awaitTermination()
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Store the topic's ticks in the tick table."""
+    store, layout = store_of(spark, args), Layout(args.layout)
+    if args.vendor and layout is Layout.FLAT:
+        raise SystemExit("--vendor needs a --layout that accepts stock messages")
     start_consumer(
         topic_of(spark, args),
-        store_of(spark, args),
+        SelfCompacting(store) if args.compact and isinstance(store, TickTable) else store,
         Reports(spark, args.reports),
         args.checkpoint,
         interval_of(args),
         start=args.start,
-        layout=Layout(args.layout),
+        layout=layout,
+        vendors=args.vendor,
         assets=args.assets,
     ).awaitTermination()
 
@@ -91,7 +99,7 @@ def system(spark: SparkSession, args: Namespace) -> None:
 def sink(spark: SparkSession, args: Namespace) -> None:
     """Store landed batches of parsed ticks in the tick table."""
     table, reports = store_of(spark, args), Reports(spark, args.reports)
-    batches = _batches(spark, args)
+    batches = stream_files(spark, args.batches, schemas.TICK_BATCHES, args.files_per_trigger)
     start_tick_sink(batches, table, reports, args.checkpoint, interval_of(args)).awaitTermination()
 
 
@@ -111,14 +119,22 @@ def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return loading.repair_dead_letters(letters, table, Reports(spark, args.reports), args.label)
 
 
-def compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite the tick table, or some of its days, into another one in key order."""
+def compact(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Merge the tick table's small files in place, or rewrite it into another one in key order."""
+    if args.into is None:
+        return existing_store(spark, args).compact(args.days)
     if args.into == args.table:
         raise SystemExit("--into must name another table than --table")
     target = TickTable.named(spark, args.into, args.warehouse)
     return upkeep.compact(existing_store(spark, args).read(args.days), target)
 
 
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Delete confirmed misprints from the tick table, so that no later load brings them back."""
+    labels = spark.read.schema(schemas.TICK_REVIEWS).parquet(args.labels)
+    upkeep.retract_misprints(existing_store(spark, args), labels)
+
+
 def thin(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the tick table with its older history thinned to hourly closes."""
     return upkeep.apply_retention(existing_store(spark, args).read(), args.into, args.full_days)
@@ -138,7 +154,13 @@ def read(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def watch_topic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a live view of the topic's ticks."""
-    return _follow_topic(spark, args, TOPIC_VIEWS[args.view](spark, args.folder))
+    view, topic = TOPIC_VIEWS[args.view](spark, args.folder), topic_of(spark, args)
+    if not (isinstance(view, ClosedBars) and isinstance(topic, LandedTopic)):
+        return _follow_topic(spark, args, view)
+    backlog = SortedBacklog(spark, topic.path, schemas.ENVELOPES, view.ORDER, _backlog_folder(args))
+    records = backlog.stream(args.files_per_trigger).where(F.col("topic") == topic.name)
+    backlog.feed(view.start(records, args.checkpoint, interval_of(args)), args.every)
+    return view.read()
 
 
 def watch_breakouts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -159,7 +181,10 @@ def watch_sends(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch_jumps(spark: SparkSession, args: Namespace) -> DataFrame:
     """Raise an alert for each sudden price move in landed tick batches."""
     view = PriceJumps(spark, args.folder)
-    view.start(_batches(spark, args), args.checkpoint, interval_of(args)).awaitTermination()
+    schema, folder = schemas.TICK_BATCHES, _backlog_folder(args)
+    backlog = SortedBacklog(spark, args.batches, schema, view.order(), folder)
+    batches = backlog.stream(args.files_per_trigger)
+    backlog.feed(view.start(batches, args.checkpoint, interval_of(args)), args.every)
     return view.read()
 
 
@@ -180,8 +205,8 @@ def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_frames(spark, args.frames, args.files_per_trigger, args.frames_format)
 
 
-def _batches(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_files(spark, args.batches, schemas.TICK_BATCHES, args.files_per_trigger)
+def _backlog_folder(args: Namespace) -> str:
+    return f"{args.folder}/backlog"
 
 
 def _follow_topic(

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tickloom import files
+from tickloom.functions.messages import TradePaths
 from tickloom.operators.records import Layout
 from tickloom.sources.tick_table import CassandraTickTable, TickStore, TickTable
 from tickloom.sources.topics import (
@@ -37,6 +38,14 @@ def starting_position(text: str) -> Start:
     return text if text in (EARLIEST, LATEST) else datetime.fromisoformat(text)
 
 
+def trade_paths(text: str) -> TradePaths:
+    """Parse ``ITEMS,NAME,PRICE``."""
+    paths = text.split(",")
+    if len(paths) != len(TradePaths._fields):
+        raise ArgumentTypeError(f"expected ITEMS,NAME,PRICE, not {text!r}")
+    return TradePaths(*paths)
+
+
 def frame_options(parser: ArgumentParser) -> None:
     """Where socket frames land, and in what format."""
     group = parser.add_argument_group("frames")
@@ -49,7 +58,7 @@ def topic_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("topic")
     group.add_argument("--broker", required=True, help=f"{KAFKA_SCHEME}HOST:PORT, or a folder")
     group.add_argument("--topic", default=DEFAULT_TOPIC)
-    group.add_argument("--partitions", type=int, default=1, help="of the topic on Kafka")
+    group.add_argument("--partitions", type=int, help="on Kafka; by default the broker is asked")
     group.add_argument(
         "--rate",
         type=float,

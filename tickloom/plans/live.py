@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators.records import topic_ticks
 from tickloom.operators.ticks import stored_forms
@@ -16,7 +17,8 @@ from tickloom.plans.sql_parts import (
     TOPIC,
     json_of_type,
 )
-from tickloom.sources.landed import ALL_FILES, read_table, stream_table
+from tickloom.sources.landed import read_table, stream_table
+from tickloom.sources.topics import DEFAULT_TOPIC
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.monitors import FeedHealth, LatestPrices
 from tickloom.streaming.price_jumps import PriceJumps
@@ -55,15 +57,15 @@ SELECT name, date_trunc('minute', ts) AS bar_start, {BAR_COLUMNS} FROM live GROU
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute bars published once and for all, ten minutes after their end.
+    """The minute bars published once and for all, with the ticks sent within ten minutes of them.
 
     For readers that cannot take corrections. Later ticks are set aside with a reason, and the bars
-    of the last minutes stay open until time moves on.
+    of the last minutes stay open until time moves on. The backlog is read in order of sending.
     """
     run = Run.begin(spark, "closed-bars")
     view = ClosedBars(spark, run.output)
-    records = market_topic(spark, data_dir).stream(run.checkpoint)
-    view.start(records, run.checkpoint).awaitTermination()
+    records = run.backlog(data_dir, "envelopes", ClosedBars.ORDER).stream()
+    view.start(records.where(F.col("topic") == DEFAULT_TOPIC), run.checkpoint).awaitTermination()
     return view.read()
 
 
@@ -73,7 +75,7 @@ punctual AS (
     SELECT DISTINCT name, price, ts, date_trunc('minute', ts) AS bar_start FROM flat_ticks
     WHERE price > 0 AND msg_ts BETWEEN ts - INTERVAL 1 MINUTE AND bar_start + INTERVAL 11 MINUTE)
 SELECT name, bar_start, {BAR_COLUMNS} FROM punctual
-WHERE bar_start + INTERVAL 11 MINUTE <= (SELECT max(ts) FROM punctual) GROUP BY ALL
+WHERE bar_start + INTERVAL 13 MINUTE <= (SELECT max(ts) FROM punctual) GROUP BY ALL
 """
 
 
@@ -129,8 +131,7 @@ def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = Run.begin(spark, "price-jumps")
     view = PriceJumps(spark, run.output)
-    # Landed files need not follow the order of batches, but one trigger orders all that it reads.
-    batches = stream_table(spark, data_dir, "tick_batches", ALL_FILES)
+    batches = run.backlog(data_dir, "tick_batches", PriceJumps.order()).stream()
     view.start(batches, run.checkpoint).awaitTermination()
     return view.read()
 

@@ -9,7 +9,6 @@ from tickloom import files, schemas
 # Without a limit in files, a backlog is worked off in triggers of this size. That bounds what a
 # trigger caches and what a failure makes it repeat.
 BYTES_PER_TRIGGER = 256 << 30
-ALL_FILES = (1 << 31) - 1
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom import files
 from tickloom.functions.clock import (
     MILLISECOND,
     MINUTE,
@@ -34,24 +35,28 @@ _ORIGIN = ["partition_id", "msg_offset"]
 
 @dataclass(frozen=True)
 class ClosedBars:
-    """Publishes a bar when tick time has moved ``lateness`` past its end.
+    """Publishes a bar once tick time shows that no punctual tick for it can still be sent.
 
     A watermark closes the bars and frees their state. Every positive tick either counts in its bar
     or is set aside with one of these reasons:
 
     ``sent_late``
-        Its record reached the broker more than ``lateness`` after the bar's end. This does not
-        depend on triggers, so working off a backlog gives the bars of a live run.
+        Its record reached the broker more than ``lateness`` after the bar's end.
     ``ahead_of_clock``
         It is stamped in the broker's future, and would have closed every open bar.
     ``bar_closed``
         It was sent in time but read after its bar had closed.
+
+    The last cannot happen to records that come in ``ORDER``, as a sorted backlog delivers them.
+    The bars are then the same however the records are cut into triggers.
     """
 
     spark: SparkSession
     folder: str
     lateness: int = DEFAULT_LATENESS
 
+    ORDER = ("msg_ts", *_ORIGIN)
+
     @property
     def bars(self) -> AppendLog:
         """The log of published bars, which other jobs can follow as a file stream."""
@@ -71,11 +76,15 @@ class ClosedBars:
         bars = self._close(ticks.where(F.col("reason").isNull()))
 
         def publish(batch: DataFrame, label: str) -> None:
-            is_closed = F.unix_millis("minute") <= self._closed_through(checkpoint, label)
+            # Spark refuses a batch's rows by the watermark with which the batch before it began.
+            number = batch_number(label)
+            is_closed = F.unix_millis("minute") <= max(0, self._newest(number - 2) - self._delay)
             reason = F.coalesce("reason", F.when(is_closed, "bar_closed")).alias("reason")
             with cached(batch) as rows:
                 # Spark saves its state only if the batch is read, also when both writes are done.
-                rows.count()
+                counted = F.when(F.col("tick.reason").isNull(), F.unix_millis("tick.minute"))
+                newest = max(rows.agg(F.max(counted)).first()[0] or 0, self._newest(number - 1))
+                files.write_text(self.spark, self._clock(number), str(newest))
                 self.bars.add(rows.where("bar IS NOT NULL").select("bar.*"), label)
                 judged = rows.select("tick.*").select(*_ORIGIN, *TICK_KEY, reason)
                 self.set_aside.add(judged.where("reason IS NOT NULL"), label)
@@ -101,18 +110,21 @@ class ClosedBars:
     def _close(self, ticks: DataFrame) -> DataFrame:
         bars = (
             ticks.select(*TICK_KEY, "minute")
-            .withWatermark("minute", f"{(MINUTE + self.lateness) // MILLISECOND} milliseconds")
+            .withWatermark("minute", f"{self._delay} milliseconds")
             .dropDuplicates()
             .groupBy("name", "minute")
             .agg(*bar_measures())
         )
         return present_bars(bars.withColumn("bar_start", from_instant(F.col("minute"))))
 
-    def _closed_through(self, checkpoint: str, label: str) -> int:
-        """The watermark by which Spark drops this batch's rows: the one it logged for the last."""
-        number = batch_number(label)
-        if number == 0:
-            return 0
-        entry = f"{checkpoint}/offsets/{number - 1}"
-        logged = self.spark.read.json(entry, schema="batchWatermarkMs bigint")
-        return logged.agg(F.max("batchWatermarkMs")).first()[0]
+    @property
+    def _delay(self) -> int:
+        """Milliseconds from a bar's start to the first tick time that proves it complete."""
+        return (MINUTE + self.lateness + CLOCK_TOLERANCE) // MILLISECOND + 1
+
+    def _clock(self, batch: int) -> str:
+        """Where a batch notes the newest minute so far. Only the last three notes are needed."""
+        return f"{self.folder}/clock/{batch % 3}"
+
+    def _newest(self, batch: int) -> int:
+        return int(files.read_text(self.spark, self._clock(batch))) if batch >= 0 else 0

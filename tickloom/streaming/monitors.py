@@ -1,4 +1,4 @@
-"""Live tables kept by Spark's streaming aggregation, whose state is no larger than the result."""
+"""Live tables that need no memory of single ticks."""
 
 from __future__ import annotations
 
@@ -17,17 +17,6 @@ from tickloom.sources.outputs import RollupTable, keep_greatest
 from tickloom.streaming.runner import start_stream
 
 
-def _start_upserts(
-    aggregate: DataFrame, table: RollupTable, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    # Spark saves its state only if the batch is read, so a repeated one is written again under a
-    # new label. Its rows then merely replace themselves.
-    def upsert(changed: DataFrame, _: str) -> None:
-        table.add(changed, uuid.uuid4().hex)
-
-    return start_stream(aggregate, upsert, checkpoint, interval, output_mode="update")
-
-
 @dataclass(frozen=True)
 class LatestPrices:
     """Each asset's and stock's newest positive price, and the first record that carried it."""
@@ -41,7 +30,13 @@ class LatestPrices:
         """Keep the table up to date with a stream of records in either wire format."""
         ticks = topic_ticks(envelopes, "partition_id", "msg_offset", layout=Layout.EITHER)
         newest = self._table.combine(positive_ticks(ticks))
-        return _start_upserts(newest, self._table, checkpoint, interval)
+
+        # Spark saves its state, a row per name, only if the batch is read. So a repeated batch is
+        # written again under a new label, and its rows merely replace themselves.
+        def upsert(changed: DataFrame, _: str) -> None:
+            self._table.add(changed, uuid.uuid4().hex)
+
+        return start_stream(newest, upsert, checkpoint, interval, output_mode="update")
 
     def read(self) -> DataFrame:
         """One row per name."""
@@ -64,8 +59,12 @@ class FeedHealth:
     def start(
         self, frames: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Keep the counts up to date with a stream of frames, late ones included."""
-        return _start_upserts(count_frames(frames), self._table, checkpoint, interval)
+        """Keep the counts up to date with a stream of frames, late ones included, without state."""
+
+        def count(batch: DataFrame, label: str) -> None:
+            self._table.add(count_frames(batch), label)
+
+        return start_stream(frames, count, checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row per feed and minute."""
@@ -77,5 +76,10 @@ class FeedHealth:
             "feed string, minute_start timestamp_ntz, frames bigint, heartbeats bigint, "
             "malformed bigint, ticks bigint, bad_prices bigint"
         )
-        newest = keep_greatest(["feed", "minute_start"], ["frames"])
-        return RollupTable(self.spark, self.folder, schema, newest)
+        return RollupTable(self.spark, self.folder, schema, _add_counts)
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    keys = ["feed", "minute_start"]
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    return counts.groupBy(keys).agg(*sums)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom import files
+from tickloom.functions.clock import to_micros, truncate_millis
 from tickloom.operators.series import Series, running_max
 from tickloom.operators.ticks import positive_ticks, stored_forms
 from tickloom.schemas import STORED_TICKS, TICK_KEY
 from tickloom.sources.outputs import AppendLog, RollupTable, keep_greatest
-from tickloom.streaming.runner import start_stream
+from tickloom.streaming.runner import batch_number, start_stream
 from tickloom.workspace import cached
 
 
@@ -29,6 +32,11 @@ class PriceJumps:
     folder: str
     threshold: float = 0.02
 
+    @staticmethod
+    def order() -> list[Column]:
+        """The order in which ticks must be spread over triggers. A large batch may span several."""
+        return [F.col("batch_id"), truncate_millis(F.col("ts")), F.col("name")]
+
     @property
     def alerts(self) -> AppendLog:
         """The log of alerts, which other jobs can follow as a file stream."""
@@ -47,10 +55,11 @@ class PriceJumps:
     def start(
         self, batches: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Watch a stream of tick batches, which must arrive whole and by ascending ``batch_id``."""
+        """Watch a stream of tick batches. It fails if a trigger breaks :meth:`order`."""
 
         # In this order a failure at any point is safe: a repeated batch finds its alerts written.
         def watch(batch: DataFrame, label: str) -> None:
+            self._check_order(batch, label)
             with cached(self._first_arrivals(batch)) as arrivals:
                 self.alerts.add(self._jumps(arrivals), label)
                 arrived = arrivals.where(F.col("batch_id").isNotNull()).select(TICK_KEY)
@@ -62,6 +71,16 @@ class PriceJumps:
         """The alerts raised so far."""
         return self.alerts.read()
 
+    def _check_order(self, ticks: DataFrame, label: str) -> None:
+        """Each trigger notes how far it came, in turn in one of two files, for the next to check."""
+        number, place = batch_number(label), F.struct("batch_id", to_micros(F.col("ts")), "name")
+        first, last = ticks.agg(F.min(place), F.max(place)).first()
+        own, before = (f"{self.folder}/reached/{batch % 2}" for batch in (number, number - 1))
+        reached = json.loads(files.read_text(self.spark, before)) if number else None
+        if first and reached and list(first) <= reached:
+            raise ValueError(f"batch {first[0]} arrived out of order, after batch {reached[0]}")
+        files.write_text(self.spark, own, json.dumps(last or reached))
+
     def _first_arrivals(self, ticks: DataFrame) -> DataFrame:
         """The first tick to arrive for each name and time; remembered ones have no batch."""
         first = F.min(F.struct("batch_id", (-F.col("price")).alias("descending"), "price"))

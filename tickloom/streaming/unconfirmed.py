@@ -70,10 +70,12 @@ class UnconfirmedSends:
         )
 
     def _judge(self, records: DataFrame, new_spans: DataFrame) -> DataFrame:
-        extent = Extent.of(records, "msg_ts").widened(math.ceil(2 * self.tolerance / MINUTE))
-        known_spans = self._confirmations.read_within(extent)
+        reach = math.ceil(2 * self.tolerance / MINUTE)
+        known_spans = self._confirmations.read_within(Extent.of(records, "msg_ts").widened(reach))
         opened = self._join(records.distinct(), known_spans, "left_anti")
-        closed = self._join(self.read(), new_spans, "left_semi")
+        is_near = Extent.of(new_spans, "first_at").widened(reach).covers(F.col("msg_ts"))
+        listed = self._verdicts.partials().where(is_near & ~F.col("is_confirmed")).select(_RECORD)
+        closed = self._join(listed, new_spans, "left_semi")
         return opened.withColumn("is_confirmed", F.lit(False)).unionByName(
             closed.withColumn("is_confirmed", F.lit(True))
         )
