@@ -20,6 +20,7 @@ from tests.support import (
     rows_of,
 )
 from tickloom.functions.clock import MINUTE, quotient, shift, time_literal
+from tickloom.models import factors as factor_model
 from tickloom.models.day_kinds import cluster_days
 from tickloom.models.direction import forecast_direction
 from tickloom.models.factors import principal_factors
@@ -91,6 +92,23 @@ def test_without_labels_an_outlier_still_scores_highest(spark):
     assert [row["price"] for row in result.predictions.where("score > 0.5").collect()] == [70.0]
 
 
+def test_one_label_of_each_kind_is_learned_from(spark):
+    rows = [("a", 70.0 if step == 4 else 100.0 + step % 2, at(step)) for step in range(9)]
+    # The labels contradict common sense, so only a model that was fitted to them can follow.
+    labels = frame(spark, TICK_REVIEWS, [(*rows[4], False), (*rows[1], True)])
+    result = score_misprints(frame(spark, STORED_TICKS, rows), labels, at(days=1))
+    assert result.quality["is_trained"]
+    assert result.predictions.orderBy("score").first()["price"] == 70.0
+
+
+@pytest.mark.parametrize("hours", [0, 1, 2, 12])
+def test_any_number_of_training_hours_is_fitted(spark, hours):
+    rows = [("a", 100.0 + step % 6 * (1 + step // 6 % 5) / 20, at(600 * step)) for step in range(120)]
+    result = forecast_ranges(frame(spark, STORED_TICKS, rows), at(hours=hours))
+    assert (result.quality["training_hours"], result.quality["is_trained"]) == (hours, hours > 0)
+    assert all(1e-3 < row["forecast"] < 0.05 for row in result.predictions.collect())
+
+
 def test_range_forecasts_rank_the_held_out_hours(spark, sample_dir):
     found = learning.volatility_forecast(spark, sample_dir).toArrow()
     ranges = query(
@@ -111,6 +129,7 @@ def test_range_forecasts_beat_the_naive_one_and_ignore_the_future(ticks):
         forecast_ranges(rows, HELD_OUT_FROM) for rows in (ticks, scrambled_from(ticks, moment))
     )
     assert honest.quality["error"] < honest.quality["naive_error"]
+    assert honest.quality["rank_correlation"] >= 0.4 and 0.6 < honest.quality["median_ratio"] < 1.6
     until_then = F.col("hour_start") <= time_literal(moment)
     assert_same_rows(
         scrambled.predictions.where(until_then).drop("actual_range"),
@@ -208,6 +227,30 @@ def test_factors_of_histories_longer_than_the_subspace(spark, rank, noise, count
     assert_principal_components(factors, matrix, count)
 
 
+def test_factors_iterate_until_they_settle_or_else_raise(spark, monkeypatch):
+    passes, covariance = [], np.diag(0.9 ** np.arange(50))
+
+    def multiply(histories, hours, basis):
+        passes.append(basis)
+        return covariance @ basis
+
+    monkeypatch.setattr(factor_model, "_times_covariance", multiply)
+    values, _ = factor_model._leading_components(None, np.arange(50), 3, 4)
+    assert len(passes) > 30 and values == pytest.approx([1, 0.9, 0.81])
+    monkeypatch.setattr(factor_model, "MAX_PASSES", 30)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        factor_model._leading_components(None, np.arange(50), 3, 4)
+
+
+def test_every_hour_gets_a_direction_however_little_came_before(spark):
+    rows = [("a", 100.0 + hour % 2, at(hours=hour)) for hour in range(19, 28)]
+    found = forecast_direction(frame(spark, STORED_TICKS, rows)).predictions
+    hours = found.orderBy("hour_start").toArrow().to_pylist()
+    assert [hour["trained_until"] for hour in hours] == [None] * 4 + [at(days=1)] * 5
+    assert {hour["probability"] for hour in hours[:4]} == {0.5}
+    assert all((hour["probability"] > 0.5) == hour["rose"] for hour in hours[4:-1])
+
+
 def test_direction_is_learned_and_relearned_when_the_market_changes(spark):
     rng, rows = random.Random(6), []
     for asset in range(12):
@@ -256,6 +299,12 @@ def test_regimes_are_recovered_despite_misprints(spark):
         assert set(regimes[steady].dropna()) == {"calm"}
 
 
+def test_a_short_history_can_be_turbulent(spark):
+    values = np.array([[1e-3, -1e-3] * 6 + [0.1, -0.1] * 4]).T
+    found = label_regimes(returns_frame(spark, hourly(values))).orderBy("hour_start")
+    assert [row["regime"] for row in found.collect()] == ["calm"] * 12 + ["turbulent"] * 8
+
+
 def test_every_hourly_return_gets_a_regime(spark, data_dir):
     found = rows_of(learning.volatility_regimes(spark, data_dir))
     assert_same_rows([row[:3] for row in found], query(data_dir, f"WITH {RETURNS} FROM hourly"))

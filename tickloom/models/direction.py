@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, HOUR, floor_time, from_micros, period_number, shift
 from tickloom.functions.prices import log_ratio
 from tickloom.models.evaluated import Evaluated
-from tickloom.models.linear import LinearModel, fit_logistic, logistic
+from tickloom.models.linear import LinearModel, fit_logistic, logistic, penalty_for
 from tickloom.models.parallel import fit_each
 from tickloom.operators.bars import bar_measures
 from tickloom.operators.joins import lookup_join
@@ -28,7 +28,6 @@ FEATURES = [
     "place_in_range",
     "flat_share",
 ]
-MIN_EXAMPLES = 20
 
 
 def _own_features(ticks: DataFrame) -> DataFrame:
@@ -77,28 +76,30 @@ def direction_features(ticks: DataFrame) -> DataFrame:
 
 
 def _daily_models(hours: DataFrame, training_days: int) -> dict[int, LinearModel]:
-    """A model for each epoch day whose preceding days saw enough rises and enough other hours."""
+    """A model for each epoch day whose preceding days saw both outcomes."""
     counted = hours.groupBy("day").agg(F.count_if("rose"), F.count_if(~F.col("rose"))).collect()
     outcomes = {day: counts for day, *counts in counted}
 
-    def can_train(day: int) -> bool:
+    def examples(day: int) -> list[int]:
         earlier = (outcomes.get(day - back, (0, 0)) for back in range(1, training_days + 1))
-        return min(map(sum, zip(*earlier))) >= MIN_EXAMPLES
+        return [sum(counts) for counts in zip(*earlier)]
 
     def fit(day: int) -> LinearModel:
         known = F.col("day").between(day - training_days, day - 1) & F.col("rose").isNotNull()
-        return fit_logistic(hours.where(known), FEATURES, F.col("rose"), penalty=0.01)
+        penalty = penalty_for(sum(examples(day)), least=0.01)
+        return fit_logistic(hours.where(known), FEATURES, F.col("rose"), penalty)
 
-    days = sorted(filter(can_train, outcomes))
+    days = sorted(day for day in outcomes if all(examples(day)))
     return dict(zip(days, fit_each(hours.sparkSession, fit, days)))
 
 
 def forecast_direction(ticks: DataFrame, training_days: int = 7) -> Evaluated:
-    """Predict every hour that follows a bar, on all days that have enough history before them.
+    """Predict every hour that follows a bar.
 
     A prediction has the ``hour_start`` that it is for, its model's ``trained_until``, the
-    ``probability``, and whether the price ``rose``, which is null if that hour has no tick. The
-    Brier score is the mean squared error of the probabilities; a coin toss scores 0.25.
+    ``probability``, and whether the price ``rose``, which is null if that hour has no tick. A day
+    with nothing to learn from gets even odds and a null ``trained_until``. The Brier score is the
+    mean squared error of the trained probabilities; a coin toss scores 0.25.
     """
     hours = materialize(direction_features(ticks), "direction-features")
     models = _daily_models(hours, training_days)
@@ -110,17 +111,18 @@ def forecast_direction(ticks: DataFrame, training_days: int = 7) -> Evaluated:
         "day bigint, intercept double, weights array<double>",
     )
     terms = (F.col(name) * F.col("weights")[index] for index, name in enumerate(FEATURES))
-    log_odds = sum(terms, F.col("intercept"))
+    log_odds = F.coalesce(sum(terms, F.col("intercept")), F.lit(0.0))
+    is_trained = F.col("intercept").isNotNull()
     # There is one model per calendar day.
-    predictions = hours.join(F.broadcast(weights), "day").select(
+    predictions = hours.join(F.broadcast(weights), "day", "left").select(
         "name",
         "hour_start",
-        from_micros(F.col("day") * DAY).alias("trained_until"),
+        F.when(is_trained, from_micros(F.col("day") * DAY)).alias("trained_until"),
         logistic(log_odds).alias("probability"),
         "rose",
     )
     error = F.abs(F.col("probability") - F.col("rose").cast("int"))
-    quality = predictions.agg(
+    quality = predictions.where("trained_until IS NOT NULL").agg(
         F.count("rose").alias("tested_hours"),
         F.avg(error * error).alias("brier_score"),
         F.avg((error < 0.5).cast("int")).alias("accuracy"),

@@ -21,7 +21,7 @@ from tickloom.workspace import materialize
 
 MIN_RETURNS = 24
 SUBSPACE_WIDTH = 400
-MAX_PASSES = 30
+MAX_PASSES = 1_000
 TOLERANCE = 1e-7
 
 _ASSETS_AT_ONCE = 256
@@ -72,6 +72,8 @@ def _leading_components(
         vectors = basis @ mixes
         if np.linalg.norm(product @ mixes - vectors * values) <= TOLERANCE * values[0]:
             break
+    else:
+        raise ArithmeticError(f"the factors did not settle in {MAX_PASSES} passes; raise the width")
     is_real = values > 1e-10 * values[0]
     return values[is_real], vectors[:, is_real]
 

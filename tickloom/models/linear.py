@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MIN_DEVIATION = 1e-6
+_PRIOR_EXAMPLES = 5
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,11 @@ def _fit(rows: DataFrame, features: Sequence[str], label: Column, **settings) ->
     return LinearModel(dict(zip(useful, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
 
+def penalty_for(examples: int, least: float) -> float:
+    """A ridge penalty that weighs as much as a few examples, so that any number can be fitted."""
+    return least + _PRIOR_EXAMPLES / examples
+
+
 def fit_least_squares(
     rows: DataFrame, features: Sequence[str], label: Column, penalty: float
 ) -> LinearModel:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import time_literal
 from tickloom.functions.prices import median_of
 from tickloom.models.evaluated import Evaluated
-from tickloom.models.linear import LinearModel, fit_logistic, logistic
+from tickloom.models.linear import LinearModel, fit_logistic, logistic, penalty_for
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.tick_quality import AFTER, BEFORE, with_neighbours
 from tickloom.schemas import TICK_KEY
@@ -24,9 +24,8 @@ FEATURES = ["from_median", "from_nearer_side", "from_nearer_neighbour", "scatter
 MIN_DISTANCE = 0.002
 MAX_DISTANCE = 0.5
 
-# Without examples of both kinds: even odds at 3% from the neighbours' median.
+# Nothing can be fitted without an example of each kind. Then: even odds at 3% from the neighbours' median.
 UNTRAINED = LinearModel({"from_median": 2.0}, -2.0 * math.log(0.03))
-MIN_EXAMPLES = 5
 
 
 def misprint_features(ticks: DataFrame) -> DataFrame:
@@ -83,8 +82,9 @@ def score_misprints(ticks: DataFrame, reviews: DataFrame, held_out_from: datetim
         counts[held_out][is_bad] = count
 
     model = UNTRAINED
-    if min(counts[False]) >= MIN_EXAMPLES:
-        model = fit_logistic(labelled.where("NOT is_held_out"), FEATURES, F.col("is_bad"), 0.05)
+    if all(counts[False]):
+        penalty = penalty_for(sum(counts[False]), least=0.05)
+        model = fit_logistic(labelled.where("NOT is_held_out"), FEATURES, F.col("is_bad"), penalty)
     score = logistic(model.value()).alias("score")
 
     auc = None
@@ -93,6 +93,7 @@ def score_misprints(ticks: DataFrame, reviews: DataFrame, held_out_from: datetim
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="is_bad")
         auc = evaluator.setNumBins(0).evaluate(tested)
     quality = {
+        "is_trained": float(model is not UNTRAINED),
         "training_labels": sum(counts[False]),
         "held_out_labels": sum(counts[True]),
         "area_under_roc": auc,

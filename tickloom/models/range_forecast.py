@@ -2,7 +2,7 @@
 
 The logarithm of the range is regressed on averages of past ranges, moves and tick counts over
 several horizons, after Corsi, "A Simple Approximate Long-Memory Model of Realized Volatility"
-(2009). One model serves all assets.
+(2009). One model serves all assets. Which measures it uses is chosen on the last training hours.
 """
 
 from __future__ import annotations
@@ -10,19 +10,22 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, micros_between, time_literal
+from tickloom.functions.clock import HOUR, micros_between, time_literal, to_micros
 from tickloom.functions.prices import log_ratio
 from tickloom.models.evaluated import Evaluated
-from tickloom.models.linear import LinearModel, fit_least_squares
+from tickloom.models.linear import LinearModel, fit_least_squares, penalty_for
+from tickloom.models.parallel import fit_each
 from tickloom.operators.bars import build_bars
 from tickloom.workspace import materialize
 
 MIN_TICKS = 5
-MIN_TRAINING_HOURS = 150
 
 # Ranges and moves are clamped for learning, so that frozen hours and misprints do not dominate.
 MIN_RANGE = 1e-4
@@ -43,6 +46,10 @@ FEATURES = [
     *(f"{measure}_{hours}" for measure, horizons in HORIZONS.items() for hours in horizons),
     *(f"{measure}_same_hour" for measure in SEASONAL),
 ]
+CANDIDATE_MEASURES = [("level",), ("level", "move"), ("level", "activity"), tuple(HORIZONS)]
+VALIDATION_SHARE = 0.25
+
+# Without a single training hour: the mean of the last day's ranges.
 UNTRAINED = LinearModel({"level_24": 1.0})
 
 
@@ -91,16 +98,42 @@ def range_features(ticks: DataFrame) -> DataFrame:
     return _hourly_measures(ticks).withColumns(features).where(F.col("level").isNotNull())
 
 
+def _least_squares(rows: DataFrame, measures: tuple[str, ...]) -> LinearModel:
+    level = F.col("level")
+    count, lowest, highest = rows.agg(F.count("*"), F.min(level), F.max(level)).first()
+    if lowest == highest:
+        return LinearModel({}, lowest)
+    features = [name for name in FEATURES if name.startswith(measures)]
+    return fit_least_squares(rows, features, level, penalty_for(count, least=0.001))
+
+
+def _choose_measures(training: DataFrame) -> tuple[str, ...]:
+    """The measures with which the earlier training hours best forecast the later ones."""
+    hour = to_micros(F.col("hour_start"))
+    is_later = hour > training.agg(F.percentile(hour, 1 - VALIDATION_SHARE)).first()[0]
+    fit = partial(_least_squares, training.where(~is_later))
+    models = fit_each(training.sparkSession, fit, CANDIDATE_MEASURES)
+    errors = (F.sum(F.abs(model.value() - F.col("level"))) for model in models)
+    totals = [total or 0.0 for total in training.where(is_later).agg(*errors).first()]
+    return CANDIDATE_MEASURES[totals.index(min(totals))]
+
+
+def _median_log(ranges: Column) -> Column:
+    # Three decimals leave so few values that the exact median needs little memory.
+    return F.median(F.round(F.log(F.greatest(ranges, F.lit(MIN_RANGE))), 3))
+
+
 def _fit(training: DataFrame) -> LinearModel:
     """Least squares, then shifted to match the median range, which misprints do not move."""
-    model = fit_least_squares(training, FEATURES, F.col("level"), penalty=0.001)
-    # Three decimals leave so few values that the exact median needs little memory.
-    actual, fitted = (
-        F.median(F.round(level, 3))
-        for level in (F.log(F.greatest("actual_range", F.lit(MIN_RANGE))), model.value())
-    )
-    gap = training.agg(actual - fitted).first()[0]
-    return replace(model, intercept=model.intercept + gap)
+    model = _least_squares(training, _choose_measures(training))
+    gap = _median_log(F.col("actual_range")) - _median_log(F.exp(model.value()))
+    return replace(model, intercept=model.intercept + training.agg(gap).first()[0])
+
+
+def _rank_correlation(forecasts: DataFrame) -> float | None:
+    pairs = forecasts.select(array_to_vector(F.array("forecast", "actual_range")).alias("pair"))
+    correlation = float(Correlation.corr(pairs, "pair", "spearman").first()[0][0, 1])
+    return None if math.isnan(correlation) else correlation
 
 
 def forecast_ranges(ticks: DataFrame, held_out_from: datetime) -> Evaluated:
@@ -112,17 +145,18 @@ def forecast_ranges(ticks: DataFrame, held_out_from: datetime) -> Evaluated:
     is_held_out = F.col("hour_start") >= time_literal(held_out_from)
     training, held_out, level = hours.where(~is_held_out), hours.where(is_held_out), F.col("level")
 
-    training_hours, varies = training.agg(F.count("*"), F.min(level) < F.max(level)).first()
-    model = UNTRAINED
-    if training_hours >= MIN_TRAINING_HOURS and varies:
-        model = _fit(training)
+    training_hours = training.count()
+    model = _fit(training) if training_hours else UNTRAINED
+    forecast = F.exp(model.value())
+    forecasts = held_out.select("name", "hour_start", "actual_range", forecast.alias("forecast"))
 
     quality = held_out.agg(
+        F.lit(float(model is not UNTRAINED)).alias("is_trained"),
         F.lit(training_hours).alias("training_hours"),
         F.count("*").alias("held_out_hours"),
         F.avg(F.abs(model.value() - level)).alias("error"),
         F.avg(F.abs(F.col("level_1") - level)).alias("naive_error"),
+        F.exp(_median_log(forecast) - _median_log(F.col("actual_range"))).alias("median_ratio"),
     ).first()
-    forecast = F.exp(model.value()).alias("forecast")
-    forecasts = held_out.select("name", "hour_start", "actual_range", forecast)
-    return Evaluated(forecasts, quality.asDict())
+    ranked = _rank_correlation(forecasts) if quality["held_out_hours"] > 1 else None
+    return Evaluated(forecasts, {**quality.asDict(), "rank_correlation": ranked})

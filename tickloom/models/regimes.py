@@ -3,7 +3,8 @@
 Returns follow a Student t distribution whose scale depends on the regime. Its heavy tails keep a
 lone misprint from passing for a regime. Spark reduces ticks to hourly histories and spreads the
 assets over its tasks; a task fits many assets at once, by expectation maximisation. Hours without
-a return, such as those of a closed market, are skipped.
+a return, such as those of a closed market, are skipped. Priors pull the two scales together, so a
+short history shows a second regime only on strong evidence.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR, from_micros
 from tickloom.operators.bars import return_histories
 
-MIN_RETURNS = 24
 DEGREES_OF_FREEDOM = 4
 EM_STEPS = 25
 
@@ -74,7 +74,7 @@ def _fit(histories: list[np.ndarray]) -> pd.DataFrame:
     fitted = []
     for asset, scales in enumerate(np.sqrt(variance) * moved.any(axis=0)):
         turbulence = regimes[: lengths[asset], asset, scales.argmax()]
-        has_two = scales.max() > MIN_CONTRAST * scales.min() and lengths[asset] >= MIN_RETURNS
+        has_two = scales.max() > MIN_CONTRAST * scales.min()
         fitted.append((turbulence * has_two, scales.min(), scales.max()))
     return pd.DataFrame(fitted, columns=["turbulence", "calm_scale", "turbulent_scale"])
 
