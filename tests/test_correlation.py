@@ -80,7 +80,19 @@ def test_peers_with_gaps_and_nearly_constant_returns(spark, monkeypatch):
     assert_best_peers(correlation.closest_peers(returns_frame(spark, matrix)), matrix)
 
 
-def test_two_assets_leave_some_blocks_empty(spark):
+def test_blocks_of_different_eras_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK_ASSETS", 3)
+    values = np.random.default_rng(6).normal(size=(120, 30))
+    for asset in range(24):
+        values[np.arange(120) // 30 != asset % 4, asset] = np.nan
+    values[:, 24:] = 0
+    returns = returns_frame(spark, hourly(values))
+    partners = correlation.partner_blocks(correlation.pack_blocks(returns))
+    assert partners == [[block // 2 * 2, block // 2 * 2 + 1] for block in range(8)]
+    assert_best_peers(correlation.closest_peers(returns), hourly(values))
+
+
+def test_two_assets_are_enough(spark):
     matrix = hourly(np.random.default_rng(5).normal(size=(30, 2)))
     assert_best_peers(correlation.closest_peers(returns_frame(spark, matrix)), matrix)
     assert correlation.strongest_links(returns_frame(spark, matrix)).count() == 1
@@ -161,6 +173,24 @@ def test_similar_days_among_noise_and_a_crowd_of_copies(spark, monkeypatch):
     assert recall_of(similar_days.most_similar_days(returns_frame(spark, matrix)), matrix) >= 0.95
 
 
+def test_a_cell_with_a_third_of_all_shapes_is_searched_in_bounded_groups(spark, monkeypatch):
+    sizes, deal = [], similar_days._deal_into_tasks
+
+    def measured(*arguments):
+        rows = deal(*arguments)
+        sizes.extend(row[-1] for row in rows.groupBy("cell", "search_lane", "member_lane").count().collect())
+        return rows
+
+    monkeypatch.setattr(similar_days, "_deal_into_tasks", measured)
+    monkeypatch.setattr(similar_days, "SEARCHES_PER_TASK", 300)
+    monkeypatch.setattr(similar_days, "MEMBERS_PER_TASK", 150)
+    values = np.random.default_rng(7).normal(size=(24, 2_400))
+    values[:, :800] = values[:, :1] + 1e-6 * values[:, :800]
+    matrix = hourly(values)
+    assert recall_of(similar_days.most_similar_days(returns_frame(spark, matrix)), matrix) >= 0.95
+    assert max(sizes) < 550
+
+
 def test_with_few_days_each_matches_all_others(spark):
     matrix = hourly(np.random.default_rng(3).normal(size=(24, 3)))
     assert recall_of(similar_days.most_similar_days(returns_frame(spark, matrix)), matrix) == 1

@@ -1,8 +1,9 @@
 """Exact answers about the correlations among all assets, without ever listing the pairs.
 
-Assets are hashed into blocks of bounded size. A *tile* of two blocks is correlated with a few
-matrix products in one task and reduced on the spot, to each asset's best peers or to a spanning
-forest. Both reductions keep the overall answer exact and leave a few rows per asset.
+Assets that move at all are packed into blocks of bounded size, by when they were active. A *tile*
+of two blocks is correlated with a few matrix products in one task and reduced on the spot, to each
+asset's best peers or to a spanning forest. Both reductions keep the overall answer exact and leave
+a few rows per asset. Blocks that share too few hours to hold a comparable pair never meet.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from tickloom.operators.graphs import (
     strongest_forest,
 )
 from tickloom.operators.joins import lookup_join
+from tickloom.operators.series import Series, position
 from tickloom.workspace import materialize
 
 MIN_COMMON_HOURS = 24
@@ -33,6 +36,8 @@ BLOCK_RETURNS = 4_000_000
 MIN_BLOCKS = 3
 TILES_PER_TASK = 50
 
+_BLOCKS = "block bigint, names array<string>, hours array<bigint>, cells binary"
+
 # A variance below this share of the mean square has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
 
@@ -47,13 +52,15 @@ class Tile(NamedTuple):
     is_diagonal: bool
 
 
-def _dense(assets: pd.DataFrame) -> np.ndarray:
-    """One row per asset and one column per hour that any of them has, NaN where it has none."""
-    hours, columns = np.unique(np.concatenate(assets["hours"].tolist()), return_inverse=True)
-    rows = np.repeat(np.arange(len(assets)), assets["hours"].map(len))
-    matrix = np.full((len(assets), len(hours)), np.nan)
-    matrix[rows, columns] = np.concatenate(assets["returns"].tolist())
-    return matrix
+def _pack(assets: pa.Table) -> pa.Table:
+    """A block as one row: its assets by the hours that any of them has, NaN where one has none."""
+    assets = assets.sort_by("name")
+    own_hours, returns = (assets[name].combine_chunks() for name in ("hours", "returns"))
+    hours, columns = np.unique(own_hours.flatten(), return_inverse=True)
+    cells = np.full((len(assets), len(hours)), np.nan)
+    cells[own_hours.value_parent_indices(), columns] = returns.flatten()
+    row = {"block": assets["block"][0].as_py(), "names": assets["name"].to_pylist()}
+    return pa.Table.from_pylist([{**row, "hours": hours.tolist(), "cells": cells.tobytes()}])
 
 
 def _centred_correlation(one: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -86,31 +93,54 @@ def correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.where(comparable, correlation.clip(-1, 1), -np.inf), common.astype(np.int64)
 
 
+def pack_blocks(returns: DataFrame) -> DataFrame:
+    """The assets that can be correlated with any, in blocks of those active at similar times."""
+    varies = F.array_min("returns") < F.array_max("returns")
+    histories = return_histories(returns, MIN_COMMON_HOURS).where(varies)
+    middle = F.array_min("hours") + F.array_max("hours")
+    histories = materialize(histories.withColumn("middle", middle), "histories")
+    assets, longest = histories.agg(F.count("*"), F.max(F.size("hours"))).first()
+    size = min(BLOCK_ASSETS, BLOCK_RETURNS // (longest or 1), math.ceil(assets / MIN_BLOCKS))
+    placed = Series(histories, [], ["middle", "name"]).running(place=position())
+    block = F.floor((F.col("place") - 1) / max(size, 1))
+    packed = placed.withColumn("block", block).groupBy("block").applyInArrow(_pack, _BLOCKS)
+    return materialize(packed, "blocks")
+
+
+def partner_blocks(blocks: DataFrame) -> list[list[int]]:
+    """For each block, those that share enough hours with it. This collects its hours alone."""
+    own_hours = blocks.select("block", "hours").toArrow().sort_by("block")["hours"].combine_chunks()
+    hours, columns = np.unique(own_hours.flatten(), return_inverse=True)
+    is_active = np.zeros((len(own_hours), len(hours)), np.float32)
+    is_active[own_hours.value_parent_indices(), columns] = 1
+    return [np.flatnonzero(is_active @ own >= MIN_COMMON_HOURS).tolist() for own in is_active]
+
+
 def _reduce_tiles(
     returns: DataFrame, reduce: Callable[[Tile], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """Call ``reduce`` on every tile, so that it sees each two assets together exactly once."""
-    histories = materialize(return_histories(returns, MIN_COMMON_HOURS), "histories")
-    assets, longest = histories.agg(F.count("*"), F.max(F.size("hours"))).first()
-    block_size = max(1, min(BLOCK_ASSETS, BLOCK_RETURNS // (longest or 1)))
-    blocks = max(MIN_BLOCKS, math.ceil(assets / block_size))
-
-    def visit(key: tuple[int, int], members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values("name")
-        matrix, names = _dense(members), members["name"].to_numpy()
-        left, right = (members["block"].to_numpy() == block for block in key)
-        measures = correlate(matrix[left], matrix[right])
-        return reduce(Tile(names[left], names[right], *measures, key[0] == key[1]))
+    """Call ``reduce`` on tiles, so that it sees each two comparable assets together exactly once."""
+    spark, blocks = returns.sparkSession, pack_blocks(returns)
+    partners = partner_blocks(blocks)
+
+    def visit(pair: pd.DataFrame) -> pd.DataFrame:
+        left, right = pair.sort_values("block").iloc[[0, -1]].itertuples()
+        _, *shared = np.intersect1d(left.hours, right.hours, return_indices=True)
+        matrices = (
+            np.frombuffer(side.cells).reshape(len(side.names), -1)[:, columns]
+            for side, columns in zip((left, right), shared)
+        )
+        return reduce(Tile(left.names, right.names, *correlate(*matrices), len(pair) == 1))
 
     # A tile is little data but much arithmetic, so tiles are spread by count and not by size.
-    cores = returns.sparkSession.sparkContext.defaultParallelism
-    tiles = blocks * (blocks + 1) // 2
-    tasks = min(tiles, max(cores, math.ceil(tiles / TILES_PER_TASK)))
+    tiles = (sum(map(len, partners)) + len(partners)) // 2
+    tasks = min(tiles, max(spark.sparkContext.defaultParallelism, tiles // TILES_PER_TASK))
+    meetings = spark.createDataFrame(list(enumerate(partners)), "block long, partners array<long>")
     return (
-        histories.withColumn("block", F.pmod(F.xxhash64("name"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        blocks.join(meetings, "block")
+        .select(*blocks.columns, F.explode("partners").alias("other"))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .repartition(tasks, "left", "right")
+        .repartition(max(tasks, 1), "left", "right")
         .groupBy("left", "right")
         .applyInPandas(visit, schema)
     )

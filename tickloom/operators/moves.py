@@ -5,6 +5,9 @@ through one task. But whatever price a slice inherits, the first tick it keeps i
 *entries*: the few new highs and lows at its start. So each slice works out in parallel where every
 entry leads, one light pass per asset picks the true entry of slice after slice, and the slices are
 then filtered in parallel. The result equals that of the sequential filter.
+
+Spark sorts the slices, which stream through both passes in Arrow batches. NumPy skips from one kept
+tick to the next, so a task's memory does not depend on the length of a slice.
 """
 
 from __future__ import annotations
@@ -13,32 +16,126 @@ import math
 from bisect import insort
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import groupby
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import from_micros, to_micros
 from tickloom.operators.series import Series
 from tickloom.operators.slicing import CUT_COUNT, SLICE
 from tickloom.operators.ticks import positive_ticks
-from tickloom.schemas import TICK_KEY
 
 _OUTCOMES = (
-    "name string, number int, ticks bigint, entry_prices array<double>, "
+    "name string, number bigint, ticks bigint, entry_prices array<double>, "
     "exit_prices array<double>, moves array<bigint>, trailing array<bigint>"
 )
 _INHERITED = f"name string, {SLICE} int, anchor double, moves bigint, skipped bigint"
-_MOVES = "name string, move_no bigint, price double, ts bigint, skipped bigint"
+_MOVES = "name string, move_no bigint, price double, ts timestamp_ntz, skipped bigint"
 
 # No price lies within a band around NaN, so the first tick of a series is kept.
 _FRESH_STATE = {"anchor": math.nan, "moves": 0, "skipped": 0}
+_FIRST_STRIDE = 128
+
+
+def _next_outside(prices: np.ndarray, start: int, stop: int, low: float, high: float) -> int:
+    """The first position from ``start`` whose price is not between the two, or else ``stop``."""
+    stride = _FIRST_STRIDE
+    while start < stop:
+        ahead = prices[start : min(start + stride, stop)]
+        is_inside = (ahead > low) & (ahead < high)
+        if not is_inside[first := int(is_inside.argmin())]:
+            return start + first
+        start, stride = start + stride, 2 * stride
+    return stop
+
+
+def _by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator]]:
+    """Each slice's name and number, with the parts of the sorted batches that belong to it."""
+
+    def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch["name"], batch[SLICE]
+            ends = np.union1d(*(pc.run_end_encode(key).run_ends for key in keys)).tolist()
+            for start, end in zip([0, *ends], ends):
+                yield tuple(key[start].as_py() for key in keys), batch[start:end]
+
+    return ((key, map(itemgetter(1), own)) for key, own in groupby(parts(), itemgetter(0)))
 
 
-def _time_order(ticks: pd.DataFrame) -> np.ndarray:
-    return np.lexsort((ticks["price"].to_numpy(), ticks["ts"].to_numpy()))
+@dataclass
+class _Path:
+    """Entries that have led to the same last kept tick, each with its moves beyond the path's."""
+
+    price: float = math.nan
+    position: int = 0
+    moves: int = 0
+    entries: dict[int, int] = field(default_factory=dict)
+
+
+@dataclass
+class _Entries:
+    """Follows all entries of one slice at once. Paths that keep the same tick become one."""
+
+    up: float
+    down: float
+    ticks: int = 0
+    high: float = -math.inf
+    low: float = math.inf
+    prices: list[float] = field(default_factory=list)
+    paths: deque[_Path] = field(default_factory=deque)
+
+    def feed(self, prices: np.ndarray) -> None:
+        """Advance over the slice's next ticks."""
+        position = 0
+        for entry in [*self._find(prices), len(prices)]:
+            while self.paths:
+                band = self.paths[-1].price * self.down, self.paths[0].price * self.up
+                if (position := _next_outside(prices, position, entry, *band)) == entry:
+                    break
+                self._keep(float(prices[position]), position, [])
+                position += 1
+            if entry < len(prices):
+                self._keep(float(prices[entry]), entry, [_Path(entries={len(self.prices): 0})])
+                self.prices.append(float(prices[entry]))
+                position = entry + 1
+        self.ticks += len(prices)
+
+    def outcome(self) -> dict:
+        """Per entry: the last price kept, the moves, and the ticks after the last of them."""
+        ends = sorted(((e, path) for path in self.paths for e in path.entries), key=itemgetter(0))
+        return {
+            "ticks": self.ticks,
+            "entry_prices": self.prices,
+            "exit_prices": [path.price for _, path in ends],
+            "moves": [path.moves + path.entries[entry] for entry, path in ends],
+            "trailing": [self.ticks - 1 - path.position for _, path in ends],
+        }
+
+    def _find(self, prices: np.ndarray) -> list[int]:
+        """The new highs and lows before which one inherited price could have held all others."""
+        highs = np.maximum.accumulate(np.append(self.high, prices))
+        lows = np.minimum.accumulate(np.append(self.low, prices))
+        self.high, self.low = highs[-1], lows[-1]
+        is_record = (prices > highs[:-1]) | (prices < lows[:-1])
+        some_anchor_holds = highs[:-1] / self.up <= lows[:-1] / self.down * (1 + 1e-9)
+        return np.flatnonzero(is_record & some_anchor_holds).tolist()
+
+    def _keep(self, price: float, position: int, meeting: list[_Path]) -> None:
+        while self.paths and price >= self.paths[0].price * self.up:
+            meeting.append(self.paths.popleft())
+        while self.paths and price <= self.paths[-1].price * self.down:
+            meeting.append(self.paths.pop())
+        *others, path = sorted(meeting, key=lambda path: len(path.entries))
+        for other in others:
+            path.entries |= {e: more + other.moves - path.moves for e, more in other.entries.items()}
+        path.price, path.position, path.moves = price, self.ticks + position, path.moves + 1
+        insort(self.paths, path, key=attrgetter("price"))
 
 
 @dataclass(frozen=True)
@@ -48,50 +145,13 @@ class _Band:
     up: float
     down: float
 
-    def entries(self, prices: np.ndarray) -> list[int]:
-        """The positions that can be a slice's first kept tick."""
-        highs, lows = np.maximum.accumulate(prices)[:-1], np.minimum.accumulate(prices)[:-1]
-        is_record = (prices[1:] > highs) | (prices[1:] < lows)
-        some_anchor_holds = highs / self.up <= lows / self.down * (1 + 1e-9)
-        return [0, *(np.flatnonzero(is_record & some_anchor_holds) + 1).tolist()]
-
-    def successors(self, prices: list[float], entries: set[int]) -> dict[int, int]:
-        """The tick kept after each one that some entry leads to, following all entries at once."""
-        successor, anchors = {}, deque()
-        high, low = math.inf, -math.inf
-        for position, price in enumerate(prices):
-            if low < price < high and position not in entries:
-                continue
-            while anchors and price >= anchors[0][0] * self.up:
-                successor[anchors.popleft()[1]] = position
-            while anchors and price <= anchors[-1][0] * self.down:
-                successor[anchors.pop()[1]] = position
-            insort(anchors, (price, position))
-            high, low = anchors[0][0] * self.up, anchors[-1][0] * self.down
-        return successor
-
-    def outcomes(self, ticks: pd.DataFrame) -> pd.DataFrame:
-        """One row for a slice: per entry, the last price kept, the moves, and the ticks after."""
-        prices = ticks["price"].to_numpy()[_time_order(ticks)]
-        entries = self.entries(prices)
-        last, moves = {}, {}
-        successors = self.successors(prices.tolist(), set(entries))
-        for position in sorted(successors, reverse=True):
-            successor = successors[position]
-            last[position] = last.get(successor, successor)
-            moves[position] = moves.get(successor, 1) + 1
-        exits = np.array([last.get(entry, entry) for entry in entries])
-        return pd.DataFrame(
-            {
-                "name": [ticks["name"].iat[0]],
-                "number": [ticks[SLICE].iat[0]],
-                "ticks": [len(prices)],
-                "entry_prices": [prices[entries]],
-                "exit_prices": [prices[exits]],
-                "moves": [[moves.get(entry, 1) for entry in entries]],
-                "trailing": [len(prices) - 1 - exits],
-            }
-        )
+    def outcomes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each slice, with where each of its entries leads."""
+        for (name, number), parts in _by_slice(batches):
+            entries = _Entries(self.up, self.down)
+            for part in parts:
+                entries.feed(part["price"].to_numpy())
+            yield pa.RecordBatch.from_pylist([{"name": name, "number": number, **entries.outcome()}])
 
     def inherit(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Walk each asset's outcomes in order, giving the state in which the next slice starts."""
@@ -112,18 +172,35 @@ class _Band:
                 states.append((name, outcome.number + 1, anchor, moves, skipped))
             yield pd.DataFrame(states)
 
-    def keep(self, ticks: pd.DataFrame) -> pd.DataFrame:
-        """Filter one slice, starting from the state it inherits."""
-        anchor, moves, skipped = (ticks[state].iat[0].item() for state in _FRESH_STATE)
-        high, low = anchor * self.up, anchor * self.down
-        order, kept = _time_order(ticks), []
-        for position, price in enumerate(ticks["price"].to_numpy()[order].tolist()):
-            if not low < price < high:
-                kept.append(position)
-                high, low = price * self.up, price * self.down
-        return ticks.iloc[order[kept]][TICK_KEY].assign(
-            move_no=np.arange(len(kept)) + moves + 1, skipped=np.diff([-1 - skipped, *kept]) - 1
-        )
+    def keep(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Filter each slice, starting from the state it inherits."""
+        for _, parts in _by_slice(batches):
+            for number, part in enumerate(parts):
+                if number == 0:
+                    anchor, moves, skipped = (part[state][0].as_py() for state in _FRESH_STATE)
+                prices, kept, at = part["price"].to_numpy(), [], 0
+                while True:
+                    at = _next_outside(prices, at, len(part), anchor * self.down, anchor * self.up)
+                    if at == len(part):
+                        break
+                    kept.append(at)
+                    anchor, at = float(prices[at]), at + 1
+                *gaps, skipped = np.diff([-1 - skipped, *kept, len(part)]) - 1
+                ticks = part.take(np.array(kept, np.int64))
+                yield pa.record_batch(
+                    {
+                        "name": ticks["name"],
+                        "move_no": np.arange(len(kept)) + moves + 1,
+                        "price": ticks["price"],
+                        "ts": ticks["ts"],
+                        "skipped": np.array(gaps, np.int64),
+                    }
+                )
+                moves += len(kept)
+
+
+def _sorted_slices(rows: DataFrame) -> DataFrame:
+    return rows.repartition("name", SLICE).sortWithinPartitions("name", SLICE, "ts", "price")
 
 
 def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
@@ -131,13 +208,11 @@ def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError("the threshold must be a share between 0 and 1")
     band = _Band(1 + threshold, 1 - threshold)
-    prices = positive_ticks(ticks).withColumn("ts", to_micros(F.col("ts")))
-    series = Series(prices, ["name"], ["ts", "price"])
+    series = Series(positive_ticks(ticks), ["name"], ["ts", "price"])
     if series.is_cut:
         inherited = (
-            series.rows.where(F.col(SLICE) < F.col(CUT_COUNT))
-            .groupBy("name", SLICE)
-            .applyInPandas(lambda rows: band.outcomes(rows), _OUTCOMES)
+            _sorted_slices(series.rows.where(F.col(SLICE) < F.col(CUT_COUNT)))
+            .mapInArrow(band.outcomes, _OUTCOMES)
             .repartition("name")
             .sortWithinPartitions("name", "number")
             .mapInPandas(band.inherit, _INHERITED)
@@ -147,5 +222,4 @@ def significant_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
         slices = slices.fillna(_FRESH_STATE)
     else:
         slices = series.rows.withColumns({key: F.lit(value) for key, value in _FRESH_STATE.items()})
-    kept = slices.groupBy("name", SLICE).applyInPandas(lambda rows: band.keep(rows), _MOVES)
-    return kept.withColumn("ts", from_micros(F.col("ts")))
+    return _sorted_slices(slices).mapInArrow(band.keep, _MOVES)

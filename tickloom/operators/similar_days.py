@@ -1,6 +1,6 @@
 """Nearest neighbours among the shapes of trading days, by an inverted file index.
 
-Some shapes serve as centres, and every shape belongs to the cell of its nearest centre. A shape is
+Centres are trained on a bounded draw, and every shape belongs to the cell of its nearest. It is
 compared only with the members of its few nearest cells. How many cells that takes depends on the
 data, so it is measured: a fixed number of trial shapes get an exact search, and as many cells are
 probed as hold the wanted share of their true neighbours.
@@ -21,11 +21,14 @@ from tickloom.workspace import materialize
 
 MIN_RETURNS = 6
 
-# These two bound everything that is collected or broadcast here.
+# These three bound everything that is collected or broadcast here.
 MAX_CELLS = 16_384
+TRAINING_SHAPES = 100_000
 TRIAL_SHAPES = 500
 
 SEARCHES_PER_TASK = 50_000
+MEMBERS_PER_TASK = 50_000
+_TRAINING_ROUNDS = 8
 _SCORES_AT_ONCE = 4_000_000
 
 _MATCHES = "name string, tick_date date, match_name string, match_date date, similarity double"
@@ -55,7 +58,10 @@ def _nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.n
     for chunk in np.array_split(queries, chunks):
         scores = chunk @ targets.T
         rows = np.arange(len(chunk))[:, None]
-        best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+        if count == 1:
+            best = scores.argmax(axis=1, keepdims=True)
+        else:
+            best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
         best = best[rows, np.argsort(-scores[rows, best], axis=1)]
         positions.append(best)
         cosines.append(scores[rows, best])
@@ -66,7 +72,7 @@ def _draw(shapes: DataFrame, total: int, count: int) -> np.ndarray:
     """Up to ``count`` of the ``total`` shapes, in an arbitrary but repeatable order."""
     lot = F.abs(F.xxhash64("name", "tick_date") / 2.0**63)
     drawn = shapes.where(lot <= 2 * count / total).orderBy(lot).limit(count)
-    return np.array([row["shape"] for row in drawn.select("shape").collect()])
+    return np.stack(drawn.select("shape").toArrow()["shape"].to_numpy())
 
 
 def _separated(candidates: np.ndarray) -> np.ndarray:
@@ -78,6 +84,17 @@ def _separated(candidates: np.ndarray) -> np.ndarray:
     return candidates[is_new]
 
 
+def _train_centres(drawn: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means on the drawn shapes. Each centre that is left is nearest to one of them."""
+    centres = _separated(drawn[:count])
+    for _ in range(_TRAINING_ROUNDS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(drawn, centres, 1)[0][:, 0], drawn)
+        lengths = np.linalg.norm(sums, axis=1)
+        centres = _separated(sums[lengths > 0] / lengths[lengths > 0, None])
+    return centres[np.unique(_nearest(drawn, centres, 1)[0])]
+
+
 def _nearest_cells(centres: np.ndarray, count: int) -> Column:
     @F.pandas_udf("array<int>")
     def cells(shapes: pd.Series) -> pd.Series:
@@ -129,24 +146,39 @@ def _search_cells(probing: DataFrame, count: int) -> DataFrame:
             similarity=cosines.ravel().clip(-1, 1),
         )
 
-    probes = probing.select("name", "tick_date", "shape", F.explode("cells").alias("cell"))
-    # A popular cell is searched by several tasks, its lanes. There is one row per cell.
-    lanes = F.broadcast(
-        probes.groupBy("cell").agg(F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("lanes"))
-    )
-    own_lane = F.pmod(F.xxhash64("name", "tick_date"), "lanes")
-    searches = probes.join(lanes, "cell").withColumns({"lane": own_lane, "is_member": F.lit(False)})
+    tasks = _deal_into_tasks(probing, count).groupBy("cell", "search_lane", "member_lane")
+    return tasks.applyInPandas(search, _MATCHES)
+
+
+def _deal_into_tasks(probing: DataFrame, count: int) -> DataFrame:
+    """Cut a cell's searches and its members into bounded lanes; a task meets one of each kind."""
+    searches = probing.select("name", "tick_date", "shape", F.explode("cells").alias("cell"))
     # Identical shapes tie in every search, so any ``count`` of them give the same similarities.
     copies = Window.partitionBy("shape").orderBy("name", "tick_date")
     members = (
         probing.withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= count)
         .select("name", "tick_date", "shape", F.col("cells")[0].alias("cell"))
-        .join(lanes, "cell")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .withColumn("is_member", F.lit(True))
     )
-    return searches.unionByName(members).groupBy("cell", "lane").applyInPandas(search, _MATCHES)
+    is_member = F.col("is_member")
+    rows = searches.withColumn("is_member", F.lit(False))
+    rows = rows.unionByName(members.withColumn("is_member", F.lit(True)))
+    lanes = rows.groupBy("cell").agg(
+        F.ceil(F.count_if(~is_member) / SEARCHES_PER_TASK).alias("search_lanes"),
+        F.ceil(F.count_if(is_member) / MEMBERS_PER_TASK).alias("member_lanes"),
+    )
+
+    def lane(kind: str, is_own_kind: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("name", "tick_date"), f"{kind}_lanes"))
+        every = F.sequence(F.lit(0), F.col(f"{kind}_lanes") - 1)
+        return F.explode(F.when(is_own_kind, own).otherwise(every))
+
+    # There is one row of lanes per cell.
+    return (
+        rows.join(F.broadcast(lanes), "cell")
+        .withColumn("search_lane", lane("search", ~is_member))
+        .withColumn("member_lane", lane("member", is_member))
+    )
 
 
 def most_similar_days(returns: DataFrame, count: int = 5, recall: float = 0.98) -> DataFrame:
@@ -156,8 +188,8 @@ def most_similar_days(returns: DataFrame, count: int = 5, recall: float = 0.98)
     if total:
         # Few, large cells: sending a shape to one more costs as much as hundreds of comparisons.
         cells = min(math.ceil(math.sqrt(total) / 2), MAX_CELLS)
-        drawn = _draw(shapes, total, cells + TRIAL_SHAPES)
-        centres = _separated(drawn[:cells])
+        drawn = _draw(shapes, total, TRAINING_SHAPES + TRIAL_SHAPES)
+        centres = _train_centres(drawn[:TRAINING_SHAPES], cells)
         probes = _cells_to_probe(shapes, drawn[-TRIAL_SHAPES:], centres, count, recall)
         probing = shapes.withColumn("cells", _nearest_cells(centres, probes))
         matches = _search_cells(materialize(probing, "probed-cells"), count + 1)
