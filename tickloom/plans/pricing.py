@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import HOUR
-from tickloom.operators import bars, indicators, moves, quotes
+from tickloom.operators import backtest, bars, indicators, moves, quotes
 from tickloom.operators.tick_quality import without_spikes
 from tickloom.operators.ticks import busiest_asset, positive_ticks
-from tickloom.plans.sql_parts import BAR_COLUMNS, CLOSE_PRICE, POSITIVE, SPIKES, trades
+from tickloom.plans.run import raw_frames
+from tickloom.plans.sql_parts import BAR_COLUMNS, CLOSE_PRICE, OPEN_PRICE, POSITIVE, SPIKES, trades
 from tickloom.sources.landed import read_table
 
 
@@ -109,7 +110,7 @@ def trade_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     The tick table keeps no volumes, which is why this reads frames. Trades need a positive price
     and a plausible whole number of shares.
     """
-    return quotes.volume_weighted_means(read_table(spark, data_dir, "raw_frames"))
+    return quotes.volume_weighted_means(raw_frames(spark, data_dir))
 
 
 TRADE_VWAP_SQL = f"""
@@ -252,3 +253,37 @@ def significant_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     counts the ticks dropped in between.
     """
     return moves.significant_moves(read_table(spark, data_dir, "stored_ticks"))
+
+
+def trading_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that a trend-following rule would have made in each asset's stored history.
+
+    It buys when a five-minute close tops the 20 before it, and sells when one falls below the 10
+    before it. Each trade is made at the next tick. A position that is still open has no exit.
+    """
+    return backtest.breakout_trades(read_table(spark, data_dir, "stored_ticks"))
+
+
+TRADING_RULE_BACKTEST_SQL = f"""
+WITH RECURSIVE {POSITIVE},
+bars AS (
+    SELECT name, min(ts) AS first_ts, {OPEN_PRICE} AS open, {CLOSE_PRICE} AS close
+    FROM ticks GROUP BY name, time_bucket(INTERVAL 5 MINUTE, ts)),
+signals AS MATERIALIZED (
+    SELECT name, row_number() OVER history AS n,
+           close > max(close) OVER (history ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS rises,
+           close < min(close) OVER (history ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS falls,
+           lead(first_ts) OVER history AS ts, lead(open) OVER history AS price
+    FROM bars WINDOW history AS (PARTITION BY name ORDER BY first_ts)),
+steps AS (
+    SELECT DISTINCT name, 20::BIGINT AS n, 0::BIGINT AS step FROM signals
+    UNION ALL
+    SELECT name, min(signals.n), step + 1 FROM steps JOIN signals USING (name)
+    WHERE signals.n > steps.n AND if(step % 2 = 0, rises, falls) AND ts IS NOT NULL
+    GROUP BY name, step)
+SELECT name, (step + 1) // 2 AS trade_no, ts AS entry_ts, price AS entry_price,
+       lead(ts) OVER fills AS exit_ts, lead(price) OVER fills AS exit_price,
+       exit_price / price - 1 AS trade_return
+FROM steps JOIN signals USING (name, n) WINDOW fills AS (PARTITION BY name ORDER BY step)
+QUALIFY step % 2 = 1
+"""

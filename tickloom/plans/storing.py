@@ -9,7 +9,7 @@ from tickloom.functions.messages import header_text
 from tickloom.jobs import loading, upkeep
 from tickloom.jobs.bar_refresh import build_bar_table, hourly_bar_table, refresh_bars
 from tickloom.jobs.replay import LAYER_HEADER, replay_ticks
-from tickloom.operators.records import decode_envelope
+from tickloom.operators.records import Layout, decode_envelope
 from tickloom.operators.ticks import unstorable_ticks
 from tickloom.plans.run import Run, market_topic
 from tickloom.plans.sql_parts import BAR_COLUMNS, BATCHES, CLOSE_PRICE, POSITIVE, TOPIC, usable
@@ -105,6 +105,27 @@ FROM aged WHERE NOT is_recent GROUP BY name, date_trunc('hour', ts)
 """
 
 
+def retract_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete confirmed misprints from a copy of the stored ticks, then replay the topic into it.
+
+    The table keeps a list of what was retracted, which every later load respects, so the replay
+    adds only the other missing ticks. Returns the final table.
+    """
+    run = Run.begin(spark, "retraction")
+    table = run.create_table(read_table(spark, data_dir, "stored_ticks"))
+    upkeep.retract_misprints(table, read_table(spark, data_dir, "tick_reviews"))
+    loading.backfill(market_topic(spark, data_dir), table, run.reports, "replay", Layout.EITHER)
+    return table.read()
+
+
+RETRACT_BAD_TICKS_SQL = f"""
+WITH {TOPIC}
+(SELECT name, price, ts FROM stored_ticks UNION SELECT name, price, ts FROM flat_ticks
+ UNION SELECT name, price, ts FROM trade_ticks)
+EXCEPT SELECT name, price, ts FROM tick_reviews GROUP BY ALL HAVING bool_and(is_bad)
+"""
+
+
 def replay_store_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored ticks as flat messages; returns the messages on the topic.
 
