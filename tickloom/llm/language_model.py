@@ -8,6 +8,7 @@ asks for the totals of its own distinct words.
 
 from __future__ import annotations
 
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import group_sums, mix
 from tickloom.llm.columns import column
 from tickloom.llm.hmm import SYMBOL_TYPE, HiddenMarkovModel
+from tickloom.llm.packets import Packets, answer
 from tickloom.llm.scratch import keep
-from tickloom.llm.shards import Packets, Shard, Shards, answer
+from tickloom.llm.shards import Shard, Shards
 from tickloom.llm.texts import Texts, Words, add_columns
 
 SMOOTHING = 0.1
@@ -27,8 +29,6 @@ WORD_CLASSES = 1 << 14
 
 _END_CLASS = 0
 _CLASS_BYTES = 4
-_COUNTED = Packets(token=bytes, entry=np.uint32, times=np.uint32, word_class=SYMBOL_TYPE)
-_TOTALS = Packets(entry=np.uint32, total=np.int64)
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -56,9 +56,11 @@ def score_documents(
     marked = docs.withColumn("held_out", F.coalesce(held_out, F.lit(True)))
     shards = Shards(marked, id_column, text_column)
     flag = shards.stored_name("held_out")
-    counted = shards.scan(lambda shard: _count_tokens(shard, flag), _COUNTED.schema, also=[flag])
-    summed_columns = f"{_TOTALS.schema}, word_class long, tokens long, types long"
-    summed = keep(answer(counted, _sum_counts, summed_columns), "token-counts")
+    asked = shards.packets(token=bytes, entry=np.uint32, times=np.uint32, word_class=SYMBOL_TYPE)
+    told = shards.packets(entry=np.uint32, total=np.int64)
+    counted = asked.post(shards.scan(partial(_count_tokens, asked, flag), asked.schema, [flag]))
+    columns = f"{told.schema}, word_class long, tokens long, types long"
+    summed = keep(answer(counted, partial(_sum_counts, asked, told), columns), "token-counts")
 
     by_class = summed.where(F.col("target").isNull()).groupBy("word_class").sum("tokens", "types")
     tokens, types = np.zeros((2, WORD_CLASSES), np.int64)
@@ -74,9 +76,9 @@ def score_documents(
     model = HiddenMarkovModel.train(sequences, weights, states, iterations, piece_tokens)
 
     def score(shard: Shard, mail: pa.Table) -> list[np.ndarray]:
-        text, told = _tokenize(shard), _TOTALS.unpack(mail)
+        text, known = _tokenize(shard), told.unpack(mail)
         totals = np.zeros(len(text.vocabulary), np.int64)
-        totals[told.entry] = told.total
+        totals[known.entry] = known.total
         lengths = np.diff(text.bounds)
         log_counts = group_sums(np.log10(totals + SMOOTHING)[text.entries], text.bounds)
         log_weights = group_sums(np.log10(weights)[text.classes], text.bounds)
@@ -89,7 +91,7 @@ def score_documents(
         ]
 
     replies = summed.where(F.col("target").isNotNull()).drop("word_class", "tokens", "types")
-    return shards.finish(replies, score, _SCORES)
+    return shards.finish(told.post(replies), score, _SCORES)
 
 
 def _classes(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +119,14 @@ def _tokenize(shard: Shard) -> SimpleNamespace:
     )
 
 
-def _count_tokens(shard: Shard, flag: str) -> pa.Table:
+def _count_tokens(asked: Packets, flag: str, shard: Shard) -> pa.Table:
     text = _tokenize(shard)
     is_learned = np.repeat(~shard.rows[flag].to_numpy(), np.diff(text.bounds))
     classes = np.empty(len(text.vocabulary), SYMBOL_TYPE)
     classes[text.entries] = text.classes
     spelled = Texts.of(text.vocabulary)
     distinct = Words(spelled.data, b"", spelled.bounds[:-1], spelled.bounds[1:], text.bounds)
-    return _COUNTED.pack(
+    return asked.pack(
         shard.number,
         distinct.hashes() % shard.among,
         token=text.vocabulary,
@@ -134,13 +136,13 @@ def _count_tokens(shard: Shard, flag: str) -> pa.Table:
     )
 
 
-def _sum_counts(bucket: int, mail: pa.Table) -> pa.Table:
+def _sum_counts(asked: Packets, told: Packets, bucket: int, mail: pa.Table) -> pa.Table:
     """Packets with the totals of known tokens, and rows without a target that sum up each class."""
-    got = _COUNTED.unpack(mail)
+    got = asked.unpack(mail)
     token = got.token.dictionary_encode().indices.to_numpy()
     totals = np.bincount(token, got.times).astype(np.int64)
     known = np.flatnonzero(totals[token])
-    replies = _TOTALS.pack(
+    replies = told.pack(
         bucket, got.sender[known], entry=got.entry[known], total=totals[token[known]]
     )
     classes = np.empty(len(totals), np.int64)

@@ -27,20 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import bounds_of, chunks, mix, owner_of, owners, ranges, runs, split_ranges
+from tickloom.llm.packets import answer
 from tickloom.llm.scratch import keep
-from tickloom.llm.shards import Packets, Shard, Shards, answer
+from tickloom.llm.shards import Shard, Shards
 from tickloom.llm.texts import Texts
 
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 HOT_ANCHOR_COUNT = 2_000
 
-_SIGHTINGS = Packets(tag=np.uint32, times=np.uint16, indexed=np.bool_, twice=np.bool_)
-_SHARED = Packets(tag=np.uint32, hot=np.bool_)
-_SNIPPETS = Packets(
-    text=bytes, doc=np.int64, start=np.uint32, windows=np.int16, lead=np.int16, lane=np.uint8
-)
-_REPEATS = Packets(start=np.uint32, windows=np.int16)
-
 _MOST_TIMES = np.iinfo(np.uint16).max
 _LONGEST_WINDOW = np.iinfo(np.int16).max
 _COMPARED_BYTES = 1 << 18
@@ -112,11 +106,13 @@ def cut_repeats(
     """The documents with the ``added`` columns that ``present`` makes of their repeated spans."""
     if not 2 <= method.window <= _LONGEST_WINDOW:
         raise ValueError(f"a repeat's least length must be between 2 and {_LONGEST_WINDOW}")
-    search = _Search(method, shards.count, min(hot_count, _MOST_TIMES))
-    sightings = shards.scan(search.report_anchors, _SIGHTINGS.schema)
-    shared = keep(answer(sightings, search.find_shared, _SHARED.schema), "shared-anchors")
-    snippets = shards.receive(shared, search.send_snippets, _SNIPPETS.schema)
-    repeats = keep(answer(snippets, search.compare, _REPEATS.schema), "repeats")
+    search = _Search(shards, method, min(hot_count, _MOST_TIMES))
+    seen = search.sightings.post(shards.scan(search.report_anchors, search.sightings.schema))
+    shared = answer(seen, search.find_shared, search.shared.schema)
+    shared = keep(search.shared.post(shared), "shared-anchors")
+    snippets = shards.receive(shared, search.send_snippets, search.snippets.schema)
+    repeats = answer(search.snippets.post(snippets), search.compare, search.repeats.schema)
+    repeats = keep(search.repeats.post(repeats), "repeats")
     return shards.finish(
         shared.unionByName(repeats, allowMissingColumns=True),
         lambda shard, mail: present(shard, search.spans(shard, mail)),
@@ -124,13 +120,18 @@ def cut_repeats(
     )
 
 
-@dataclass(frozen=True)
 class _Search:
     """The steps that run in tasks. An anchor's key is its bucket followed by a 32-bit tag."""
 
-    method: Method
-    buckets: int
-    hot_count: int
+    def __init__(self, shards: Shards, method: Method, hot_count: int):
+        self.method, self.buckets, self.hot_count = method, shards.count, hot_count
+        run = {"start": np.uint32, "windows": np.int16}
+        self.sightings = shards.packets(tag=np.uint32, times=np.uint16, indexed=bool, twice=bool)
+        self.shared = shards.packets(tag=np.uint32, hot=bool)
+        self.snippets = shards.packets(
+            text=bytes, doc=np.int64, lead=np.int16, lane=np.uint8, **run
+        )
+        self.repeats = shards.packets(**run)
 
     def report_anchors(self, shard: Shard) -> pa.Table:
         units, _, positions, keys, indexed = self._anchored(shard)
@@ -142,7 +143,7 @@ class _Search:
             docs = shard.ids[owner_of(units.bounds, positions)][order]
             twice = np.minimum.reduceat(docs, firsts) != np.maximum.reduceat(docs, firsts)
         distinct = keys[order[firsts]]
-        return _SIGHTINGS.pack(
+        return self.sightings.pack(
             shard.number,
             distinct >> 32,
             tag=distinct,
@@ -152,21 +153,22 @@ class _Search:
         )
 
     def find_shared(self, bucket: int, mail: pa.Table) -> pa.Table:
-        seen = _SIGHTINGS.unpack(mail)
+        seen = self.sightings.unpack(mail)
         anchor, _ = pd.factorize(seen.tag)
         is_met_again = np.bincount(anchor, 1 + seen.twice) > 1
         is_indexed = np.bincount(anchor, seen.indexed) > 0
         is_hot = np.bincount(anchor, seen.times) >= self.hot_count
         hit = np.flatnonzero((is_met_again & is_indexed)[anchor])
-        return _SHARED.pack(bucket, seen.sender[hit], tag=seen.tag[hit], hot=is_hot[anchor[hit]])
+        hot = is_hot[anchor[hit]]
+        return self.shared.pack(bucket, seen.sender[hit], tag=seen.tag[hit], hot=hot)
 
     def send_snippets(self, shard: Shard, mail: pa.Table) -> pa.Table:
-        cut = self._snippets(shard, mail)
+        cut = self._cut(shard, mail)
         sent = np.flatnonzero(cut.original == np.arange(len(cut.original)))
         keys, hot = cut.key[sent], np.flatnonzero(cut.hot[sent])
         own_hashes = np.fromiter((zlib.crc32(cut.texts[i]) for i in hot), np.uint64, len(hot))
         keys[hot] = self._key(mix(own_hashes ^ mix(keys[hot])))
-        return _SNIPPETS.pack(
+        return self.snippets.pack(
             shard.number,
             keys >> 32,
             text=pa.array(cut.texts, pa.large_binary()),
@@ -179,7 +181,7 @@ class _Search:
 
     def compare(self, bucket: int, mail: pa.Table) -> pa.Table:
         """Equal windows share a lane, so a bucket is compared a few lanes at a time."""
-        got = _SNIPPETS.unpack(mail)
+        got = self.snippets.unpack(mail)
         order = np.lexsort((got.start, got.doc, got.lane))
         lanes = bounds_of(np.bincount(got.lane))
         lane_bytes = np.bincount(got.lane, pc.binary_length(got.text).to_numpy()).astype(np.int64)
@@ -187,10 +189,10 @@ class _Search:
         found = [self._later_windows(got, part) for part in parts if len(part)]
         snippet, offset, windows = map(np.concatenate, zip(*found))
         start = got.start[snippet] + offset
-        return _REPEATS.pack(bucket, got.sender[snippet], start=start, windows=windows)
+        return self.repeats.pack(bucket, got.sender[snippet], start=start, windows=windows)
 
     def spans(self, shard: Shard, mail: pa.Table) -> Spans:
-        cut, told = self._snippets(shard, mail), _REPEATS.unpack(mail)
+        cut, told = self._cut(shard, mail), self.repeats.unpack(mail)
         repeated = np.zeros(cut.bounds[-1], bool)
         repeated[ranges(told.start, told.windows)] = True
 
@@ -222,10 +224,10 @@ class _Search:
         positions, fingerprints, indexed = self.method.anchors(units, fits)
         return units, fits, positions, self._key(fingerprints), indexed
 
-    def _snippets(self, shard: Shard, mail: pa.Table) -> SimpleNamespace:
+    def _cut(self, shard: Shard, mail: pa.Table) -> SimpleNamespace:
         """The text around shared anchors. A snippet's ``original`` is the first one equal to it."""
         units, fits, positions, keys, _ = self._anchored(shard)
-        shared = _SHARED.unpack(mail)
+        shared = self.shared.unpack(mail)
         entry = pd.Index((shared.sender.astype(np.uint64) << 32) | shared.tag).get_indexer(keys)
         anchor, start, windows = self.method.reach(positions, keys, entry >= 0, fits)
         hot = shared.hot[entry[anchor]]

@@ -1,9 +1,8 @@
-"""A corpus cut into shards of a few megabytes, and the packets that shards exchange.
+"""A corpus cut into shards of a few megabytes.
 
 Corpus-wide operators ask about every word or byte and need the answers next to the text. Here the
-text is shuffled once, into a bucketed table, and each later pass joins it without moving it. The
-questions and answers travel as packets: one Spark row holds all records from one sender to one
-target, which spares the cost of a row per word.
+text is shuffled once, into a bucketed table, and each later pass joins it without moving it. Only
+the questions and answers travel, as :mod:`tickloom.llm.packets`.
 """
 
 from __future__ import annotations
@@ -11,23 +10,22 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.llm.arrays import bounds_of, runs
 from tickloom.llm.columns import Carried, column
+from tickloom.llm.packets import Packets, RelayedPackets
 from tickloom.llm.scratch import keep_bucketed
 from tickloom.llm.texts import Texts, typed
 
 SHARD_BYTES_SETTING = "spark.tickloom.shardBytes"
 DEFAULT_SHARD_BYTES = 4 << 20
+MOST_DIRECT_SHARDS = 50_000
 
 _ROW_BYTES = 32
 _SMALLEST_SHARE = 16
@@ -78,6 +76,11 @@ class Shards:
         dealt = named.withColumn("shard", F.pmod(draw, F.lit(self.count)).cast("int"))
         self._rows = keep_bucketed(dealt, "shards", "shard", files)
 
+    def packets(self, **fields: type) -> Packets:
+        """A kind of packet for records between these shards and as many buckets."""
+        is_direct = self.count <= MOST_DIRECT_SHARDS
+        return Packets(**fields) if is_direct else RelayedPackets(self.count, **fields)
+
     def stored_name(self, name: str) -> str:
         """What one of the documents' columns is called in ``Shard.rows``."""
         return self._stored_as[name]
@@ -120,63 +123,3 @@ class Shards:
 
         together = self._rows.groupBy("shard").cogroup(packets.groupBy("target"))
         return together.applyInArrow(run, result).toDF(*names, *new.names)
-
-
-class Packets:
-    """A kind of packet. Each field of its records has a NumPy type, or is ``bytes``."""
-
-    def __init__(self, **fields: type):
-        self._fields = fields
-
-    @property
-    def schema(self) -> str:
-        """The packets' columns in Spark."""
-        sizes = [f"{name}_sizes" for name, kind in self._fields.items() if kind is bytes]
-        blobs = (f"{name} binary" for name in [*self._fields, *sizes])
-        return ", ".join(["sender int", "target int", *blobs])
-
-    def pack(self, sender: int, targets: np.ndarray, **values: np.ndarray | pa.Array) -> pa.Table:
-        """One packet for each of the records' targets. Records keep their order."""
-        narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
-        order = np.argsort(narrow, kind="stable")
-        starts, counts = runs(narrow[order])
-        bounds = bounds_of(counts)
-
-        def blobs(ordered: np.ndarray) -> Texts:
-            return Texts(ordered.tobytes(), bounds * ordered.itemsize)
-
-        fields = {}
-        for name, kind in self._fields.items():
-            if kind is bytes:
-                items = Texts.of(values[name].take(order))
-                fields[name] = Texts(items.data, items.bounds[bounds])
-                fields[f"{name}_sizes"] = blobs(np.diff(items.bounds).astype(np.int32))
-            else:
-                fields[name] = blobs(values[name][order].astype(kind))
-        return pa.table(
-            {
-                "sender": np.full(len(starts), sender, np.int32),
-                "target": narrow[order[starts]].astype(np.int32),
-                **{name: field.to_arrow().cast(pa.binary()) for name, field in fields.items()},
-            }
-        )
-
-    def unpack(self, packets: pa.Table) -> SimpleNamespace:
-        """The fields and the ``sender`` of all records of this kind, in order of sender."""
-        packets = packets.take(pc.sort_indices(packets["sender"]))
-        records = {}
-        for name, kind in self._fields.items():
-            blobs = Texts.of(packets[f"{name}_sizes" if kind is bytes else name])
-            values = np.frombuffer(blobs.data, np.int32 if kind is bytes else kind)
-            counts = np.diff(blobs.bounds) // values.itemsize
-            if kind is bytes:
-                values = Texts(Texts.of(packets[name]).data, bounds_of(values)).to_arrow()
-            records[name] = values
-        return SimpleNamespace(sender=np.repeat(packets["sender"].to_numpy(), counts), **records)
-
-
-def answer(packets: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Bring the packets of each target together, and run ``work`` on the target and its packets."""
-    return packets.groupBy("target").applyInArrow(
-        lambda mail: work(mail["target"][0].as_py(), mail), schema
-    )
