@@ -28,7 +28,8 @@ CONTAMINATED_PERCENT = 5
 _OPENING_WORDS = 3
 _ENTRY_BYTES = 128
 _LEAST_PART_BYTES = 1 << 16
-_WORD_START = r"(?<![0-9A-Za-z\x{80}-\x{10FFFF}])(?=[0-9A-Za-z\x{80}-\x{10FFFF}])"
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_WORD_AND_GAP = f"[^{_SEPARATORS}]+[{_SEPARATORS}]*|[{_SEPARATORS}]+"
 
 
 def find_contamination(
@@ -96,7 +97,7 @@ def remove_contaminated_spans(
     text = carried.alias(text_column)
 
     # After a space is put in front, piece 1 precedes all words and piece k + 2 starts with word k.
-    pieces = F.split(F.concat(F.lit(" "), text), _WORD_START)
+    pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_WORD_AND_GAP), 0)
     firsts = F.concat(F.array(F.lit(1)), F.transform("runs", lambda run: run["end"] + 2))
     lasts = F.array_append(F.transform("runs", lambda run: run["start"] + 1), F.size("pieces"))
     between = F.zip_with(firsts, lasts, lambda a, b: F.slice("pieces", a, b - a + 1))
