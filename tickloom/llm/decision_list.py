@@ -147,4 +147,6 @@ def _prune(rule: Rule, rows: pd.DataFrame) -> Rule:
         return 2 * covered.sum() - len(covered), length
 
     length = max(range(1, len(rule.conditions) + 1), key=worth, default=0)
-    return Rule(rule.conditions[:length], rule.verdict)
+    # A later condition on the same side of a statistic is the tighter one.
+    tightest = {(test.statistic, test.above): test for test in rule.conditions[:length]}
+    return Rule(tuple(tightest.values()), rule.verdict)

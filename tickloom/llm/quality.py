@@ -1,4 +1,4 @@
-"""Quality rules: statistics of each text, two fixed rules, and a decision list learned from labels."""
+"""Quality rules: text statistics, two fixed rules, and a decision list learned from labels."""
 
 from __future__ import annotations
 
@@ -142,14 +142,16 @@ def _words_of_toxic_texts(examples: DataFrame) -> tuple[str, ...]:
     """The words that are found mostly in toxic examples, and too often so for chance."""
     known = examples.where(F.col("toxic").isNotNull())
     rate = known.agg(F.avg("toxic")).first()[0]
+    # Copies of a text are no further evidence against its words.
+    known = known.select("text", "toxic").distinct()
     if not rate or rate == 1:
         return ()
-    share = F.col("share")
+    words, share = F.array_distinct(folded_words(F.col("text"))), F.col("share")
     surprise = share * F.log(share / rate) + (1 - share) * (
         F.coalesce(F.log(1 - share), F.lit(0.0)) - math.log(1 - rate)
     )
     telling = (
-        known.select("toxic", F.explode(F.array_distinct(folded_words(F.col("text")))).alias("word"))
+        known.select("toxic", F.explode(words).alias("word"))
         .groupBy("word")
         .agg(F.avg("toxic").alias("share"), F.count("*").alias("texts"))
         .withColumn("evidence", F.col("texts") * surprise)
