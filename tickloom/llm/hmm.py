@@ -64,7 +64,7 @@ class HiddenMarkovModel:
     def expected_counts(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
-        """How often each state is entered: a row per symbol, per state before, and for the start."""
+        """How often each state is entered: a row per symbol, per state before, and for starts."""
         places, steps = _interleave(starts, lengths)
         symbols = symbols[places].astype(np.intp)
         beliefs, scales = self._forward(symbols, steps)

@@ -201,7 +201,9 @@ WITH texts AS (
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
-           unnest([array_to_string(words[i:i + 19], ' ') FOR i IN range(1, len(words) - 18)]) AS said
+           unnest([
+               array_to_string(words[i:i + 19], ' ') FOR i IN range(1, len(words) - 18)
+           ]) AS said
     FROM texts
 ), repeats AS (
     SELECT doc_id, start FROM windows

@@ -116,7 +116,7 @@ class Vocabulary:
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. As no piece spans two words, each distinct word is searched once."""
+        """The ids of each text. If no piece spans words, each distinct word is searched once."""
         marked = Texts.of(pa.array([b" " + text if text else b"" for text in Texts.of(texts)]))
         is_cut = np.zeros(len(marked.data) + 1, bool)
         if self.splits_at_spaces:

@@ -78,7 +78,7 @@ class _BlockAnchors:
         return Units(spaced.data, words.bounds, spaced.bounds)
 
     def anchors(self, units: Units, fits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every rolling block that starts in the first half of a window; aligned ones are indexed."""
+        """Each rolling block that starts in a window's first half. Aligned ones are indexed."""
         words = Words(units.data, b" ", units.offsets[:-1], units.offsets[1:] - 1, units.bounds)
         padded = np.concatenate([np.ones(self.block - 1, bool), ~fits])
         positions = np.flatnonzero(~window_minima(padded, self.block))
