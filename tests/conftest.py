@@ -67,7 +67,8 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", pytest.ExitCode.USAGE_ERROR)
+        message = "set TEST_DATA_DIR to the folder that holds sf0.01"
+        pytest.exit(message, pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

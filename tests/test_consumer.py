@@ -145,7 +145,8 @@ def test_an_unattended_table_keeps_few_files_and_every_tick(spark, data_dir):
                     SELECT name, price, ts, false AS is_new FROM stored_ticks
                     UNION ALL SELECT name, price, ts, true FROM flat_ticks
                     UNION ALL SELECT name, price, ts, true FROM trade_ticks) GROUP BY ALL)
-            SELECT ts::DATE, count(*), count(*) FILTER (is_new), count(DISTINCT name), min(ts), max(ts)
+            SELECT ts::DATE, count(*), count(*) FILTER (is_new), count(DISTINCT name),
+                   min(ts), max(ts)
             FROM ticks GROUP BY ALL""",
     )
     assert_same_rows([day[:6] for day in days], expected)

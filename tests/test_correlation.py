@@ -178,7 +178,8 @@ def test_a_cell_with_a_third_of_all_shapes_is_searched_in_bounded_groups(spark,
 
     def measured(*arguments):
         rows = deal(*arguments)
-        sizes.extend(row[-1] for row in rows.groupBy("cell", "search_lane", "member_lane").count().collect())
+        groups = rows.groupBy("cell", "search_lane", "member_lane").count()
+        sizes.extend(group["count"] for group in groups.collect())
         return rows
 
     monkeypatch.setattr(similar_days, "_deal_into_tasks", measured)

@@ -103,7 +103,7 @@ def test_one_label_of_each_kind_is_learned_from(spark):
 
 @pytest.mark.parametrize("hours", [0, 1, 2, 12])
 def test_any_number_of_training_hours_is_fitted(spark, hours):
-    rows = [("a", 100.0 + step % 6 * (1 + step // 6 % 5) / 20, at(600 * step)) for step in range(120)]
+    rows = [("a", 100.0 + n % 6 * (1 + n // 6 % 5) / 20, at(600 * n)) for n in range(120)]
     result = forecast_ranges(frame(spark, STORED_TICKS, rows), at(hours=hours))
     assert (result.quality["training_hours"], result.quality["is_trained"]) == (hours, hours > 0)
     assert all(1e-3 < row["forecast"] < 0.05 for row in result.predictions.collect())

@@ -90,8 +90,9 @@ def test_no_member_changes_its_type_or_value(spark):
 
 
 def test_every_send_is_logged_with_its_position_or_its_error(spark, data_dir):
+    failure = (None, "record too large")
     expected = [
-        (connection, feed, ts, *((None, "record too large") if len(text.encode()) > 90 else (ts, None)))
+        (connection, feed, ts, *(failure if len(text.encode()) > 90 else (ts, None)))
         for connection, feed, text, ts in table_rows(data_dir, "raw_frames")
         if feed in ("crypto", "stock")
         and wire_model.json_object(text) is not None

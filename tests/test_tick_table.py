@@ -80,7 +80,8 @@ def test_late_ticks_in_a_large_batch_do_not_drag_in_their_whole_span(spark, as_i
     on_time = [("b", 1.0, at(75_000 + step / 100)) for step in range(20_000)]
     repeats = random.Random(1).sample(history, 2_000)
     batch = ticks(spark, on_time + repeats)
-    compared = rows_of(possible_repeats(ticks(spark, history + on_time[:9]), batch, 22_000, TICK_KEY))
+    stored = ticks(spark, history + on_time[:9])
+    compared = rows_of(possible_repeats(stored, batch, 22_000, TICK_KEY))
     assert set(repeats + on_time[:9]) <= set(compared) and len(compared) < 5_000
 
 
@@ -106,7 +107,9 @@ def test_compaction_removes_what_it_merged_and_leaves_tidy_days_alone(table, lit
 
 
 @pytest.mark.parametrize("step, calls", [("rename", 1), ("remove_if_own", 0), ("remove_if_own", 3)])
-def test_a_stop_during_compaction_loses_and_doubles_nothing(table, littered, monkeypatch, step, calls):
+def test_a_stop_during_compaction_loses_and_doubles_nothing(
+    table, littered, monkeypatch, step, calls
+):
     allowed, real = iter(range(calls)), getattr(files, step)
 
     def stop_after_some(*arguments):

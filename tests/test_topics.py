@@ -60,7 +60,8 @@ def test_starting_positions(spark):
 
 
 def test_every_saved_partition_is_kept_and_counts_towards_the_rate(spark, monkeypatch):
-    topic, saved = KafkaTopic(spark, SERVERS), frame(spark, START_OFFSETS, [(n, 100) for n in range(8)])
+    topic = KafkaTopic(spark, SERVERS)
+    saved = frame(spark, START_OFFSETS, [(partition, 100) for partition in range(8)])
     options = topic.reader_options(saved)
     assert json.loads(options["startingOffsets"]) == {"market_data": dict.fromkeys("01234567", 100)}
     assert options["maxOffsetsPerTrigger"] == "400"
@@ -125,7 +126,8 @@ def test_published_records_get_positions_of_their_own(spark, tmp_path):
 
 def test_only_files_above_the_limit_are_copied_and_only_once(spark, tmp_path):
     for size in [3, 4, 50, 2]:
-        path = land(tmp_path / "to pic%", ENVELOPES, [envelope(n, "{}", partition=size) for n in range(size)])
+        records = [envelope(offset, "{}", partition=size) for offset in range(size)]
+        path = land(tmp_path / "to pic%", ENVELOPES, records)
     topic, folder = LandedTopic(spark, path), str(tmp_path / "paced")
     for limit, widths in [(8, [2, 1]), (25, [3, 3])]:
         parts = topic.paced(limit, folder).values()

@@ -99,7 +99,8 @@ def rewrite_exactly(text: Column, members: Column, write: Callable[[Column], Col
     quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
     marked = F.concat(F.lit('"'), mark, F.lit('([^"]*)"'))
     exact = F.regexp_replace(write(parse_message(quoted)), marked, F.lit("$1"))
-    return F.when(members.isNotNull() & text.rlike(_INEXACT_NUMBER), exact).otherwise(write(members))
+    is_at_risk = members.isNotNull() & text.rlike(_INEXACT_NUMBER)
+    return F.when(is_at_risk, exact).otherwise(write(members))
 
 
 def _tick(name: Column, price: Column, ts: Column) -> Column:
@@ -145,7 +146,7 @@ def vendor_ticks(members: Column, ts: Column, vendors: Sequence[TradePaths]) ->
         items = F.transform(json_elements(follow(members, paths.items)), json_members)
         return F.transform(
             items,
-            lambda item: _tick(json_string(follow(item, paths.name)), follow(item, paths.price), ts),
+            lambda one: _tick(json_string(follow(one, paths.name)), follow(one, paths.price), ts),
         )
 
     def join(found: Column, more: Column) -> Column:

@@ -24,7 +24,8 @@ FEATURES = ["from_median", "from_nearer_side", "from_nearer_neighbour", "scatter
 MIN_DISTANCE = 0.002
 MAX_DISTANCE = 0.5
 
-# Nothing can be fitted without an example of each kind. Then: even odds at 3% from the neighbours' median.
+# Nothing can be fitted without an example of each kind. The odds are then even at 3% from the
+# neighbours' median, and the quality report says that the model is untrained.
 UNTRAINED = LinearModel({"from_median": 2.0}, -2.0 * math.log(0.03))
 
 

@@ -119,7 +119,7 @@ def partner_blocks(blocks: DataFrame) -> list[list[int]]:
 def _reduce_tiles(
     returns: DataFrame, reduce: Callable[[Tile], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """Call ``reduce`` on tiles, so that it sees each two comparable assets together exactly once."""
+    """Call ``reduce`` on tiles, so that it sees each two comparable assets together once."""
     spark, blocks = returns.sparkSession, pack_blocks(returns)
     partners = partner_blocks(blocks)
 

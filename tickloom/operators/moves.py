@@ -133,7 +133,8 @@ class _Entries:
             meeting.append(self.paths.pop())
         *others, path = sorted(meeting, key=lambda path: len(path.entries))
         for other in others:
-            path.entries |= {e: more + other.moves - path.moves for e, more in other.entries.items()}
+            lead = other.moves - path.moves
+            path.entries |= {entry: moves + lead for entry, moves in other.entries.items()}
         path.price, path.position, path.moves = price, self.ticks + position, path.moves + 1
         insort(self.paths, path, key=attrgetter("price"))
 
@@ -151,7 +152,8 @@ class _Band:
             entries = _Entries(self.up, self.down)
             for part in parts:
                 entries.feed(part["price"].to_numpy())
-            yield pa.RecordBatch.from_pylist([{"name": name, "number": number, **entries.outcome()}])
+            outcome = {"name": name, "number": number, **entries.outcome()}
+            yield pa.RecordBatch.from_pylist([outcome])
 
     def inherit(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Walk each asset's outcomes in order, giving the state in which the next slice starts."""

@@ -23,7 +23,9 @@ _LEAST_WORDS = 1 << 10
 _MAX_BUSY_MINUTES = 20_000
 
 
-def possible_repeats(stored: DataFrame, batch: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
+def possible_repeats(
+    stored: DataFrame, batch: DataFrame, size: int, keys: Sequence[str]
+) -> DataFrame:
     """All ``stored`` rows whose ``keys`` are among the ``size`` rows of ``batch``, and few others.
 
     A small batch broadcasts the hashes of its keys. A large one is mostly on time, in minutes for
@@ -42,7 +44,8 @@ def possible_repeats(stored: DataFrame, batch: DataFrame, size: int, keys: Seque
     word = F.pmod(F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY), F.lit(words))
     bit = F.lit(1).cast("long")
     places = (F.shiftright(key_hash, 6 * nth).bitwiseAND(63) for nth in range(_BITS_PER_KEY))
-    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", bit, p.cast("int")) for p in places))
+    bits = (F.call_function("shiftleft", bit, place.cast("int")) for place in places)
+    mask = reduce(Column.bitwiseOR, bits)
     row, slot = F.floor(word / _WORDS_PER_ROW).alias("_row"), (word % _WORDS_PER_ROW).cast("int")
 
     slots = F.sequence(F.lit(0), F.lit(_WORDS_PER_ROW - 1))
@@ -60,11 +63,12 @@ def possible_repeats(stored: DataFrame, batch: DataFrame, size: int, keys: Seque
 
 
 def _busiest(batch: DataFrame, minute: Column, rows: int) -> list[int]:
-    """The fewest minutes that hold so many rows. Past a fixed number, the filter just gets fuller."""
+    """The fewest minutes that hold so many rows. Past a fixed number, the filter gets fuller."""
     if rows <= 0:
         return []
     chosen = []
-    for number, count in batch.groupBy(minute).count().orderBy(F.desc("count")).take(_MAX_BUSY_MINUTES):
+    ranked = batch.groupBy(minute).count().orderBy(F.desc("count"))
+    for number, count in ranked.take(_MAX_BUSY_MINUTES):
         if rows > 0:
             chosen.append(number)
             rows -= count

@@ -87,7 +87,7 @@ WHERE feed IN ('crypto', 'stock') AND body IS NOT NULL AND NOT {HEARTBEAT}
 def producer_send_log(
     spark: SparkSession, data_dir: str, max_bytes: int = MAX_FRAME_BYTES
 ) -> DataFrame:
-    """Publish both feeds and log every send; returns the log, with the stamp found at each position.
+    """Publish both feeds and log every send; returns the log, with the stamp at each position.
 
     A frame above ``max_bytes`` fails without stopping any other. The log has the columns of
     ``delivery_reports``, so the jobs that check deliveries can be run on it.

@@ -83,7 +83,7 @@ class DailyFiles:
         self.swaps.swap(self._writer(self._in_key_ranges(rows)))
 
     def compact(self, days: Iterable[date] | None = None) -> None:
-        """Merge the small files of those days that have too many. All other files stay as they are."""
+        """Merge the small files of those days that have too many. All other files stay."""
         self.swaps.recover()
         chosen = self.days() if days is None else self.days().intersection(days)
         while crowded := {day: small for day in chosen if (small := self._small_files(day))}:

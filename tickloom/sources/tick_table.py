@@ -150,7 +150,7 @@ class TickTable:
 
 @dataclass(frozen=True)
 class SelfCompacting:
-    """A tick table that compacts the days that each write touches, so that it can run unattended."""
+    """A tick table that compacts the days that each write touches, so it can run unattended."""
 
     table: TickTable
 

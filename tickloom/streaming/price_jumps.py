@@ -72,7 +72,7 @@ class PriceJumps:
         return self.alerts.read()
 
     def _check_order(self, ticks: DataFrame, label: str) -> None:
-        """Each trigger notes how far it came, in turn in one of two files, for the next to check."""
+        """Each trigger notes how far it came, in one of two files, for the next to check."""
         number, place = batch_number(label), F.struct("batch_id", to_micros(F.col("ts")), "name")
         first, last = ticks.agg(F.min(place), F.max(place)).first()
         own, before = (f"{self.folder}/reached/{batch % 2}" for batch in (number, number - 1))

@@ -91,8 +91,9 @@ def catch_up(
     table.create_if_absent()
     queries = []
     for part, backlog in topic.paced(records_per_trigger, f"{checkpoint}/backlog").items():
-        queries.append(start_consumer(backlog, table, reports, f"{checkpoint}/{part}", journal=True))
-        queries[-1].awaitTermination()
+        query = start_consumer(backlog, table, reports, f"{checkpoint}/{part}", journal=True)
+        query.awaitTermination()
+        queries.append(query)
     intake = _intake_of(reports, *queries)
     return intake.select("partition_id", "records", "last_offset", "ticks", "triggers")
 
