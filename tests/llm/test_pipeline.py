@@ -79,10 +79,14 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
     ids=["contamination", "near duplicates", "passages"],
 )
 def test_jobs_from_the_command_line_match_their_sql(spark, sample_dir, tmp_path, job, sql):
-    main([job.__name__, "--data", sample_dir, "--output", str(tmp_path / "result")])
+    for name, key in [("documents", "doc_id"), ("benchmark", "item_id")]:
+        sample = pq.read_table(f"{sample_dir}/{name}.parquet", columns=[key, "text"])
+        odd = pa.table({key: [-1, -2, -3, -4], "text": [None, "", " \n", "\tOne  two\n"]})
+        pq.write_table(pa.concat_tables([sample, odd]), tmp_path / f"{name}.parquet")
+    main([job.__name__, "--data", str(tmp_path), "--output", str(tmp_path / "result")])
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
-            database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+            database.read_parquet(f"{tmp_path}/{name}.parquet").create_view(name)
         expected = database.sql(sql).to_arrow_table()
     found = pq.read_table(tmp_path / "result")
     assert found.column_names == expected.column_names

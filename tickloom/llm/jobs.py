@@ -186,7 +186,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every 20 words that were seen before, and report what each document keeps."""
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept = F.coalesce("kept_text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(kept, r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeated_passages(_texts(spark, data_dir), min_words=20).select(
         "doc_id",
         "n_words",
