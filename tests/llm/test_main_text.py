@@ -28,6 +28,7 @@ LAYOUTS = {
     "title apart": f"<div>{LINKS}</div><div><h1>Flood</h1><div>{PROSE}</div></div><div>Ad</div>",
     "sections": f"<main><section><h1>Flood</h1><p>{FIRST}</section><section><p>{SECOND}</main>",
     "own header": f"<article><header><h1>Flood</h1></header><div>{PROSE}</div></article>",
+    "named header": f"<div><div class=post-header><h1>Flood</h1></div><div>{PROSE}</div></div>",
     "long comments": f"<div>{STORY}</div><div id='readerComments'>{CHATTER}</div>",
     "unmarked comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
     "inner furniture": (
@@ -44,6 +45,11 @@ def test_the_article_alone_is_found(layout):
     assert main_text(LAYOUTS[layout]) == f"Flood {FIRST} {SECOND}"
 
 
+def test_a_short_article_beats_a_longer_unmarked_comment():
+    page = f"<div><h1>Flood</h1><p>The river rose all night.</p></div><div><p>{SECOND}</p></div>"
+    assert main_text(f"<div>{LINKS}</div>{page}") == "Flood The river rose all night."
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [

@@ -29,6 +29,12 @@ FURNITURE_WORDS = frozenset(
     "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# The words by which a header's class says that it heads the article and not the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# The container of the headline counts so many times, or a short article would lose to a comment.
+_HEADLINE_WEIGHT = 3
+_HEADLINE = frozenset(["h1"])
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_STATE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -83,12 +89,13 @@ class _Node:
 
     own_chars = chars = link_chars = furniture_chars = tags = link_tags = headlines = mains = 0
     density = density_sum = 0.0
-    is_furniture = is_link = False
+    is_furniture = is_link = is_title = False
 
     def __init__(self, element: Element, parent: _Node | None):
         self.element, self.parent, self.tag, self.children = element, parent, element.tag, []
         self.is_container = self.tag in BLOCKS and self.tag not in PARAGRAPHS
         self.article = self if self.tag == "article" else parent and parent.article
+        self.is_in_main = self.tag == "main" or bool(parent and parent.is_in_main)
         if parent:
             parent.children.append(self)
 
@@ -121,7 +128,7 @@ def _measure(page: Page) -> list[_Node]:
         node.parent.headlines += node.headlines
         node.parent.mains += node.mains
     for node in below:
-        node.is_furniture = node.parent.is_furniture or _is_furniture(node, body)
+        _classify(node, body)
         node.is_link = node.parent.is_link or node.is_furniture or "href" in node.element.attributes
     for node in reversed(below):
         node.link_chars += node.is_link * node.own_chars
@@ -150,21 +157,24 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, link_share:
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
-def _is_furniture(node: _Node, body: _Node) -> bool:
-    marks = {node.tag} & FURNITURE_TAGS
-    if attributes := node.element.attributes:
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-            return True
+def _classify(node: _Node, body: _Node) -> None:
+    """Believe an element that calls itself furniture, unless it titles or wraps the article."""
+    attributes = node.element.attributes
+    marks, words, is_hidden = {node.tag} & FURNITURE_TAGS, set(), False
+    if attributes:
+        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         # A heading's id repeats its own words, which may be any.
         name = "" if node.tag in HEADINGS else attributes.get("id", "")
         names = _DESCRIBES_STATE.sub("", f"{attributes.get('class', '')} {name}")
-        marks |= FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
         marks |= FURNITURE_ROLES.intersection(attributes.get("role", "").lower().split())
-    if not marks:
-        return False
-    is_title = marks == {"header"} and node.article and node.headlines
-    wraps_article = node.mains or (node.headlines and 2 * node.chars > body.chars)
-    return not (is_title or (wraps_article and node.tag not in ("header", "nav")))
+        marks |= FURNITURE_WORDS & words
+
+    is_in_article = node.article or node.is_in_main or words & ARTICLE_WORDS
+    node.is_title = bool(marks == {"header"} and node.headlines and is_in_article)
+    holds_most = node.mains or (node.headlines and 2 * node.chars > body.chars)
+    is_exempt = node.is_title or (holds_most and node.tag not in ("header", "nav"))
+    node.is_furniture = node.parent.is_furniture or is_hidden or bool(marks and not is_exempt)
 
 
 def _densest(nodes: list[_Node]) -> _Node:
@@ -174,7 +184,11 @@ def _densest(nodes: list[_Node]) -> _Node:
     if body.own_chars or body.holds(PARAGRAPHS) or not containers:
         containers.append(body)
     declared = [node for node in containers if node.article and node.article.headlines]
-    return max(declared or containers, key=lambda node: node.density_sum)
+
+    def weight(node: _Node) -> float:
+        return node.density_sum * (_HEADLINE_WEIGHT if node.holds(_HEADLINE) else 1)
+
+    return max(declared or containers, key=weight)
 
 
 def _widen(node: _Node, threshold: float) -> _Node:
@@ -189,7 +203,8 @@ def _widen(node: _Node, threshold: float) -> _Node:
             for other in parent.children
         )
         is_prose_part = node.tag in PROSE_PARTS and not node.headlines
-        lacks_title = not node.headlines and parent.holds(HEADINGS)
+        has_title = parent.holds(HEADINGS) or any(other.is_title for other in parent.children)
+        lacks_title = has_title and not node.headlines
         is_part = node.article or is_one_of_several or is_prose_part or lacks_title
         if node is node.article or not is_part:
             break
