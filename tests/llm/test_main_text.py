@@ -45,9 +45,12 @@ def test_the_article_alone_is_found(layout):
     assert main_text(LAYOUTS[layout]) == f"Flood {FIRST} {SECOND}"
 
 
-def test_a_short_article_beats_a_longer_unmarked_comment():
-    page = f"<div><h1>Flood</h1><p>The river rose all night.</p></div><div><p>{SECOND}</p></div>"
-    assert main_text(f"<div>{LINKS}</div>{page}") == "Flood The river rose all night."
+def test_a_headline_outweighs_twice_as_much_text_but_not_many_times():
+    short = "<div><h1>Flood</h1><p>The river rose all night and all day.</p></div>"
+    beside_comment = main_text(f"<div>{LINKS}</div>{short}<div><p>{SECOND}</p></div>")
+    assert beside_comment == "Flood The river rose all night and all day."
+    banner = "<div><h1>Gazette</h1><p>News every day</p></div>"
+    assert main_text(f"{banner}<div>{LINKS}</div><div>{PROSE}</div>") == f"{FIRST} {SECOND}"
 
 
 @pytest.mark.parametrize(
