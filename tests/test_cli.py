@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import EPOCH, assert_same_rows, envelope, land, query, rows_of
 from tickloom.cli import build_parser, main
 from tickloom.cli.options import interval_of, topic_of
 from tickloom.plans import consuming, feeds, live, parsing, pricing
+from tickloom.schemas import ENVELOPES
 from tickloom.sources.tick_table import TickTable
 
 TOPIC = "--broker DATA/envelopes.parquet"
@@ -35,9 +36,9 @@ def stored(spark, tmp_path, name):
 def test_producers_and_consumer_as_separate_commands(spark, cli, awkward_dir, tmp_path):
     (tmp_path / "shared").write_text(f"--broker={tmp_path}/topic\n--reports={tmp_path}/reports\n")
     for feed in ["crypto", "stock"]:
-        cli(f"produce {feed} @WORK/shared {FRAMES} --checkpoint WORK/{feed}")
+        cli(f"produce {feed} @WORK/shared {FRAMES} --checkpoint WORK/{feed} --log-sends")
     cli(
-        "consume @WORK/shared --layout by-header "
+        "consume @WORK/shared --layout by-header --compact "
         "--table apart.ticks --warehouse WORK --checkpoint WORK/consumer"
     )
     cli(
@@ -75,6 +76,10 @@ def test_a_table_through_its_life(spark, cli, awkward_dir, tmp_path):
     thinned = cli(f"thin {table} --into WORK/thin --full-days 1")
     assert sum(row["stands_for"] for row in thinned.collect()) == len(ticks)
 
+    cli(f"compact {table}")
+    cli(f"retract {table} --labels DATA/tick_reviews.parquet")
+    bad = "SELECT name, price, ts FROM tick_reviews GROUP BY ALL HAVING bool_and(is_bad)"
+    ticks = set(ticks).difference(rows_of(query(awkward_dir, bad)))
     cli(f"compact {table} --into life.compact")
     cli("replay --table life.compact --warehouse WORK --broker WORK/topic --label all")
     cli(
@@ -119,6 +124,16 @@ def test_a_ready_made_job(cli, awkward_dir):
     assert_same_rows(quotes, query(awkward_dir, pricing.LATEST_PRICES_SQL))
 
 
+def test_a_vendors_layout_is_given_by_three_paths(spark, cli, tmp_path):
+    message = '{"d": {"rows": [{"s": "A", "p": 2}]}, "timestamp": 0}'
+    land(tmp_path / "topic", ENVELOPES, [envelope(0, message)])
+    cli(
+        "consume --broker WORK/topic --layout trade --vendor d.rows,s,p --table vendor.ticks "
+        "--warehouse WORK --checkpoint WORK/progress --reports WORK/reports"
+    )
+    assert rows_of(stored(spark, tmp_path, "vendor.ticks")) == [("A", 2.0, EPOCH)]
+
+
 def test_the_rate_on_kafka_scales_with_partitions_and_trigger(spark):
     args = build_parser().parse_args(
         "consume --broker kafka://broker.example:9092 --partitions 8 --every 2.5 "

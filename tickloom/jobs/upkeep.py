@@ -48,7 +48,7 @@ def daily_inventory(table: TickTable) -> DataFrame:
 def retract_misprints(table: TickTable, reviews: DataFrame) -> None:
     """Delete for good the ticks that were labelled as misprints and never as sound."""
     verdicts = reviews.groupBy(TICK_KEY).agg(F.bool_and("is_bad").alias("is_bad"))
-    table.retract(verdicts.where("is_bad").dropna())
+    table.retract(verdicts.where("is_bad AND ts IS NOT NULL"))
 
 
 def compact(ticks: DataFrame, target: TickTable) -> DataFrame:
