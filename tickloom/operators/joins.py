@@ -14,6 +14,9 @@ from tickloom.workspace import materialize
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# What a broadcast hash table spends on each row, besides the row.
+HASH_ENTRY_BYTES = 64
+
 # A key is hot if it has one in so many of the rows drawn, so there are no more such keys than that.
 MAX_HOT_KEYS = 10_000
 HOT_KEY_DRAW = 0.01
@@ -26,7 +29,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Measure ``rows``, which hold no maps or variants, against the broadcast limit."""
-    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
+    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema) + HASH_ENTRY_BYTES)).first()[0]
     return (size or 0) <= broadcast_limit(rows.sparkSession)
 
 

@@ -10,10 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, period_number
-from tickloom.operators.joins import broadcast_limit
-
-# What one 64-bit hash takes up in a broadcast hash table.
-_HASH_ROW_BYTES = 64
+from tickloom.operators.joins import HASH_ENTRY_BYTES, broadcast_limit
 
 # A Bloom filter in which a key sets four bits of one word lets about 1% of other keys through.
 _BITS_PER_KEY = 4
@@ -33,7 +30,7 @@ def possible_repeats(
     goes into a Bloom filter that is never larger than the broadcast limit.
     """
     limit, key_hash = broadcast_limit(batch.sparkSession), F.xxhash64(*keys)
-    if size * _HASH_ROW_BYTES <= limit:
+    if size * HASH_ENTRY_BYTES <= limit:
         arrived = F.broadcast(batch.select(key_hash.alias("arrived")))
         return stored.join(arrived, key_hash == F.col("arrived"), "left_semi")
 

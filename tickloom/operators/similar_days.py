@@ -28,7 +28,7 @@ TRIAL_SHAPES = 500
 
 SEARCHES_PER_TASK = 50_000
 MEMBERS_PER_TASK = 50_000
-_TRAINING_ROUNDS = 8
+_TRAINING_STEPS = 8
 _SCORES_AT_ONCE = 4_000_000
 
 _MATCHES = "name string, tick_date date, match_name string, match_date date, similarity double"
@@ -87,7 +87,7 @@ def _separated(candidates: np.ndarray) -> np.ndarray:
 def _train_centres(drawn: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means on the drawn shapes. Each centre that is left is nearest to one of them."""
     centres = _separated(drawn[:count])
-    for _ in range(_TRAINING_ROUNDS):
+    for _ in range(_TRAINING_STEPS):
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest(drawn, centres, 1)[0][:, 0], drawn)
         lengths = np.linalg.norm(sums, axis=1)
