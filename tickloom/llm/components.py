@@ -9,11 +9,11 @@ from tickloom.llm.scratch import keep
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(a, b)``, each ``node`` that is not the least of its component, and that ``root``.
+    """For links ``(a, b)``, each ``node`` but the least of its component, which is its ``root``.
 
     Links may repeat, loop and point either way; one with a null end is ignored. Neighbourhoods are
     never gathered: each step takes a minimum, which is aggregated before the shuffle, and joins it
-    back, which Spark splits for a hot node. Every round is written to the shared folder.
+    back, which Spark splits for a hot node. Every pass is written to the shared folder.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = keep(edges.where(F.col("node") != F.col("root")).distinct(), "edges")

@@ -28,7 +28,7 @@ _MULTIPLIED_TOGETHER = 2048
 def remaining_links(
     buckets: DataFrame, sets: DataFrame, components: DataFrame, percent: int
 ) -> DataFrame:
-    """Links ``(a, b)`` between the roots of ``components`` that have similar nodes in one bucket."""
+    """Links ``(a, b)`` between roots of ``components`` that have similar nodes in one bucket."""
     members = buckets.join(components, "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("component")
     )

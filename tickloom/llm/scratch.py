@@ -16,7 +16,7 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_CLEANUP_SETTING)
     spark.conf.set(_CLEANUP_SETTING, "true")
     try:
