@@ -1,4 +1,4 @@
-"""Column helpers: words, row keys, and keeping a caller's columns apart from an operator's own."""
+"""DataFrame helpers that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -32,6 +32,16 @@ def folded_words(text: Column) -> Column:
     return F.array_remove(F.split(folded, " "), "")
 
 
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """A row per ``key``, to be joined back to its group however large that is.
+
+    Joined to a plain aggregate, a group would go to one task: Spark reuses the aggregate's
+    partitioning and then cannot split a hot key. It does not do so if the key is an aggregate too.
+    """
+    grouped = rows.groupBy(F.col(key).alias("_group"))
+    return grouped.agg(F.min(key).alias(key), *aggregates).drop("_group")
+
+
 class Carried:
     """The columns that pass through an operator, under neutral names while they are inside."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.columns import summary_by
 from tickloom.llm.scratch import keep
 
 
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return summary_by(edges, "node", F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import Carried, column, row_key
+from tickloom.llm.columns import Carried, column, row_key, summary_by
 from tickloom.llm.components import connected_components
 from tickloom.llm.open_buckets import remaining_links
 from tickloom.llm.scratch import keep
@@ -69,7 +69,7 @@ def find_near_duplicates(
         .join(merged, "node", "left")
         .select("digest", "id", F.coalesce("root", "node").alias("group"))
     )
-    labels = grouped.groupBy("group").agg(F.min("id").alias("label"))
+    labels = summary_by(grouped, "group", F.min("id").alias("label"))
     labelled = grouped.join(labels, "group").select("digest", "label")
     verdicts = sketches.select("row", "size", "digest").distinct().join(labelled, "digest", "left")
 
@@ -117,12 +117,8 @@ def _shared_buckets(nodes: DataFrame, bands: int, band_size: int) -> DataFrame:
         for band in range(bands)
     )
     banded = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    leaders = (
-        banded.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    return banded.join(leaders, "bucket").select("bucket", "node", "leader")
+    leaders = summary_by(banded, "bucket", F.min("node").alias("leader"), F.count("*").alias("n"))
+    return banded.join(leaders.where("n > 1"), "bucket").select("bucket", "node", "leader")
 
 
 def _leader_links(buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

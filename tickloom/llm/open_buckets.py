@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.columns import summary_by
 from tickloom.llm.components import connected_components
 from tickloom.llm.scratch import keep
+from tickloom.operators.joins import lookup_join
 
 TILE_SHINGLES_SETTING = "spark.tickloom.tileShingles"
 DEFAULT_TILE_SHINGLES = 1 << 20
@@ -32,33 +34,32 @@ def remaining_links(
     members = buckets.join(components, "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("component")
     )
-    contested = keep(_contested(members, "bucket"), "open-buckets")
-    candidates = sets.join(contested.select("node", "component").distinct(), "node")
+    contested = keep(members.join(_contested(members, "bucket"), "bucket"), "open-buckets")
+    candidates = lookup_join(sets, contested.select("node", "component").distinct(), ["node"])
     candidates = keep(_mostly_shared(candidates, percent), "open-sets")
 
-    still_open = _contested(contested.drop("least").join(candidates, "node", "left_semi"), "bucket")
-    neighbourhoods = connected_components(still_open.select("component", "least").toDF("a", "b"))
-    placed = candidates.join(neighbourhoods.toDF("component", "root"), "component", "left")
+    left = contested.drop("least").join(candidates, "node", "left_semi")
+    still_open = left.join(_contested(left, "bucket"), "bucket").select("component", "least")
+    roots = connected_components(still_open.toDF("a", "b")).toDF("component", "root")
+    placed = lookup_join(candidates, roots, ["component"], "left", is_written=True)
     placed = placed.withColumn("neighbourhood", F.coalesce("root", "component"))
-    tiles = _deal_into_tiles(placed).groupBy("neighbourhood", "low", "high")
+    tiles = _deal_into_tiles(placed).groupBy("tile")
     return tiles.applyInArrow(lambda tile: _tile_links(tile, percent), "a long, b long")
 
 
 def _contested(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in several components, with the ``least`` of those."""
-    spread = rows.groupBy(key).agg(
-        F.min("component").alias("least"), F.max("component").alias("greatest")
-    )
-    return rows.join(spread.where(F.col("least") < F.col("greatest")).drop("greatest"), key)
+    """Each ``key`` that occurs in several components, with the ``least`` of those."""
+    least, greatest = F.min("component").alias("least"), F.max("component").alias("greatest")
+    return summary_by(rows, key, least, greatest).where("least < greatest").drop("greatest")
 
 
 def _mostly_shared(sets: DataFrame, percent: int) -> DataFrame:
     """The sets of which ``percent`` occur in other components, cut down to those shingles."""
-    single = sets.select("node", "component", F.size("shingles").alias("size"), "shingles").select(
-        "node", "component", F.col("size").cast("long"), F.explode("shingles").alias("shingle")
-    )
+    size = F.size("shingles").cast("long").alias("size")
+    single = sets.select("node", "component", size, F.explode("shingles").alias("shingle"))
+    contested = keep(_contested(single, "shingle").select("shingle"), "open-shingles")
     return (
-        _contested(single, "shingle")
+        single.join(contested, "shingle", "left_semi")
         .groupBy("node", "component", "size")
         .agg(F.collect_list("shingle").alias("shared"))
         .where(100 * F.size("shared").cast("long") >= percent * F.col("size"))
@@ -71,7 +72,9 @@ def _deal_into_tiles(nodes: DataFrame) -> DataFrame:
     weights = nodes.groupBy("neighbourhood", "component").agg(
         F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))).alias("weight")
     )
-    layouts = weights.groupBy("neighbourhood").agg(
+    layouts = summary_by(
+        weights,
+        "neighbourhood",
         F.max(F.struct("weight", "component"))["component"].alias("core"),
         F.ceil(F.max("weight") / int(setting)).alias("core_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / int(setting)).alias("rim_blocks"),
@@ -80,21 +83,19 @@ def _deal_into_tiles(nodes: DataFrame) -> DataFrame:
     rim, core = F.col("rim_blocks"), F.col("core_blocks")
     block = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
     partners = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tile = F.concat_ws("/", "neighbourhood", low, high)
     return (
         nodes.join(layouts.where(rim > 0), "neighbourhood")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
-        .select(
-            "neighbourhood",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            *("block", "component", "size", "shared"),
-        )
+        .select(tile.alias("tile"), "block", "partner", "component", "size", "shared")
     )
 
 
 def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
-    left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
+    block, partner = pc.field("block"), pc.field("partner")
+    left, right = tile.filter(block <= partner), tile.filter(block >= partner)
     common = _intersections(left["shared"].combine_chunks(), right["shared"].combine_chunks())
     sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
     is_linked = (100 + percent) * common >= percent * sizes
