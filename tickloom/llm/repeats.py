@@ -33,7 +33,9 @@ from tickloom.llm.shards import Shard, Shards
 from tickloom.llm.texts import Texts
 
 SPANS_TYPE = "array<struct<start: long, end: long>>"
-HOT_ANCHOR_COUNT = 2_000
+
+# So many snippets are about as large as a shard, which a bucket can take on top of its share.
+HOT_ANCHOR_COUNT = 50_000
 
 _MOST_TIMES = np.iinfo(np.uint16).max
 _LONGEST_WINDOW = np.iinfo(np.int16).max
