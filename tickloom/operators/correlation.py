@@ -135,9 +135,10 @@ def _reduce_tiles(
     # A tile is little data but much arithmetic, so tiles are spread by count and not by size.
     tiles = (sum(map(len, partners)) + len(partners)) // 2
     tasks = min(tiles, max(spark.sparkContext.defaultParallelism, tiles // TILES_PER_TASK))
-    meetings = spark.createDataFrame(list(enumerate(partners)), "block long, partners array<long>")
+    listed = pa.array(partners, pa.list_(pa.int64()))
+    meetings = pa.table({"block": np.arange(len(partners)), "partners": listed})
     return (
-        blocks.join(meetings, "block")
+        blocks.join(spark.createDataFrame(meetings), "block")
         .select(*blocks.columns, F.explode("partners").alias("other"))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .repartition(max(tasks, 1), "left", "right")
