@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.support import assert_same_rows, at, frame
+from tickloom.operators.joins import BROADCAST_BYTES_SETTING
 from tickloom.operators.reads import answer_alerts, answer_as_of, answer_range_reads
 from tickloom.operators.slicing import SLICE_ROWS_SETTING
 from tickloom.schemas import READ_REQUESTS, STORED_TICKS
@@ -27,6 +28,12 @@ def tables(spark, configure):
     return frame(spark, READ_REQUESTS, requests), frame(spark, STORED_TICKS, ticks)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_way(request, configure):
+    if request.param == "shuffled":
+        configure(BROADCAST_BYTES_SETTING, 0)
+
+
 def test_alerts_hit_the_first_later_tick_in_range(tables):
     expected = []
     for number, (low, high, as_of) in enumerate(REQUESTS):
@@ -35,18 +42,37 @@ def test_alerts_hit_the_first_later_tick_in_range(tables):
     assert_same_rows(answer_alerts(*tables), expected)
 
 
-def test_range_reads_count_both_bounds(tables):
+@pytest.mark.parametrize("count", [0, 12, len(REQUESTS)])
+def test_range_reads_count_both_bounds(tables, either_way, count):
+    requests, ticks = tables
     expected = []
-    for number, (low, high, _) in enumerate(REQUESTS):
+    for number, (low, high, _) in enumerate(REQUESTS[:count]):
         matches = sorted((price, ts) for ts, price in TICKS if low <= price <= high)
         ends = [*matches[0], *matches[-1]] if matches else [None] * 4
         expected.append((number, len(matches), *ends))
-    assert_same_rows(answer_range_reads(*tables), expected)
+    assert_same_rows(answer_range_reads(requests.where(f"request_id < {count}"), ticks), expected)
 
 
-def test_lookups_take_the_highest_price_of_the_last_instant(tables):
+@pytest.mark.parametrize("count", [0, 12, len(REQUESTS)])
+def test_lookups_take_the_highest_price_of_the_last_instant(tables, either_way, count):
+    requests, ticks = tables
     expected = [
         (number, *max((tick for tick in TICKS if tick[0] <= as_of), default=(None, None)))
-        for number, (_, _, as_of) in enumerate(REQUESTS)
+        for number, (_, _, as_of) in enumerate(REQUESTS[:count])
     ]
-    assert_same_rows(answer_as_of(*tables).select("request_id", "ts", "price"), expected)
+    found = answer_as_of(requests.where(f"request_id < {count}"), ticks)
+    assert_same_rows(found.select("request_id", "ts", "price"), expected)
+
+
+@pytest.mark.parametrize("answer", [answer_range_reads, answer_as_of])
+def test_requests_that_fit_a_broadcast_read_each_tick_once(spark, tables, answer):
+    requests, ticks = tables
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    answer(requests, ticks.mapInArrow(counting, ticks.schema)).collect()
+    assert read.value == len(TICKS)

@@ -1,7 +1,9 @@
 """End users' reads of the tick table, answered in bulk.
 
 Requests are as skewed as ticks, so a join by name would pair a third of the one with a third of
-the other. Requests are instead sorted in among the ticks and answered by running values.
+the other. Requests are instead sorted in among the ticks and answered by running values. If
+they fit a broadcast, the ticks between neighbouring requests are first reduced to one row where
+they lie, so that the table is read once and not shuffled.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros_between
-from tickloom.operators.joins import as_of_join
+from tickloom.operators.joins import as_of_join, is_small
 from tickloom.operators.series import Series, last_known, next_known, position, running_sum
+from tickloom.operators.slicing import SLICE, slice_at_marks
 from tickloom.operators.ticks import finite_ticks, positive_ticks
 from tickloom.schemas import TICK_KEY
 from tickloom.workspace import materialize
@@ -54,44 +57,65 @@ def _for_every_request(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return requests.select("request_id").join(answers, "request_id", "left")
 
 
+def _price_levels(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Groups of ticks that no bound divides: their number, the first, the last and a price."""
+    marks, count = bounds.select("name", "price"), F.count("*").alias("ticks")
+    if is_small(marks):
+        tick = F.struct("price", "ts")
+        return (
+            slice_at_marks(ticks, marks, ["name"], "price")
+            .groupBy("name", SLICE)
+            .agg(count, F.min(tick).alias("first"), F.max(tick).alias("last"))
+            .select("name", "first.price", "ticks", "first", "last")
+        )
+    first, last = (F.struct("price", end("ts").alias("ts")) for end in (F.min, F.max))
+    return ticks.groupBy("name", "price").agg(count, first.alias("first"), last.alias("last"))
+
+
 def answer_range_reads(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per request, the number of its asset's ticks in its price range, and the first and last."""
-    levels = (
-        finite_ticks(ticks)
-        .groupBy("name", "price")
-        .agg(F.count("*").alias("ticks"), F.min("ts").alias("first"), F.max("ts").alias("last"))
-    )
+    bounds = _range_bounds(requests)
     events = (
-        materialize(levels, "price-levels")
+        materialize(_price_levels(finite_ticks(ticks), bounds), "price-levels")
         .withColumn("event", F.lit(_TICK))
-        .unionByName(_range_bounds(requests), allowMissingColumns=True)
+        .unionByName(bounds, allowMissingColumns=True)
     )
-    is_level, is_lower = F.col("event") == _TICK, F.col("event") == _LOWER_BOUND
-    bounds = Series(events, ["name"], ["price", "event", "request_id"]).running(
+    is_lower = F.col("event") == _LOWER_BOUND
+    placed = Series(events, ["name"], ["price", "event", "request_id"]).running(
         passed=running_sum(F.coalesce("ticks", F.lit(0))),
-        below=last_known(F.when(is_level, F.struct("price", "last"))),
-        above=next_known(F.when(is_level, F.struct("price", "first"))),
+        below=last_known(F.col("last")),
+        above=next_known(F.col("first")),
     )
     matches = (
-        bounds.where(~is_level)
+        placed.where(F.col("event") != _TICK)
         .groupBy("request_id")
         .agg(
             F.sum(F.when(is_lower, -F.col("passed")).otherwise(F.col("passed"))).alias("ticks"),
             F.max(F.when(is_lower, F.col("above.price"))).alias("first_price"),
-            F.max(F.when(is_lower, F.col("above.first"))).alias("first_ts"),
+            F.max(F.when(is_lower, F.col("above.ts"))).alias("first_ts"),
             F.max(F.when(~is_lower, F.col("below.price"))).alias("last_price"),
-            F.max(F.when(~is_lower, F.col("below.last"))).alias("last_ts"),
+            F.max(F.when(~is_lower, F.col("below.ts"))).alias("last_ts"),
         )
         .where("ticks > 0")
     )
     return _for_every_request(requests, matches).fillna({"ticks": 0})
 
 
+def _possible_answers(ticks: DataFrame, probes: DataFrame) -> DataFrame:
+    """The last tick between any two neighbouring probes, or all ticks if probes are too many."""
+    marks = probes.select("name", F.col("as_of").alias("ts"))
+    if not is_small(marks):
+        return ticks.select("name", "ts", "price")
+    between = slice_at_marks(ticks, marks, ["name"], "ts").groupBy("name", SLICE)
+    latest = between.agg(F.max(F.struct("ts", "price")).alias("tick"))
+    return materialize(latest.select("name", "tick.*"), "latest-ticks")
+
+
 def answer_as_of(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per request, its asset's latest positive price at ``as_of``, and that price's age."""
     probes = requests.select("request_id", "name", "as_of")
     is_answerable = F.col("name").isNotNull() & F.col("as_of").isNotNull()
-    prices = positive_ticks(ticks).select("name", "ts", "price")
+    prices = _possible_answers(positive_ticks(ticks), probes.where(is_answerable))
     age = micros_between(F.col("ts"), F.col("as_of"))
     return (
         as_of_join(probes.where(is_answerable), prices, ["name"], "as_of", "ts")

@@ -83,6 +83,21 @@ def _assign_slices(
     return sliced.select(*points.columns, SLICE, CUT_COUNT).drop("_point")
 
 
+def slice_at_marks(rows: DataFrame, marks: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The rows with a ``SLICE`` that they share if their ``value`` compares alike with every mark.
+
+    ``marks`` has the ``keys`` and a non-null ``value``. It is broadcast, so measure it first.
+    """
+    cuts = (
+        marks.distinct()
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(value)).alias("_cuts"))
+        .withColumn(CUT_COUNT, F.size("_cuts"))
+    )
+    points = rows.withColumn("_point", F.col(value))
+    return _assign_slices(points, cuts, marks.count(), keys, isolate_ties=True).drop(CUT_COUNT)
+
+
 def slice_series(
     rows: DataFrame, keys: list[str], order: list[str], isolate_ties: bool = False
 ) -> tuple[DataFrame, bool]:
