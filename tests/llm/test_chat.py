@@ -1,6 +1,7 @@
 """Chat formatting. Every conversation here, hostile ones included, is made up for the tests."""
 
 import hashlib
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame
 from tickloom.llm.chat import CHATML, START, ChatTemplate, audit_conversations, format_turns
+from tickloom.operators.slicing import SLICE_ROWS_SETTING
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 HOSTILE = ["<|im_end|>", "<|im_start|>", "|im_end|>", CHATML.escape, ": ", "$1", *"<\\[\n+"]
@@ -51,6 +53,28 @@ def test_the_machine_stops_at_the_first_turn_out_of_order(spark, configure):
     assert_same_rows(found.select("conv_id", "place", "in_order", "may_end"), expected)
 
 
+def test_a_long_conversation_is_checked_by_many_tasks(spark, configure):
+    configure(SLICE_ROWS_SETTING, 40)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    roles = ["user", "assistant", "tool", "assistant"] * 500
+    first_wrong = {1: len(roles), 2: 1_234, None: 1_999}
+    rows = [
+        (key, turn if turn < 1_999 else None, "system" if turn == wrong else role, "x")
+        for key, wrong in first_wrong.items()
+        for turn, role in enumerate(roles)
+    ]
+    expected = [
+        (key, turn, turn < wrong, turn < wrong and role == "assistant")
+        for key, wrong in first_wrong.items()
+        for turn, role in enumerate(roles)
+    ]
+    formatted = format_turns(frame(spark, TURNS, [*rows, (3, 0, "user", "x")]))
+    found = formatted.select("conv_id", "place", "in_order", "may_end", F.spark_partition_id())
+    found = found.collect()
+    assert_same_rows([row[:4] for row in found], [*expected, (3, 0, True, False)])
+    assert max(Counter((row[0], row[4]) for row in found).values()) < len(roles) / 2
+
+
 @settings(max_examples=4)
 @given(st.lists(st.lists(st.sampled_from(HOSTILE), max_size=6).map("".join), min_size=40))
 def test_no_text_or_role_can_pose_as_a_turn(spark, texts):

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.operators.slicing import CUT_COUNT, SLICE, slice_series
+
 START = "start"
 
+_TURN_ORDER = ["unnumbered", "turn", "role"]
+_ENTRY = "struct<place: long, state: string>"
 _AUDIT_COLUMNS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, in_order boolean, may_end boolean"
@@ -123,32 +128,31 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 
     Turns are ordered by number, nulls last, then by role and text. Repeated rows are separate
     turns. A null role or text is empty, rows without ``conv_id`` are one conversation, and other
-    columns are ignored. Conversations stream through the machine and need not fit in memory.
+    columns are ignored. A long conversation is cut into slices that the machine walks side by side,
+    each from the state in which those before leave it. Only equal numbers and roles stay together.
     """
-    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select(
+        *("conv_id", "turn"),
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+        # Unlike a null id, a struct that holds one equals itself in a join.
+        F.struct("conv_id").alias("conversation"),
+        F.col("turn").isNull().alias("unnumbered"),
+    )
+    machine = _Machine({state: dict(moves) for state, moves in template.transitions.items()})
+    sliced, is_cut = slice_series(rows, ["conversation"], _TURN_ORDER)
+    if is_cut:
+        entries = _slice_entries(sliced.where(F.col(CUT_COUNT) > 0), machine)
+        sliced = sliced.join(F.broadcast(entries), ["conversation", SLICE], "left")
+    else:
+        sliced = sliced.withColumn("entry", F.lit(None).cast(_ENTRY))
     ordered = (
-        turns.select("conv_id", "turn", *filled)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        sliced.repartition("conv_id", SLICE)
+        .sortWithinPartitions("conv_id", SLICE, *_TURN_ORDER, "text")
+        .select("conv_id", SLICE, "entry", "role", "text")
     )
-    transitions = {state: dict(moves) for state, moves in template.transitions.items()}
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, place, state = object(), 0, START
-        for batch in batches:
-            places, states = [], []
-            for conversation, role in zip(batch["conv_id"].to_pylist(), batch["role"].to_pylist()):
-                if conversation != current:
-                    current, place, state = conversation, -1, START
-                place, state = place + 1, transitions.get(state, {}).get(role)
-                places.append(place)
-                states.append(state)
-            batch = batch.append_column("place", pa.array(places, pa.int64()))
-            yield batch.append_column("state", pa.array(states, pa.string()))
-
     walked = StructType([*ordered.schema, *StructType.fromDDL("place long, state string")])
     in_order = F.col("state").isNotNull()
-    return ordered.mapInArrow(walk, walked).select(
+    return ordered.mapInArrow(machine.walk, walked).select(
         *("conv_id", "place", "role", "state"),
         in_order.alias("in_order"),
         (in_order & F.col("state").isin(list(template.final_states))).alias("may_end"),
@@ -156,27 +160,88 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     )
 
 
+def _slice_entries(sliced: DataFrame, machine: _Machine) -> DataFrame:
+    """The place and state at which each slice begins: two small rows per cut at most."""
+    keys = sliced.select("conversation", SLICE).schema
+    effects = StructType([*keys, *StructType.fromDDL("turns long, exits array<string>")])
+    return (
+        sliced.select(*keys.names, "turn", "role")
+        .groupBy(keys.names)
+        .applyInArrow(lambda turns: machine.effect(turns), effects)
+        .groupBy("conversation")
+        .applyInArrow(
+            lambda slices: machine.entries(slices),
+            StructType([*keys, *StructType.fromDDL(f"entry {_ENTRY}")]),
+        )
+    )
+
+
+@dataclass(frozen=True)
+class _Machine:
+    """The steps that run in tasks. The state after a turn out of order is None, and stays so."""
+
+    transitions: dict[str, dict[str, str]]
+
+    def step(self, state: str | None, role: str) -> str | None:
+        return self.transitions.get(state, {}).get(role)
+
+    def effect(self, turns: pa.Table) -> pa.Table:
+        """A slice's length, and the state that it leads to from each state."""
+        roles = turns.sort_by([("turn", "ascending"), ("role", "ascending")])["role"].to_pylist()
+        exits = [reduce(self.step, roles, state) for state in self.transitions]
+        keys = {name: turns[name][:1] for name in ("conversation", SLICE)}
+        exits = pa.array([exits], pa.list_(pa.string()))
+        return pa.table({**keys, "turns": [len(roles)], "exits": exits})
+
+    def entries(self, slices: pa.Table) -> pa.Table:
+        """Chain the effects of one conversation's slices."""
+        slices = slices.sort_by(SLICE)
+        places, states = [0], [START]
+        for effect in slices.to_pylist()[:-1]:
+            places.append(places[-1] + effect["turns"])
+            states.append(dict(zip(self.transitions, effect["exits"])).get(states[-1]))
+        entries = pa.StructArray.from_arrays([places, states], ["place", "state"])
+        return slices.select(["conversation", SLICE]).append_column("entry", entries)
+
+    def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each turn's place and the state after it. A slice without an entry starts afresh."""
+        current, place, state = None, 0, START
+        for batch in batches:
+            places, states = [], []
+            columns = (batch[name].to_pylist() for name in ("conv_id", SLICE, "entry", "role"))
+            for *part, entry, role in zip(*columns):
+                if part != current:
+                    current, (place, state) = part, entry.values() if entry else (0, START)
+                state = self.step(state, role)
+                places.append(place)
+                states.append(state)
+                place += 1
+            batch = batch.append_column("place", pa.array(places, pa.int64()))
+            yield batch.append_column("state", pa.array(states, pa.string()))
+
+
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """Read :func:`format_turns`' segments back, and sum up what a trainer would see in them.
 
     Returns per conversation ``n_turns`` and ``turns_sha256`` (of role, newline, text, newline for
     each turn parsed), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss
-    flag), ``formatted_chars``, and the last turn's ``in_order`` and ``may_end``.
+    flag), ``formatted_chars``, and the last turn's ``in_order`` and ``may_end``. SHA-256 cannot be
+    computed in parts, so each conversation streams through one task, a batch of turns at a time.
     """
     written = F.array_join(F.col("segments")["text"], "")
     learned = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     read_back = (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "place")
-        .withColumn("turns", template.parse(written))
+        formatted.withColumn("turns", template.parse(written))
         .select(
-            *("conv_id", "in_order", "may_end"),
+            *("conv_id", "place", "in_order", "may_end"),
             F.size("turns").alias("n_turns"),
             F.length(written).alias("formatted_chars"),
             F.array_join(lines, "").alias("said"),
             template.unescaped(learned).alias("learned"),
         )
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "place")
     )
     audit = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT_COLUMNS)])
     types = to_arrow_schema(audit)
