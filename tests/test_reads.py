@@ -34,7 +34,7 @@ def either_way(request, configure):
         configure(BROADCAST_BYTES_SETTING, 0)
 
 
-def test_alerts_hit_the_first_later_tick_in_range(tables):
+def test_alerts_hit_the_first_later_tick_in_range(tables, either_way):
     expected = []
     for number, (low, high, as_of) in enumerate(REQUESTS):
         hits = ((price, ts) for ts, price in TICKS if ts > as_of and low <= price <= high)
@@ -64,7 +64,7 @@ def test_lookups_take_the_highest_price_of_the_last_instant(tables, either_way,
     assert_same_rows(found.select("request_id", "ts", "price"), expected)
 
 
-@pytest.mark.parametrize("answer", [answer_range_reads, answer_as_of])
+@pytest.mark.parametrize("answer", [answer_range_reads, answer_as_of, answer_alerts])
 def test_requests_that_fit_a_broadcast_read_each_tick_once(spark, tables, answer):
     requests, ticks = tables
     read = spark.sparkContext.accumulator(0)

@@ -133,12 +133,9 @@ def answer_alerts(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     of requests, however long each has to wait.
     """
     bounds = _range_bounds(requests.where("as_of IS NOT NULL"), F.col("as_of").alias("ts"))
-    events = positive_ticks(ticks).withColumn("event", F.lit(_TICK))
-    events = events.unionByName(bounds, allowMissingColumns=True)
-    is_tick = F.col("event") == _TICK
-    by_price = Series(events, ["name"], ["price", "event", "ts", "request_id"])
-    cells = by_price.running(cell=running_sum((~is_tick).cast("int"))).where("cell > 0")
+    cells = _price_cells(positive_ticks(ticks), bounds).where("cell > 0")
     cells = materialize(cells, "price-cells")
+    is_tick = F.col("event") == _TICK
 
     ranges = (
         cells.where(~is_tick)
@@ -168,6 +165,17 @@ def answer_alerts(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     return _for_every_request(requests, hits)
 
 
+def _price_cells(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Ticks and bounds with a ``cell``. A range's ticks lie from its lower to before its upper."""
+    events = ticks.withColumn("event", F.lit(_TICK)).unionByName(bounds, allowMissingColumns=True)
+    marks, event = bounds.select("name", "price"), F.col("event")
+    if is_small(marks):
+        cell = F.col(SLICE) + (event == _UPPER_BOUND).cast("long")
+        return slice_at_marks(events, marks, ["name"], "price").withColumn("cell", cell).drop(SLICE)
+    by_price = Series(events, ["name"], ["price", "event", "ts", "request_id"])
+    return by_price.running(cell=running_sum((event != _TICK).cast("int")))
+
+
 def _level_bits(cell: Column) -> Column:
     """The levels, as bit shifts, on which ``cell`` is not in band 0, which no range covers."""
     return F.sequence(F.lit(0), F.length(F.bin(cell)) - 1, F.lit(_BAND_BITS))
