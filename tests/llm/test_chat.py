@@ -111,6 +111,19 @@ def test_audits_of_ties_nulls_and_long_conversations(spark):
     assert audit_conversations(format_turns(frame(spark, TURNS, []))).count() == 0
 
 
+def test_audits_do_not_depend_on_how_the_turns_lie(spark, configure):
+    configure(SLICE_ROWS_SETTING, 8)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = [(n, turn, "assistant", str(turn)) for n in range(1, 30) for turn in range(n)]
+    expected = [(n, n, sha256("".join(map(str, range(n))))) for n in range(1, 30)]
+    formatted = format_turns(frame(spark, TURNS, rows))
+    ends = formatted.where("is_last").select("conv_id", "place")
+    assert_same_rows(ends, [(n, n - 1) for n in range(1, 30)])
+    for turns in (formatted, formatted.sortWithinPartitions("conv_id", F.desc("place"))):
+        audits = audit_conversations(turns).select("conv_id", "n_turns", "loss_sha256")
+        assert_same_rows(audits, expected)
+
+
 @pytest.mark.parametrize("change", [{"escape": "|"}, {"role_end": "x"}, {"turn_end": "|>end"}])
 def test_a_template_that_could_be_forged_is_refused(change):
     with pytest.raises(ValueError):

@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ _AUDIT_COLUMNS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, in_order boolean, may_end boolean"
 )
+_OPEN_TURN_COLUMNS = "place long, said string, learned string"
 _AUDITS_PER_BATCH = 10_000
 
 
@@ -122,8 +124,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     """Check the order of ``(conv_id, turn, role, text)`` rows, and write each as segments.
 
     Returns a row per turn: ``conv_id``, its ``place`` from 0, ``role``, the machine's ``state``
-    after it, ``in_order``, ``may_end`` (the conversation is whole if it stops here) and
-    ``segments``. From the first turn that the template does not allow, the state is null and
+    after it, ``in_order``, ``may_end`` (the conversation is whole if it stops here), ``is_last``
+    and ``segments``. From the first turn that the template does not allow, the state is null and
     ``in_order`` false. Such turns are still formatted, so that the caller decides what to drop.
 
     Turns are ordered by number, nulls last, then by role and text. Repeated rows are separate
@@ -145,10 +147,12 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
         sliced = sliced.join(F.broadcast(entries), ["conversation", SLICE], "left")
     else:
         sliced = sliced.withColumn("entry", F.lit(None).cast(_ENTRY))
+    in_slice = Window.partitionBy("conv_id", SLICE).orderBy(*_TURN_ORDER, "text")
+    is_last = F.lead(SLICE).over(in_slice).isNull() & (F.col(SLICE) == F.col(CUT_COUNT))
     ordered = (
-        sliced.repartition("conv_id", SLICE)
+        sliced.withColumn("is_last", is_last)
         .sortWithinPartitions("conv_id", SLICE, *_TURN_ORDER, "text")
-        .select("conv_id", SLICE, "entry", "role", "text")
+        .select("conv_id", SLICE, "entry", "role", "text", "is_last")
     )
     walked = StructType([*ordered.schema, *StructType.fromDDL("place long, state string")])
     in_order = F.col("state").isNotNull()
@@ -156,6 +160,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
         *("conv_id", "place", "role", "state"),
         in_order.alias("in_order"),
         (in_order & F.col("state").isin(list(template.final_states))).alias("may_end"),
+        "is_last",
         template.segments(F.col("role"), F.col("text")).alias("segments"),
     )
 
@@ -225,42 +230,57 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = CHATML) -
 
     Returns per conversation ``n_turns`` and ``turns_sha256`` (of role, newline, text, newline for
     each turn parsed), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss
-    flag), ``formatted_chars``, and the last turn's ``in_order`` and ``may_end``. SHA-256 cannot be
-    computed in parts, so each conversation streams through one task, a batch of turns at a time.
+    flag), ``formatted_chars``, and the last turn's ``in_order`` and ``may_end``.
+
+    Rows may come in any order. A conversation that lies whole in one batch is summed up there.
+    The others are shuffled, and each streams through one task, as SHA-256 cannot be split.
     """
     written = F.array_join(F.col("segments")["text"], "")
     learned = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    read_back = (
-        formatted.withColumn("turns", template.parse(written))
-        .select(
-            *("conv_id", "place", "in_order", "may_end"),
-            F.size("turns").alias("n_turns"),
-            F.length(written).alias("formatted_chars"),
-            F.array_join(lines, "").alias("said"),
-            template.unescaped(learned).alias("learned"),
-        )
+    read_back = formatted.withColumn("turns", template.parse(written)).select(
+        *("conv_id", "place", "in_order", "may_end", "is_last"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length(written).cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("said"),
+        template.unescaped(learned).alias("learned"),
+    )
+    audit = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT_COLUMNS)])
+    audit_or_turn = StructType([*audit, *StructType.fromDDL(_OPEN_TURN_COLUMNS)])
+    return (
+        read_back.mapInArrow(partial(_audit_whole, to_arrow_schema(audit_or_turn)), audit_or_turn)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "place")
+        .mapInArrow(partial(_audit_rest, to_arrow_schema(audit)), audit)
     )
-    audit = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT_COLUMNS)])
-    types = to_arrow_schema(audit)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        audits = (_audit(turns) for _, turns in groupby(rows, lambda row: row["conv_id"]))
-        while some := list(islice(audits, _AUDITS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, types)
 
-    return read_back.mapInArrow(digest, audit)
+def _audit_whole(types: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for _, adjacent in groupby(batch.to_pylist(), itemgetter("conv_id")):
+            turns = list(adjacent)
+            has_no_gap = all(turn["place"] == place for place, turn in enumerate(turns))
+            rows += [_audit(turns)] if has_no_gap and turns[-1]["is_last"] else turns
+        yield pa.RecordBatch.from_pylist(rows, types)
+
+
+def _audit_rest(types: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    audits = (_audit(turns) for _, turns in groupby(rows, itemgetter("conv_id")))
+    while some := list(islice(audits, _AUDITS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, types)
 
 
-def _audit(turns: Iterator[dict]) -> dict:
+def _audit(turns: Iterable[dict]) -> dict:
+    """Sum up one conversation's turns. If it is summed up already, that row is returned."""
     said, learned, totals = hashlib.sha256(), hashlib.sha256(), Counter()
     for turn in turns:
-        said.update(turn["said"].encode())
-        learned.update(turn["learned"].encode())
+        if turn.get("turns_sha256"):
+            return turn
         totals["n_turns"] += turn["n_turns"]
         totals["formatted_chars"] += turn["formatted_chars"]
         totals["loss_chars"] += len(turn["learned"])
+        said.update(turn.pop("said").encode())
+        learned.update(turn.pop("learned").encode())
     return {**turn, **totals, "turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}
