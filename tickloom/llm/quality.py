@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,13 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import group_sums, mix, owners, ranges, window_hashes
-from tickloom.llm.columns import NOT_ALPHANUMERIC, Carried, column, folded_words
+from tickloom.llm.columns import Carried, column
 from tickloom.llm.decision_list import DecisionList, learn_decision_list
+from tickloom.llm.lexicon import count_terms, learn_terms
 from tickloom.llm.scratch import keep
 from tickloom.llm.texts import WHITE_SPACE, Texts, Words, add_columns
 from tickloom.operators.joins import lookup_join
@@ -50,10 +49,6 @@ RATIOS = {
 
 _LEARNED_FROM = ("n_words", "n_flagged", *RATIOS)
 _REPEAT_WIDTH = 3
-_MAX_FLAGGED_WORDS = 2_000
-_FLAGGED_PRECISION = 0.7
-# The log likelihood ratio that a flagged word needs, which chance gives one word in 100,000.
-_FLAGGED_EVIDENCE = 11.5
 
 
 def text_statistics(
@@ -63,11 +58,11 @@ def text_statistics(
 
     Words are split at ASCII white space, and only lines with a word count. ``n_dup_lines`` equal an
     earlier line, ``n_repeat_words`` lie in a run of three words that the text has twice or more,
-    and ``n_flagged`` are among ``flagged_words``, ignoring ASCII case and punctuation.
+    and ``n_flagged`` match ``flagged_words``, ignoring ASCII case and punctuation. Those are in
+    lower case, and one that ends in ``+`` stands for all longer words that begin with it.
     """
-    flagged = [word.encode() for word in flagged_words]
     declared = ", ".join(f"{name} long" for name in COUNTS)
-    counted = add_columns(docs, text_column, lambda texts: _counts(texts, flagged), declared)
+    counted = add_columns(docs, text_column, lambda texts: _counts(texts, flagged_words), declared)
     return counted.withColumns(
         {name: F.col(top) / F.greatest(bottom, F.lit(1)) for name, (top, bottom) in RATIOS.items()}
     )
@@ -75,7 +70,7 @@ def text_statistics(
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Learned rules, and the words behind their ``n_flagged``. ``print(x.learned)`` shows them."""
+    """Learned rules, and the terms behind their ``n_flagged``. ``print(x.learned)`` shows them."""
 
     learned: DecisionList
     flagged_words: tuple[str, ...] = ()
@@ -109,7 +104,7 @@ class QualityRules:
         )
         examples = lookup_join(texts, drawn, ["id"]).groupBy(drawn.columns)
         examples = keep(examples.agg(F.min("text").alias("text")), "labelled")
-        flagged = _words_of_toxic_texts(examples)
+        flagged = learn_terms(examples.select("text", (F.col("toxic") == 1).alias("wanted")))
         measured = text_statistics(examples, flagged).select(*drawn.columns, *_LEARNED_FROM)
         table = measured.toArrow().sort_by("id").to_pandas()
         return cls(learn_decision_list(table, _LEARNED_FROM, ["low_quality", "toxic"]), flagged)
@@ -138,30 +133,7 @@ class QualityRules:
         return judged.where("kept").select(carried.restored())
 
 
-def _words_of_toxic_texts(examples: DataFrame) -> tuple[str, ...]:
-    """The words that are found mostly in toxic examples, and too often so for chance."""
-    known = examples.where(F.col("toxic").isNotNull())
-    rate = known.agg(F.avg("toxic")).first()[0]
-    # Copies of a text are no further evidence against its words.
-    known = known.select("text", "toxic").distinct()
-    if not rate or rate == 1:
-        return ()
-    words, share = F.array_distinct(folded_words(F.col("text"))), F.col("share")
-    surprise = share * F.log(share / rate) + (1 - share) * (
-        F.coalesce(F.log(1 - share), F.lit(0.0)) - math.log(1 - rate)
-    )
-    telling = (
-        known.select("toxic", F.explode(words).alias("word"))
-        .groupBy("word")
-        .agg(F.avg("toxic").alias("share"), F.count("*").alias("texts"))
-        .withColumn("evidence", F.col("texts") * surprise)
-        .where((share >= max(_FLAGGED_PRECISION, rate)) & (F.col("evidence") >= _FLAGGED_EVIDENCE))
-        .orderBy(F.desc("evidence"), "word")
-    )
-    return tuple(row["word"] for row in telling.take(_MAX_FLAGGED_WORDS))
-
-
-def _counts(values: pa.Array, flagged: list[bytes]) -> list[np.ndarray]:
+def _counts(values: pa.Array, flagged: Sequence[str]) -> list[np.ndarray]:
     texts = Texts.of(values)
     words = texts.words()
     histograms = np.stack([np.bincount(np.frombuffer(text, np.uint8), None, 256) for text in texts])
@@ -171,9 +143,7 @@ def _counts(values: pa.Array, flagged: list[bytes]) -> list[np.ndarray]:
     n_lines = np.array([len(own) for own in lines])
     n_dup_lines = n_lines - [len(set(own)) for own in lines]
 
-    folded = texts.lower().words(NOT_ALPHANUMERIC)
-    is_flagged = pc.is_in(folded.spellings().to_arrow(), pa.array(flagged, pa.large_binary()))
-    n_flagged = group_sums(is_flagged.to_numpy(zero_copy_only=False), folded.bounds)
+    n_flagged = count_terms(texts, flagged)
     return [words.counts, *characters, n_lines, n_dup_lines, _repeated_words(words), n_flagged]
 
 
