@@ -92,6 +92,33 @@ def test_blocks_of_different_eras_never_meet(spark, monkeypatch):
     assert_best_peers(correlation.closest_peers(returns), hourly(values))
 
 
+@pytest.mark.parametrize("outsiders, most_tiles", [(0, 57), (6, 96), (60, 267)])
+def test_tiles_within_one_group_are_skipped(spark, monkeypatch, outsiders, most_tiles):
+    tiles, forests = [], correlation._tile_forests
+
+    def measured(blocks, partners, floor):
+        tiles.extend((a, b) for a, own in enumerate(partners) for b in own if a <= b)
+        return forests(blocks, partners, floor)
+
+    monkeypatch.setattr(correlation, "_tile_forests", measured)
+    # Twenty blocks have 210 tiles, of which 57 are nearby.
+    monkeypatch.setattr(correlation, "BLOCK_ASSETS", 3)
+    rng = np.random.default_rng(8)
+    matrix = hourly(rng.normal(size=(96, 1)) + 0.3 * rng.normal(size=(96, 60)))
+    names = sorted(matrix.columns)
+    if outsiders:
+        apart = [names[place] for place in np.linspace(0, 59, outsiders, dtype=int)]
+        matrix[apart] = rng.normal(size=(96, outsiders))
+        matrix[apart[-1]] = 2 * matrix[apart[0]]
+
+    links = [(value, *pair) for pair, (value, _) in all_correlations(matrix).items()]
+    groups = {name: [name] for name in names} | kruskal([e for e in links if e[0] >= 0.5])[1]
+    returns = returns_frame(spark, matrix)
+    found = correlation.linked_groups(returns.select("name").distinct(), returns)
+    assert_same_rows(found, [(name, min(group), len(group)) for name, group in groups.items()])
+    assert len(tiles) <= most_tiles
+
+
 def test_two_assets_are_enough(spark):
     matrix = hourly(np.random.default_rng(5).normal(size=(30, 2)))
     assert_best_peers(correlation.closest_peers(returns_frame(spark, matrix)), matrix)

@@ -3,7 +3,8 @@
 Assets that move at all are packed into blocks of bounded size, by when they were active. A *tile*
 of two blocks is correlated with a few matrix products in one task and reduced on the spot, to each
 asset's best peers or to a spanning forest. Both reductions keep the overall answer exact and leave
-a few rows per asset. Blocks that share too few hours to hold a comparable pair never meet.
+a few rows per asset. Blocks that share too few hours to hold a comparable pair never meet, and nor
+do blocks of one group where only the groups are asked for.
 """
 
 from __future__ import annotations
@@ -35,12 +36,17 @@ BLOCK_ASSETS = 1_500
 BLOCK_RETURNS = 4_000_000
 MIN_BLOCKS = 3
 TILES_PER_TASK = 50
+# The search for groups starts with the tiles of blocks that lie at most so far apart.
+NEARBY_BLOCKS = 2
 
 _BLOCKS = "block bigint, names array<string>, hours array<bigint>, cells binary"
 
 # A variance below this share of the mean square has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
 
+# For each block, the blocks that it meets. Meeting is mutual.
+Partners = list[list[int]]
+
 
 class Tile(NamedTuple):
     """The correlations between two blocks' assets; ``-inf`` where two are not comparable."""
@@ -93,21 +99,30 @@ def correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.where(comparable, correlation.clip(-1, 1), -np.inf), common.astype(np.int64)
 
 
-def pack_blocks(returns: DataFrame) -> DataFrame:
-    """The assets that can be correlated with any, in blocks of those active at similar times."""
+def _histories(returns: DataFrame) -> tuple[DataFrame, int]:
+    """The assets that can be correlated with any, and how many of them make a block."""
     varies = F.array_min("returns") < F.array_max("returns")
     histories = return_histories(returns, MIN_COMMON_HOURS).where(varies)
     middle = F.array_min("hours") + F.array_max("hours")
     histories = materialize(histories.withColumn("middle", middle), "histories")
     assets, longest = histories.agg(F.count("*"), F.max(F.size("hours"))).first()
     size = min(BLOCK_ASSETS, BLOCK_RETURNS // (longest or 1), math.ceil(assets / MIN_BLOCKS))
-    placed = Series(histories, [], ["middle", "name"]).running(place=position())
-    block = F.floor((F.col("place") - 1) / max(size, 1))
+    return histories, max(size, 1)
+
+
+def _pack_in_order(histories: DataFrame, size: int, *first: str) -> DataFrame:
+    placed = Series(histories, [], [*first, "middle", "name"]).running(place=position())
+    block = F.floor((F.col("place") - 1) / size)
     packed = placed.withColumn("block", block).groupBy("block").applyInArrow(_pack, _BLOCKS)
     return materialize(packed, "blocks")
 
 
-def partner_blocks(blocks: DataFrame) -> list[list[int]]:
+def pack_blocks(returns: DataFrame) -> DataFrame:
+    """The assets that can be correlated with any, in blocks of those active at similar times."""
+    return _pack_in_order(*_histories(returns))
+
+
+def partner_blocks(blocks: DataFrame) -> Partners:
     """For each block, those that share enough hours with it. This collects its hours alone."""
     own_hours = blocks.select("block", "hours").toArrow().sort_by("block")["hours"].combine_chunks()
     hours, columns = np.unique(own_hours.flatten(), return_inverse=True)
@@ -117,11 +132,10 @@ def partner_blocks(blocks: DataFrame) -> list[list[int]]:
 
 
 def _reduce_tiles(
-    returns: DataFrame, reduce: Callable[[Tile], pd.DataFrame], schema: str
+    blocks: DataFrame, partners: Partners, reduce: Callable[[Tile], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """Call ``reduce`` on tiles, so that it sees each two comparable assets together once."""
-    spark, blocks = returns.sparkSession, pack_blocks(returns)
-    partners = partner_blocks(blocks)
+    """Call ``reduce`` once on the tile of each two blocks that are partners."""
+    spark = blocks.sparkSession
 
     def visit(pair: pd.DataFrame) -> pd.DataFrame:
         left, right = pair.sort_values("block").iloc[[0, -1]].itertuples()
@@ -176,15 +190,16 @@ def closest_peers(returns: DataFrame, count: int = 5) -> DataFrame:
 
     schema = "name string, peer string, correlation double, common_hours bigint"
     ranking = Window.partitionBy("name").orderBy(F.desc("correlation"), "peer")
+    blocks = pack_blocks(returns)
     return (
-        _reduce_tiles(returns, best_in_tile, schema)
+        _reduce_tiles(blocks, partner_blocks(blocks), best_in_tile, schema)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= count)
         .select("name", F.col("place").cast("bigint"), "peer", "correlation", "common_hours")
     )
 
 
-def _tile_forests(returns: DataFrame, floor: float) -> DataFrame:
+def _tile_forests(blocks: DataFrame, partners: Partners, floor: float) -> DataFrame:
     """Each tile's strongest forest among correlations of at least ``floor``.
 
     An edge left out is the weakest of a cycle, so neither the overall forest nor any component
@@ -201,18 +216,61 @@ def _tile_forests(returns: DataFrame, floor: float) -> DataFrame:
         ends = np.sort([names[first[kept]], names[second[kept]]], axis=0)
         return pd.DataFrame({"name_a": ends[0], "name_b": ends[1], "weight": weights[kept]})
 
-    return _reduce_tiles(returns, forest, "name_a string, name_b string, weight double")
+    return _reduce_tiles(blocks, partners, forest, "name_a string, name_b string, weight double")
 
 
 def strongest_links(returns: DataFrame) -> DataFrame:
     """The spanning forest of all comparable assets with the greatest total correlation."""
-    forest = maximum_spanning_forest(_tile_forests(returns, floor=-1))
+    blocks = pack_blocks(returns)
+    forest = maximum_spanning_forest(_tile_forests(blocks, partner_blocks(blocks), floor=-1))
     return forest.select("name_a", "name_b", F.col("weight").alias("correlation"))
 
 
+def _connecting_links(returns: DataFrame, threshold: float) -> DataFrame:
+    """Enough of the links to connect all that can be connected.
+
+    The tiles of nearby blocks, which are linear in number, already join most of a large group.
+    Assets are then packed again with such groups together, and tiles within one are skipped. So a
+    market that moves as one costs little, and only the assets outside it meet every block.
+    """
+    histories, size = _histories(returns)
+    blocks = _pack_in_order(histories, size)
+    partners = partner_blocks(blocks)
+    nearby = _only(partners, lambda one, other: abs(one - other) <= NEARBY_BLOCKS)
+    links = _tile_forests(blocks, nearby, threshold)
+    if nearby == partners:
+        return links
+
+    links = materialize(links, "nearby-links")
+    known = materialize(connected_components(histories.select("name"), links), "known-groups")
+    large = known.groupBy("component").count().where(F.col("count") >= size)
+    in_large = lookup_join(known, large, ["component"], "left_semi")
+    grouped = histories.join(in_large, "name", "left").fillna({"component": ""})
+    blocks = _pack_in_order(materialize(grouped, "histories"), size, "component")
+    sole = _sole_components(blocks, known)
+    apart = _only(partner_blocks(blocks), lambda a, b: a not in sole or sole[a] != sole.get(b))
+    return links.unionByName(_tile_forests(blocks, apart, threshold))
+
+
+def _only(partners: Partners, meet: Callable[[int, int], bool]) -> Partners:
+    return [[other for other in own if meet(block, other)] for block, own in enumerate(partners)]
+
+
+def _sole_components(blocks: DataFrame, members: DataFrame) -> dict[int, str]:
+    """The blocks whose assets are all in one component, each with that component."""
+    extremes = (
+        blocks.select("block", F.explode("names").alias("name"))
+        .join(members, "name")
+        .groupBy("block")
+        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    )
+    return dict(extremes.where("least = greatest").select("block", "least").collect())
+
+
 def linked_groups(names: DataFrame, returns: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The distinct ``names`` grouped by chains of correlations of at least ``threshold``."""
-    members = materialize(connected_components(names, _tile_forests(returns, threshold)), "members")
+    links = _connecting_links(returns, threshold)
+    members = materialize(connected_components(names, links), "members")
     groups = members.groupBy("component").agg(
         F.min("name").alias("cluster_name"), F.count("*").alias("cluster_size")
     )
