@@ -26,7 +26,7 @@ from tickloom.llm.texts import Texts, add_columns
 ANY_ENDING = "+"
 STEM_LENGTHS = range(3, 11)
 MAX_TERMS = 2_000
-MIN_PRECISION = 0.8
+MIN_PRECISION = 0.7
 # A long text has nearly every stem somewhere. It is evidence for those met once in so many words.
 WORDS_PER_MENTION = 500
 
@@ -88,21 +88,23 @@ def _includes(wider: str, term: str) -> bool:
     return _is_stem(wider) and term.startswith(_letters(wider)) and term != _letters(wider)
 
 
+def _terms_of(text: bytes) -> set[str]:
+    """The terms for which a text is evidence."""
+    words = text.lower().translate(_TO_SPACES).decode(errors="replace").split(" ")
+    mentions = Counter(filter(None, words))
+    needed = mentions.total() / WORDS_PER_MENTION
+    for size in STEM_LENGTHS:
+        words = [word for word in words if len(word) > size]
+        mentions.update([word[:size] + ANY_ENDING for word in words])
+    return {term for term, times in mentions.items() if times >= needed}
+
+
 def _with_terms(examples: DataFrame, among: frozenset[str] | None = None) -> DataFrame:
     """Replace each text by its distinct ``terms``, or by those ``among`` the given ones."""
 
-    def terms_of(text: bytes) -> list[str]:
-        words = text.translate(_TO_SPACES).decode(errors="replace").split(" ")
-        mentions = Counter(filter(None, words))
-        needed = mentions.total() / WORDS_PER_MENTION
-        for size in STEM_LENGTHS:
-            words = [word for word in words if len(word) > size]
-            mentions.update([word[:size] + ANY_ENDING for word in words])
-        terms = {term for term, times in mentions.items() if times >= needed}
-        return list(terms if among is None else terms & among)
-
     def compute(texts: pa.Array) -> list[list]:
-        return [[terms_of(text) for text in Texts.of(texts).lower()]]
+        found = map(_terms_of, Texts.of(texts))
+        return [[list(terms if among is None else terms & among) for terms in found]]
 
     return add_columns(examples, "text", compute, "terms array<string>", keep_source=False)
 
