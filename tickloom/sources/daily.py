@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom import files
 from tickloom.functions.clock import MINUTE, day_of, period_number
 from tickloom.operators.extent import Extent
+from tickloom.operators.sizing import in_ranges
 from tickloom.sources.swaps import Swaps
 
 DAY_COLUMN = "tick_date"
@@ -69,9 +70,12 @@ class DailyFiles:
         within = rows.where(extent.covers_minute(F.col(MINUTE_COLUMN)))
         return within.drop(MINUTE_COLUMN, DAY_COLUMN)
 
-    def append(self, rows: DataFrame, distinct: bool = False) -> None:
-        """Add ``rows``. ``distinct`` removes stray repeats among them without another shuffle."""
-        ranges = self._in_key_ranges(rows)
+    def append(self, rows: DataFrame, distinct: bool = False, size: int | None = None) -> None:
+        """Add ``rows``. ``distinct`` removes stray repeats among them without another shuffle.
+
+        The rows are counted first, unless ``size`` says how many they are at most.
+        """
+        ranges = self._in_key_ranges(rows, size)
         writer = self._writer(ranges.distinct() if distinct else ranges)
         # Under a shared attempt number, the commit would also publish a crashed write's files.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
@@ -113,14 +117,16 @@ class DailyFiles:
         small = {f"{folder}/{name}": n for name, n in sizes.items() if n < SMALL_FILE_BYTES}
         return small if len(small) > MAX_SMALL_FILES else {}
 
-    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
-        """Partitions of even size, however busy one day or key is, that each span few days."""
-        ts = F.col(self.time_column)
-        layout = {MINUTE_COLUMN: period_number(ts, MINUTE), DAY_COLUMN: day_of(ts)}
-        return rows.withColumns(layout).repartitionByRange(DAY_COLUMN, *self.order)
+    def _in_key_ranges(self, rows: DataFrame, size: int | None = None) -> DataFrame:
+        """Partitions of bounded size, however busy one day or key is, that each span few days."""
+        dated = rows.drop(MINUTE_COLUMN).withColumn(DAY_COLUMN, day_of(F.col(self.time_column)))
+        return in_ranges(dated, rows.count() if size is None else size, DAY_COLUMN, *self.order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(DAY_COLUMN, *self.order).write.partitionBy(DAY_COLUMN)
+        """The minute is added last, so that it takes no room in the shuffle or the sort."""
+        minute = period_number(F.col(self.time_column), MINUTE)
+        ordered = rows.sortWithinPartitions(DAY_COLUMN, *self.order)
+        return ordered.withColumn(MINUTE_COLUMN, minute).write.partitionBy(DAY_COLUMN)
 
     def _scan(self, days: Iterable[date]) -> DataFrame:
         folders = [f"{DAY_COLUMN}={day}" for day in sorted(days)]

@@ -90,33 +90,34 @@ class TickTable:
         """All ticks, or those of ``days``, in which case no other day's files are listed."""
         return self.storage.read(days)
 
-    def missing(self, ticks: DataFrame) -> DataFrame:
+    def missing(self, ticks: DataFrame, extent: Extent | None = None) -> DataFrame:
         """The distinct stored forms among ``ticks`` that the table lacks and has not retracted."""
         if self._is_blank():
             return dedup_ticks(ticks)
         arrived = ticks.select(TICK_KEY)
-        extent = Extent.of(arrived)
+        extent = extent or Extent.of(arrived)
         known = self.storage.read_within(extent)
         if self.retracted.storage.days():
             known = known.union(self.retracted.storage.read_within(extent))
         return missing_ticks(arrived, known, extent)
 
-    def append(self, ticks: DataFrame, distinct: bool = False) -> None:
-        """Add stored forms that the table is known to lack; ``distinct`` if a few may repeat."""
+    def append(self, ticks: DataFrame, distinct: bool = False, size: int | None = None) -> None:
+        """Add stored forms that the table is known to lack; ``distinct`` if a few may repeat.
+
+        The ticks are counted first, unless ``size`` says how many they are at most.
+        """
         if self.name is not None and not self.spark.catalog.tableExists(self._identifier):
             self.create_if_absent()
         known_days = self.storage.days()
-        self.storage.append(ticks.select(TICK_KEY), distinct)
+        self.storage.append(ticks.select(TICK_KEY), distinct, size)
         if self.name is not None:
             self._register(self.storage.days() - known_days)
 
     def merge(self, ticks: DataFrame) -> None:
         """Add the stored forms among ``ticks`` that the table lacks, however old they are."""
-        if self._is_blank():
-            self.append(dedup_ticks(ticks))
-            return
         with cached(ticks.select(TICK_KEY)) as arrived:
-            self.append(self.missing(arrived))
+            extent = Extent.of(arrived)
+            self.append(self.missing(arrived, extent), size=extent.rows)
 
     def retract(self, ticks: DataFrame) -> None:
         """Delete these ticks for good, stored or not. After a failure, repeat the call."""
