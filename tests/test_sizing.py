@@ -2,11 +2,12 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, envelope, flat, rows_of, write_tables
+from tests.support import assert_same_rows, at, envelope, flat, frame, rows_of, write_tables
 from tickloom.operators.sizing import TASK_ROWS_SETTING
-from tickloom.plans import consuming
-from tickloom.schemas import TICK_KEY
+from tickloom.plans import consuming, storing
+from tickloom.schemas import STORED_TICKS, TICK_KEY
 
 TASK_ROWS = 300
 HISTORY = [("coin", 100.0 + step % 7, at(step)) for step in range(6_000)]
@@ -21,6 +22,11 @@ def small_tasks(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+def assert_computed_by_small_tasks(rows):
+    tasks = rows.groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 2 * TASK_ROWS
+
+
 def assert_written_by_small_tasks(ticks):
     for path in ticks.inputFiles():
         rows = rows_of(pq.read_table(path, columns=list(TICK_KEY)))
@@ -32,3 +38,19 @@ def test_a_restart_writes_history_and_arrivals_in_small_tasks(spark, tmp_path):
     final = consuming.tick_table_restart(spark, folder)
     assert_same_rows(final, {*HISTORY, *ARRIVALS})
     assert_written_by_small_tasks(final)
+
+
+def test_a_large_batch_is_compared_with_the_table_in_small_tasks(spark, table):
+    table.merge(frame(spark, STORED_TICKS, [*HISTORY, ("a", 0.0, at()), ("a", float("nan"), at())]))
+    batch = [*ARRIVALS, *ARRIVALS[::9], ("a", -0.0, at()), ("a", -float("nan"), at())]
+    missing = table.missing(frame(spark, STORED_TICKS, batch))
+    assert_same_rows(missing, set(ARRIVALS) - set(HISTORY))
+    assert_computed_by_small_tasks(missing)
+
+
+def test_batches_are_upserted_in_small_tasks(spark, tmp_path):
+    batches = [(1, name, str(price), ts) for name, price, ts in ARRIVALS]
+    folder = write_tables(tmp_path, stored_ticks=HISTORY, tick_batches=batches)
+    final = storing.upsert_tick_batches(spark, folder)
+    assert_same_rows(final, {*HISTORY, *ARRIVALS})
+    assert_written_by_small_tasks(final)

@@ -30,3 +30,12 @@ def in_ranges(rows: DataFrame, size: int, *order: str | Column) -> DataFrame:
     """At most ``size`` rows, in ranges of ``order`` that each suit one task."""
     tasks = _task_count(rows.sparkSession, size)
     return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
+def in_groups(rows: DataFrame, size: int, *keys: str | Column) -> DataFrame:
+    """About ``size`` rows, dealt out for a window or an aggregation over ``keys``.
+
+    This takes the place of that step's own shuffle, to which few rows are left.
+    """
+    tasks = _task_count(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks else rows

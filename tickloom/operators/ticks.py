@@ -16,6 +16,7 @@ from tickloom.functions.prices import coerce_price, is_finite, is_positive
 from tickloom.operators.extent import Extent
 from tickloom.operators.projection import compute_once
 from tickloom.operators.sieve import possible_repeats
+from tickloom.operators.sizing import in_groups
 from tickloom.schemas import TICK_KEY
 
 
@@ -82,9 +83,12 @@ def missing_ticks(ticks: DataFrame, stored: DataFrame, extent: Extent | None = N
     nearby = stored.select(TICK_KEY).where(extent.covers(F.col("ts")))
     nearby = possible_repeats(nearby, ticks, extent.rows, TICK_KEY)
     others = [F.min(name).alias(name) for name in ticks.columns if name not in TICK_KEY]
+    both = ticks.withColumn("is_stored", F.lit(False)).unionByName(
+        nearby.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+    )
+    # In a replay, every tick meets a stored one.
     return (
-        ticks.withColumn("is_stored", F.lit(False))
-        .unionByName(nearby.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        in_groups(both, 2 * extent.rows, *TICK_KEY)
         .groupBy(TICK_KEY)
         .agg(F.bool_or("is_stored").alias("is_stored"), *others)
         .where("NOT is_stored")
