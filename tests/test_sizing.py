@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, envelope, flat, frame, rows_of, write_tables
+from tickloom.operators.joins import BROADCAST_BYTES_SETTING
 from tickloom.operators.sizing import TASK_ROWS_SETTING
 from tickloom.plans import consuming, storing
 from tickloom.schemas import STORED_TICKS, TICK_KEY
+from tickloom.sources.daily import DailyFiles
 
 TASK_ROWS = 300
 HISTORY = [("coin", 100.0 + step % 7, at(step)) for step in range(6_000)]
@@ -54,3 +56,23 @@ def test_batches_are_upserted_in_small_tasks(spark, tmp_path):
     final = storing.upsert_tick_batches(spark, folder)
     assert_same_rows(final, {*HISTORY, *ARRIVALS})
     assert_written_by_small_tasks(final)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_retraction_sorts_stored_ticks_only_in_small_tasks(
+    spark, table, configure, monkeypatch, capsys, broadcast_bytes
+):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    table.append(frame(spark, STORED_TICKS, HISTORY))
+    writer = DailyFiles._writer
+
+    def explaining_writer(storage, rows):
+        rows.explain()
+        return writer(storage, rows)
+
+    monkeypatch.setattr(DailyFiles, "_writer", explaining_writer)
+    table.retract(frame(spark, STORED_TICKS, HISTORY[::50]))
+    plans = capsys.readouterr().out
+    assert "LeftAnti" in plans and "SortMergeJoin" not in plans
+    assert_same_rows(table.read(), set(HISTORY) - set(HISTORY[::50]))
+    assert_written_by_small_tasks(table.read())

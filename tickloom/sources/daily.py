@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom import files
 from tickloom.functions.clock import MINUTE, day_of, period_number
 from tickloom.operators.extent import Extent
+from tickloom.operators.joins import is_small
 from tickloom.operators.sizing import in_ranges
 from tickloom.sources.swaps import Swaps
 
@@ -105,10 +106,13 @@ class DailyFiles:
         extent = Extent.of(keys, self.time_column)
         rows = self._scan(filter(extent.reaches, self.days()))
         located = rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
-        holders = located.join(keys, keys.columns, "left_semi").select("file").distinct()
+        # Tasks hold only the keys and let the stored rows pass. A merge join would sort those.
+        held = F.broadcast(keys) if is_small(keys) else keys.hint("shuffle_hash")
+        holders = located.join(held, keys.columns, "left_semi").select("file").distinct()
         if old := [row["file"] for row in holders.collect()]:
-            rest = self._scan_paths(old).join(keys, keys.columns, "left_anti")
-            self.swaps.swap(self._writer(self._in_key_ranges(rest)), old)
+            stored = self._scan_paths(old)
+            rest = stored.join(held, keys.columns, "left_anti")
+            self.swaps.swap(self._writer(self._in_key_ranges(rest, stored.count())), old)
 
     def _small_files(self, day: date) -> dict[str, int]:
         """The sizes of a day's small files, or nothing while they are few."""
