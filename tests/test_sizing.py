@@ -76,3 +76,11 @@ def test_retraction_sorts_stored_ticks_only_in_small_tasks(
     assert "LeftAnti" in plans and "SortMergeJoin" not in plans
     assert_same_rows(table.read(), set(HISTORY) - set(HISTORY[::50]))
     assert_written_by_small_tasks(table.read())
+
+
+@pytest.mark.parametrize("history", [HISTORY, []], ids=["filled", "empty"])
+def test_a_backfill_finds_the_missing_ticks_in_small_tasks(spark, tmp_path, history):
+    folder = write_tables(tmp_path, stored_ticks=history, envelopes=RECORDS + RECORDS[::9])
+    added = storing.topic_backfill(spark, folder)
+    assert_same_rows(added, set(ARRIVALS) - set(history))
+    assert max(pq.read_table(path).num_rows for path in added.inputFiles()) <= 2 * TASK_ROWS

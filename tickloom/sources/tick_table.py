@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom import files
 from tickloom.functions.clock import from_instant, to_instant
 from tickloom.operators.extent import Extent
+from tickloom.operators.sizing import in_groups
 from tickloom.operators.ticks import dedup_ticks, missing_ticks
 from tickloom.schemas import STORED_TICKS, TICK_KEY
 from tickloom.sources.daily import DAY_COLUMN, DailyFiles
@@ -92,10 +93,10 @@ class TickTable:
 
     def missing(self, ticks: DataFrame, extent: Extent | None = None) -> DataFrame:
         """The distinct stored forms among ``ticks`` that the table lacks and has not retracted."""
-        if self._is_blank():
-            return dedup_ticks(ticks)
         arrived = ticks.select(TICK_KEY)
         extent = extent or Extent.of(arrived)
+        if self._is_blank():
+            return dedup_ticks(in_groups(arrived, extent.rows, *TICK_KEY))
         known = self.storage.read_within(extent)
         if self.retracted.storage.days():
             known = known.union(self.retracted.storage.read_within(extent))
