@@ -1,5 +1,7 @@
 """Sorts and aggregations over all ticks get more tasks as the ticks grow, not larger ones."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tickloom.operators.joins import BROADCAST_BYTES_SETTING
 from tickloom.operators.sizing import TASK_ROWS_SETTING
 from tickloom.plans import consuming, storing
 from tickloom.schemas import STORED_TICKS, TICK_KEY
+from tickloom.sources import daily
 from tickloom.sources.daily import DailyFiles
 
 TASK_ROWS = 300
@@ -84,3 +87,23 @@ def test_a_backfill_finds_the_missing_ticks_in_small_tasks(spark, tmp_path, hist
     added = storing.topic_backfill(spark, folder)
     assert_same_rows(added, set(ARRIVALS) - set(history))
     assert max(pq.read_table(path).num_rows for path in added.inputFiles()) <= 2 * TASK_ROWS
+
+
+def test_a_busy_day_is_compacted_by_several_tasks_into_few_files(spark, table, monkeypatch):
+    monkeypatch.setattr(daily, "SPLIT_FILE_BYTES", 1_000)
+    table.append(frame(spark, STORED_TICKS, HISTORY))
+    table.compact()
+    sizes = [pq.read_table(path).num_rows for path in table.read().inputFiles()]
+    assert len(sizes) < daily.MAX_SMALL_FILES and max(sizes) < len(HISTORY) / 2
+    assert_same_rows(table.read(), HISTORY)
+
+
+def test_quiet_days_are_not_all_compacted_by_one_task(spark, table):
+    batches = [[("a", 1.0, at(second, days=day)) for day in range(4)] for second in range(5)]
+    for batch in batches:
+        table.append(frame(spark, STORED_TICKS, batch))
+    table.compact()
+    # The files that one task writes have the same name in every day's folder.
+    names = [Path(path).name for path in table.read().inputFiles()]
+    assert len(names) == len(set(names)) == 4
+    assert_same_rows(table.read(), sum(batches, []))

@@ -24,10 +24,18 @@ DAY_COLUMN = "tick_date"
 # Spark skips no Parquet row group by a timestamp_ntz, so files also hold the time as a number.
 MINUTE_COLUMN = "epoch_minute"
 
-# A day is compacted once it has more than so many small files, into files of about the full size.
+# A day is compacted once it has more than so many small files, into files of up to the full size.
+# One task sorts each of those, which takes about ten times the file's size in memory.
 MAX_SMALL_FILES = 4
 SMALL_FILE_BYTES = 32 << 20
-FULL_FILE_BYTES = 128 << 20
+FULL_FILE_BYTES = 48 << 20
+SPLIT_FILE_BYTES = 8 << 20
+
+
+def _merged_files(size: int) -> int:
+    """The files to merge so many bytes into: as many small ones as leave room, else full ones."""
+    small = min(math.ceil(size / SPLIT_FILE_BYTES), MAX_SMALL_FILES - 1)
+    return max(small, math.ceil(size / FULL_FILE_BYTES))
 
 
 @dataclass(frozen=True)
@@ -92,12 +100,8 @@ class DailyFiles:
         self.swaps.recover()
         chosen = self.days() if days is None else self.days().intersection(days)
         while crowded := {day: small for day in chosen if (small := self._small_files(day))}:
-            merged = []
-            for small in crowded.values():
-                parts = math.ceil(sum(small.values()) / FULL_FILE_BYTES)
-                merged.append(self._scan_paths(small).repartitionByRange(parts, *self.order))
             old = [file for small in crowded.values() for file in small]
-            self.swaps.swap(self._writer(reduce(DataFrame.union, merged)), old)
+            self.swaps.swap(self._writer(self._merged(crowded)), old)
             chosen = crowded
 
     def delete(self, keys: DataFrame) -> None:
@@ -121,6 +125,20 @@ class DailyFiles:
         small = {f"{folder}/{name}": n for name, n in sizes.items() if n < SMALL_FILE_BYTES}
         return small if len(small) > MAX_SMALL_FILES else {}
 
+    def _merged(self, crowded: dict[date, dict[str, int]]) -> DataFrame:
+        """The rows of these days' files, in a partition for each file that they are to become."""
+
+        def ranges(names: Iterable[str], count: int, *order: str) -> DataFrame:
+            return self._scan_paths(names).drop(MINUTE_COLUMN).repartitionByRange(count, *order)
+
+        parts = {day: _merged_files(sum(small.values())) for day, small in crowded.items()}
+        merged = [ranges(crowded[day], n, *self.order) for day, n in parts.items() if n > 1]
+        # These days share a shuffle, as Spark runs a union of single partitions in one task.
+        if whole := [day for day, n in parts.items() if n == 1]:
+            names = [name for day in whole for name in crowded[day]]
+            merged.append(ranges(names, len(whole), DAY_COLUMN))
+        return reduce(DataFrame.union, merged)
+
     def _in_key_ranges(self, rows: DataFrame, size: int | None = None) -> DataFrame:
         """Partitions of bounded size, however busy one day or key is, that each span few days."""
         dated = rows.drop(MINUTE_COLUMN).withColumn(DAY_COLUMN, day_of(F.col(self.time_column)))
