@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, envelope, flat, frame, rows_of, write_tables
 from tickloom.operators.joins import BROADCAST_BYTES_SETTING
+from tickloom.operators.series import Series, running_sum
 from tickloom.operators.sizing import TASK_ROWS_SETTING
+from tickloom.operators.tick_quality import without_spikes
 from tickloom.plans import consuming, storing
 from tickloom.schemas import STORED_TICKS, TICK_KEY
 from tickloom.sources import daily
@@ -27,9 +29,9 @@ def small_tasks(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
-def assert_computed_by_small_tasks(rows):
+def assert_computed_by_small_tasks(rows, task_rows=TASK_ROWS):
     tasks = rows.groupBy(F.spark_partition_id()).count()
-    assert tasks.agg(F.max("count")).first()[0] <= 2 * TASK_ROWS
+    assert tasks.agg(F.max("count")).first()[0] <= 2 * task_rows
 
 
 def assert_written_by_small_tasks(ticks):
@@ -107,3 +109,22 @@ def test_quiet_days_are_not_all_compacted_by_one_task(spark, table):
     names = [Path(path).name for path in table.read().inputFiles()]
     assert len(names) == len(set(names)) == 4
     assert_same_rows(table.read(), sum(batches, []))
+
+
+def test_spikes_are_judged_in_small_tasks(spark, configure):
+    # Slices have to be far longer than the ten ticks at their ends, which meet in one task.
+    configure(TASK_ROWS_SETTING, 3_000)
+    sound = [("coin", 100.0 + step % 7, at(step)) for step in range(30_000)]
+    spikes = [("coin", 900.0, at(step + 0.5)) for step in range(10, 30_000, 37)]
+    clean = without_spikes(frame(spark, STORED_TICKS, sound + spikes))
+    assert_same_rows(clean, sound)
+    assert_computed_by_small_tasks(clean, 3_000)
+
+
+@pytest.mark.parametrize("spread_ties", [False, True])
+@pytest.mark.parametrize("keys", [2, 3_000])
+def test_long_and_short_series_are_summed_in_small_tasks(spark, keys, spread_ties):
+    rows = spark.range(6_000).selectExpr(f"id % {keys} AS key", "id DIV 4 AS step", "id")
+    found = Series(rows, ["key"], ["step"], spread_ties).running(total=running_sum(F.col("id")))
+    assert_same_rows(found, rows.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY step)"))
+    assert_computed_by_small_tasks(found.where("total >= 0"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.sizing import in_groups
 from tickloom.operators.slicing import CUT_COUNT, SLICE, slice_series
 
 
@@ -119,7 +120,8 @@ class Series:
             # Always 0. A literal would be folded away and turn the hash joins into nested loops.
             rows = rows.withColumn("_series", F.hash(self.order[0]).bitwiseAND(0))
 
-        self.rows, self.is_cut = slice_series(rows, self.keys, self.order, spread_ties)
+        self._size = rows.count()
+        self.rows, self.is_cut = slice_series(rows, self._size, self.keys, self.order, spread_ties)
 
         # A slice of nothing but ties takes its result from the summaries, so its rows may scatter.
         self._is_tied = F.col(SLICE) % 2 == 1 if spread_ties else F.lit(False)
@@ -134,7 +136,8 @@ class Series:
         """The rows with one more column per running value."""
         if not all(value.same_for_ties for value in values.values()):
             self._require_whole_slices()
-        local = self.rows.withColumns({name: value.within(self) for name, value in values.items()})
+        within = {name: value.within(self) for name, value in values.items()}
+        local = self._in_tasks().withColumns(within)
         if not self.is_cut:
             return local.select(*self.columns, *values)
         merged = [
@@ -144,6 +147,12 @@ class Series:
         carried = F.broadcast(self._carried(values))
         return local.join(carried, [*self.keys, SLICE], "left").select(*self.columns, *merged)
 
+    def _in_tasks(self) -> DataFrame:
+        """The rows dealt out for :meth:`window`, to as many tasks as their number needs."""
+        # Without cuts the slice is a constant, which Spark drops from the window's keys.
+        slices = [SLICE, *self._scatter] if self.is_cut else []
+        return in_groups(self.rows, self._size, *self.keys, *slices)
+
     def _require_whole_slices(self) -> None:
         if self._scatter:
             raise ValueError("spread_ties supports only inclusive sums, minima and maxima")
@@ -183,14 +192,14 @@ class Series:
         self._require_whole_slices()
         result = [*self.columns, *offsets]
         if not self.is_cut:
-            return self.rows.withColumns(neighbours(self.window())).select(result)
+            return self._in_tasks().withColumns(neighbours(self.window())).select(result)
         reach = max(abs(offset) for offset in offsets.values())
         marks = {
             "_row": F.row_number().over(self.window()),
             "_incomplete": near_end(reach),
             "_context": near_end(2 * reach),
         }
-        local = self.rows.withColumns({**neighbours(self.window()), **marks})
+        local = self._in_tasks().withColumns({**neighbours(self.window()), **marks})
         ends = (
             local.where("_context")
             .withColumns(neighbours(Window.partitionBy(*self.keys).orderBy(SLICE, "_row")))
@@ -234,7 +243,7 @@ class Series:
 
     def _runs_within_slices(self, column: str) -> DataFrame:
         window, value, at = self.window(), F.col(column), F.col(self.order[0])
-        marked = self.rows.withColumns(
+        marked = self._in_tasks().withColumns(
             {
                 "_row": F.row_number().over(window),
                 "_opens": ~value.eqNullSafe(F.lag(value).over(window)),

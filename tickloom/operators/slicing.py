@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.projection import compute_once
+from tickloom.operators.sizing import task_rows
 
 SLICE = "_slice"
 CUT_COUNT = "_cut_count"
 
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 MIN_SLICE_ROWS = 10_000
-MAX_SLICE_ROWS = 2_000_000
 SLICES_PER_PARTITION = 4
 
+# Slices are dealt to tasks by hash, which comes out even only if each task gets many.
+SLICES_PER_FULL_TASK = 16
+
 # Bounds everything that is collected or broadcast here. Beyond it, slices grow instead.
 MAX_CUTS = 250_000
 DRAWS_PER_SLICE = 16
@@ -31,19 +34,19 @@ DRAWS_PER_SLICE = 16
 def _slice_rows(spark: SparkSession, total: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     even_share = total // (partitions * SLICES_PER_PARTITION)
-    automatic = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    largest = math.ceil(task_rows(spark) / SLICES_PER_FULL_TASK)
+    automatic = min(max(even_share, MIN_SLICE_ROWS), largest)
     wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(automatic)))
     return max(wanted, math.ceil(total / MAX_CUTS))
 
 
-def _find_cuts(points: DataFrame, keys: list[str]) -> tuple[DataFrame | None, int]:
+def _find_cuts(points: DataFrame, keys: list[str], total: int) -> tuple[DataFrame | None, int]:
     """Each long series' sorted cut points, and the most that one series has.
 
     The quantiles are estimated from a random draw, as in Spark's range partitioning. They are
     collected so that every pass and every retried task sees the same cuts.
     """
     spark = points.sparkSession
-    total = points.count()
     slice_rows = _slice_rows(spark, total)
     if total <= slice_rows:
         return None, 0
@@ -99,11 +102,11 @@ def slice_at_marks(rows: DataFrame, marks: DataFrame, keys: list[str], value: st
 
 
 def slice_series(
-    rows: DataFrame, keys: list[str], order: list[str], isolate_ties: bool = False
+    rows: DataFrame, total: int, keys: list[str], order: list[str], isolate_ties: bool = False
 ) -> tuple[DataFrame, bool]:
-    """The rows with their ``SLICE`` and their series' ``CUT_COUNT``, and whether any was cut."""
+    """The ``total`` rows with their ``SLICE`` and series' ``CUT_COUNT``, and if any was cut."""
     points = rows.withColumn("_point", F.struct(*order))
-    cuts, most_cuts = _find_cuts(points.select(*keys, "_point"), keys)
+    cuts, most_cuts = _find_cuts(points.select(*keys, "_point"), keys, total)
     if cuts is None:
         return rows.withColumns({SLICE: F.lit(0), CUT_COUNT: F.lit(0)}), False
     return _assign_slices(points, cuts, most_cuts, keys, isolate_ties), True
