@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame
 from tickloom.llm.chat import CHATML, START, ChatTemplate, audit_conversations, format_turns
+from tickloom.operators.sizing import TASK_ROWS_SETTING
 from tickloom.operators.slicing import SLICE_ROWS_SETTING
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -75,6 +76,23 @@ def test_a_long_conversation_is_checked_by_many_tasks(spark, configure):
     assert max(Counter((row[0], row[4]) for row in found).values()) < len(roles) / 2
 
 
+@pytest.mark.parametrize(("length", "is_cut"), [(20, False), (2_000, True)])
+def test_the_number_of_turns_decides_if_a_conversation_is_cut(spark, configure, length, is_cut):
+    configure(TASK_ROWS_SETTING, 800)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(1, turn, ["user", "assistant"][turn % 2], str(turn)) for turn in range(length)]
+    formatted = format_turns(frame(spark, TURNS, rows[::-1]))
+    written = F.array_join(F.col("segments")["text"], "")
+    found = formatted.select("place", "in_order", "is_last", written, F.spark_partition_id())
+    found = found.collect()
+    expected = [
+        (turn, True, turn == length - 1, f"<|im_start|>{role}\n{text}<|im_end|>\n")
+        for _, turn, role, text in rows
+    ]
+    assert_same_rows([row[:4] for row in found], expected)
+    assert (len({row[4] for row in found}) > 1) == is_cut
+
+
 @settings(max_examples=4)
 @given(st.lists(st.lists(st.sampled_from(HOSTILE), max_size=6).map("".join), min_size=40))
 def test_no_text_or_role_can_pose_as_a_turn(spark, texts):

@@ -141,7 +141,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
         F.col("turn").isNull().alias("unnumbered"),
     )
     machine = _Machine({state: dict(moves) for state, moves in template.transitions.items()})
-    sliced, is_cut = slice_series(rows, ["conversation"], _TURN_ORDER)
+    sliced, is_cut = slice_series(rows, rows.count(), ["conversation"], _TURN_ORDER)
     if is_cut:
         entries = _slice_entries(sliced.where(F.col(CUT_COUNT) > 0), machine)
         sliced = sliced.join(F.broadcast(entries), ["conversation", SLICE], "left")
