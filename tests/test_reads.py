@@ -1,12 +1,16 @@
 """Bulk reads against a scan of all ticks for each request."""
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame
-from tickloom.operators.joins import BROADCAST_BYTES_SETTING
+from tickloom.operators import reads
+from tickloom.operators.joins import BROADCAST_BYTES_SETTING, as_of_join
 from tickloom.operators.reads import answer_alerts, answer_as_of, answer_range_reads
+from tickloom.operators.sizing import TASK_ROWS_SETTING
 from tickloom.operators.slicing import SLICE_ROWS_SETTING
 from tickloom.schemas import READ_REQUESTS, STORED_TICKS
 
@@ -42,6 +46,55 @@ def test_alerts_hit_the_first_later_tick_in_range(tables, either_way):
     assert_same_rows(answer_alerts(*tables), expected)
 
 
+@pytest.fixture
+def joined(monkeypatch):
+    """The two sides of the as-of join that a read has made."""
+    sides = {}
+
+    def recording_join(probes, facts, *arguments, **options):
+        sides.update(probes=probes, facts=facts)
+        return as_of_join(probes, facts, *arguments, **options)
+
+    monkeypatch.setattr(reads, "as_of_join", recording_join)
+    return sides
+
+
+def test_alerts_are_matched_only_with_ticks_that_can_hit(spark, either_way, joined):
+    ticks = frame(spark, STORED_TICKS, [("a", 1.0 + n % 3, at(n)) for n in range(3_000)])
+    requests = [(1, "a", 2.0, 3.0, at(1_000)), (2, "a", None, 1.0, at(2_001))]
+    hits = answer_alerts(frame(spark, READ_REQUESTS, requests), ticks)
+    assert_same_rows(hits, [(1, 3.0, at(1_001)), (2, 1.0, at(2_004))])
+    assert joined["facts"].count() <= 9
+
+
+def test_alert_ranges_are_split_into_bands_by_small_tasks(tables, configure, joined):
+    configure(TASK_ROWS_SETTING, 5_000)
+    answer_alerts(*tables)
+    tasks = joined["probes"].groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 10_000
+
+
+def test_alerts_with_ties_repeats_and_nulls(spark, configure, either_way):
+    configure(SLICE_ROWS_SETTING, 3)
+    prices = [7.0, 5.0, 6.0, 5.0, 0.0, -1.0, math.nan, math.inf, None]
+    ticks = [("a", price, ts) for price in prices for ts in (at(1), at(2), None)]
+    alerts = [
+        (("a", None, None, at()), (5.0, at(1))),
+        (("a", 5.5, 9.0, at(1)), (6.0, at(2))),
+        (("a", None, None, at(2)), (None, None)),
+        (("a", 7.0, 5.0, at()), (None, None)),
+        (("a", None, math.nan, at()), (None, None)),
+        (("a", None, None, None), (None, None)),
+        ((None, None, None, at()), (None, None)),
+    ]
+    requests = [(number, *request) for number, (request, _) in enumerate(alerts)]
+    hits = answer_alerts(
+        frame(spark, READ_REQUESTS, requests * 2),
+        frame(spark, STORED_TICKS, [*ticks, (None, 1.0, at(1))]),
+    )
+    assert_same_rows(hits, [(number, *hit) for number, (_, hit) in enumerate(alerts)] * 2)
+
+
 @pytest.mark.parametrize("count", [0, 12, len(REQUESTS)])
 def test_range_reads_count_both_bounds(tables, either_way, count):
     requests, ticks = tables

price_alert_hits: match alerts only with ticks that can hit

Symptom: Each scan task copied all its ticks once per level of price bands and sorted many of them, and one task split all ranges into bands, so what those tasks held grew with their input.
Evidence: On 5.1 million ticks the as-of join took in 14,431,264 rows; the job shuffled 311 MB, used 0.38 GB of disk and 1,196 CPU s/GB, and its largest task held 136 MB.
Fix: Ticks are first reduced, in time slices and tasks of bounded size, to each band's first tick after each request. Ranges are split in tasks sized by the bands they become.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1243 -> 1116 s, shuffle 3.57 -> 2.84 GB, spill 1.64 -> 0.00 GB, read 5.49 -> 5.09 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 906 -> 638 MB; at 6 GB of input CPU 6309 -> 4668 s, shuffle 22.12 -> 18.99 GB, spill 16.69 -> 1.28 GB, read 31.94 -> 34.61 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 1846 -> 906 MB; with hot keys, at 1 GB of input CPU 1212 -> 1103 s, shuffle 3.45 -> 2.71 GB, spill 1.61 -> 0.00 GB, read 5.48 -> 5.02 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 940 -> 671 MB.

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros_between
 from tickloom.operators.joins import as_of_join, is_small
 from tickloom.operators.series import Series, last_known, next_known, position, running_sum
-from tickloom.operators.slicing import SLICE, slice_at_marks
+from tickloom.operators.sizing import in_groups
+from tickloom.operators.slicing import SLICE, slice_at_marks, slice_series
 from tickloom.operators.ticks import finite_ticks, positive_ticks
 from tickloom.schemas import TICK_KEY
 from tickloom.workspace import materialize
@@ -135,21 +136,20 @@ def answer_alerts(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     bounds = _range_bounds(requests.where("as_of IS NOT NULL"), F.col("as_of").alias("ts"))
     cells = _price_cells(positive_ticks(ticks), bounds).where("cell > 0")
     cells = materialize(cells, "price-cells")
-    is_tick = F.col("event") == _TICK
+    is_bound, last_cell = F.col("event") != _TICK, F.coalesce(F.max("cell"), F.lit(0))
+    sizes = cells.agg(F.count("*"), F.count_if(is_bound), F.size(_level_bits(last_cell)))
+    count, bound_count, levels = sizes.first()
 
+    # On each level, a bound turns into the bands that fill about half of a wider one.
+    band_count = bound_count * levels * 2 ** (_BAND_BITS - 1)
     ranges = (
-        cells.where(~is_tick)
+        in_groups(cells.where(is_bound), band_count, "request_id")
         .groupBy("request_id", "name", F.col("ts").alias("as_of"))
         .agg(F.min("cell").alias("start"), F.max("cell").alias("end"))
     )
-    banded_ticks = (
-        cells.where(is_tick)
-        .withColumn("bits", F.explode(_level_bits(F.col("cell"))))
-        .selectExpr("name", "bits", "shiftright(cell, bits) AS band", "ts", "price")
-    )
     next_ticks = as_of_join(
         _whole_bands(ranges),
-        banded_ticks,
+        materialize(_possible_hits(cells, count, levels), "possible-hits"),
         ["name", "bits", "band"],
         "as_of",
         "ts",
@@ -176,6 +176,29 @@ def _price_cells(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
     return by_price.running(cell=running_sum((event != _TICK).cast("int")))
 
 
+def _possible_hits(cells: DataFrame, count: int, levels: int) -> DataFrame:
+    """Each band's first tick after each request for its asset. No other tick can be a hit.
+
+    The ``count`` rows are cut into slices of time, each of which also keeps its own first ticks.
+    Tasks are sized to hold every tick on all ``levels``, in case none can be dropped.
+    """
+    # Ticks have no request_id, so they come before the requests of their instant.
+    order = ["ts", "request_id", "price"]
+    sliced, is_cut = slice_series(cells, count, ["name"], order)
+    keys = ["name", SLICE] if is_cut else ["name"]
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    place = {"gap": F.count("request_id").over(so_far), "row": F.row_number().over(so_far)}
+    return (
+        in_groups(sliced, count * levels, *keys)
+        .withColumns(place)
+        .where(F.col("event") == _TICK)
+        .withColumn("bits", F.explode(_level_bits(F.col("cell"))))
+        .groupBy(*keys, "gap", "bits", F.expr("shiftright(cell, bits)").alias("band"))
+        .agg(F.min("ts").alias("ts"), F.min_by("price", "row").alias("price"))
+        .select("name", "bits", "band", "ts", "price")
+    )
+
+
 def _level_bits(cell: Column) -> Column:
     """The levels, as bit shifts, on which ``cell`` is not in band 0, which no range covers."""
     return F.sequence(F.lit(0), F.length(F.bin(cell)) - 1, F.lit(_BAND_BITS))
