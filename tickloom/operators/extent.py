@@ -6,12 +6,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MINUTE, from_micros, period_number
+from tickloom.functions.clock import DAY, HOUR, MINUTE, from_micros, period_number
 
 # With more days than this in a batch, its time filter is one range instead of one per day.
 MAX_RANGES = 32
@@ -22,16 +23,20 @@ _EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
 
 @dataclass(frozen=True)
 class Extent:
-    """A batch's row count and, for each day it touches, its first and last epoch minute."""
+    """A batch's row count and, for each day it touches, its first and last epoch minute.
+
+    ``hours`` lists, in order, each epoch hour that has rows and how many.
+    """
 
     rows: int
     minutes: tuple[tuple[int, int], ...]
+    hours: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, rows: DataFrame, time_column: str = "ts") -> Extent:
-        """Measure ``rows`` in one pass, which returns a row per calendar day."""
-        days = (
-            rows.groupBy(period_number(F.col(time_column), DAY))
+        """Measure ``rows`` in one pass, which returns a row per calendar hour."""
+        hours = sorted(
+            rows.groupBy(period_number(F.col(time_column), HOUR).alias("number"))
             .agg(
                 F.count("*").alias("rows"),
                 period_number(F.min(time_column), MINUTE).alias("first"),
@@ -39,8 +44,12 @@ class Extent:
             )
             .collect()
         )
-        minutes = sorted((day["first"], day["last"]) for day in days)
-        return cls(sum(day["rows"] for day in days), tuple(minutes))
+        days = (list(day) for _, day in groupby(hours, lambda hour: hour["first"] // _DAY_MINUTES))
+        return cls(
+            rows=sum(hour["rows"] for hour in hours),
+            minutes=tuple((day[0]["first"], day[-1]["last"]) for day in days),
+            hours=tuple((hour["number"], hour["rows"]) for hour in hours),
+        )
 
     def reaches(self, day: date) -> bool:
         """Whether the extent holds a minute of this UTC date."""

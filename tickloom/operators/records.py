@@ -17,7 +17,7 @@ from tickloom.functions.messages import TradePaths
 from tickloom.functions.sql_functions import register_sql_functions, ticks_from_json
 from tickloom.operators.projection import compute_once
 from tickloom.operators.ticks import stored_forms, unstorable_ticks
-from tickloom.schemas import RECORD_KEY
+from tickloom.schemas import RECORD_KEY, TICK_KEY
 from tickloom.session import require_repeated_json_keys
 
 
@@ -129,10 +129,17 @@ def topic_ticks(envelopes: DataFrame, *columns: str, layout: Layout = Layout.FLA
 
 def rejected_parts(parsed: DataFrame) -> DataFrame:
     """What the consumer sets aside: whole records with their bytes, and single bad ticks."""
-    origin = [*RECORD_KEY, "msg_ts"]
-    records = parsed.where(F.col("reason").isNotNull()).select(*origin, "reason", "msg_value")
-    ticks = unstorable_ticks(explode_ticks(parsed, *origin))
-    return records.unionByName(ticks, allowMissingColumns=True)
+    origin, is_rejected = [*RECORD_KEY, "msg_ts"], F.col("reason").isNotNull()
+    # A rejected record passes as one blank tick, so that a single scan finds both kinds.
+    records = parsed.select(
+        *origin,
+        F.col("reason").alias("record_reason"),
+        F.when(is_rejected, F.col("msg_value")).alias("msg_value"),
+        F.when(is_rejected, F.array(F.lit(None))).otherwise(F.col("ticks")).alias("ticks"),
+    )
+    parts = unstorable_ticks(explode_ticks(records, *origin, "record_reason", "msg_value"))
+    reason = F.coalesce("record_reason", "reason").alias("reason")
+    return parts.select(*origin, reason, "msg_value", *TICK_KEY)
 
 
 def repair_records(rejected: DataFrame) -> DataFrame:

@@ -8,8 +8,16 @@ table, so the steps that hold every row go by the number of rows instead.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import DAY, HOUR, period_number, quotient
+from tickloom.operators.extent import Extent
+
+SPAN = "_span"
 
 TASK_ROWS_SETTING = "spark.tickloom.taskRows"
 DEFAULT_TASK_ROWS = 500_000
@@ -32,6 +40,27 @@ def in_ranges(rows: DataFrame, size: int, *order: str | Column) -> DataFrame:
     return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
 
+def in_time_spans(rows: DataFrame, extent: Extent, time: Column) -> DataFrame:
+    """Rows that ``extent`` has counted, dealt out by a ``SPAN`` of time that suits one task.
+
+    The counts place the cuts, so the rows are not computed an extra time for a sample, as they
+    are for ranges. A busy hour is shared by several spans. Equal rows stay together.
+    """
+    spark = rows.sparkSession
+    tasks = _task_count(spark, extent.rows)
+    if tasks is None:
+        return rows.withColumn(SPAN, period_number(time, DAY)).repartition(SPAN)
+    numbers, counts = zip(*extent.hours)
+    earlier = list(accumulate(counts[:-1], initial=0))
+    hours = spark.createDataFrame(pa.table({"_hour": numbers, "_own": counts, "_earlier": earlier}))
+    place = F.col("_earlier") + F.pmod(F.xxhash64(*rows.columns), "_own")
+    return (
+        rows.join(F.broadcast(hours), period_number(time, HOUR) == F.col("_hour"), "left")
+        .select(*rows.columns, quotient(place * tasks, extent.rows).cast("int").alias(SPAN))
+        .repartitionById(tasks, SPAN)
+    )
+
+
 def in_groups(rows: DataFrame, size: int, *keys: str | Column) -> DataFrame:
     """About ``size`` rows, dealt out for a window or an aggregation over ``keys``.
 

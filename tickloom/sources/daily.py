@@ -16,7 +16,7 @@ from tickloom import files
 from tickloom.functions.clock import MINUTE, day_of, period_number
 from tickloom.operators.extent import Extent
 from tickloom.operators.joins import is_small
-from tickloom.operators.sizing import in_ranges
+from tickloom.operators.sizing import SPAN, in_ranges, in_time_spans
 from tickloom.sources.swaps import Swaps
 
 DAY_COLUMN = "tick_date"
@@ -79,13 +79,15 @@ class DailyFiles:
         within = rows.where(extent.covers_minute(F.col(MINUTE_COLUMN)))
         return within.drop(MINUTE_COLUMN, DAY_COLUMN)
 
-    def append(self, rows: DataFrame, distinct: bool = False, size: int | None = None) -> None:
+    def append(self, rows: DataFrame, distinct: bool = False, extent: Extent | None = None) -> None:
         """Add ``rows``. ``distinct`` removes stray repeats among them without another shuffle.
 
-        The rows are counted first, unless ``size`` says how many they are at most.
+        The rows are measured first, unless they are among those of ``extent``.
         """
-        ranges = self._in_key_ranges(rows, size)
-        writer = self._writer(ranges.distinct() if distinct else ranges)
+        extent = extent or Extent.of(rows, self.time_column)
+        spans = in_time_spans(rows.drop(MINUTE_COLUMN), extent, F.col(self.time_column))
+        added = spans.distinct() if distinct else spans
+        writer = self._writer(self._dated(added.drop(SPAN)))
         # Under a shared attempt number, the commit would also publish a crashed write's files.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         files.marked(writer).parquet(self.location, mode="append")
@@ -141,9 +143,12 @@ class DailyFiles:
 
     def _in_key_ranges(self, rows: DataFrame, size: int | None = None) -> DataFrame:
         """Partitions of bounded size, however busy one day or key is, that each span few days."""
-        dated = rows.drop(MINUTE_COLUMN).withColumn(DAY_COLUMN, day_of(F.col(self.time_column)))
+        dated = self._dated(rows.drop(MINUTE_COLUMN))
         return in_ranges(dated, rows.count() if size is None else size, DAY_COLUMN, *self.order)
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DAY_COLUMN, day_of(F.col(self.time_column)))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """The minute is added last, so that it takes no room in the shuffle or the sort."""
         minute = period_number(F.col(self.time_column), MINUTE)

@@ -102,23 +102,29 @@ class TickTable:
             known = known.union(self.retracted.storage.read_within(extent))
         return missing_ticks(arrived, known, extent)
 
-    def append(self, ticks: DataFrame, distinct: bool = False, size: int | None = None) -> None:
+    def append(
+        self, ticks: DataFrame, distinct: bool = False, extent: Extent | None = None
+    ) -> None:
         """Add stored forms that the table is known to lack; ``distinct`` if a few may repeat.
 
-        The ticks are counted first, unless ``size`` says how many they are at most.
+        The ticks are measured first, unless they are among those of ``extent``.
         """
         if self.name is not None and not self.spark.catalog.tableExists(self._identifier):
             self.create_if_absent()
         known_days = self.storage.days()
-        self.storage.append(ticks.select(TICK_KEY), distinct, size)
+        self.storage.append(ticks.select(TICK_KEY), distinct, extent)
         if self.name is not None:
             self._register(self.storage.days() - known_days)
 
-    def merge(self, ticks: DataFrame) -> None:
-        """Add the stored forms among ``ticks`` that the table lacks, however old they are."""
+    def merge(self, ticks: DataFrame) -> Extent:
+        """Add the stored forms among ``ticks`` that the table lacks, however old they are.
+
+        Returns the extent of ``ticks``, so that callers need not measure them again.
+        """
         with cached(ticks.select(TICK_KEY)) as arrived:
             extent = Extent.of(arrived)
-            self.append(self.missing(arrived, extent), size=extent.rows)
+            self.append(self.missing(arrived, extent), extent=extent)
+        return extent
 
     def retract(self, ticks: DataFrame) -> None:
         """Delete these ticks for good, stored or not. After a failure, repeat the call."""
