@@ -1,6 +1,7 @@
 """Writes compute their input as seldom as they can. Broken messages are made up for the tests."""
 
 import math
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,8 @@ from tests.support import assert_same_rows, at, envelope, flat, frame
 from tickloom.operators.records import parse_for_storage, rejected_parts
 from tickloom.operators.sizing import TASK_ROWS_SETTING
 from tickloom.schemas import ENVELOPES, STORED_TICKS
+from tickloom.sources import daily
+from tickloom.sources.tick_table import SelfCompacting
 
 TICKS = [("coin", 100.0 + step % 7, at(minutes=step)) for step in range(3_000)]
 
@@ -59,3 +62,43 @@ def test_rejected_records_and_bad_prices_are_found_in_one_pass(spark):
     ]
     assert_same_rows(parts, expected * 2)
     assert computed.value == len(records)
+
+
+def test_a_self_compacting_table_computes_a_batch_once(spark, table):
+    batch, computed = metered(frame(spark, STORED_TICKS, TICKS * 2))
+    SelfCompacting(table).merge(batch)
+    SelfCompacting(table).merge(frame(spark, STORED_TICKS, []))
+    assert_same_rows(table.read(), TICKS)
+    assert computed.value == 2 * len(TICKS)
+
+
+def test_late_ticks_are_compacted_without_rewriting_their_day(spark, table):
+    rng = random.Random(3)
+    history = [("coin", rng.random(), at(step / 2)) for step in range(100_000)]
+    table.append(frame(spark, STORED_TICKS, history))
+    large = set(table.read().inputFiles())
+    late = [(name, 2.0, at(step)) for step in range(4) for name in ("coin", None)]
+    for tick in late:
+        table.append(frame(spark, STORED_TICKS, [tick]))
+        table.compact()
+        present = set(table.read().inputFiles())
+        assert large < present and len(present) <= daily.MAX_SMALL_FILES
+    assert_same_rows(table.read(), history + late)
+
+
+def test_quiet_days_are_compacted_in_one_pass(spark, table, monkeypatch):
+    batches = [[("a", 1.0, at(step, days=day)) for day in (-738_000, 0, 1)] for step in range(5)]
+    for batch in batches:
+        table.append(frame(spark, STORED_TICKS, batch))
+    scan, counts = daily.DailyFiles._scan_paths, []
+
+    def metered_scan(storage, names):
+        rows, computed = metered(scan(storage, names))
+        counts.append(computed)
+        return rows
+
+    monkeypatch.setattr(daily.DailyFiles, "_scan_paths", metered_scan)
+    table.compact()
+    assert sum(computed.value for computed in counts) == 15
+    assert len(table.read().inputFiles()) == 3
+    assert_same_rows(table.read(), sum(batches, []))

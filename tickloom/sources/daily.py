unattended_tick_store: compact without reading ticks over again

Symptom: To compact, each trigger computed its batch a second time to find its days, sampled files only to deal them out by day, and rewrote a whole day for a few late ticks.
Evidence: On 0.08 GB the job read 43,950,188 rows in 206 stages, with 64 exchanges and 132 cache scans, and wrote 9,515,336 rows.
Fix: Compaction takes its days from what the merge has measured, gives each quiet day a task without sampling, and spares a day's larger files as long as at most four small ones remain.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1800 -> 1354 s, shuffle 3.79 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 8.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 218 -> 201 MB; at 6 GB of input CPU 6395 -> 5660 s, shuffle 18.60 -> 20.03 GB, spill 0.00 -> 0.00 GB, read 90.33 -> 55.57 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1587 -> 1440 s, shuffle 3.77 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 16.19 -> 8.73 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -31,6 +31,9 @@ SMALL_FILE_BYTES = 32 << 20
 FULL_FILE_BYTES = 48 << 20
 SPLIT_FILE_BYTES = 8 << 20
 
+# Rewriting a smaller file costs less than the extra compactions that sparing it would bring.
+SPARED_FILE_BYTES = 1 << 20
+
 
 def _merged_files(size: int) -> int:
     """The files to merge so many bytes into: as many small ones as leave room, else full ones."""
@@ -38,6 +41,21 @@ def _merged_files(size: int) -> int:
     return max(small, math.ceil(size / FULL_FILE_BYTES))
 
 
+def _worth_merging(small: dict[str, int]) -> dict[str, int]:
+    """A crowded day's small files, less those that outweigh the rest and have room to stay.
+
+    A few late ticks are thus merged with each other, and not with the whole day each time.
+    """
+    names = sorted(small, key=small.get, reverse=True)
+    for spared in reversed(range(1, MAX_SMALL_FILES)):
+        rest = {name: small[name] for name in names[spared:]}
+        size = sum(rest.values())
+        outweigh = small[names[spared - 1]] >= max(size, SPARED_FILE_BYTES)
+        if outweigh and spared + _merged_files(size) <= MAX_SMALL_FILES:
+            return rest
+    return small
+
+
 @dataclass(frozen=True)
 class DailyFiles:
     """Rows in one folder per day of ``time_column``, each file sorted by ``order``."""
@@ -98,7 +116,7 @@ class DailyFiles:
         self.swaps.swap(self._writer(self._in_key_ranges(rows)))
 
     def compact(self, days: Iterable[date] | None = None) -> None:
-        """Merge the small files of those days that have too many. All other files stay."""
+        """Merge small files on those days that have too many. All other files stay."""
         self.swaps.recover()
         chosen = self.days() if days is None else self.days().intersection(days)
         while crowded := {day: small for day in chosen if (small := self._small_files(day))}:
@@ -121,24 +139,28 @@ class DailyFiles:
             self.swaps.swap(self._writer(self._in_key_ranges(rest, stored.count())), old)
 
     def _small_files(self, day: date) -> dict[str, int]:
-        """The sizes of a day's small files, or nothing while they are few."""
+        """The sizes of a day's small files that are to be merged; none while they are few."""
         folder = f"{DAY_COLUMN}={day}"
         sizes = files.list_sizes(self.spark, f"{self.location}/{folder}")
         small = {f"{folder}/{name}": n for name, n in sizes.items() if n < SMALL_FILE_BYTES}
-        return small if len(small) > MAX_SMALL_FILES else {}
+        return _worth_merging(small) if len(small) > MAX_SMALL_FILES else {}
 
     def _merged(self, crowded: dict[date, dict[str, int]]) -> DataFrame:
         """The rows of these days' files, in a partition for each file that they are to become."""
 
-        def ranges(names: Iterable[str], count: int, *order: str) -> DataFrame:
-            return self._scan_paths(names).drop(MINUTE_COLUMN).repartitionByRange(count, *order)
+        def rows_of(*days: date) -> DataFrame:
+            names = (name for day in days for name in crowded[day])
+            return self._scan_paths(names).drop(MINUTE_COLUMN)
 
         parts = {day: _merged_files(sum(small.values())) for day, small in crowded.items()}
-        merged = [ranges(crowded[day], n, *self.order) for day, n in parts.items() if n > 1]
+        merged = [
+            rows_of(day).repartitionByRange(n, *self.order) for day, n in parts.items() if n > 1
+        ]
         # These days share a shuffle, as Spark runs a union of single partitions in one task.
         if whole := [day for day, n in parts.items() if n == 1]:
-            names = [name for day in whole for name in crowded[day]]
-            merged.append(ranges(names, len(whole), DAY_COLUMN))
+            dates = F.lit([str(day) for day in whole]).cast("array<date>")
+            task = (F.array_position(dates, F.col(DAY_COLUMN)) - 1).cast("int")
+            merged.append(rows_of(*whole).repartitionById(len(whole), task))
         return reduce(DataFrame.union, merged)
 
     def _in_key_ranges(self, rows: DataFrame, size: int | None = None) -> DataFrame:

@@ -169,8 +169,8 @@ class SelfCompacting:
 
     def merge(self, ticks: DataFrame) -> None:
         """Add the stored forms that the table lacks."""
-        self.table.merge(ticks)
-        self.table.compact(filter(Extent.of(ticks).reaches, self.table.storage.days()))
+        extent = self.table.merge(ticks)
+        self.table.compact(filter(extent.reaches, self.table.storage.days()))
 
     def read(self) -> DataFrame:
         """All ticks."""
